@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from maltmatch.functions.labels import first_label
 from maltmatch.functions.text import parse_integer
 from maltmatch.operators.ratings import latest
-from maltmatch.workspace import materialize
 
 
 def current_names(entries: DataFrame) -> DataFrame:
@@ -29,11 +28,15 @@ def first_names(reviews: DataFrame) -> DataFrame:
 
 
 def attach_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``beer_name``, null for unlisted beers. A text id is looked up by its integer value."""
+    """Add ``beer_name``, null for unlisted beers. A text id is looked up by its integer value.
+
+    Pass a stored ``catalog``: Spark then broadcasts it if it is small, and can otherwise split the
+    rows of a beer that is on everyone's list.
+    """
     beer_id = F.col("beer_id")
     if dict(rows.dtypes)["beer_id"] == "string":
         beer_id = parse_integer(beer_id)
-    names = materialize(catalog.select(F.col("beer_id").alias("_listed_id"), "beer_name"))
+    names = catalog.select(F.col("beer_id").alias("_listed_id"), "beer_name")
     return rows.join(names, beer_id == F.col("_listed_id"), "left").drop("_listed_id")
 
 

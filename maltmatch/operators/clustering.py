@@ -13,13 +13,14 @@ from maltmatch.workspace import cached, materialize
 
 _PARTITION_VECTORS = 1_000_000
 _MIN_PARTITIONS = 4
+_MAX_STARTS = 10
 
 
-def taste_segments(model: FactorModel, k: int = 8, starts: int = 3, seed: int = SEED) -> DataFrame:
+def taste_segments(model: FactorModel, k: int = 8, seed: int = SEED) -> DataFrame:
     """``(profile_name, segment, distance)``, the distance being to the segment's mean factors.
 
-    Equal vectors are clustered once, with a weight. Of several ``starts`` the one that uses most
-    segments, and then the tightest, is kept.
+    Equal vectors are clustered once, with a weight. A start that leaves a segment empty is repeated
+    with the next seed.
     """
     n_profiles = model.profiles.count()
     if not n_profiles:
@@ -30,20 +31,20 @@ def taste_segments(model: FactorModel, k: int = 8, starts: int = 3, seed: int =
     points = (
         model.profiles.groupBy("factors")
         .agg(F.count("*").alias("copies"))
-        .repartition(partitions, "factors")
+        .repartition(partitions, F.xxhash64("factors"))
         .sortWithinPartitions("factors")
         .withColumn("features", array_to_vector("factors"))
     )
     kmeans = KMeans(k=k, maxIter=100, weightCol="copies", predictionCol="segment")
     with cached(points):
-        fits = [kmeans.fit(points, {kmeans.seed: seed + start}) for start in range(starts)]
-        best = min(
-            fits,
-            key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), _spread(fit.summary)),
-        )
+        wanted = min(k, points.count())
+        for start in range(_MAX_STARTS):
+            fitted = kmeans.setSeed(seed + start).fit(points)
+            if sum(size > 0 for size in fitted.summary.clusterSizes) == wanted:
+                break
 
     features = model.profiles.withColumn("features", array_to_vector("factors"))
-    assigned = materialize(best.transform(features).select("profile_name", "segment", "factors"))
+    assigned = materialize(fitted.transform(features).select("profile_name", "segment", "factors"))
     indexes = range(model.n_factors)
     means = [F.expr(f"avg(factors[{i}]) AS centre{i}") for i in indexes]
     centres = materialize(assigned.groupBy("segment").agg(*means))
@@ -51,8 +52,3 @@ def taste_segments(model: FactorModel, k: int = 8, starts: int = 3, seed: int =
     return assigned.join(centres, "segment").selectExpr(
         "profile_name", "segment", f"sqrt({squares}) AS distance"
     )
-
-
-def _spread(summary) -> float:
-    """The sum of squared distances, cut to nine digits so that equal clusterings tie."""
-    return float(f"{summary.trainingCost:.8e}")

@@ -54,13 +54,16 @@ class FactorModel:
         """Add both sides' values and the unclipped ``prediction`` to profile and beer pairs.
 
         Pairs that the model does not know are dropped, or get nulls if ``how`` is ``"left"``.
+        If the model's tables have a ``variant``, a pair gets a row for each.
         """
-        profiles = self.profiles.selectExpr("profile_name", "bias AS profile_bias", "factors AS p")
-        beers = self.beers.selectExpr("beer_id", "bias AS beer_bias", "factors AS q")
+        variant = ["variant"] if "variant" in self.beers.columns else []
+        profile_key = ["profile_name", *variant]
+        profiles = self.profiles.selectExpr(*profile_key, "bias AS profile_bias", "factors AS p")
+        beers = self.beers.selectExpr("beer_id", *variant, "bias AS beer_bias", "factors AS q")
         baseline = F.lit(self.mean) + F.col("profile_bias") + F.col("beer_bias")
         return (
             pairs.join(beers, "beer_id", how)
-            .join(profiles, "profile_name", how)
+            .join(profiles, profile_key, how)
             .withColumn("prediction", baseline + dot("p", "q", self.n_factors))
         )
 

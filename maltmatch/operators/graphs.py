@@ -75,28 +75,25 @@ def _are_stars(edges: DataFrame) -> bool:
 def walk_reach(starts: DataFrame, links: DataFrame, steps: int, restart: float) -> DataFrame:
     """Where a unit of mass on each ``beer_id`` of ``starts`` is after a walk with restart.
 
-    In each step a beer passes its mass along its ``links`` in proportion to their positive
+    In each step a beer passes its mass along its few ``links`` in proportion to their positive
     similarity; the new mass is ``1 - restart`` of what arrived plus ``restart`` of the start.
 
     The result is again a table of links, with the mass as ``similarity``. A walk is linear in its
     start, so any user's walk is a sum of these rows and the iteration does not grow with the users.
     """
     share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("beer_id"))
-    moves = materialize(
-        links.select(
-            F.col("beer_id").alias("at"),
-            F.col("neighbor_id").alias("next"),
-            ((1 - restart) * share).alias("share"),
-        )
+    outgoing = materialize(
+        links.withColumn("share", (1 - restart) * share)
+        .groupBy(F.col("beer_id").alias("at"))
+        .agg(F.expr("collect_list(struct(neighbor_id AS next, share)) AS moves"))
     )
-    origins = starts.select("beer_id").distinct()
-    mass = origins.repartition(task_count(links.sparkSession), "beer_id").selectExpr(
-        "beer_id", "beer_id AS at", "1D AS mass"
+    mass = (
+        materialize(starts.select("beer_id").distinct())
+        .repartition(task_count(links.sparkSession), "beer_id")
+        .selectExpr("beer_id", "beer_id AS at", "1D AS mass")
     )
     # A walk always has a row at its origin, which puts the restart mass back in. Unlike a union
     # this keeps the partitioning by origin, so no step shuffles while the moves fit a broadcast.
-    outgoing = moves.groupBy("at").agg(F.collect_list(F.struct("next", "share")).alias("moves"))
-    outgoing = materialize(outgoing)
     reentry = "IF(at = beer_id, array(named_struct('next', at, 'share', double(NULL))), array())"
     for _ in range(steps):
         mass = (

@@ -1,39 +1,21 @@
 """Scoring beers for a user from the links that lead to them from the user's own beers.
 
 A beer's score is ``sum(similarity * rating) / sum(similarity)`` over those links; without any, or
-with a zero divisor, it has none.
-
-*Histories* are rows of ``(user_id, beer_id, rating)``, one per user and beer. They may also have:
-
-- ``copies``: how many times the row counts;
-- ``variant``: which entry of an array-valued ``similarity`` applies. Each variant of a user is
-  scored separately.
-
-*Links* are rows of ``(beer_id, neighbor_id, similarity)``. Both inputs are read more than once, so
-pass stored tables or cheap projections of them.
+with a zero divisor, it has none. :mod:`maltmatch.operators.link_product` describes the inputs.
 """
 
-import functools
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from maltmatch.functions.arrays import WORKING_ENTRIES, best_columns, positions_in, to_matrix
+from maltmatch.functions.arrays import ArrowColumn, best_columns, positions_in, to_matrix
 from maltmatch.functions.ordering import HIGHEST_TEXT, TieRule, comparable_array
+from maltmatch.operators.factor_model import FactorModel
+from maltmatch.operators.link_product import TILE_ROWS, Tile, map_product, owner_columns
 from maltmatch.operators.ranking import top_n
-from maltmatch.operators.tiles import Grid, map_tiles
-
-# Rows that a tile takes from either side, or emits.
-TILE_ROWS = 2_000_000
-
-# Entries of the link matrix that a task lays out densely at a time.
-DENSE_ENTRIES = 16_000_000
+from maltmatch.workspace import materialize
 
 
 def best_scores(
@@ -50,17 +32,91 @@ def best_scores(
 
     With ``average`` off the score is the plain ``sum(similarity * rating)``.
     """
-    kernel = functools.partial(
-        _best_in_tile, n=n, exclude_seen=exclude_seen, ties=ties, average=average
-    )
-    finalists = _score_tiles(histories, links, kernel, _schema(histories, links), n, tile_rows)
-    return top_n(finalists, _owner(histories.columns), ties.best_first("score", "beer_id"), n)
+
+    def best_in_tile(history_block: pa.Table, link_block: pa.Table) -> list:
+        tile, found = Tile(history_block, link_block, ties), []
+        for batch in tile.multiply():
+            scores = batch.scores(average)
+            if exclude_seen:
+                scores[batch.seen] = np.nan
+            rows, columns, _ = best_columns(comparable_array(scores), n)
+            found.append((batch.owners[rows], batch.targets[columns], scores[rows, columns]))
+        return tile.label(found)
+
+    finalists = map_product(histories, links, best_in_tile, "score double", n, tile_rows)
+    owner = owner_columns(histories.columns)
+    return top_n(finalists, owner, ties.best_first("score", "beer_id"), n)
 
 
 def all_scores(histories: DataFrame, links: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every score, with ``n_sources`` (the links behind it) and whether the beer was ``seen``."""
-    schema = _schema(histories, links).add("n_sources", "long").add("seen", "boolean")
-    return _score_tiles(histories, links, _all_in_tile, schema, None, tile_rows)
+
+    def all_in_tile(history_block: pa.Table, link_block: pa.Table) -> list:
+        tile, found = Tile(history_block, link_block), []
+        for batch in tile.multiply(count_sources=True):
+            seen = np.zeros(batch.divisor.shape, bool)
+            seen[batch.seen] = True
+            rows, columns = np.nonzero(batch.divisor)
+            values = [matrix[rows, columns] for matrix in (batch.scores(), batch.n_sources, seen)]
+            found.append((batch.owners[rows], batch.targets[columns], *values))
+        return tile.label(found)
+
+    values = "score double, n_sources long, seen boolean"
+    return map_product(histories, links, all_in_tile, values, None, tile_rows)
+
+
+def best_blended_scores(
+    histories: DataFrame,
+    links: DataFrame,
+    profiles: DataFrame,
+    model: FactorModel,
+    n: int,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each user's ``n`` best unseen beers by the mean of ``item_score`` and ``factor_score``.
+
+    ``profiles`` gives a ``user_id`` the ``profile_name`` under which ``model`` knows them. Where
+    only one score exists it counts alone, so a user needs a history or a profile but not both.
+    """
+    length = model.n_factors + 2
+    names = ("item_score", "factor_score", "score")
+
+    def best_in_tile(history_block: pa.Table, link_block: pa.Table) -> list:
+        tile, found = Tile(history_block, link_block, HIGHEST_TEXT), []
+        sought = _vectors_of(tile.histories["user_id"], tile.histories, "user_id", length)
+        offered = _vectors_of(tile.targets, tile.links, "neighbor_id", length)
+        for batch in tile.multiply():
+            by_items, by_factors = batch.scores(), sought[batch.owners] @ offered[batch.targets].T
+            # Both functions skip NaN, so a lone score is averaged with itself.
+            scores = (np.fmin(by_items, by_factors) + np.fmax(by_items, by_factors)) / 2
+            scores[batch.seen] = np.nan
+            rows, columns, _ = best_columns(comparable_array(scores), n)
+            values = [matrix[rows, columns] for matrix in (by_items, by_factors, scores)]
+            found.append((batch.owners[rows], batch.targets[columns], *values))
+        return tile.label(found)
+
+    # Vectors reach the tiles on rows of the null source, whose zero weight changes no score.
+    seekers = profiles.join(model.profile_vectors(), "profile_name")
+    seekers = materialize(seekers.selectExpr("user_id", "0D AS rating", "vector"))
+    options = model.beer_vectors().selectExpr("beer_id AS neighbor_id", "0D AS similarity", "vector")
+    finalists = map_product(
+        histories.unionByName(seekers, allowMissingColumns=True),
+        links.unionByName(options, allowMissingColumns=True),
+        best_in_tile,
+        ", ".join(f"{name} double" for name in names),
+        n,
+        tile_rows,
+    ).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in names})
+    return top_n(finalists, ["user_id"], HIGHEST_TEXT.best_first("score", "beer_id"), n)
+
+
+def _vectors_of(keys: ArrowColumn, rows: pa.Table, key: str, length: int) -> np.ndarray:
+    """The ``vector`` that ``rows`` carry for each of ``keys``; NaN where they carry none."""
+    carriers = rows.filter(pc.is_valid(rows["vector"]))
+    vectors = np.full((len(carriers) + 1, length), np.nan)
+    if len(carriers):
+        vectors[:-1] = to_matrix(carriers["vector"])
+    return vectors[positions_in(keys, carriers[key])]
 
 
 def score_sources(targets: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
@@ -82,145 +138,3 @@ def score_targets(targets: DataFrame, cells: DataFrame, links: DataFrame) -> Dat
         .agg(F.expr("try_divide(sum(similarity * rating), sum(similarity)) AS score"))
         .where(F.isnotnull("score"))
     )
-
-
-def _owner(columns: list[str]) -> list[str]:
-    return [name for name in ("user_id", "variant") if name in columns]
-
-
-def _schema(histories: DataFrame, links: DataFrame) -> StructType:
-    owner = StructType([histories.schema[name] for name in _owner(histories.columns)])
-    return owner.add("beer_id", links.schema["neighbor_id"].dataType).add("score", "double")
-
-
-def _score_tiles(
-    histories: DataFrame, links: DataFrame, kernel, schema: StructType, n: int | None, size: int
-) -> DataFrame:
-    """Run ``kernel`` on tiles of users by target beers; a popular beer's raters fill all tiles."""
-    rated = histories.select(F.col("beer_id").alias("rated")).distinct()
-    links = links.select("beer_id", "neighbor_id", "similarity")
-    owner = F.xxhash64(*_owner(histories.columns))
-    (n_cells, n_owners), (n_links, n_targets) = (
-        histories.agg(F.count("*"), F.approx_count_distinct(owner, 0.2)).first(),
-        links.agg(F.count("*"), F.approx_count_distinct("neighbor_id", 0.2)).first(),
-    )
-    cores = histories.sparkSession.sparkContext.defaultParallelism
-    if n is None:
-        grid = Grid.covering(n_cells, n_links, size, max(cores, n_owners * n_targets // size))
-    else:
-        grid = Grid.covering(n_cells + n_owners * n, n_links, size, cores)
-
-    needed = links.join(rated, F.col("beer_id").eqNullSafe(F.col("rated")), "left_semi")
-    carried = ("user_id", "variant", "beer_id", "rating", "copies")
-    histories = histories.select([name for name in carried if name in histories.columns])
-    left, right = grid.spread_left(histories, "user_id"), grid.spread_right(needed, "neighbor_id")
-    return map_tiles(left, right, grid.tiles, kernel, schema)
-
-
-class _Batch(NamedTuple):
-    """Some users against some target beers; the matrices have one row per user."""
-
-    owners: np.ndarray
-    targets: np.ndarray
-    weighted: np.ndarray
-    divisor: np.ndarray
-    seen: np.ndarray
-    n_sources: np.ndarray | None
-
-
-def _best_in_tile(
-    histories: pa.Table, links: pa.Table, *, n: int, exclude_seen: bool, ties: TieRule, average: bool
-) -> Iterator[list]:
-    targets = pc.unique(links["neighbor_id"])
-    targets = targets.take(ties.sort_indices(targets))
-    owners = histories.select(_owner(histories.column_names)).combine_chunks()
-    for batch in _multiply(histories, links, targets):
-        scores = _scores(batch, average)
-        if exclude_seen:
-            scores[batch.seen] = np.nan
-        rows, columns, _ = best_columns(comparable_array(scores), n)
-        beers = targets.take(batch.targets[columns])
-        yield [*owners.take(batch.owners[rows]).columns, beers, scores[rows, columns]]
-
-
-def _all_in_tile(histories: pa.Table, links: pa.Table) -> Iterator[list]:
-    targets = pc.unique(links["neighbor_id"])
-    owners = histories.select(_owner(histories.column_names)).combine_chunks()
-    for batch in _multiply(histories, links, targets, count_sources=True):
-        rows, columns = scored = np.nonzero(batch.divisor)
-        values = [matrix[scored] for matrix in (_scores(batch), batch.n_sources, batch.seen)]
-        beers = targets.take(batch.targets[columns])
-        yield [*owners.take(batch.owners[rows]).columns, beers, *values]
-
-
-def _scores(batch: _Batch, average: bool = True) -> np.ndarray:
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = batch.weighted / batch.divisor if average else batch.weighted
-    return np.where(batch.divisor != 0, scores, np.nan)
-
-
-def _multiply(
-    histories: pa.Table, links: pa.Table, targets: pa.Array, count_sources: bool = False
-) -> Iterator[_Batch]:
-    """Multiply a tile's sparse histories by its links, a cache-sized batch of users at a time.
-
-    In a batch, ``owners`` are row numbers in ``histories`` and ``targets`` index ``targets``.
-    """
-    sources = pc.unique(histories["beer_id"])
-    user = positions_in(histories["user_id"], pc.unique(histories["user_id"]))
-    source = positions_in(histories["beer_id"], sources)
-    as_target = positions_in(histories["beer_id"], targets)
-    variant, copies = _optional(histories, "variant", 0), _optional(histories, "copies", 1)
-    coefficients = np.stack([histories["rating"].to_numpy() * copies, copies], axis=-1)
-
-    link_source = positions_in(links["beer_id"], sources)
-    link_target = positions_in(links["neighbor_id"], targets)
-    similarity = to_matrix(links["similarity"])
-
-    for current in np.unique(variant):
-        cells = np.flatnonzero(variant == current)
-        used = np.unique(source[cells])
-        # One spare slot at the end answers for -1, a source that nobody here has rated.
-        dense_row = np.full(len(sources) + 1, -1)
-        dense_row[used] = np.arange(len(used))
-        link_row = dense_row[link_source]
-
-        width = max(1, DENSE_ENTRIES // len(used))
-        for first in range(0, len(targets), width):
-            span = np.arange(first, min(first + width, len(targets)))
-            inside = (link_row >= 0) & (link_target >= first) & (link_target <= span[-1])
-            entries = link_row[inside], link_target[inside] - first
-            dense = np.zeros((len(used), len(span)))
-            dense[entries] = similarity[inside, current]
-            linked = np.zeros(dense.shape, bool)
-            linked[entries] = True
-
-            for rows in _equally_long_histories(user, cells, WORKING_ENTRIES // len(span)):
-                picked = dense_row[source[rows]]
-                sums = coefficients[rows].transpose(0, 2, 1) @ dense[picked]
-                counts = linked[picked].sum(axis=1) if count_sources else None
-                seen = _marks(as_target[rows] - first, len(span))
-                yield _Batch(rows[:, 0], span, sums[:, 0], sums[:, 1], seen, counts)
-
-
-def _optional(table: pa.Table, name: str, default: int) -> np.ndarray:
-    return table[name].to_numpy() if name in table.column_names else np.full(len(table), default)
-
-
-def _equally_long_histories(user: np.ndarray, cells: np.ndarray, limit: int) -> Iterator[np.ndarray]:
-    """Arrange ``cells`` in matrices of about ``limit`` entries, with one whole history per row."""
-    length = np.bincount(user[cells])[user[cells]]
-    cells = cells[np.lexsort((user[cells], length))]
-    lengths, counts = np.unique(length, return_counts=True)
-    for n, group in zip(lengths, np.split(cells, np.cumsum(counts))):
-        matrix, step = group.reshape(-1, n), max(1, limit // n)
-        for start in range(0, len(matrix), step):
-            yield matrix[start : start + step]
-
-
-def _marks(columns: np.ndarray, width: int) -> np.ndarray:
-    """A boolean matrix that is true at each row's ``columns``, where those are in range."""
-    marks = np.zeros((len(columns), width), bool)
-    inside = (columns >= 0) & (columns < width)
-    marks[np.nonzero(inside)[0], columns[inside]] = True
-    return marks

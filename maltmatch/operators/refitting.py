@@ -80,11 +80,11 @@ def fit_biases(samples: DataFrame, sweeps: int = 10, reg: float = REGULARIZATION
     bias = F.expr(f"avg(rating - {mean!r}D - bias) / {1 + reg!r}D AS bias")
 
     def solve(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(rows.groupBy(key).agg(F.count("*").alias("n_samples"), bias))
+        return rows.groupBy(key).agg(F.count("*").alias("n_samples"), bias)
 
     with_profile_bias = samples.withColumn("bias", F.lit(0.0))
     for _ in range(sweeps):
-        beers = solve(with_profile_bias, "beer_id")
+        beers = materialize(solve(with_profile_bias, "beer_id"))
         profiles = solve(samples.join(beers, "beer_id"), "profile_name")
         with_profile_bias = samples.join(profiles, "profile_name")
     no_factors = F.array().cast("array<double>")

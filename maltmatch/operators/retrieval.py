@@ -5,7 +5,6 @@ A seeker's score for an option is the inner product of their vectors.
 """
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,14 +88,12 @@ def _grid(n_seekers: int, n_options: int, n: int, tile_vectors: int, min_tiles:
     return bounded.refined(n_seekers * (n + 1), n_options, min_tiles)
 
 
-def _best_in_tile(
-    left: pa.Table, options: pa.Table, *, seeker: str, option: str, n: int
-) -> Iterator[list]:
+def _best_in_tile(left: pa.Table, options: pa.Table, *, seeker: str, option: str, n: int) -> list:
     """``left`` holds the tile's seekers and, as rows without a vector, its excluded pairs."""
-    seekers = left.filter(pc.is_valid(left["vector"])).combine_chunks()
+    seekers = left.filter(pc.is_valid(left["vector"]))
     if not len(seekers):
-        return
-    options = options.sort_by(option).combine_chunks()
+        return []
+    options = options.sort_by(option)
     sought, offered = to_matrix(seekers["vector"]), to_matrix(options["vector"])
 
     barred = np.empty(0, np.intp)
@@ -105,12 +102,13 @@ def _best_in_tile(
         column = positions_in(left[option], options[option])
         barred = np.sort((row * len(options) + column)[(row >= 0) & (column >= 0)])
 
-    step = max(1, WORKING_ENTRIES // len(options))
+    step, found = max(1, WORKING_ENTRIES // len(options)), []
     for first in range(0, len(seekers), step):
         scores = sought[first : first + step] @ offered.T
         offset = first * len(options)
         low, high = np.searchsorted(barred, [offset, offset + scores.size])
         scores.flat[barred[low:high] - offset] = np.nan
         rows, columns, ranks = best_columns(comparable_array(scores), n)
-        keys = seekers[seeker].take(rows + first), options[option].take(columns)
-        yield [*keys, scores[rows, columns], ranks]
+        found.append((rows + first, columns, scores[rows, columns], ranks))
+    rows, columns, *values = map(np.concatenate, zip(*found))
+    return [seekers[seeker].take(rows), options[option].take(columns), *values]

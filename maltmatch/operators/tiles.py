@@ -74,14 +74,13 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``kernel(left, right)`` on each ``tile`` that has rows from both sides.
 
-    The kernel takes two Arrow tables and yields lists of columns, in the order of ``schema``.
+    The kernel takes two Arrow tables and returns its columns in the order of ``schema``, or none.
     """
     arrow_schema = to_arrow_schema(schema)
 
     def run_tile(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
-        parts = kernel(left_block, right_block) if len(left_block) and len(right_block) else ()
-        tables = [pa.table(columns, schema=arrow_schema) for columns in parts]
-        return pa.concat_tables([arrow_schema.empty_table(), *tables]).combine_chunks()
+        columns = kernel(left_block, right_block) if len(left_block) and len(right_block) else []
+        return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
     left_tiles, right_tiles = (deal(side, "tile", tiles).groupBy("tile") for side in (left, right))
     return left_tiles.cogroup(right_tiles).applyInArrow(run_tile, schema)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from maltmatch.functions.vectors import normal_vector
@@ -43,7 +43,6 @@ SHARD_SAMPLES = 500_000
 MIN_SHARDS = 8
 
 _REPLICA = "shard int, key string, home boolean, values array<double>, trail array<double>"
-_ERRORS = "variant int, epoch int, n long, l2_error double, rmse double"
 
 
 @dataclass(frozen=True)
@@ -60,17 +59,20 @@ class Fit:
     """Trained models.
 
     ``parameters`` is ``(variant, side, id, n_samples, bias, factors)``. ``errors`` is
-    ``(variant, epoch, n, l2_error, rmse)`` after each reported epoch, counted from 0.
+    ``(variant, epoch, n, l2_error, rmse)`` after each reported epoch, if any, counted from 0.
     """
 
     variants: Sequence[Variant]
     means: Sequence[float]
     parameters: DataFrame
-    errors: DataFrame
+    errors: DataFrame | None
 
     def model(self, variant: int = 0) -> FactorModel:
-        rows = self.parameters.where(F.col("variant") == variant).drop("variant")
-        return FactorModel.from_sides(rows, self.means[variant], self.variants[variant].n_factors)
+        n_factors = self.variants[variant].n_factors
+        rows = self.parameters.where(f"variant = {variant}").selectExpr(
+            "side", "id", "n_samples", "bias", f"slice(factors, 1, {n_factors}) AS factors"
+        )
+        return FactorModel.from_sides(rows, self.means[variant], n_factors)
 
     def final_rmse(self) -> list[float | None]:
         """Each variant's last reported error; none for a variant without samples."""
@@ -78,11 +80,11 @@ class Fit:
         return [last.get(variant) for variant in range(len(self.variants))]
 
     def stacked(self) -> FactorModel:
-        """All variants in one model whose tables keep ``variant``, for variants of equal size.
+        """All variants in one model whose tables keep ``variant``.
 
         Each variant's mean is folded into its profile biases.
         """
-        n_factors = self.variants[0].n_factors
+        n_factors = max(variant.n_factors for variant in self.variants)
         mean = F.when(F.col("side") == "profile", F.get(F.lit(list(self.means)), "variant"))
         rows = self.parameters.withColumn("bias", F.col("bias") + mean.otherwise(0.0))
         return FactorModel.from_sides(rows, 0.0, n_factors)
@@ -194,7 +196,7 @@ class Trainer:
             )
 
         schema = f"{self._sharded.schema.toDDL()}, epoch int, progress double"
-        visits = materialize(self._by_shard(self._sharded).applyInArrow(shuffle, schema))
+        visits = materialize(self._sample_shards.applyInArrow(shuffle, schema))
         return number_rows(visits, ["epoch"], ["progress", "shard"]).selectExpr(
             "epoch",
             f"{_id_in('profile')} AS profile_name",
@@ -234,7 +236,11 @@ class Trainer:
         ends = self._sharded.selectExpr("shard", "explode(array(profile, beer)) AS key").distinct()
         return ends.selectExpr("*", "shard = min(shard) OVER (PARTITION BY key) AS home")
 
-    def _by_shard(self, rows: DataFrame):
+    @functools.cached_property
+    def _sample_shards(self) -> GroupedData:
+        return self._by_shard(self._sharded)
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
         return deal(rows, "shard", self.shards).groupBy("shard")
 
     def _initial_values(self, start: FactorModel | None) -> DataFrame:
@@ -273,8 +279,7 @@ class Trainer:
     def _leg(self, replicas: DataFrame, done: int, marks: list[int], kept: list[bool]) -> DataFrame:
         descent = self._descent
         moved = (
-            self._by_shard(self._sharded)
-            .cogroup(self._by_shard(replicas))
+            self._sample_shards.cogroup(self._by_shard(replicas))
             .applyInArrow(
                 lambda samples, held: descent.descend(samples, held, done, marks),
                 f"{_REPLICA}, moves array<double>",
@@ -290,8 +295,7 @@ class Trainer:
     def _measure(self, replicas: DataFrame, reported: list[int]) -> DataFrame:
         descent, epochs = self._descent, [done - 1 for done in reported]
         errors = materialize(
-            self._by_shard(self._sharded)
-            .cogroup(self._by_shard(replicas))
+            self._sample_shards.cogroup(self._by_shard(replicas))
             .applyInArrow(
                 lambda samples, held: descent.measure(samples, held, epochs),
                 "variant long, epoch long, n long, squares double",
@@ -310,8 +314,7 @@ class Trainer:
         return errors
 
     def _result(self, values: DataFrame, start: FactorModel | None, errors: list[DataFrame]) -> Fit:
-        sizes = ", ".join(str(variant.n_factors) for variant in self.variants)
-        offset = f"variant * {self._descent.width}"
+        width = self._descent.width
         parameters = (
             values.selectExpr("key", "values", "posexplode(n_samples) AS (variant, n_samples)")
             .where("n_samples > 0")
@@ -320,15 +323,14 @@ class Trainer:
                 "substring_index(key, ':', 1) AS side",
                 f"{_id_in('key')} AS id",
                 "n_samples",
-                f"values[{offset}] AS bias",
-                f"slice(values, {offset} + 2, array({sizes})[variant]) AS factors",
+                f"values[variant * {width}] AS bias",
+                f"slice(values, variant * {width} + 2, {width - 1}) AS factors",
             )
         )
         if start:
             idle = _keyed(start).join(self._keys, "key", "left_anti")
             parameters = parameters.union(idle.selectExpr("0", "side", "id", "0L", "bias", "factors"))
-        errors = errors or [values.sparkSession.createDataFrame([], _ERRORS)]
-        history = functools.reduce(DataFrame.union, errors)
+        history = functools.reduce(DataFrame.union, errors) if errors else None
         return Fit(self.variants, self._descent.means, parameters, history)
 
 

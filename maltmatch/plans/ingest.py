@@ -6,7 +6,7 @@ from maltmatch.operators.catalog import current_names, first_names, reconcile_na
 from maltmatch.operators.ratings import CELL_KEY, with_old_rating
 from maltmatch.plans.inputs import Inputs
 from maltmatch.sources.catalog_files import read_catalog_files
-from maltmatch.sources.quarantine import admit
+from maltmatch.sources.quarantine import accepted, admit, rejected
 from maltmatch.sources.rating_files import read_rating_files
 from maltmatch.sources.review_files import read_review_files
 from maltmatch.sources.tables import Output
@@ -23,11 +23,11 @@ def load_ratings(spark: SparkSession, path: str, out_dir: str | None = None) ->
 def load_catalog(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Load catalog files into the table ``catalog``, in which each beer has its last listed name.
 
-    Unusable lines go to ``catalog_entries_quarantine``.
+    Unusable lines go to ``catalog_quarantine``.
     """
-    output = Output(spark, out_dir)
-    entries = admit(read_catalog_files(spark, path), output, "catalog_entries")
-    return output.publish("catalog", current_names(entries))
+    output, entries = Output(spark, out_dir), read_catalog_files(spark, path)
+    output.publish("catalog_quarantine", rejected(entries))
+    return output.publish("catalog", current_names(accepted(entries)))
 
 
 def load_reviews(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

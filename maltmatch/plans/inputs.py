@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from maltmatch.functions.scores import factor_rating, weighted_rating
-from maltmatch.operators.catalog import current_names
+from maltmatch.operators.catalog import current_names, first_names
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.ratings import CELL_KEY, observed_ratings, rating_matrix
 from maltmatch.sources.catalog_files import parse_catalog_lines
@@ -11,6 +11,7 @@ from maltmatch.sources.dataset import read_table, rename_review_columns
 from maltmatch.sources.quarantine import accepted, admit
 from maltmatch.sources.rating_files import parse_rating_lines, with_integer_ids
 from maltmatch.sources.tables import Output
+from maltmatch.workspace import materialize
 
 # The global mean of the model in ``user_factors`` and ``beer_factors``, which do not record it.
 STORED_MODEL_MEAN = 3.25
@@ -36,7 +37,13 @@ class Inputs:
         return self.table("rec_requests")
 
     def catalog(self) -> DataFrame:
-        return current_names(accepted(parse_catalog_lines(self.table("catalog_lines"))))
+        """Each beer's name in the catalog."""
+        entries = accepted(parse_catalog_lines(self.table("catalog_lines")))
+        return materialize(current_names(entries))
+
+    def review_names(self) -> DataFrame:
+        """Each beer's name on its first review."""
+        return materialize(first_names(self.reviews()))
 
     def cells(self) -> DataFrame:
         """Each user's latest weighted rating of each beer."""

@@ -6,6 +6,7 @@ import io
 from pyspark.sql import DataFrame, Row
 
 from maltmatch.filesystem import Location
+from maltmatch.functions.ordering import DECIMALS
 
 MAX_EXPORT_LINES = 10_000
 
@@ -13,7 +14,7 @@ MAX_EXPORT_LINES = 10_000
 def write_scored_list(ranked: DataFrame, path: str) -> None:
     """Overwrite the file at ``path`` with one CSV line of name and score per rank."""
     text = io.StringIO()
-    lines = [(_name(row), row.score) for row in _one_list(ranked)]
+    lines = [(_name(row), round(row.score, DECIMALS)) for row in _one_list(ranked)]
     csv.writer(text, lineterminator="\n").writerows(lines)
     Location(ranked.sparkSession, path).write_text(text.getvalue())
 

@@ -23,6 +23,7 @@ from maltmatch.workspace import scratch_folder
 MAX_PENDING_UPSERTS = 16
 
 _MANIFESTS = "_manifests"
+_ROWS = "rows-"
 
 
 @dataclass
@@ -129,15 +130,15 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped writes, which may go once no job is running."""
         manifest = self._manifest()
-        used = {_MANIFESTS, *manifest.base, *manifest.upserts}
+        used = {*manifest.base, *manifest.upserts}
         names = Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        return [f"{self.path}/{n}" for n in names if n.startswith(_ROWS) and n not in used]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"rows-{uuid.uuid4().hex}"
+        folder = f"{_ROWS}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 

@@ -12,23 +12,35 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from maltmatch.sources.dataset import SCHEMAS, rename_review_columns
 from maltmatch.sources.tables import Output
 
 
-def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, line)`` for the text files that arrive in ``folder``."""
-    text = spark.readStream.text(folder, lineSep="\n")
-    return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which files arrive, in a subfolder named after the table they extend."""
+
+    spark: SparkSession
+    folder: str
+
+    def rating_lines(self) -> DataFrame:
+        """``(file, line)`` from text files."""
+        text = self.spark.readStream.text(f"{self.folder}/rating_lines", lineSep="\n")
+        return text.selectExpr("_metadata.file_path AS file", "value AS line")
+
+    def ratings(self) -> DataFrame:
+        return self._parquet("beer_ratings")
+
+    def reviews(self) -> DataFrame:
+        return rename_review_columns(self._parquet("beer_reviews"))
 
+    def requests(self) -> DataFrame:
+        return self._parquet("rec_requests")
 
-def arriving_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of Parquet files that arrive in ``folder`` with the columns of ``table``."""
-    rows = spark.readStream.schema(SCHEMAS[table]).parquet(folder)
-    return rename_review_columns(rows) if table == "beer_reviews" else rows
+    def _parquet(self, table: str) -> DataFrame:
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,20 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from maltmatch.plans.inputs_sql import CELLS, REVIEWS
 from tests.odd_data import TABLE_SCHEMAS
 
+# Settings under which small inputs still reach several partitions and Arrow batches.
+FINE_GRAINED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 FACTORS = [f"f{i}" for i in range(1, 7)]
 
 
@@ -56,11 +64,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | list[tuple], tolera
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
     fields = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in fields]
+    order = [(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for field in fields:
         left, right = found[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
+        if pa.types.is_list(field.type):
+            assert pc.list_value_length(left).equals(pc.list_value_length(right))
+            left, right = pc.list_flatten(left), pc.list_flatten(right)
+        if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), f"nulls of {field.name} differ"
             np.testing.assert_allclose(left, right, tolerance, tolerance, err_msg=field.name)
         elif not left.equals(right):
