@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +13,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = _resolve(spark, path)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
 
     def children(self) -> list[str]:
         """Sorted names in this folder; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -41,12 +44,25 @@ class Location:
         folder = posixpath.dirname(self._text)
         draft = Location(self._spark, f"{folder}/draft-{uuid.uuid4().hex}")
         draft.write_text(text)
-        if self._fs.exists(self._path) or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
-    def create_scratch_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        child = Location(self._spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return child._text
+
+class ScratchFolder:
+    """A new folder under ``parent``, removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/maltmatch-{uuid.uuid4().hex}"
+        self._fs, self._created = _resolve(spark, self.path)
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for ``path``."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -58,8 +58,8 @@ def reconcile_names(catalog: DataFrame, reviewed: DataFrame) -> DataFrame:
         otherwise="differs",
     )
     return (
-        catalog.select("beer_id", F.col("beer_name").alias("catalog_name"))
-        .join(reviewed.select("beer_id", F.col("beer_name").alias("review_name")), "beer_id", "full")
+        catalog.selectExpr("beer_id", "beer_name AS catalog_name")
+        .join(reviewed.selectExpr("beer_id", "beer_name AS review_name"), "beer_id", "full")
         .withColumn("beer_name", F.coalesce("catalog_name", "review_name"))
         .select("beer_id", "beer_name", "catalog_name", "review_name", status.alias("status"))
     )

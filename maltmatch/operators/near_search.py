@@ -1,4 +1,4 @@
-"""Approximate search among factor vectors, at a cost per profile that does not grow with the data."""
+"""Approximate search among factor vectors, at a fixed cost per profile."""
 
 import math
 from collections.abc import Iterator

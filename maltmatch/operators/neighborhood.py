@@ -98,7 +98,9 @@ def best_blended_scores(
     # Vectors reach the tiles on rows of the null source, whose zero weight changes no score.
     seekers = profiles.join(model.profile_vectors(), "profile_name")
     seekers = materialize(seekers.selectExpr("user_id", "0D AS rating", "vector"))
-    options = model.beer_vectors().selectExpr("beer_id AS neighbor_id", "0D AS similarity", "vector")
+    options = model.beer_vectors().selectExpr(
+        "beer_id AS neighbor_id", "0D AS similarity", "vector"
+    )
     finalists = map_product(
         histories.unionByName(seekers, allowMissingColumns=True),
         links.unionByName(options, allowMissingColumns=True),

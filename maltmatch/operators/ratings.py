@@ -70,7 +70,9 @@ def interactions(submissions: DataFrame, user: str = "user_id") -> DataFrame:
     return submissions.dropna(subset=key).groupBy(*key).agg(F.min("seq").alias("seq"))
 
 
-def select_users(rows: DataFrame, users: DataFrame | Collection, user: str = "user_id") -> DataFrame:
+def select_users(
+    rows: DataFrame, users: DataFrame | Collection, user: str = "user_id"
+) -> DataFrame:
     """The rows of some users, given as values or as a table with the column ``user``."""
     if isinstance(users, DataFrame):
         return rows.join(users.select(user).distinct(), user, "left_semi")

@@ -19,7 +19,8 @@ def varied_best_beers(
     """Pick ``n`` of each profile's best ``candidates`` by maximal marginal relevance.
 
     Each pick maximises ``(1 - variety) * score - variety * closeness``, where closeness is the
-    largest cosine between the beer's factors and those of an earlier pick. Ties go to the lowest id.
+    largest cosine between the beer's factors and those of an earlier pick. Ties go to the lowest
+    beer id.
     """
     pool = F.sort_array(F.collect_list(F.struct("beer_id", "score", "factors")))
     pools = (
@@ -37,7 +38,7 @@ def varied_best_beers(
 
 
 def _pick(batch: pa.RecordBatch, n: int, variety: float) -> Iterator[pa.RecordBatch]:
-    """Yield every profile's first pick, then every second, and so on. All pools are equally long."""
+    """Yield all first picks, then all second picks, and so on. The pools are equally long."""
     entries, everyone = pc.list_flatten(batch["pool"]), np.arange(len(batch))
     beer_ids = entries.field("beer_id").to_numpy().reshape(len(batch), -1)
     scores = entries.field("score").to_numpy().reshape(beer_ids.shape)

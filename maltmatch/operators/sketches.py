@@ -44,7 +44,7 @@ def distinct_raters(submissions: DataFrame) -> DataFrame:
 def rating_quantiles(
     cells: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per beer, its ``n`` cells and the named ``quantiles``, each within ``rank_error * n`` ranks."""
+    """Per beer, its ``n`` cells and the named ``quantiles``, within ``rank_error * n`` ranks."""
     estimates = F.percentile_approx("rating", list(quantiles.values()), round(1 / rank_error))
     summary = cells.groupBy("beer_id").agg(F.count("*").alias("n"), estimates.alias("estimates"))
     named = [F.get("estimates", index).alias(name) for index, name in enumerate(quantiles)]

@@ -111,7 +111,8 @@ class Trainer:
     ):
         self.variants, self.seed, self.merge_every = variants, seed, merge_every
         self._shard_samples = shard_samples
-        ratings = [f"IF(nanvl({v.rating}, 0) > 0, {v.rating}, 0D)" for v in variants]
+        sample_or_zero = "IF({0} > 0 AND {0} < double('inf'), {0}, 0D)"
+        ratings = [sample_or_zero.format(variant.rating) for variant in variants]
         self._samples = materialize(
             cells.selectExpr(
                 "concat('profile:', profile_name) AS profile",
@@ -260,8 +261,10 @@ class Trainer:
             keys, values = keys.join(stored, "key", "left"), F.coalesce("stored", values)
         return keys.select("key", "n_samples", values.alias("values"))
 
-    def _advance(self, replicas: DataFrame, done: int, until: int, reported: list[int]) -> DataFrame:
-        """Plan the epochs from ``done`` to ``until``, keeping the ``reported`` models in a trail."""
+    def _advance(
+        self, replicas: DataFrame, done: int, until: int, reported: list[int]
+    ) -> DataFrame:
+        """The replicas after ``until`` epochs, with the ``reported`` models in their trail."""
 
         def merges_after(epochs: int) -> bool:
             warming_up = epochs < self.merge_every / 2 and epochs.bit_count() == 1
@@ -329,7 +332,8 @@ class Trainer:
         )
         if start:
             idle = _keyed(start).join(self._keys, "key", "left_anti")
-            parameters = parameters.union(idle.selectExpr("0", "side", "id", "0L", "bias", "factors"))
+            idle = idle.withColumns({"variant": F.lit(0), "n_samples": F.lit(0)})
+            parameters = parameters.union(idle.select(parameters.columns))
         history = functools.reduce(DataFrame.union, errors) if errors else None
         return Fit(self.variants, self._descent.means, parameters, history)
 

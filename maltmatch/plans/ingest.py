@@ -62,7 +62,9 @@ def catalog_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_names(Inputs(spark, data_dir).reviews())
 
 
-def merge_catalog_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_catalog_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish ``merged_catalog``: gaps filled from the reviews, and disagreements flagged."""
     inputs = Inputs(spark, data_dir)
     merged = reconcile_names(inputs.catalog(), first_names(inputs.reviews()))

@@ -50,7 +50,7 @@ class Inputs:
         return rating_matrix(self.ratings(), weighted_rating())
 
     def delivered_cells(self, output: Output) -> DataFrame:
-        """The cells in the newly delivered rating lines; other lines are quarantined in ``output``."""
+        """The cells in the delivered rating lines; other lines are quarantined in ``output``."""
         checked = with_integer_ids(parse_rating_lines(self.table("rating_lines")))
         delivery = admit(checked, output, "delivery")
         return rating_matrix(delivery, weighted_rating()).select(*CELL_KEY, "rating")
@@ -63,4 +63,5 @@ class Inputs:
         return observed_ratings(self.review_cells())
 
     def stored_model(self) -> FactorModel:
-        return FactorModel(STORED_MODEL_MEAN, self.table("user_factors"), self.table("beer_factors"))
+        profiles, beers = self.table("user_factors"), self.table("beer_factors")
+        return FactorModel(STORED_MODEL_MEAN, profiles, beers)

@@ -9,6 +9,7 @@ from maltmatch.operators.ranking import encode_ids, list_entries
 from maltmatch.operators.ratings import (
     ACTIVE_RATINGS,
     CELL_KEY,
+    filter_active_users,
     history_lists,
     observed_ratings,
     rate,
@@ -38,6 +39,11 @@ def blended_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that can form pairs: those of users with two or more, with each user's count."""
+    return filter_active_users(weighted_ratings(spark, data_dir))
+
+
 def user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``histories``, each user's ratings as an ordered list, and return their entries.
 
@@ -55,7 +61,9 @@ def user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def encode_rating_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_rating_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish ``profile_codes``, ``beer_codes`` and the samples under those codes.
 
     Dense codes are for tools that index arrays. A profile or beer whose ratings were all withdrawn

@@ -10,6 +10,11 @@ SELECT seq, profile_name, beer_id, rating AS rating_as_written,
     overall / 2 + (2 * aroma + 2 * palate + taste + 2 * appearance) / 14 AS rating_full
 FROM rated_reviews"""
 
+ACTIVE_USER_RATINGS = f"""
+WITH {CELLS}
+SELECT seq, user_id, beer_id, rating, count(*) OVER (PARTITION BY user_id) AS n_ratings
+FROM ratings QUALIFY n_ratings >= 2"""
+
 USER_HISTORIES = f"""
 WITH {CELLS}
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY seq)::INTEGER AS position,

@@ -111,7 +111,9 @@ def pruned_lists(cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     return best_scores(cells, nearest, n, exclude_seen=True)
 
 
-def lists_by_setting(scored: DataFrame, wanted: DataFrame, settings: Sequence[Weights]) -> DataFrame:
+def lists_by_setting(
+    scored: DataFrame, wanted: DataFrame, settings: Sequence[Weights]
+) -> DataFrame:
     """A list for each ``wanted`` user and ``variant``, an index into the weight ``settings``."""
     ratings = F.array(*map(weighted_rating, settings))
     cells = scored.select(*CELL_KEY, ratings.alias("rating"))
@@ -121,7 +123,9 @@ def lists_by_setting(scored: DataFrame, wanted: DataFrame, settings: Sequence[We
     return best_scores(histories, links, LIST_LENGTH)
 
 
-def answer_item_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def answer_item_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish ``item_answers``: a list per request, with everyone rated under its weights.
 
     Requests with bad weights or an unknown user go to ``item_requests_quarantine``.
@@ -142,13 +146,22 @@ def neighborhood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_scores(requested_histories(cells, inputs), all_links(cells))
 
 
-def recommend_unseen_pruned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish ``unseen_lists``: everyone's :func:`pruned_lists`, with names."""
+def recommend_unseen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish ``unseen_lists``: everyone's best unrated beers over the whole similarity graph."""
     inputs = Inputs(spark, data_dir)
-    lists = named_lists(pruned_lists(materialize(inputs.cells())), inputs.catalog(), "user_id")
+    lists = named_lists(recommend(inputs.ratings(), exclude_seen=True), inputs.catalog(), "user_id")
     return Output(spark, out_dir).publish("unseen_lists", lists)
 
 
+def recommend_unseen_pruned(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish ``pruned_lists``: everyone's best unrated beers by 30 neighbours per beer."""
+    inputs = Inputs(spark, data_dir)
+    lists = named_lists(pruned_lists(materialize(inputs.cells())), inputs.catalog(), "user_id")
+    return Output(spark, out_dir).publish("pruned_lists", lists)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each beer on a requesting user's list, the three rated beers that add most to its score.
 
@@ -200,7 +213,9 @@ def preference_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Update ``requested_lists`` for the delivered ratings, and return the entries that moved.
 
     The table starts as the requesting users' lists before the delivery. Only entries that enter,
@@ -237,7 +252,9 @@ def walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = histories.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
     reach = walk_reach(histories, links, WALK_STEPS, WALK_RESTART)
     starts = materialize(histories.join(shares, "user_id"))
-    ranked = best_scores(starts, reach, LIST_LENGTH, exclude_seen=True, ties=LOWEST_ID, average=False)
+    ranked = best_scores(
+        starts, reach, LIST_LENGTH, exclude_seen=True, ties=LOWEST_ID, average=False
+    )
     return ranked.select("user_id", "rank", "beer_id", "score")
 
 

@@ -44,6 +44,12 @@ WITH {LINKS}
 SELECT user_id, beer_id, score, n_sources, seq IS NOT NULL AS seen
 FROM {scores_of(requested("cells"), "links")} LEFT JOIN cells USING (user_id, beer_id)"""
 
+UNSEEN_LISTS = f"""
+WITH {LINKS}, {CATALOG},
+unseen AS (SELECT * FROM {scores_of("cells", "links")} ANTI JOIN cells USING (user_id, beer_id))
+SELECT user_id, rank, beer_id, beer_name, score
+FROM {ranked("unseen", "user_id", BEST_BY_TEXT, 20)} LEFT JOIN catalog USING (beer_id)"""
+
 PRUNED_UNSEEN_LISTS = f"""
 WITH {CELLS}, {CATALOG}
 SELECT user_id, rank, beer_id, beer_name, score

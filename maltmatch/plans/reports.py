@@ -45,7 +45,9 @@ def learn_aspect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     even = 1 / len(ASPECTS)
     cells = score_matrix(Inputs(spark, data_dir).ratings())
     fitted = ridge_by_group(cells, "user_id", ASPECTS, "overall", F.lit(1.0), even, MIN_RATINGS)
-    coefficients = [f"round(solution[{i}], {DECIMALS}) AS c_{name}" for i, name in enumerate(ASPECTS)]
+    coefficients = [
+        f"round(solution[{index}], {DECIMALS}) AS c_{name}" for index, name in enumerate(ASPECTS)
+    ]
     weights = [f"IF(c_{name} > {even}D, 2, 1) AS w_{name}" for name in ASPECTS]
     return fitted.selectExpr("user_id", "n_samples AS n", *coefficients).selectExpr("*", *weights)
 

@@ -25,7 +25,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     Further fields are ignored, and ids stay text exactly as given. Works on streams too.
     """
     fields = F.col("fields")
-    columns = {name: parse(F.get(fields, i)) for i, (name, parse) in enumerate(RATING_SCHEMA.items())}
+    columns = {
+        name: parse(F.get(fields, index))
+        for index, (name, parse) in enumerate(RATING_SCHEMA.items())
+    }
     reason = first_label(
         {
             "blank_line": F.col("line").isin("", "\r"),

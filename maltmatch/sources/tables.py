@@ -6,6 +6,7 @@ rewritten from its own rows, and an upsert costs only the rows it changes. A tab
 at a time. Nothing is ever deleted here; see :meth:`Table.unused_folders`.
 """
 
+import bisect
 import functools
 import json
 import uuid
@@ -35,6 +36,9 @@ class _Manifest:
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
+    def has_reached(self, progress: int | None) -> bool:
+        return progress is not None and self.progress is not None and self.progress >= progress
+
 
 class Table:
     """A table under ``path``.
@@ -49,15 +53,14 @@ class Table:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return self._manifest().version > 0
+        return self._manifest_file(1).exists()
 
     def progress(self) -> int | None:
         """The progress recorded by the last write that gave one."""
         return self._manifest().progress
 
-    def has_reached(self, progress: int | None) -> bool:
-        reached = None if progress is None else self.progress()
-        return reached is not None and reached >= progress
+    def has_reached(self, progress: int) -> bool:
+        return self._manifest().has_reached(progress)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows now, or ``before`` some progress. Later writes do not affect the result."""
@@ -80,13 +83,14 @@ class Table:
         untouched = base.join(changes, manifest.key, "left_anti").select(base.columns)
         if len(manifest.upserts) > 1:
             newest_first = Window.partitionBy(*manifest.key).orderBy(F.desc("_order"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(newest_first)
+            changes = changes.withColumn("_age", age).where("_age = 1")
         return untouched.union(changes.where("NOT _deleted").select(base.columns))
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""
-        if not self.has_reached(progress):
-            manifest = self._manifest()
+        manifest = self._manifest()
+        if not manifest.has_reached(progress):
             manifest.schema = rows.schema.jsonValue()
             manifest.base, manifest.upserts = [self._write(rows)], []
             self._commit(manifest, progress)
@@ -97,7 +101,7 @@ class Table:
         manifest = self._manifest()
         if manifest.upserts:
             raise ValueError(f"{self.path} is kept by upserts and cannot be appended to")
-        if not self.has_reached(progress):
+        if not manifest.has_reached(progress):
             manifest.schema = manifest.schema or rows.schema.jsonValue()
             manifest.base.append(self._write(rows))
             self._commit(manifest, progress)
@@ -116,7 +120,7 @@ class Table:
         manifest = self._manifest()
         if not manifest.version:
             self.replace(rows, progress)
-        elif not self.has_reached(progress):
+        elif not manifest.has_reached(progress):
             changes = rows.withColumn("_deleted", F.lit(False))
             if deleted is not None:
                 removals = deleted.select(*key, F.lit(True).alias("_deleted"))
@@ -125,7 +129,11 @@ class Table:
             manifest.upserts.append(self._write(changes))
             self._commit(manifest, progress)
             if len(manifest.upserts) > MAX_PENDING_UPSERTS:
-                self.replace(self.read())
+                self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which makes reading it cheaper."""
+        self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped writes, which may go once no job is running."""
@@ -142,22 +150,32 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/{_MANIFESTS}/{version:012d}.json")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing a long history."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _manifest(self, before: int | None = None) -> _Manifest:
-        folder = f"{self.path}/{_MANIFESTS}"
-        for name in reversed(Location(self.spark, folder).children()):
-            if name.endswith(".json"):
-                text = Location(self.spark, f"{folder}/{name}").read_text()
-                manifest = _Manifest(**json.loads(text))
-                if before is None or manifest.progress is None or manifest.progress < before:
-                    return manifest
+        for version in range(self._latest_version(), 0, -1):
+            manifest = _Manifest(**json.loads(self._manifest_file(version).read_text()))
+            if not manifest.has_reached(before):
+                return manifest
         return _Manifest()
 
     def _commit(self, manifest: _Manifest, progress: int | None) -> None:
         manifest.version += 1
         if progress is not None:
             manifest.progress = progress
-        path = f"{self.path}/{_MANIFESTS}/{manifest.version:012d}.json"
-        Location(self.spark, path).create_whole(json.dumps(asdict(manifest)))
+        self._manifest_file(manifest.version).create_whole(json.dumps(asdict(manifest)))
 
 
 class Output:

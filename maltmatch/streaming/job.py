@@ -12,22 +12,27 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from maltmatch.sources.dataset import SCHEMAS, rename_review_columns
 from maltmatch.sources.tables import Output
+from maltmatch.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files arrive, in a subfolder named after the table they extend."""
+    """A folder in which files arrive, in a subfolder named after the table they extend.
+
+    Files are taken oldest first, a backlog in micro-batches of about ``batch_bytes``.
+    """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int = 64 * 2**30
 
     def rating_lines(self) -> DataFrame:
         """``(file, line)`` from text files."""
-        text = self.spark.readStream.text(f"{self.folder}/rating_lines", lineSep="\n")
+        text = self._reader().text(f"{self.folder}/rating_lines", lineSep="\n")
         return text.selectExpr("_metadata.file_path AS file", "value AS line")
 
     def ratings(self) -> DataFrame:
@@ -39,8 +44,11 @@ class Inbox:
     def requests(self) -> DataFrame:
         return self._parquet("rec_requests")
 
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+
     def _parquet(self, table: str) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
+        return self._reader().schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
 
 @dataclass(frozen=True)
@@ -89,5 +97,6 @@ class StreamJob:
         if self.output.table(self.name).has_reached(batch_id):
             # A replay has nothing to write, but stateful operators commit only if they are run.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(batch.sparkSession):
             self.write_batch(batch, batch_id)

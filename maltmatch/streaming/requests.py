@@ -45,11 +45,12 @@ def match_followups(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / days)
 
+    asked_in = period("requested_at")
     asked = (
         requests.select("request_id", "profile_name", "requested_at")
         .dropna()
         .dropDuplicates(["request_id"])
-        .withColumn("period", F.explode(F.array(period("requested_at"), period("requested_at") + 1)))
+        .withColumn("period", F.explode(F.array(asked_in, asked_in + 1)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     written = (

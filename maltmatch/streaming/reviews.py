@@ -20,8 +20,10 @@ def _week_start() -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def track_trending_beers(reviews: DataFrame, output: Output, weeks: int = 4, n: int = 10) -> StreamJob:
-    """Keep ``weekly_reviews``; the result is the ``n`` most reviewed beers of every ``weeks`` weeks.
+def track_trending_beers(
+    reviews: DataFrame, output: Output, weeks: int = 4, n: int = 10
+) -> StreamJob:
+    """Keep ``weekly_reviews``; the result is the top ``n`` beers of each window of ``weeks``.
 
     Copies of a review count once. Windows start every Monday and are summed from the weekly counts,
     so a review updates one row of state rather than one per window.

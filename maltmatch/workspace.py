@@ -6,13 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maltmatch.filesystem import Location
+from maltmatch.filesystem import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -24,14 +27,27 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, kept until the :func:`scratch_scope` or application ends."""
+    root = _scope.get() or _application_scratch(spark, shared_folder(spark))
+    return f"{root.path}/{uuid.uuid4().hex}"
+
+
 @functools.cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).create_scratch_child("maltmatch")
+def _application_scratch(spark: SparkSession, parent: str) -> ScratchFolder:
+    return ScratchFolder(spark, parent)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, whose contents last as long as the application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside a block when it ends, for applications that run long."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +73,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that expands its input, which Spark would size by input alone."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """Partitions for a stage that expands its input, which Spark would size by input alone.
+
+    That is one per core, or the session's shuffle partitions if it has been given more.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(configured, spark.sparkContext.defaultParallelism)

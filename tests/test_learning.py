@@ -34,7 +34,8 @@ def popularity_hits(known: pd.DataFrame, hidden: pd.DataFrame) -> int:
 
 def assert_lists_of_untried_beers(lists: pd.DataFrame, known: pd.DataFrame, users) -> None:
     untried = known.beer_id.nunique() - known.groupby("user_id").size()[list(users)]
-    assert lists.groupby("user_id").size().to_dict() == untried[untried > 0].clip(upper=10).to_dict()
+    lengths = untried[untried > 0].clip(upper=10)
+    assert lists.groupby("user_id").size().to_dict() == lengths.to_dict()
     assert lists.merge(known, on=CELL).empty and not lists.duplicated(CELL).any()
     ordered = lists.sort_values("rank").groupby("user_id")
     assert np.isfinite(lists.score).all() and (ordered.score.diff().dropna() <= 0).all()

@@ -93,7 +93,7 @@ def test_both_modes_from_files_each_replacing_the_last_output(spark, files, tmp_
 
 def test_chosen_users_weights_and_unseen_beers(spark, files):
     only_overall = Weights(aroma=0, appearance=0, palate=0, taste=0)
-    ratings = load_ratings(spark, files[0]).where("user_id = '1' AND beer_id = '10' OR user_id = '2'")
+    ratings = load_ratings(spark, files[0]).where("user_id = 1 AND beer_id = 10 OR user_id = 2")
     lists = recommend(ratings, only_overall, users=["1", "stranger"], exclude_seen=True)
     assert_same_rows(lists, [("1", "20", 5.0, 1)])
 

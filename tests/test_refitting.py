@@ -32,7 +32,8 @@ def test_newcomers_are_solved_exactly_and_published_with_the_rest(spark, data_di
     profiles, beers = (stored_values(data_dir, name) for name in ("user_factors", "beer_factors"))
     samples = samples_of(data_dir)
     samples = samples[samples.beer_id.isin(beers) & ~samples.profile_name.isin(profiles)]
-    counts, solved = samples.profile_name.value_counts(), solve(samples, "profile_name", "beer_id", beers)
+    counts = samples.profile_name.value_counts()
+    solved = solve(samples, "profile_name", "beer_id", beers)
 
     output = Output(spark)
     newcomers = training.fold_in_new_profiles(spark, data_dir, output.folder)

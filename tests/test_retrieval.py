@@ -99,6 +99,7 @@ def test_similar_profiles_across_many_blocks(spark, copies):
     factors = np.random.default_rng(0).normal(size=(6000, 6))
     factors[:copies] = factors[0]
     names = np.array([f"p{i}" for i in range(len(factors))], object)
-    profiles = spark.createDataFrame(pa.table({"profile_name": names, "factors": to_lists(factors)}))
+    rows = pa.table({"profile_name": names, "factors": to_lists(factors)})
+    profiles = spark.createDataFrame(rows)
     found = to_pandas(similar_profiles(FactorModel(0.0, profiles, profiles), 10))
     assert_nearly_best(found, cosines_of(names, factors))

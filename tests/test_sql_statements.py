@@ -34,6 +34,7 @@ STATEMENTS = {
     quality.audit_rating_quality: quality_sql.QUALITY_AUDIT,
     matrix.weighted_ratings: matrix_sql.WEIGHTED_RATINGS,
     matrix.blended_ratings: matrix_sql.BLENDED_RATINGS,
+    matrix.active_user_ratings: matrix_sql.ACTIVE_USER_RATINGS,
     matrix.user_histories: matrix_sql.USER_HISTORIES,
     matrix.encode_rating_matrix: matrix_sql.ENCODED_MATRIX,
     matrix.matrix_summary: matrix_sql.MATRIX_SUMMARY,
@@ -47,6 +48,7 @@ STATEMENTS = {
     similarity.similar_beer_groups: similarity_sql.BEER_GROUPS,
     neighborhood.answer_item_requests: neighborhood_sql.ITEM_ANSWERS,
     neighborhood.neighborhood_scores: neighborhood_sql.NEIGHBORHOOD_SCORES,
+    neighborhood.recommend_unseen: neighborhood_sql.UNSEEN_LISTS,
     neighborhood.recommend_unseen_pruned: neighborhood_sql.PRUNED_UNSEEN_LISTS,
     neighborhood.explain_recommendations: neighborhood_sql.EXPLANATIONS,
     neighborhood.preference_sensitivity: neighborhood_sql.PREFERENCE_SENSITIVITY,

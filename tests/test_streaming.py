@@ -137,11 +137,11 @@ def test_followups_match_in_either_order_of_arrival(harness):
 
 
 def test_late_reviews_count_in_their_own_windows_and_copies_once(harness):
-    sunday = MONDAY - timedelta(seconds=1)
+    late = review(4, "bo", 8, time=MONDAY - timedelta(seconds=1))
     charts = harness.run(
         lambda inbox, output: reviews.track_trending_beers(inbox.reviews(), output, weeks=2, n=1),
         {"beer_reviews": [review(1, "ann", 7), review(2, "ann", 8)]},
-        {"beer_reviews": [review(3, "ann", 7), review(4, "bo", 8, time=sunday), review(5, None, 7)]},
+        {"beer_reviews": [review(3, "ann", 7), late, review(5, None, 7)]},
     )
     assert_same_rows(
         charts,

@@ -139,7 +139,8 @@ def test_history_converges_and_is_logged_every_fifth_epoch(spark, sample_dir, ca
     with caplog.at_level(logging.INFO, "maltmatch"):
         history = to_pandas(training.training_history(spark, sample_dir)).sort_values("epoch")
     assert list(history.epoch) == list(range(150))
-    assert history.rmse.iloc[-1] < min(history.rmse.iloc[0], samples_of(sample_dir).rating.std() / 2)
+    first, *_, last = history.rmse
+    assert last < min(first, samples_of(sample_dir).rating.std() / 2)
     np.testing.assert_allclose(history.rmse, history.l2_error / np.sqrt(history.n))
     logged = [record.args[1] for record in caplog.records if record.name.startswith("maltmatch")]
     assert logged == list(range(5, 151, 5))
