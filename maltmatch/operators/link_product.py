@@ -25,8 +25,8 @@ from maltmatch.functions.arrays import WORKING_ENTRIES, positions_in, to_matrix
 from maltmatch.functions.ordering import LOWEST_ID, TieRule
 from maltmatch.operators.tiles import Grid, map_tiles
 
-# Rows that a tile takes from either side, or emits.
-TILE_ROWS = 2_000_000
+# Rows that a tile takes from either side, or emits: about 100 MB each at three numbers a row.
+TILE_ROWS = 4_000_000
 
 # Entries of the link matrix that a task lays out densely at a time.
 DENSE_ENTRIES = 16_000_000

@@ -156,8 +156,8 @@ class Trainer:
         """
         if len(self.variants) > 1 and (start or saves):
             raise ValueError("warm starts and saves apply to a single variant")
-        if save_every % self.merge_every:
-            raise ValueError("save_every must be a multiple of merge_every")
+        if epochs < 1 or save_every % self.merge_every:
+            raise ValueError("epochs must be positive, and save_every a multiple of merge_every")
         done = 0
         if saves and saves.exists():
             start, done = FactorModel.from_rows(saves.read()), saves.progress() or 0

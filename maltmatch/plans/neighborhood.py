@@ -16,6 +16,7 @@ from maltmatch.functions.scores import (
 )
 from maltmatch.operators.catalog import named_lists
 from maltmatch.operators.graphs import walk_reach
+from maltmatch.operators.link_product import TILE_ROWS
 from maltmatch.operators.neighborhood import all_scores, best_scores, score_sources
 from maltmatch.operators.ranking import top_n
 from maltmatch.operators.ratings import CELL_KEY, rate, rating_matrix, score_matrix, select_users
@@ -120,7 +121,9 @@ def lists_by_setting(
     links = similarity_links(materialize(variant_similarity(cells, len(settings))))
     histories = cells.join(wanted.select("user_id", "variant").distinct(), "user_id")
     histories = materialize(histories.withColumn("rating", F.get("rating", "variant")))
-    return best_scores(histories, links, LIST_LENGTH)
+    # A link now has two ids and a similarity per setting, so fewer of them fit in a tile.
+    tile_rows = TILE_ROWS * 3 // (2 + len(settings))
+    return best_scores(histories, links, LIST_LENGTH, tile_rows=tile_rows)
 
 
 def answer_item_requests(

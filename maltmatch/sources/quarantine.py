@@ -1,6 +1,7 @@
 """Separating checked input, whose ``reason`` column says what is wrong, into good and bad."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from maltmatch.sources.tables import Output
 from maltmatch.workspace import cached
@@ -23,6 +24,8 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def admit(checked: DataFrame, output: Output, name: str) -> DataFrame:
     """Publish usable rows as ``name`` and the rest as ``name_quarantine``; return the former."""
+    if "line" in checked.columns:
+        checked = checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     with cached(checked):
         output.publish(f"{name}_quarantine", rejected(checked))
         return output.publish(name, accepted(checked))

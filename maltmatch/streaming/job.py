@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from maltmatch.sources.dataset import SCHEMAS, rename_review_columns
-from maltmatch.sources.tables import Output
-from maltmatch.workspace import scratch_scope
+from maltmatch.sources.tables import Output, Table
+from maltmatch.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,24 @@ class Inbox:
         return self._reader().schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
 
+def add_to_totals(totals: Table, amounts: DataFrame, key: str, batch_id: int) -> None:
+    """Add a micro-batch's ``amounts``, every column but ``key``, to a table of running totals."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]
+    added = amounts.groupBy(key).agg(*sums)
+    if totals.exists():
+        added = materialize(added)
+        touched = totals.read().join(added, key, "left_semi")
+        added = added.unionByName(touched).groupBy(key).agg(*sums)
+    totals.upsert(added, [key], progress=batch_id)
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``rows`` whose micro-batches ``write_batch`` commits to the table ``name``."""
+    """A stream of ``rows`` whose micro-batches ``write_batch`` commits to the table ``name``.
+
+    If it writes to other tables too, that one must come last: it marks the micro-batch as done.
+    ``view`` turns the stored table into the job's result.
+    """
 
     name: str
     output: Output

@@ -10,7 +10,7 @@ from maltmatch.operators.similarity import PAIR_KEY
 from maltmatch.sources.quarantine import accepted, rejected
 from maltmatch.sources.rating_files import parse_rating_lines
 from maltmatch.sources.tables import Output
-from maltmatch.streaming.job import StreamJob
+from maltmatch.streaming.job import StreamJob, add_to_totals
 from maltmatch.workspace import cached, materialize
 
 
@@ -21,20 +21,15 @@ def ingest_rating_lines(
 
     The result is each beer's number of ratings, repeats included, and their mean.
     """
-    totals = output.table("beer_totals")
 
     def write_batch(checked: DataFrame, batch_id: int) -> None:
         with cached(checked):
             output.table("ratings_quarantine").append(rejected(checked), batch_id)
             output.table("ratings").append(accepted(checked), batch_id)
-            parts = accepted(checked).select(
+            amounts = accepted(checked).select(
                 "beer_id", F.lit(1).alias("n_ratings"), weighted_rating(weights).alias("total")
             )
-            if totals.exists():
-                rated = parts.select("beer_id").distinct()
-                parts = parts.union(totals.read().join(rated, "beer_id", "left_semi"))
-            sums = [F.sum(name).alias(name) for name in ("n_ratings", "total")]
-            totals.upsert(parts.groupBy("beer_id").agg(*sums), ["beer_id"], progress=batch_id)
+            add_to_totals(output.table("beer_totals"), amounts, "beer_id", batch_id)
 
     def means(stored: DataFrame) -> DataFrame:
         return stored.selectExpr("beer_id", "n_ratings", "total / n_ratings AS mean_rating")

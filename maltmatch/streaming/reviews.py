@@ -11,7 +11,7 @@ from maltmatch.operators.online import adapt_profiles
 from maltmatch.operators.ranking import top_n
 from maltmatch.operators.ratings import observed_ratings, rate, usable
 from maltmatch.sources.tables import Output
-from maltmatch.streaming.job import StreamJob
+from maltmatch.streaming.job import StreamJob, add_to_totals
 
 
 def _week_start() -> Column:
@@ -57,17 +57,29 @@ def watch_model_error(reviews: DataFrame, model: FactorModel, output: Output) ->
         .withColumns({"rating": factor_rating(), "week_start": _week_start()})
         .where("rating != 0 AND week_start IS NOT NULL")
     )
-    weekly = (
-        model.predict(rated, "left")
-        .groupBy("week_start")
-        .agg(
-            F.count("*").alias("n_reviews"),
-            F.count("prediction").alias("n_scored"),
-            F.expr("avg(abs(rating - prediction)) AS mae"),
-            F.expr("sqrt(avg(pow(rating - prediction, 2))) AS rmse"),
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Joining per micro-batch lets repeats collapse first, and lets Spark split a hot profile.
+        distinct = batch.groupBy("week_start", "profile_name", "beer_id", "rating").count()
+        amounts = model.predict(distinct, "left").selectExpr(
+            "week_start",
+            "count AS n_reviews",
+            "IF(prediction IS NULL, 0, count) AS n_scored",
+            "count * abs(rating - prediction) AS absolute",
+            "count * pow(rating - prediction, 2) AS squared",
         )
-    )
-    return StreamJob.upserting("weekly_error", output, weekly, ["week_start"])
+        add_to_totals(output.table("weekly_error"), amounts, "week_start", batch_id)
+
+    def errors(stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(
+            "week_start",
+            "n_reviews",
+            "n_scored",
+            "try_divide(absolute, n_scored) AS mae",
+            "sqrt(try_divide(squared, n_scored)) AS rmse",
+        )
+
+    return StreamJob("weekly_error", output, rated, write_batch, view=errors)
 
 
 def adapt_model_online(reviews: DataFrame, model: FactorModel, output: Output) -> StreamJob:

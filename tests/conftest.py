@@ -40,6 +40,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    """The same oddities among enough orderly reviews for a factor model to learn something."""
+    return write_odd_tables(tmp_path_factory.mktemp("learnable"), regulars=400)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))

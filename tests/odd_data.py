@@ -34,10 +34,13 @@ _ODD_SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 9.0, 3.3]
 _ODD_NUMBERS = ["", "NaN", "inf", "4d", '"4"', " 4 ", "+3.5", "4.", ".5", "35e-1", "1e999", "0x4"]
 
 
-def write_odd_tables(folder: Path, seed: int = 5) -> str:
+def write_odd_tables(folder: Path, seed: int = 5, regulars: int = 0) -> str:
+    """Write all tables. ``regulars`` are extra profiles whose reviews follow a learnable taste."""
     maker = _Maker(seed)
     for name in TABLE_SCHEMAS:
         rows = getattr(maker, name)()
+        if name == "beer_reviews":
+            rows += maker.learnable_reviews(regulars)
         maker.shuffle(rows)
         write_table(folder, name, rows)
     return str(folder)
@@ -100,6 +103,19 @@ class _Maker(random.Random):
         rows += rows[:50] + [(*row[:-1], None) for row in rows[50:70]]
         return [(2 * i - 9, *row) for i, row in enumerate(rows)]
 
+    def learnable_reviews(self, profiles: int) -> list[tuple]:
+        """Scores made of two biases, one product of hidden traits, and a little noise."""
+        beers = {1000 + i: (self.gauss(0, 0.6), self.gauss(0, 0.7)) for i in range(profiles // 2)}
+        rows = []
+        for number in range(profiles):
+            bias, taste = self.gauss(0, 0.6), self.gauss(0, 0.7)
+            for beer in self.sample(sorted(beers), self.randint(1, 40)):
+                liking = 3.2 + bias + beers[beer][0] + taste * beers[beer][1]
+                scores = [round(2 * self.gauss(liking, 0.3)) / 2 for _ in range(5)]
+                rows.append((beer, "Lager", f"regular{number}", *scores, self.time()))
+        self.shuffle(rows)
+        return [(10_000 + i, *row) for i, row in enumerate(rows)]
+
     def rating_lines(self) -> list[tuple]:
         def text(values: list, odd: list[str]) -> str:
             key = self.choice(odd) if self.random() < 0.1 else self.key(values)

@@ -41,9 +41,9 @@ def assert_lists_of_untried_beers(lists: pd.DataFrame, known: pd.DataFrame, user
     assert np.isfinite(lists.score).all() and (ordered.score.diff().dropna() <= 0).all()
 
 
-def test_factor_predictions_beat_the_mean(spark, sample_dir):
-    known, hidden = split(samples_of(sample_dir), "profile_name", 2)
-    result = evaluation.holdout_factor_predictions(spark, sample_dir)
+def test_factor_predictions_beat_the_mean(spark, learnable_dir):
+    known, hidden = split(samples_of(learnable_dir), "profile_name", 2)
+    result = evaluation.holdout_factor_predictions(spark, learnable_dir)
     testable = hidden[hidden.beer_id.isin(known.beer_id)].assign(baseline=known.rating.mean())
     expected = testable[result.columns[:-1]].itertuples(index=False)
     assert_same_rows(result.drop("prediction"), list(expected))
@@ -52,10 +52,10 @@ def test_factor_predictions_beat_the_mean(spark, sample_dir):
     assert errors["prediction"] < 0.85 * errors["baseline"]
 
 
-def test_tuning_marks_the_lowest_held_out_error(spark, sample_dir):
-    known, hidden = split(samples_of(sample_dir), "profile_name", 2)
+def test_tuning_marks_the_lowest_held_out_error(spark, learnable_dir):
+    known, hidden = split(samples_of(learnable_dir), "profile_name", 2)
     testable = hidden[hidden.beer_id.isin(known.beer_id)]
-    report = to_pandas(evaluation.tune_factor_model(spark, sample_dir))
+    report = to_pandas(evaluation.tune_factor_model(spark, learnable_dir))
     assert len(report) == len(report.drop_duplicates(["n_factors", "reg"])) == 6
     assert set(zip(report.n_train, report.n_test)) == {(len(known), len(testable))}
     baseline = np.sqrt(np.mean((testable.rating - known.rating.mean()) ** 2))

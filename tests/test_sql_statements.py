@@ -77,3 +77,17 @@ def test_job_matches_its_statement(spark, data_dir, job):
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.audit_rating_quality,
+        matrix.matrix_summary,
+        neighborhood.answer_item_requests,
+        serving.reconstruction_error,
+        evaluation.holdout_hit_rate,
+    ],
+)
+def test_job_copes_with_empty_tables(spark, empty_dir, job):
+    assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))

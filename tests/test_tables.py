@@ -7,7 +7,7 @@ from maltmatch.filesystem import Location
 from maltmatch.sources import tables
 from maltmatch.sources.exports import write_name_list, write_scored_list
 from maltmatch.sources.tables import Table
-from maltmatch.workspace import materialize, shared_folder
+from maltmatch.workspace import materialize, scratch_scope, shared_folder
 from tests.helpers import assert_same_rows
 
 
@@ -90,6 +90,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = Location(spark, materialize(outside).inputFiles()[0])
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

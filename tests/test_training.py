@@ -78,10 +78,10 @@ def test_one_shard_is_plain_descent_in_the_scheduled_order(spark, odd_dir):
         np.testing.assert_allclose(values, expected[key], atol=1e-12)
 
 
-def test_many_small_shards_learn_about_as_well_as_plain_descent(spark, sample_dir):
-    samples = samples_of(sample_dir)
+def test_many_small_shards_learn_about_as_well_as_plain_descent(spark, learnable_dir):
+    samples = samples_of(learnable_dir)
     # Shards this small also split the most prolific profiles.
-    trainer = Trainer(Inputs(spark, sample_dir).samples(), shard_samples=200)
+    trainer = Trainer(Inputs(spark, learnable_dir).samples(), shard_samples=200)
     start = trainer.initial_model()
     plain = values_of(start)
     for epoch in range(20):
@@ -122,58 +122,58 @@ def test_divergence_is_an_error_and_not_a_model_of_nans(spark, odd_dir):
         Trainer(Inputs(spark, odd_dir).samples(), rate=50.0).fit(4)
 
 
-def test_trained_model_fits_its_samples_and_can_be_loaded(spark, sample_dir):
-    samples, output = samples_of(sample_dir), Output(spark)
-    rows = to_pandas(training.train_factor_model(spark, sample_dir, output.folder))
+def test_trained_model_fits_its_samples_and_can_be_loaded(spark, learnable_dir):
+    samples, output = samples_of(learnable_dir), Output(spark)
+    rows = to_pandas(training.train_factor_model(spark, learnable_dir, output.folder))
     values = dict(zip(zip(rows.side, rows.id), rows[["bias", *FACTORS]].to_numpy()))
     assert rmse_of(values, samples) <= samples.rating.std() / 2
     assert (rows.groupby("side").n_samples.sum() == len(samples)).all()
     assert len(rows) == samples.profile_name.nunique() + samples.beer_id.nunique()
 
     loaded = FactorModel.from_rows(output.table("factor_model").read())
-    error = loaded.error(Inputs(spark, sample_dir).samples()).first()
+    error = loaded.error(Inputs(spark, learnable_dir).samples()).first()
     assert (error.n, error.rmse) == (len(samples), pytest.approx(rmse_of(values, samples)))
 
 
-def test_history_converges_and_is_logged_every_fifth_epoch(spark, sample_dir, caplog):
+def test_history_converges_and_is_logged_every_fifth_epoch(spark, learnable_dir, caplog):
     with caplog.at_level(logging.INFO, "maltmatch"):
-        history = to_pandas(training.training_history(spark, sample_dir)).sort_values("epoch")
+        history = to_pandas(training.training_history(spark, learnable_dir)).sort_values("epoch")
     assert list(history.epoch) == list(range(150))
     first, *_, last = history.rmse
-    assert last < min(first, samples_of(sample_dir).rating.std() / 2)
+    assert last < min(first, samples_of(learnable_dir).rating.std() / 2)
     np.testing.assert_allclose(history.rmse, history.l2_error / np.sqrt(history.n))
     logged = [record.args[1] for record in caplog.records if record.name.startswith("maltmatch")]
     assert logged == list(range(5, 151, 5))
 
 
-def test_resumed_training_equals_an_uninterrupted_run(spark, sample_dir):
-    inputs, samples = Inputs(spark, sample_dir), samples_of(sample_dir)
-    rows = to_pandas(training.resume_factor_training(spark, sample_dir))
+def test_resumed_training_equals_an_uninterrupted_run(spark, learnable_dir):
+    inputs, samples = Inputs(spark, learnable_dir), samples_of(learnable_dir)
+    rows = to_pandas(training.resume_factor_training(spark, learnable_dir))
     resumed = dict(zip(zip(rows.side, rows.id), rows[["bias", *FACTORS]].to_numpy()))
     straight = values_of(Trainer(inputs.samples()).fit(20, start=inputs.stored_model()).model())
     assert resumed.keys() == straight.keys() and len(resumed) == len(rows)
     assert all((resumed[key] == straight[key]).all() for key in resumed)
     assert rmse_of(resumed, samples) <= 0.7 * samples.rating.std()
 
-    stored = stored_values(sample_dir, "beer_factors")
+    stored = stored_values(learnable_dir, "beer_factors")
     idle = set(stored) - set(samples.beer_id)
     assert idle and all((resumed["beer", str(beer)] == stored[beer]).all() for beer in idle)
 
 
-def test_initial_factors_are_normal(spark, sample_dir):
-    rows = to_pandas(training.init_factor_model(spark, sample_dir))
+def test_initial_factors_are_normal(spark, learnable_dir):
+    rows = to_pandas(training.init_factor_model(spark, learnable_dir))
     draws = rows[FACTORS].to_numpy()
     margin = draws.size**-0.5
     assert abs(draws.mean()) < margin and abs(draws.std() - 1 / 6) < margin
     assert abs((abs(draws) < 1 / 6).mean() - 0.6827) < 3 * margin
     assert abs(np.corrcoef(draws.T) - np.eye(6)).max() < 0.1
     assert (rows.bias == 0).all() and not rows.duplicated(FACTORS).any()
-    np.testing.assert_allclose(rows.global_mean, samples_of(sample_dir).rating.mean())
+    np.testing.assert_allclose(rows.global_mean, samples_of(learnable_dir).rating.mean())
 
 
-def test_each_epoch_visits_all_samples_in_an_unrelated_order(spark, sample_dir):
-    samples = samples_of(sample_dir).set_index(["profile_name", "beer_id"])
-    visits = to_pandas(training.epoch_schedule(spark, sample_dir))
+def test_each_epoch_visits_all_samples_in_an_unrelated_order(spark, learnable_dir):
+    samples = samples_of(learnable_dir).set_index(["profile_name", "beer_id"])
+    visits = to_pandas(training.epoch_schedule(spark, learnable_dir))
     positions = visits.pivot(index=["profile_name", "beer_id"], columns="epoch", values="position")
     for epoch in range(3):
         assert sorted(positions[epoch]) == list(range(1, len(samples) + 1))
@@ -181,11 +181,11 @@ def test_each_epoch_visits_all_samples_in_an_unrelated_order(spark, sample_dir):
             assert abs(positions[epoch].corr(other)) < 0.1
 
 
-def test_each_request_is_answered_under_its_own_weights(spark, sample_dir):
+def test_each_request_is_answered_under_its_own_weights(spark, learnable_dir):
     output = Output(spark)
-    answers = to_pandas(training.answer_factor_requests(spark, sample_dir, output.folder))
+    answers = to_pandas(training.answer_factor_requests(spark, learnable_dir, output.folder))
     asked = run_sql(
-        sample_dir,
+        learnable_dir,
         f"""
         WITH {REVIEWS},
         rated AS (
