@@ -52,7 +52,10 @@ def scores_of(histories: str, links: str, within: str = "") -> str:
 
 
 def requested(cells: str) -> str:
-    return f"(SELECT * FROM {cells} SEMI JOIN rec_requests USING (user_id))"
+    """Materialized, or DuckDB would score every user before it applies the filter."""
+    return f"""(
+    WITH asking AS MATERIALIZED (SELECT * FROM {cells} SEMI JOIN rec_requests USING (user_id))
+    SELECT * FROM asking)"""
 
 
 def pruned_lists_of(cells: str) -> str:

@@ -24,9 +24,9 @@ def _requested_lists_of(cells: str) -> str:
 # Lists for the users in ``wanted``, under each row of ``settings``.
 _LISTS_BY_SETTING = f"""
 rerated AS (SELECT setting, user_id, beer_id, {WEIGHTED_BY_COLUMNS} AS rating FROM cells, settings),
-histories AS (SELECT * FROM rerated SEMI JOIN wanted USING (setting, user_id)),
+histories AS MATERIALIZED (SELECT * FROM rerated SEMI JOIN wanted USING (setting, user_id)),
 scores AS {scores_of("histories", links_of("rerated", "setting,"), "setting,")},
-lists AS {ranked("scores", "setting, user_id", BEST_BY_TEXT, 20)}"""
+lists AS MATERIALIZED {ranked("scores", "setting, user_id", BEST_BY_TEXT, 20)}"""
 
 ITEM_ANSWERS = f"""
 WITH {CELLS}, {CATALOG},

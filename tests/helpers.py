@@ -25,7 +25,7 @@ FACTORS = [f"f{i}" for i in range(1, 7)]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
