@@ -6,9 +6,10 @@
 - ``variant``: which entry of an array-valued ``similarity`` applies. Each variant of a user is
   scored separately.
 
-*Links* are rows of ``(beer_id, neighbor_id, similarity)``. A null ``beer_id`` is a source like any
-other, which lets callers add a term that does not depend on the user's beers. Both inputs are read
-more than once, so they should be stored tables or cheap projections of them.
+*Links* are rows of ``(beer_id, neighbor_id, similarity)``. *Common links* have no ``beer_id``. They
+lead from history rows whose beer is null, and so add a term that does not depend on a user's beers.
+
+Inputs are read more than once, so they should be stored tables or cheap projections of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltmatch.functions.arrays import WORKING_ENTRIES, positions_in, to_matrix
@@ -32,7 +32,6 @@ TILE_ROWS = 4_000_000
 DENSE_ENTRIES = 16_000_000
 
 _HISTORY_COLUMNS = ("user_id", "variant", "beer_id", "rating", "copies", "vector")
-_LINK_COLUMNS = ("beer_id", "neighbor_id", "similarity", "vector")
 
 
 def owner_columns(columns: list[str]) -> list[str]:
@@ -47,6 +46,7 @@ def map_product(
     values: str,
     rows_per_user: int | None,
     tile_rows: int = TILE_ROWS,
+    common_links: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on tiles of users by target beers; a popular beer's raters fill all tiles.
 
@@ -55,7 +55,12 @@ def map_product(
     """
     owner = owner_columns(histories.columns)
     histories = histories.select([name for name in _HISTORY_COLUMNS if name in histories.columns])
-    links = links.select([name for name in _LINK_COLUMNS if name in links.columns])
+    links = links.select("beer_id", "neighbor_id", "similarity")
+    needed = links.join(histories.select("beer_id").distinct(), "beer_id", "left_semi")
+    if common_links is not None:
+        links, needed = (
+            rows.unionByName(common_links, allowMissingColumns=True) for rows in (links, needed)
+        )
 
     def size(side: int, rows: DataFrame, key: str) -> DataFrame:
         return rows.selectExpr(str(side), "count(*)", f"approx_count_distinct(hash({key}), 0.2)")
@@ -67,8 +72,6 @@ def map_product(
         min_tiles = max(min_tiles, n_owners * n_targets // tile_rows)
     grid = Grid.covering(n_cells + n_owners * (rows_per_user or 0), n_links, tile_rows, min_tiles)
 
-    rated = histories.select(F.col("beer_id").alias("rated")).distinct()
-    needed = links.join(rated, F.expr("beer_id <=> rated"), "left_semi")
     keys = StructType([histories.schema[name] for name in owner])
     keys.add("beer_id", links.schema["neighbor_id"].dataType)
     return map_tiles(

@@ -26,6 +26,7 @@ def best_scores(
     exclude_seen: bool = False,
     ties: TieRule = HIGHEST_TEXT,
     average: bool = True,
+    common_links: DataFrame | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each user's ``n`` best beers, as ``(user_id, beer_id, score, rank)``.
@@ -43,7 +44,9 @@ def best_scores(
             found.append((batch.owners[rows], batch.targets[columns], scores[rows, columns]))
         return tile.label(found)
 
-    finalists = map_product(histories, links, best_in_tile, "score double", n, tile_rows)
+    finalists = map_product(
+        histories, links, best_in_tile, "score double", n, tile_rows, common_links
+    )
     owner = owner_columns(histories.columns)
     return top_n(finalists, owner, ties.best_first("score", "beer_id"), n)
 
@@ -95,7 +98,7 @@ def best_blended_scores(
             found.append((batch.owners[rows], batch.targets[columns], *values))
         return tile.label(found)
 
-    # Vectors reach the tiles on rows of the null source, whose zero weight changes no score.
+    # Vectors reach the tiles on rows without a source beer, whose zero weight changes no score.
     seekers = profiles.join(model.profile_vectors(), "profile_name")
     seekers = materialize(seekers.selectExpr("user_id", "0D AS rating", "vector"))
     options = model.beer_vectors().selectExpr(
@@ -103,11 +106,12 @@ def best_blended_scores(
     )
     finalists = map_product(
         histories.unionByName(seekers, allowMissingColumns=True),
-        links.unionByName(options, allowMissingColumns=True),
+        links,
         best_in_tile,
         ", ".join(f"{name} double" for name in names),
         n,
         tile_rows,
+        common_links=options,
     ).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in names})
     return top_n(finalists, ["user_id"], HIGHEST_TEXT.best_first("score", "beer_id"), n)
 

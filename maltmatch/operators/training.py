@@ -6,7 +6,7 @@ touches, and visits its samples in a new random order every epoch. Every few epo
 key merges the replicas. The number of stages therefore does not grow with the data or the
 cluster, and no task, broadcast or collect ever holds the whole model.
 
-The result depends on the samples, the seed and the number of shards, and not on row order,
+The result depends on the samples, the settings and the number of shards, and not on row order,
 partitioning or task retries.
 """
 
@@ -41,6 +41,7 @@ SEED = 42
 
 SHARD_SAMPLES = 500_000
 MIN_SHARDS = 8
+MIN_MERGES = 15
 
 _REPLICA = "shard int, key string, home boolean, values array<double>, trail array<double>"
 
@@ -90,12 +91,24 @@ class Fit:
         return FactorModel.from_sides(rows, 0.0, n_factors)
 
 
+def merge_points(epochs: int, merge_every: int | None = None) -> list[int]:
+    """The epochs after which replicas are merged; merging after each is closest to plain descent.
+
+    Shards learn from each other only when they merge, so it is the number of merges that counts.
+    By default they are as far apart, up to ten epochs, as leaves a run ``MIN_MERGES`` of them.
+    A few more come at the start, while the values move fastest.
+    """
+    if epochs < 1:
+        raise ValueError("training needs at least one epoch")
+    step = merge_every or max((n for n in (2, 5, 10) if n * MIN_MERGES <= epochs), default=1)
+    early = [epoch for epoch in (1, 2, 4) if epoch < min(step, epochs)]
+    return [*early, *range(step, epochs, step), epochs]
+
+
 class Trainer:
     """Fits ``variants`` to cells of ``(profile_name, beer_id)`` and their rating columns.
 
-    Variants share every shuffle and pass, so fitting many costs little more than fitting one.
-    Replicas are merged every ``merge_every`` epochs, and more often at the start, while they move
-    fastest; 1 follows single-machine descent most closely.
+    Variants share every shuffle and pass, which is far cheaper than fitting them one by one.
     """
 
     def __init__(
@@ -105,11 +118,10 @@ class Trainer:
         *,
         rate: float = LEARNING_RATE,
         seed: int = SEED,
-        merge_every: int = 10,
         shard_samples: int = SHARD_SAMPLES,
         min_shards: int = MIN_SHARDS,
     ):
-        self.variants, self.seed, self.merge_every = variants, seed, merge_every
+        self.variants, self.seed = variants, seed
         self._shard_samples = shard_samples
         sample_or_zero = "IF({0} > 0 AND {0} < double('inf'), {0}, 0D)"
         ratings = [sample_or_zero.format(variant.rating) for variant in variants]
@@ -142,41 +154,46 @@ class Trainer:
         self,
         epochs: int = EPOCHS,
         *,
+        merge_every: int | None = None,
+        report_every: int | None = None,
         start: FactorModel | None = None,
         saves: Table | None = None,
         save_every: int = 50,
-        report_every: int | None = None,
+        stop_after: int | None = None,
     ) -> Fit:
-        """Train until ``epochs`` are done, measuring the error every ``report_every`` epochs.
+        """Train for ``epochs``, measuring the error every ``report_every`` of them.
 
         ``start`` supplies initial values; its rows without samples are returned unchanged.
         Every ``save_every`` epochs the state goes to shared storage, which bounds what a lost
         executor costs, and the model is committed to ``saves``. If ``saves`` already holds a
-        model, training resumes from that alone and ends where an uninterrupted run would.
+        model, left by a crash or by ``stop_after``, training resumes from that alone and ends
+        where an uninterrupted run would. See :func:`merge_points` for ``merge_every``.
         """
         if len(self.variants) > 1 and (start or saves):
             raise ValueError("warm starts and saves apply to a single variant")
-        if epochs < 1 or save_every % self.merge_every:
-            raise ValueError("epochs must be positive, and save_every a multiple of merge_every")
+        merges, last = merge_points(epochs, merge_every), stop_after or epochs
+        pauses = [*range(save_every, last, save_every), last]
+        if not set(pauses) <= set(merges):
+            raise ValueError(f"training can save or stop only after these epochs: {merges}")
+        due = [*range(report_every, epochs, report_every), epochs] if report_every else []
+
         done = 0
         if saves and saves.exists():
             start, done = FactorModel.from_rows(saves.read()), saves.progress() or 0
             log.info("resuming after epoch %d", done)
-
         values = self._initial_values(start)
         replicas = self._placement.join(values.select("key", "values"), "key")
-        due = [*range(report_every, epochs, report_every), epochs] if report_every else []
+
         errors = []
-        while done < epochs:
-            until = min(epochs, (done // save_every + 1) * save_every)
-            reported = [epoch for epoch in due if done < epoch <= until]
-            replicas = materialize(self._advance(replicas, done, until, reported))
+        for since, until in itertools.pairwise([done, *(p for p in pauses if p > done)]):
+            stops = [since, *(epoch for epoch in merges if since < epoch <= until)]
+            reported = [epoch for epoch in due if since < epoch <= until]
+            replicas = materialize(self._advance(replicas, stops, reported))
             values = replicas.where("home").join(self._keys, "key")
             if reported:
                 errors.append(self._measure(replicas, reported))
             if saves:
                 saves.replace(self._result(values, start, []).model().rows(), progress=until)
-            done = until
         return self._result(materialize(values.select("key", "n_samples", "values")), start, errors)
 
     def schedule(self, epochs: Sequence[int]) -> DataFrame:
@@ -221,15 +238,15 @@ class Trainer:
 
     @functools.cached_property
     def _sharded(self) -> DataFrame:
+        """The samples with their ``shard``; an oversized profile's go to several in a row."""
         piece = math.ceil(self._shard_samples / 4)
         oversized = self._keys.where(f"n_rows > {piece} AND startswith(key, 'profile:')")
-        pieces = oversized.selectExpr("key AS profile", f"ceil(n_rows / {piece}) AS pieces")
-        shard = f"pmod(xxhash64(profile), {self.shards}) + pmod(xxhash64(beer), nvl(pieces, 1))"
-        return materialize(
-            self._samples.join(pieces, "profile", "left").selectExpr(
-                f"int(({shard}) % {self.shards}) AS shard", *self._samples.columns
-            )
-        )
+        samples, shard = self._samples, f"pmod(xxhash64(profile), {self.shards})"
+        if not oversized.isEmpty():
+            pieces = oversized.selectExpr("key AS profile", f"ceil(n_rows / {piece}) AS pieces")
+            samples = materialize(samples.join(materialize(pieces), "profile", "left"))
+            shard = f"({shard} + pmod(xxhash64(beer), nvl(pieces, 1))) % {self.shards}"
+        return samples.selectExpr(f"int({shard}) AS shard", *self._samples.columns)
 
     @functools.cached_property
     def _placement(self) -> DataFrame:
@@ -261,16 +278,8 @@ class Trainer:
             keys, values = keys.join(stored, "key", "left"), F.coalesce("stored", values)
         return keys.select("key", "n_samples", values.alias("values"))
 
-    def _advance(
-        self, replicas: DataFrame, done: int, until: int, reported: list[int]
-    ) -> DataFrame:
-        """The replicas after ``until`` epochs, with the ``reported`` models in their trail."""
-
-        def merges_after(epochs: int) -> bool:
-            warming_up = epochs < self.merge_every / 2 and epochs.bit_count() == 1
-            return warming_up or not epochs % self.merge_every
-
-        stops = [done, *filter(merges_after, range(done + 1, until)), until]
+    def _advance(self, replicas: DataFrame, stops: list[int], reported: list[int]) -> DataFrame:
+        """The replicas at the last of ``stops``, with the ``reported`` models in their trail."""
         replicas = replicas.selectExpr(
             "shard", "key", "home", "values", "CAST(array() AS array<double>) AS trail"
         )
@@ -280,6 +289,7 @@ class Trainer:
         return replicas
 
     def _leg(self, replicas: DataFrame, done: int, marks: list[int], kept: list[bool]) -> DataFrame:
+        """Two stages: every shard descends to the last of ``marks``, then replicas are merged."""
         descent = self._descent
         moved = (
             self._sample_shards.cogroup(self._by_shard(replicas))
@@ -296,6 +306,7 @@ class Trainer:
         )
 
     def _measure(self, replicas: DataFrame, reported: list[int]) -> DataFrame:
+        """The error of each model in the trail, which is also logged for every fifth epoch."""
         descent, epochs = self._descent, [done - 1 for done in reported]
         errors = materialize(
             self._sample_shards.cogroup(self._by_shard(replicas))

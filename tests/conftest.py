@@ -3,11 +3,18 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from maltmatch.session import create_session
 from tests.odd_data import write_empty_tables, write_odd_tables
 
+# Spark shares the machine with these tests, so how long an example takes means nothing.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.

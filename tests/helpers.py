@@ -84,6 +84,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join without a key, and no row-at-a-time Python."""
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -27,7 +27,7 @@ _TYPES = {
 # The first of each list is hot: it is on a third of the rows.
 BEERS = [9, -3, 0, 2**63 - 1, 2**53 + 1, *range(10, 130, 2)]
 USERS = [7, -1, 0, 2**62, *range(100, 190)]
-PROFILES = ["hot", "", " ", "Hot", "hot ", "beer:9", "9", "a,b", "ünï", "￿", "🍺"]
+PROFILES = ["hot", "", " ", "Hot", "hot ", "beer:9", "9", "a,b", "ünï", "\uffff", "🍺"]
 PROFILES += [f"taster{i}" for i in range(30)]
 
 _ODD_SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 9.0, 3.3]
@@ -180,7 +180,8 @@ class _Maker(random.Random):
             )
             for request in range(90)
         ]
-        return rows + rows[:5] + rows[:1] * 40
+        strangers = [(90, self.time(), 999, "stranger", 1, 2, 1, 2)]
+        return rows + strangers + rows[:5] + rows[:1] * 40
 
     def user_factors(self) -> list[tuple]:
         return [(name, *self.parameters()) for name in [*PROFILES[:-6], "idle"]]

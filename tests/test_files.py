@@ -1,7 +1,12 @@
 """Reading delivered files. The broken lines and records here are made up for the tests."""
 
+import csv
+import itertools
+
+import pyarrow as pa
 import pytest
 
+from maltmatch.functions.text import csv_fields
 from maltmatch.plans.ingest import load_catalog, load_ratings, load_reviews
 from maltmatch.sources.lines import read_lines
 from maltmatch.sources.tables import Output
@@ -25,6 +30,19 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     assert len({row.seq.split for row in rows}) > 3
 
 
+def test_csv_fields_agree_with_a_strict_parser_on_every_short_record(spark):
+    def parse(record: str) -> list[str] | None:
+        try:
+            return next(csv.reader([record], strict=True))
+        except csv.Error:
+            return None
+
+    records = ["".join(x) for n in range(1, 8) for x in itertools.product('a,"', repeat=n)]
+    rows = spark.createDataFrame(pa.table({"record": records}))
+    found = dict(rows.select("record", csv_fields(rows.record)).collect())
+    assert found == {record: parse(record) for record in records}
+
+
 def test_every_rating_line_is_accepted_or_quarantined(spark, tmp_path):
     good = ["5,4,3,2,1,007,9\r", ' 4 ,+3.,.5,35e-1,-0,guest, 9,"extra', "9,0,0,0,0,a\rb,1"]
     bad = {

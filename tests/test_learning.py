@@ -11,7 +11,15 @@ from maltmatch.operators.ratings import hold_out_latest
 from maltmatch.plans import blending, evaluation, reports
 from maltmatch.plans.inputs import Inputs
 from maltmatch.sources.tables import Output
-from tests.helpers import assert_same_rows, cells_of, read_pandas, run_sql, samples_of, to_pandas
+from tests.helpers import (
+    assert_same_rows,
+    assert_scalable_plan,
+    cells_of,
+    read_pandas,
+    run_sql,
+    samples_of,
+    to_pandas,
+)
 
 CELL = ["user_id", "beer_id"]
 
@@ -67,7 +75,9 @@ def test_implicit_ranking_fills_lists_and_beats_popularity(spark, data_dir):
     tried = """SELECT user_id, beer_id, min(seq) AS seq FROM beer_ratings
         WHERE user_id NOT NULL AND beer_id NOT NULL GROUP BY ALL"""
     known, hidden = split(run_sql(data_dir, tried).to_pandas(), "user_id", 5)
-    lists = to_pandas(evaluation.learn_implicit_ranking(spark, data_dir))
+    result = evaluation.learn_implicit_ranking(spark, data_dir)
+    assert_scalable_plan(result)
+    lists = to_pandas(result)
     assert_lists_of_untried_beers(lists, known, hidden.user_id)
     assert lists.hit.sum() == lists.merge(hidden, on=CELL).hit.sum()
     assert len(hidden) < 1000 or lists.hit.sum() > 1.2 * popularity_hits(known, hidden)

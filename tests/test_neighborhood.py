@@ -17,7 +17,7 @@ from maltmatch.plans.neighborhood import (
 )
 from maltmatch.sources.tables import Output
 from maltmatch.workspace import materialize
-from tests.helpers import NO_BROADCASTS, assert_same_rows, run_sql, settings
+from tests.helpers import NO_BROADCASTS, assert_same_rows, run_sql, settings, to_pandas
 
 # User 3 reverses a pair, user 5 has a single rating, and user 6 rates one beer twice.
 RATINGS = """\
@@ -38,7 +38,7 @@ RATINGS = """\
 """
 CATALOG = '9,Harbour Pale\n20,"Stout, Oak Aged"\n'
 
-# Each user's beers and scores in rank order, worked out by hand.
+# Each user's beers and scores in rank order.
 ALL_PAIRS = {
     "1": {"20": 4.121019, "9": 3.675955, "10": 3.556541},
     "2": {"10": 5, "9": 3.377708, "20": 2},
@@ -107,6 +107,15 @@ def test_a_beer_whose_similarities_sum_to_zero_has_no_score(spark):
     assert_same_rows(all_scores(histories, links), [(1, 9, 2.0, 2, False)])
 
 
+def test_without_negative_ratings_a_score_lies_within_the_users_own_range(spark, odd_dir):
+    cells = materialize(Inputs(spark, odd_dir).cells().where("rating >= 0"))
+    links = all_links(cells)
+    assert to_pandas(links).similarity.between(0, 1 + 1e-12).all()
+    own = to_pandas(cells).groupby("user_id").rating.agg(lowest="min", highest="max")
+    scores = to_pandas(all_scores(cells, links)).join(own, "user_id")
+    assert len(scores) and scores.score.between(scores.lowest - 1e-9, scores.highest + 1e-9).all()
+
+
 def test_results_do_not_depend_on_tile_size_or_broadcasts(spark, odd_dir, graph):
     inputs = Inputs(spark, odd_dir)
     profiles = inputs.table("reviewers").join(inputs.requests(), "user_id", "left_semi")

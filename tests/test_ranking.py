@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
@@ -65,7 +65,6 @@ def test_codes_are_dense_and_follow_numeric_order(spark):
     assert_same_rows(codes, [(key, code) for code, key in enumerate(keys)])
 
 
-@hypothesis_settings(deadline=None)
 @given(arrays(float, array_shapes(min_dims=2, max_dims=2), elements=KEYS), st.integers(1, 8))
 def test_best_columns_is_a_stable_sort_cut_short(keys, n):
     expected = []

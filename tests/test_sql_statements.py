@@ -24,7 +24,7 @@ from maltmatch.plans import (
     training,
     training_sql,
 )
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, assert_scalable_plan, run_sql
 
 STATEMENTS = {
     ingest.merge_new_ratings: ingest_sql.MERGED_RATINGS,
@@ -75,8 +75,7 @@ STATEMENTS = {
 def test_job_matches_its_statement(spark, data_dir, job):
     result = job(spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+    assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize(

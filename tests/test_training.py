@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from maltmatch.operators.descent import blend, sweep
 from maltmatch.operators.factor_model import FactorModel
-from maltmatch.operators.training import Trainer, Variant
+from maltmatch.operators.training import Trainer, Variant, merge_points
 from maltmatch.plans import training
 from maltmatch.plans.inputs import Inputs
 from maltmatch.plans.inputs_sql import REVIEWS
@@ -68,6 +68,17 @@ def test_merging_adds_small_moves_and_averages_finished_ones(pull, expected):
     assert move == pytest.approx(expected)
 
 
+def test_short_runs_merge_more_often_than_long_ones():
+    assert merge_points(20) == list(range(1, 21))
+    assert merge_points(150) == [1, 2, 4, *range(10, 151, 10)]
+    assert merge_points(3, merge_every=10) == [1, 2, 3]
+
+
+def test_training_cannot_stop_between_merges(odd_trainer):
+    with pytest.raises(ValueError, match="save or stop only"):
+        odd_trainer.fit(150, stop_after=15)
+
+
 def test_one_shard_is_plain_descent_in_the_scheduled_order(spark, odd_dir):
     trainer = Trainer(Inputs(spark, odd_dir).samples(), min_shards=1)
     start = trainer.initial_model()
