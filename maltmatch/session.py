@@ -4,7 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Jobs here run many similar plans: keep their compiled code, and build them without tracing.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied only where neither the caller nor the cluster has chosen a value.
+DEFAULT_SETTINGS = {
     # Split a popular beer's join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state is never expired, so it belongs on disk rather than on the heap.
@@ -12,14 +19,14 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs here run many similar plans: keep their compiled code, and build them without tracing.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("maltmatch").config(map=merged).getOrCreate()
+    """Get or create a session; ``settings`` override those above."""
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("maltmatch").config(map=startup).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
