@@ -52,6 +52,7 @@ class ScratchFolder:
     """A new folder under ``parent``, removed when the application ends if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
         self.path = f"{parent}/maltmatch-{uuid.uuid4().hex}"
         self._fs, self._created = _resolve(spark, self.path)
         self._fs.mkdirs(self._created)
@@ -61,6 +62,9 @@ class ScratchFolder:
         self._fs.delete(self._created, True)
         self._fs.cancelDeleteOnExit(self._created)
 
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(_resolve(self._spark, f"{self.path}/{name}")[1], True)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for ``path``."""

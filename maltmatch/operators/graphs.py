@@ -1,12 +1,13 @@
 """Iterative work on the rating graph and the similarity graph.
 
 Every pass is stored in the shared folder, so plans stay short and a lost executor costs one pass.
+It is freed as soon as the next one is stored.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltmatch.workspace import materialize, task_count
+from maltmatch.workspace import materialize, release, task_count
 
 
 def dense_core(tried: DataFrame, min_degree: int) -> DataFrame:
@@ -14,19 +15,21 @@ def dense_core(tried: DataFrame, min_degree: int) -> DataFrame:
 
     Returns ``(side, id, degree)`` for its users and beers.
     """
-    pairs = tried.select("user_id", "beer_id")
+    pairs = materialize(tried.select("user_id", "beer_id"))
     while True:
-        pairs = materialize(pairs)
         ends = pairs.selectExpr("stack(2, 'user', user_id, 'beer', beer_id) AS (side, id)")
         degrees = materialize(ends.groupBy("side", "id").agg(F.count("*").alias("degree")))
         weak = degrees.where(F.col("degree") < min_degree)
         if weak.isEmpty():
+            release(pairs)
             return degrees
         # Few ids fall out after the first passes; stored, they are small enough to be broadcast.
-        weak = materialize(weak)
+        weak, remaining = materialize(weak), pairs
         for side in ("user", "beer"):
             ids = weak.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
-            pairs = pairs.join(ids, f"{side}_id", "left_anti")
+            remaining = remaining.join(ids, f"{side}_id", "left_anti")
+        finished, pairs = pairs, materialize(remaining)
+        release(finished, degrees, weak)
 
 
 def mutual_pairs(links: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        finished, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(finished)
     return edges.selectExpr("high AS member", "low AS group_id")
 
 

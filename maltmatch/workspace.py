@@ -4,6 +4,7 @@ import functools
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from maltmatch.filesystem import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+_tables = weakref.WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]]()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder, kept until the :func:`scratch_scope` or application ends."""
-    root = _scope.get() or _application_scratch(spark, shared_folder(spark))
-    return f"{root.path}/{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark).path}/{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> ScratchFolder:
+    return _scope.get() or _application_scratch(spark, shared_folder(spark))
 
 
 @functools.cache
@@ -50,16 +56,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts lineage in a way that survives executor loss. It also replaces Catalyst's size
     estimate with a measured size, so a later join broadcasts the table only if it really is
     small, and can otherwise split a skewed key.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    root, name = _scratch_root(spark), uuid.uuid4().hex
+    with _discarding_shuffles(spark):
+        rows.write.parquet(f"{root.path}/{name}", compression=compression)
+    table = spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
+    _tables[table] = root, name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        root, name = _tables.pop(table)
+        root.remove_child(name)
+
+
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 @contextmanager
