@@ -26,7 +26,7 @@ MIN_MARGIN = 0.02
 # the margin between languages independent of its length.
 CHUNK_BYTES = 4096
 
-_LEVEL = 3
+_LEVEL = 5
 _LETTER = r"\p{L}"
 _LETTER_BYTES = word_table(rb"[a-z\x80-\xFF]")
 
@@ -41,8 +41,8 @@ class LanguageIdentifier:
     def fit(
         cls,
         labelled: DataFrame,
-        excerpts: int = 256,
-        excerpt_chars: int = 400,
+        excerpts: int = 1024,
+        excerpt_chars: int = 100,
         max_languages: int = 512,
     ) -> "LanguageIdentifier":
         """Build the dictionaries from the rows that have a ``lang`` and a ``text`` with a letter.
@@ -120,6 +120,10 @@ def _compressed_sizes(texts: pa.Array, contents: list[bytes]) -> np.ndarray:
     sizes = np.empty((len(contents), len(texts)))
     for row, content in enumerate(contents):
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        encoder = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            _LEVEL, source_size=CHUNK_BYTES, dict_size=len(content), write_content_size=False
+        )
+        dictionary.precompute_compress(compression_params=settings)
+        encoder = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
         sizes[row] = np.bincount(text, [len(encoder.compress(c)) for c in chunks], len(texts))
     return sizes
