@@ -52,8 +52,8 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return np.inf, 0.0
-    rows, positives = np.cumsum(np.bincount(level)), np.cumsum(np.bincount(level, labels))
-    below, above = (rows[:-1], positives[:-1]), (rows[-1] - rows[:-1], positives[-1] - positives[:-1])
+    running = np.cumsum([np.bincount(level), np.bincount(level, labels)], axis=1)
+    below, above = running[:, :-1], running[:, -1:] - running[:, :-1]
     impurity = sum(positive * (count - positive) / count for count, positive in (below, above))
     best = int(np.argmin(impurity))
     return float(impurity[best]), float(levels[best : best + 2].mean())

@@ -51,7 +51,7 @@ def find_contamination(
     An occurrence may differ in ``max_mismatches`` words, or in as many as still leave a window one
     whole shingle. Null and empty texts have no words. Items that share an id count as one, and a
     null ``item_id`` hits words without being listed. Repeated rows each get the same result, a
-    null ``doc_id`` is an id like any other, other columns are ignored, and either table may be empty.
+    null ``doc_id`` is like any other, other columns are ignored, and either table may be empty.
     """
     if window_words < 1 or max_mismatches < 0:
         raise ValueError("a window needs a word or more, and mismatches cannot be negative")
@@ -210,7 +210,9 @@ def _scan(texts: DataFrame, wanted: _ShingleFilter, window_words: int) -> DataFr
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """``(doc, window, start, end)`` for the candidates at which the window really occurs."""
-    aligned = candidates.selectExpr("*", "split(window, ' ') AS words", "position - offset AS start")
+    aligned = candidates.withColumns(
+        {"words": F.split("window", " "), "start": F.expr("position - offset")}
+    )
     long_enough = F.expr("size(words) <= n_words")
     in_place = F.expr("start >= context_start AND start + size(words) <= n_words")
     mismatches = F.expr(

@@ -17,7 +17,8 @@ _MAIN_WORD, _OTHER_WORD = "story", "extra"
 # Pages that mark their parts with elements or with telling names.
 _MARKED_LAYOUTS = (
     """<header><h1>{2}</h1><p>{6}</p><nav><links 6></nav></header>
-    <main><article><header><h1>[9]</h1><p>{5}</p></header><p>[45]</p><p>[30] <a href>[3]</a> [20]</p>
+    <main><article><header><h1>[9]</h1><p>{5}</p></header><p>[45]</p>
+    <p>[30] <a href>[3]</a> [20]</p>
     <div class=advert>{25}</div><h2>[4]</h2><p>[60]</p><p>[2]</p><footer>{8}</footer></article>
     <section id=comments><h2>{2}</h2><article><p>{40}</p></article><article><p>{12}</p></article>
     <form><p>{15}</p></form></section></main>
@@ -30,7 +31,8 @@ _MARKED_LAYOUTS = (
     <div>[50]</div><p>[90]</p><links 4></article>
     <div><h3>{2}</h3><p>{45}</p><p>{20}</p></div><div>{10}</div>""",
     """<div id=topbar><links 7></div><div class="cookie-notice"><p>{32} <a href>{2}</a></p></div>
-    <div id=content><h1>[6]</h1><p>[70]</p><p>[4]</p><h2>[3]</h2><p>[15] <a href>[8]</a></p><p>[1]</p>
+    <div id=content><h1>[6]</h1><p>[70]</p><p>[4]</p><h2>[3]</h2>
+    <p>[15] <a href>[8]</a></p><p>[1]</p>
     <ol><li>[6]<li>[2]</ol><div class=share><links 3></div><links 3>
     <div class=comments><div><p>{55}</p></div><div><p>{6}</p></div></div></div>
     <div class=sidebar><p>{40}</p></div><div><p>{25}</p></div><div id=footer>{12}</div>""",
@@ -44,7 +46,8 @@ _MARKED_LAYOUTS = (
 # Pages whose markup says nothing, where lengths and links have to decide.
 _PLAIN_LAYOUTS = (
     """<div>{3}</div><div><links 8></div><div>{14} <a href>{2}</a></div>
-    <div><h1>[8]</h1><p>[55]</p><p>[35] <a href>[4]</a> [10]</p><h2>[3]</h2><p>[70]</p><p>[5]</p></div>
+    <div><h1>[8]</h1><p>[55]</p><p>[35] <a href>[4]</a> [10]</p>
+    <h2>[3]</h2><p>[70]</p><p>[5]</p></div>
     <div><h3>{2}</h3><links 5></div><div><p>{9} <a href>{2}</a></p></div>""",
     """<table><tr><td><links 6></td><td><h2>[5]</h2><p>[80]</p><ul><li>[7]<li>[3]</ul><p>[40]</p>
     <links 3></td><td><p>{12}</p><p><a href>{6}</a></p></td></tr></table><p>{10}</p>""",

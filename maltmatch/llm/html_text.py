@@ -26,7 +26,7 @@ _BLOCK = pa.struct(
         "furniture_density": pa.float64(),
         "heading": pa.int32(),
         "paragraph": pa.int32(),
-        # 1 in the part that the page marks most clearly as its article, -1 outside, 0 if it has none.
+        # 1 in what the page marks most clearly as its article, -1 outside, 0 if it marks nothing.
         "in_article": pa.int32(),
         # The unlinked words of the block's container, and their share of the fullest container's.
         "container_words": pa.float64(),
@@ -90,7 +90,8 @@ def text_blocks(html: str) -> Column:
 
         return F.transform(blocks, described)
 
-    blocks = per_text(_split, from_arrow_type(pa.list_(_BLOCK)), F.make_valid_utf8(whole_text(html)))
+    source = F.make_valid_utf8(whole_text(html))
+    blocks = per_text(_split, from_arrow_type(pa.list_(_BLOCK)), source)
     return F.transform(F.array(blocks), with_neighbors)[0]
 
 

@@ -7,7 +7,6 @@ deleting its own n-grams from the counts, and expectation-maximisation fits what
 """
 
 import functools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,7 +141,9 @@ def _held_out_counts(block: Block, answers: list[np.ndarray], totals: Totals) ->
     return pa.table({"bucket": bucket, "cell": cell, "tokens": tokens})
 
 
-def _score(block: Block, answers: list[np.ndarray], totals: Totals, weights: np.ndarray) -> pa.Table:
+def _score(
+    block: Block, answers: list[np.ndarray], totals: Totals, weights: np.ndarray
+) -> pa.Table:
     ngrams = block.ngrams(len(answers))
     counts = [grams.spread(answer) for grams, answer in zip(ngrams, answers, strict=True)]
     bucket, estimates = _estimates(block, counts, totals.tokens, totals.documents)

@@ -174,7 +174,7 @@ class CountedCorpus:
     def map_blocks(
         self, compute: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``compute`` to each block and the counts of its distinct n-grams, order by order."""
+        """Apply ``compute`` to each block and the counts of its distinct n-grams of each order."""
 
         def run(block: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
@@ -194,7 +194,7 @@ def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             block = Block(row)
             grams = Ngrams(block.hashes(order))
             own = grams.total(np.repeat(block.training, block.lengths)).astype(np.int32)
-            # Shards own ranges of hashes, so their answers line up again in the order of the shards.
+            # Shards own ranges of hashes, so their answers line up again in shard order.
             targets, bounds = runs_of((grams.distinct >> 32) * np.uint64(shards) >> 32)
             yield pa.record_batch(
                 {

@@ -71,8 +71,8 @@ def find_secrets(
     """Add ``secrets``: the ``(kind, start, end)`` of every secret in each row's whole ``text``.
 
     Offsets count code points and the end is exclusive. Spans are ordered by start and then as in
-    :data:`KINDS`; those of different kinds may overlap. A ``literal`` is part of a value that scores
-    at least ``threshold``, and is left out if a pattern has found the very same span.
+    :data:`KINDS`; those of different kinds may overlap. A ``literal`` is part of a value that
+    scores at least ``threshold``, and is left out if a pattern has found the very same span.
 
     A null or empty text has no secrets. Every row is kept, repeated or not, with all its columns
     except one already named ``secrets``.

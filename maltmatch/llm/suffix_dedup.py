@@ -101,7 +101,7 @@ def remove_repeats(
     by_document = materialize(spans).groupBy("doc_id", "digest").agg(ranges)
     return (
         texts.join(by_document, ["doc_id", "digest"], "left")
-        .select(F.col("given_id").alias("doc_id"), "text", F.nvl("ranges", F.array()).alias("ranges"))
+        .selectExpr("given_id AS doc_id", "text", "nvl(ranges, array()) AS ranges")
         .mapInArrow(_cut_out, f"doc_id long, n_bytes long, removed {_RANGES}, kept binary")
     )
 

@@ -51,7 +51,8 @@ def merge_runs(
     shared = shared.astype(np.int64)
     differing = strings[np.arange(count), np.minimum(shared, width - 1)]
     identical, exhausted = width << 8, -1
-    codes = [*np.where(shared < width, shared << 8 | 255 - differing, identical).tolist(), exhausted]
+    codes = np.where(shared < width, shared << 8 | 255 - differing, identical).tolist()
+    codes.append(exhausted)
     successors = np.arange(1, count + 1)
     successors[bounds[1:] - 1] = count
 
