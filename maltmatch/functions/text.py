@@ -8,7 +8,8 @@ from maltmatch.functions.scores import is_finite
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{CSV_QUOTED_TEXT}"|(?!")[^,]*+)'
 
 
 def parse_decimal(text: Column) -> Column:
@@ -36,8 +37,8 @@ def csv_fields(record: Column) -> Column:
     Unlike ``from_csv`` this tells how many fields there were, and it does not guess at what a
     broken field meant. A quote inside an unquoted field is plain text.
     """
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    well_formed = record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    well_formed = record.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z")
     plain = F.when(~record.contains('"'), F.split(record, ","))
     return plain.when(well_formed, F.transform(fields, _unquote))
 

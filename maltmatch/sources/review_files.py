@@ -1,24 +1,18 @@
 """Review files: Latin-1 CSV, each with its own header, whose quoted fields may span lines.
 
 Spark's CSV reader applies one column order to all files and gives a multi-line file to a single
-task. Here files are read as lines, in parallel splits, and records are found by counting quotes.
-This relies on quotes appearing only around fields or doubled inside them.
+task. Here files are read as lines, in parallel splits, and the lines are assembled into records.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltmatch.functions.labels import first_label
 from maltmatch.functions.scores import SCORES
-from maltmatch.functions.text import (
-    csv_fields,
-    non_empty,
-    parse_decimal,
-    parse_integer,
-    without_final_cr,
-)
+from maltmatch.functions.text import csv_fields, non_empty, parse_decimal, parse_integer
+from maltmatch.sources.csv_records import assemble_records
 from maltmatch.sources.dataset import REVIEW_COLUMNS
 from maltmatch.sources.lines import read_lines
 from maltmatch.workspace import materialize
@@ -47,12 +41,14 @@ class ReviewFiles(NamedTuple):
 
 def read_review_files(spark: SparkSession, path: str) -> ReviewFiles:
     """Read and check all review files under ``path``, finding columns by their header names."""
-    records = _records(read_lines(spark, path, ENCODING))
-    records = records.withColumn("fields", csv_fields(F.col("line")))
+    first, records = (
+        rows.withColumn("fields", csv_fields(F.col("line")))
+        for rows in assemble_records(read_lines(spark, path, ENCODING))
+    )
 
     names = F.coalesce("fields", F.array())
     headers = materialize(
-        records.where("record_no = 0").select(
+        first.select(
             "file",
             F.size(names).alias("width"),
             F.array_except(F.lit(list(REVIEW_COLUMNS)), names).alias("missing_columns"),
@@ -73,65 +69,8 @@ def read_review_files(spark: SparkSession, path: str) -> ReviewFiles:
         }
     )
     checked = (
-        records.where("record_no > 0")
-        .join(headers.where(complete), "file")
+        records.join(headers.where(complete), "file")
         .withColumns(columns)
         .select("file", "record_no", "line", *columns, reason.alias("reason"))
     )
     return ReviewFiles(checked, headers.where(~complete).select("file", "missing_columns"))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """``(file, record_no, line)`` per record. Only records that span lines are regrouped."""
-    lines = _number_lines(lines)
-    single = F.col("opens_record") & (F.col("quotes") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "row", "line")))
-    joined = (
-        lines.where(~single)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = lines.where(single).select(joined.columns).union(joined)
-    return records.withColumn("line", without_final_cr(F.col("line")))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record, the header being 0, and drop blank records.
-
-    A line opens a record if an even number of quotes precede it. A split cannot know whether it
-    begins inside quotes, so it counts openings for both cases; a running total over the
-    per-split counts then says which case holds.
-    """
-    in_split = Window.partitionBy("file", "split").orderBy("row")
-    counted = materialize(
-        lines.select("seq.*", "line")
-        .withColumn("quotes", F.regexp_count("line", F.lit('"')))
-        .withColumn("filled", ~F.col("line").isin("", "\r"))
-        .withColumn("parity", _parity_before(in_split))
-        .withColumn("if_even", F.count_if(F.expr("filled AND parity = 0")).over(in_split))
-        .withColumn("if_odd", F.count_if(F.expr("filled AND parity = 1")).over(in_split))
-    )
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    opened = F.expr("IF(inherited = 0, if_even, if_odd)")
-    splits = (
-        counted.groupBy("file", "split")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("if_even").alias("if_even"),
-            F.max("if_odd").alias("if_odd"),
-        )
-        .withColumn("inherited", _parity_before(in_file))
-        .withColumn("earlier", F.sum(opened).over(in_file) - opened)
-        .select("file", "split", "inherited", "earlier")
-    )
-    return (
-        counted.join(materialize(splits), ["file", "split"])
-        .withColumn("opens_record", F.col("parity") == F.col("inherited"))
-        .where(F.col("filled") | ~F.col("opens_record"))
-        .withColumn("record_no", F.col("earlier") + opened - 1)
-    )
-
-
-def _parity_before(window: WindowSpec) -> Column:
-    return (F.sum("quotes").over(window) - F.col("quotes")) % 2

@@ -1,7 +1,9 @@
 """Plain single-machine versions of the jobs that SQL cannot state."""
 
+import contextlib
 import csv
 import io
+import itertools
 import math
 import re
 
@@ -32,6 +34,19 @@ def read_reviews(content: bytes) -> list[tuple]:
     return rows
 
 
+def csv_records(lines: list[str]) -> list[str]:
+    """The non-blank records by a strict parser; where it fails, one line alone is a record."""
+    records, start = [], 0
+    while start < len(lines):
+        reader, length = csv.reader([f"{line}\n" for line in lines[start:]], strict=True), 1
+        with contextlib.suppress(csv.Error):
+            next(reader)
+            length = reader.line_num
+        records.append("\n".join(lines[start : start + length]))
+        start += length
+    return [record for record in records if record]
+
+
 def adapt_online(data_dir: str) -> list[tuple]:
     """``(profile_name, n_updates, bias, *factors)`` after one update per review, in order."""
     profiles, beers = (stored_values(data_dir, name) for name in ("user_factors", "beer_factors"))
@@ -61,3 +76,23 @@ def descend(values: dict, samples: list[tuple], rate: float = 0.02, reg: float =
         error = target - p[0] - q[0] - p[1:] @ q[1:]
         p += rate * (error * np.array([1, *q[1:]]) - reg * p)
         q += rate * (error * np.array([1, *p[1:]]) - reg * q)
+
+
+def descend_in_waves(values: dict, samples: list[tuple], waves: int) -> None:
+    """The same pass, with the updates of a wave proposed side by side and damped by each other."""
+    bounds = [wave * len(samples) // waves for wave in range(waves + 1)]
+    for start, stop in itertools.pairwise(bounds):
+        proposals = {}
+        for profile, beer, target in samples[start:stop]:
+            moved = {key: values[key].copy() for key in (profile, beer)}
+            descend(moved, [(profile, beer, target)])
+            for key, other in itertools.permutations(moved):
+                curvature = np.full(len(values[key]), values[other][1:] @ values[other][1:])
+                curvature[0] = 1
+                pull = 0.02 * (curvature + 0.01)
+                proposals.setdefault(key, []).append((moved[key] - values[key], pull))
+        for key, own in proposals.items():
+            total = sum(pull for _, pull in own)
+            for move, pull in own:
+                rest = total - pull
+                values[key] += move * (-np.expm1(-rest) / rest if len(own) > 1 else 1)

@@ -2,16 +2,18 @@
 
 import csv
 import itertools
+import random
 
 import pyarrow as pa
 import pytest
 
 from maltmatch.functions.text import csv_fields
 from maltmatch.plans.ingest import load_catalog, load_ratings, load_reviews
+from maltmatch.sources.csv_records import assemble_records
 from maltmatch.sources.lines import read_lines
 from maltmatch.sources.tables import Output
-from tests.brute_force import read_reviews
-from tests.helpers import assert_same_rows, read_pandas, settings
+from tests.brute_force import csv_records, read_reviews
+from tests.helpers import FINE_GRAINED, assert_same_rows, read_pandas, settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 1}
 HEADER = (
@@ -98,6 +100,36 @@ def test_review_files_read_as_a_csv_parser_reads_them(spark, odd_dir, tmp_path,
     assert_same_rows(named, expected)
 
 
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_a_stray_or_unclosed_quote_costs_at_most_its_own_line(spark, tmp_path, splits):
+    stray, unclosed = ({1: '12" Stout'}, {1: '"Open', 700: '"Two,\nlines"', 900: '"Open again'})
+    for file, names in {"stray": stray, "unclosed": unclosed}.items():
+        records = [f"{i},{names.get(i, 'P')},x,1,2,3,4,5" for i in range(1000)]
+        (tmp_path / file).write_text("\n".join([HEADER, *records]))
+    output = Output(spark)
+    with settings(spark, splits):
+        reviews = load_reviews(spark, str(tmp_path), output.folder)
+    expected = [("stray", i + 1, i, stray.get(i, "P")) for i in range(1000)]
+    kept = (i for i in range(1000) if i not in (1, 900))
+    expected += [("unclosed", i + 1, i, "Two,\nlines" if i == 700 else "P") for i in kept]
+    found = reviews.selectExpr("substring_index(file, '/', -1)", *reviews.columns[1:4])
+    assert_same_rows(found, expected)
+    quarantine = output.table("reviews_quarantine").read().select("record_no", "reason")
+    assert_same_rows(quarantine, [(2, "broken_quoting"), (901, "broken_quoting")])
+
+
+def test_records_of_any_quoting_are_assembled_alike_across_splits_and_batches(spark, tmp_path):
+    chance, expected = random.Random(0), []
+    for file in "abcdef":
+        lines = ["".join(chance.choices('a,""', k=chance.randint(0, 4))) for _ in range(400)]
+        (tmp_path / file).write_text("\n".join(lines) + "\n")
+        expected += [(file, *record) for record in enumerate(csv_records(lines))]
+    with settings(spark, TINY_SPLITS | FINE_GRAINED):
+        first, others = assemble_records(read_lines(spark, str(tmp_path)))
+    found = first.union(others).selectExpr("substring_index(file, '/', -1)", "record_no", "line")
+    assert_same_rows(found, expected)
+
+
 def test_bad_review_files_and_records_are_reported(spark, tmp_path):
     records = {
         "1,Short,x,1,2": "wrong_field_count",
