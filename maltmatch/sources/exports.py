@@ -4,12 +4,11 @@ import csv
 import io
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from maltmatch.filesystem import Location
 from maltmatch.functions.ordering import DECIMALS
 
-MAX_EXPORT_LINES = 10_000
-
 
 def write_scored_list(ranked: DataFrame, path: str) -> None:
     """Overwrite the file at ``path`` with one CSV line of name and score per rank."""
@@ -26,10 +25,12 @@ def write_name_list(ranked: DataFrame, path: str) -> None:
 
 
 def _one_list(ranked: DataFrame) -> list[Row]:
-    rows = ranked.orderBy("rank").take(MAX_EXPORT_LINES + 1)
-    if len(rows) > min(MAX_EXPORT_LINES, len({row["rank"] for row in rows})):
+    """The rows by rank. Only one comes back per rank, so many lists are never collected."""
+    entry = F.first(F.struct(*ranked.columns)).alias("entry")
+    ranks = ranked.groupBy("rank").agg(F.count("*").alias("entries"), entry).collect()
+    if any(rank.entries > 1 for rank in ranks):
         raise ValueError("a text export holds one short list; publish a table for more")
-    return rows
+    return [rank.entry for rank in sorted(ranks)]
 
 
 def _name(row: Row) -> str:

@@ -35,6 +35,8 @@ class _Manifest:
     key: list[str] = field(default_factory=list)
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    # An append records only its own folder; the bases from this version on belong to the table too.
+    appended_to: int = 0
 
     def has_reached(self, progress: int | None) -> bool:
         return progress is not None and self.progress is not None and self.progress >= progress
@@ -68,7 +70,7 @@ class Table:
         if not manifest.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema)
-        base = self._scan(schema, manifest.base)
+        base = self._scan(schema, self._base_folders(manifest))
         if not manifest.upserts:
             return base
 
@@ -92,7 +94,7 @@ class Table:
         manifest = self._manifest()
         if not manifest.has_reached(progress):
             manifest.schema = rows.schema.jsonValue()
-            manifest.base, manifest.upserts = [self._write(rows)], []
+            manifest.base, manifest.upserts, manifest.appended_to = [self._write(rows)], [], 0
             self._commit(manifest, progress)
         return self.read()
 
@@ -103,7 +105,8 @@ class Table:
             raise ValueError(f"{self.path} is kept by upserts and cannot be appended to")
         if not manifest.has_reached(progress):
             manifest.schema = manifest.schema or rows.schema.jsonValue()
-            manifest.base.append(self._write(rows))
+            manifest.appended_to = manifest.appended_to or manifest.version
+            manifest.base = [self._write(rows)]
             self._commit(manifest, progress)
 
     def upsert(
@@ -138,10 +141,15 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped writes, which may go once no job is running."""
         manifest = self._manifest()
-        used = {*manifest.base, *manifest.upserts}
+        used = {*self._base_folders(manifest), *manifest.upserts}
         names = Location(self.spark, self.path).children()
         return [f"{self.path}/{n}" for n in names if n.startswith(_ROWS) and n not in used]
 
+    def _base_folders(self, manifest: _Manifest) -> list[str]:
+        earlier = range(manifest.appended_to or manifest.version, manifest.version)
+        manifests = [*map(self._load, earlier), manifest]
+        return list(dict.fromkeys(folder for each in manifests for folder in each.base))
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
@@ -153,6 +161,9 @@ class Table:
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/{_MANIFESTS}/{version:012d}.json")
 
+    def _load(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so a search finds the last without listing a long history."""
 
@@ -166,7 +177,7 @@ class Table:
 
     def _manifest(self, before: int | None = None) -> _Manifest:
         for version in range(self._latest_version(), 0, -1):
-            manifest = _Manifest(**json.loads(self._manifest_file(version).read_text()))
+            manifest = self._load(version)
             if not manifest.has_reached(before):
                 return manifest
         return _Manifest()

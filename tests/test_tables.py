@@ -7,7 +7,7 @@ from maltmatch.filesystem import Location
 from maltmatch.sources import tables
 from maltmatch.sources.exports import write_name_list, write_scored_list
 from maltmatch.sources.tables import Table
-from maltmatch.workspace import materialize, scratch_scope, shared_folder
+from maltmatch.workspace import materialize, release, scratch_scope, shared_folder
 from tests.helpers import assert_same_rows
 
 
@@ -54,6 +54,18 @@ def test_a_replayed_write_is_skipped(spark, table):
     assert_same_rows(table.read(before=1), [(1, "a")])
 
 
+def test_an_append_records_only_its_own_folder(spark, table, tmp_path):
+    for number in range(5):
+        table.append(rows(spark, f"({number}, 'a')"))
+    assert all(file.read_text().count("rows-") == 1 for file in tmp_path.glob("*/*.json"))
+    table.upsert(rows(spark, "(0, 'b')"), ["id"])
+    expected = [(0, "b"), *[(number, "a") for number in range(1, 5)]]
+    assert_same_rows(table.read(), expected)
+    assert not table.unused_folders()
+    table.compact()
+    assert_same_rows(table.read(), expected)
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     table.replace(rows(spark, "(1, 'a')"))
     failing = spark.range(8).selectExpr("int(id)", "IF(id < 7, 'b', raise_error('stop')) AS name")
@@ -85,6 +97,21 @@ def test_exports_overwrite_with_one_line_per_rank(spark, tmp_path):
         write_name_list(ranked.union(ranked), str(path))
 
 
+def test_a_long_list_is_exported_whole(spark, tmp_path):
+    ranked = spark.range(12_000).selectExpr("id AS rank", "0 AS beer_id", "string(id) AS beer_name")
+    write_name_list(ranked, str(tmp_path / "list"))
+    assert (tmp_path / "list").read_text().split() == list(map(str, range(12_000)))
+
+
+def test_only_a_scratch_table_can_be_released(spark, table):
+    scratch, published = materialize(spark.range(3)), table.replace(spark.range(3))
+    file = Location(spark, scratch.inputFiles()[0])
+    release(scratch)
+    with pytest.raises(KeyError):
+        release(published)
+    assert not file.exists() and published.count() == 3
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
