@@ -38,7 +38,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A data folder of realistic tables."""
+    """A data folder of realistic tables. Without one, only the tests on built rows run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

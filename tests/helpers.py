@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from maltmatch.plans.inputs_sql import CELLS, REVIEWS
 from tests.odd_data import TABLE_SCHEMAS
@@ -84,11 +85,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    """No join without a key, and no row-at-a-time Python."""
+def assert_scalable_plan(rows: DataFrame) -> str:
+    """No join without a key, and no row-at-a-time Python. Returns the plan."""
     plan = plan_of(rows)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan, plan
+    return plan
+
+
+@contextmanager
+def checked_writes() -> Iterator[list[str]]:
+    """Check and list the plan of each table written in a block; a stored result hides its own."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(assert_scalable_plan(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", checked):
+        yield plans
 
 
 @contextmanager
