@@ -21,21 +21,33 @@ class Split:
 Tree = Split | bool
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Tree:
-    """Split greedily by Gini impurity. Of equally good splits, the first feature's lowest wins."""
+def grow_tree(
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    max_depth: int,
+    min_leaf: int = 1,
+    strata: str | None = None,
+) -> Tree:
+    """Split greedily by Gini impurity. Of equally good splits, the first feature's lowest wins.
+
+    The values of the feature ``strata`` are separated first, so that each gets rules of its own.
+    """
     verdict = bool(2 * labels.sum() > len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return verdict
-    cuts = {name: _best_cut(values, labels) for name, values in features.items()}
-    feature = min(cuts, key=lambda name: cuts[name][0])
-    impurity, threshold = cuts[feature]
-    if impurity == np.inf:
+    cuts = {name: _best_cut(values, labels, min_leaf) for name, values in features.items()}
+    possible = [name for name, (impurity, _) in cuts.items() if impurity < np.inf]
+    if not possible:
         return verdict
+    feature = strata if strata in possible else min(possible, key=lambda name: cuts[name][0])
+    threshold = cuts[feature][1]
     goes_low = features[feature] <= threshold
-    low, high = (
-        grow_tree({name: v[side] for name, v in features.items()}, labels[side], max_depth - 1)
-        for side in (goes_low, ~goes_low)
-    )
+
+    def grow(side: np.ndarray) -> Tree:
+        own = {name: values[side] for name, values in features.items()}
+        return grow_tree(own, labels[side], max_depth - 1, min_leaf, strata)
+
+    low, high = grow(goes_low), grow(~goes_low)
     return low if low == high else Split(feature, threshold, low, high)
 
 
@@ -47,7 +59,7 @@ def decide(tree: Tree, row: Column) -> Column:
     return F.when(goes_low, decide(tree.low, row)).otherwise(decide(tree.high, row))
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
     """The lowest impurity that a threshold on ``values`` leaves, and that threshold."""
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
@@ -55,5 +67,6 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     running = np.cumsum([np.bincount(level), np.bincount(level, labels)], axis=1)
     below, above = running[:, :-1], running[:, -1:] - running[:, :-1]
     impurity = sum(positive * (count - positive) / count for count, positive in (below, above))
+    impurity[np.minimum(below[0], above[0]) < min_leaf] = np.inf
     best = int(np.argmin(impurity))
     return float(impurity[best]), float(levels[best : best + 2].mean())

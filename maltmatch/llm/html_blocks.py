@@ -15,7 +15,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNSHOWN_TAGS = frozenset(
     "button canvas iframe noscript object script select style svg template textarea title".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 _CONTAINERS = frozenset("article aside div footer form header main nav section td".split())
 
 # Elements whose end tag may be left out, with the start tags that then end them.
@@ -48,7 +48,8 @@ class Block(NamedTuple):
     """A stretch of text between block-level tags; densities are shares of its visible characters.
 
     ``article_depth`` is 2 inside an article element, 1 inside something named like main content,
-    and else 0. ``container`` numbers the part of the layout that holds the block's own element.
+    and else 0. ``heading`` is 2 for a title and 1 for a lower heading. ``container`` numbers the
+    part of the layout that holds the block's own element.
     """
 
     text: str
@@ -73,7 +74,7 @@ class _Open(NamedTuple):
     link: bool = False
     furniture: bool = False
     # Headers and forms are furniture too, but some hold the title or even the whole article.
-    wrapper: bool = False
+    wrapper: str = ""
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -139,7 +140,7 @@ class _Splitter(HTMLParser):
                 link_density=sum(n for n, at in sizes if at.link) / size,
                 furniture_density=sum(n for n, at in sizes if at.furniture or at.wrapper) / size,
                 article_depth=first.article_depth,
-                heading=int(first.block_tag in _HEADINGS),
+                heading=_HEADINGS.get(first.block_tag, 0),
                 paragraph=int(first.block_tag == "p"),
                 container=first.container,
             )
@@ -158,9 +159,9 @@ class _Splitter(HTMLParser):
         words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
         furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         is_main = tag == "main" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
-        is_title = tag == "h1" and outer.article_depth > 0
+        is_title = tag in _HEADINGS and outer.wrapper == "header" and outer.article_depth > 0
         hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
-        wrapped = outer.wrapper and not (is_title or tag in ("article", "main"))
+        wrapper = "" if is_title or tag in ("article", "main") else outer.wrapper
         self._containers += tag in _CONTAINERS
         return _Open(
             tag=tag,
@@ -171,7 +172,7 @@ class _Splitter(HTMLParser):
             unshown=outer.unshown or hidden or tag in _UNSHOWN_TAGS,
             link=outer.link or (tag == "a" and "href" in attrs),
             furniture=outer.furniture or furniture,
-            wrapper=wrapped or tag in ("header", "form"),
+            wrapper=tag if tag in ("header", "form") else wrapper,
         )
 
 

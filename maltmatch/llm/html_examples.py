@@ -1,7 +1,7 @@
-"""A small labelled table of page layouts, for training when there are no labelled pages at hand.
+"""A small labelled table of pages, for training when there are no labelled pages at hand.
 
-The layouts are made up. In them, ``[n]`` stands for n words of the article, ``{n}`` for n words of
-anything else and ``<links n>`` for a list of n links.
+The pages are made up, by combining common parts in many ways. In the parts, ``[n]`` stands for
+about n words of the article and ``{n}`` for about n words of anything else.
 """
 
 import random
@@ -14,71 +14,86 @@ from maltmatch.llm.html_blocks import split_blocks
 
 _MAIN_WORD, _OTHER_WORD = "story", "extra"
 
-# Pages that mark their parts with elements or with telling names.
-_MARKED_LAYOUTS = (
-    """<header><h1>{2}</h1><p>{6}</p><nav><links 6></nav></header>
-    <main><article><header><h1>[9]</h1><p>{5}</p></header><p>[45]</p>
-    <p>[30] <a href>[3]</a> [20]</p>
-    <div class=advert>{25}</div><h2>[4]</h2><p>[60]</p><p>[2]</p><footer>{8}</footer></article>
-    <section id=comments><h2>{2}</h2><article><p>{40}</p></article><article><p>{12}</p></article>
-    <form><p>{15}</p></form></section></main>
-    <aside><h3>{2}</h3><p>{35}</p><links 4></aside><footer><p>{18}</p></footer>""",
-    """<nav><links 4></nav><div class=ad>{12}</div>
-    <article><h1>[1]</h1><p>[1]</p></article><footer>{15}</footer>""",
-    """<div><links 5></div><div><p>{30}</p></div>
-    <article><h1>[7]</h1><p>[8]</p><ul><li>[3]<li>[1]<li>[12]</ul><p>[3] <a href>[6]</a></p>
-    <blockquote>[25]</blockquote><pre>[10]</pre><table><tr><th>[1]<th>[1]<tr><td>[2]<td>[1]</table>
-    <div>[50]</div><p>[90]</p><links 4></article>
-    <div><h3>{2}</h3><p>{45}</p><p>{20}</p></div><div>{10}</div>""",
-    """<div id=topbar><links 7></div><div class="cookie-notice"><p>{32} <a href>{2}</a></p></div>
-    <div id=content><h1>[6]</h1><p>[70]</p><p>[4]</p><h2>[3]</h2>
-    <p>[15] <a href>[8]</a></p><p>[1]</p>
-    <ol><li>[6]<li>[2]</ol><div class=share><links 3></div><links 3>
-    <div class=comments><div><p>{55}</p></div><div><p>{6}</p></div></div></div>
-    <div class=sidebar><p>{40}</p></div><div><p>{25}</p></div><div id=footer>{12}</div>""",
-    """<main><div><p>{20}</p></div><article><h1><a href>[8]</a></h1><section><p>[35]</p></section>
-    <section><h2>[2]</h2><p>[120]</p><p>[3]</p></section><p><a href>{2}</a> <a href>{2}</a></p>
-    </article><section><h2>{3}</h2><div><p>{30}</p></div><div><p>{18}</p></div></section></main>""",
-    """<header>{4}</header><nav><links 5></nav><h1>[8]</h1><p>[25]</p><p>[3]</p><p>[50]</p>
-    <aside><p>{60}</p></aside><p>[18]</p><footer><p>{30}</p></footer>""",
+_LINKS = "<ul>" + "<li><a href>{2}</a>" * 4 + "</ul>"
+_TITLES = ("<h1>[7]</h1>",) * 5 + ("<h1>[1]</h1>", "<h1><a href>[7]</a></h1>", "<h2>[6]</h2>", "")
+_PARAGRAPHS = ("<p>[45]</p>", "<p>[80]</p>", "<p>[25] <a href>[3]</a> [15]</p>")
+_OTHER_CONTENT = (
+    "<p>[1]</p>",
+    "<p>[7]</p>",
+    "<p>[4] <a href>[5]</a></p>",
+    "<h2>[3]</h2><p>[40]</p>",
+    "<ul><li>[3]<li>[1]<li>[12]</ul>",
+    "<blockquote>[20]</blockquote>",
+    "<div>[40]</div>",
+    "<table><tr><th>[1]<td>[2]</table>",
+    "<section><h2>[4]</h2><p>[50]</p><p>[35]</p></section>",
 )
 
-# Pages whose markup says nothing, where lengths and links have to decide.
-_PLAIN_LAYOUTS = (
-    """<div>{3}</div><div><links 8></div><div>{14} <a href>{2}</a></div>
-    <div><h1>[8]</h1><p>[55]</p><p>[35] <a href>[4]</a> [10]</p>
-    <h2>[3]</h2><p>[70]</p><p>[5]</p></div>
-    <div><h3>{2}</h3><links 5></div><div><p>{9} <a href>{2}</a></p></div>""",
-    """<table><tr><td><links 6></td><td><h2>[5]</h2><p>[80]</p><ul><li>[7]<li>[3]</ul><p>[40]</p>
-    <links 3></td><td><p>{12}</p><p><a href>{6}</a></p></td></tr></table><p>{10}</p>""",
-    """<div><a href>{1}</a> <a href>{1}</a> <a href>{2}</a></div><h1>[10]</h1>
-    <div><div>[65]</div><div>[12]</div><div>[48]</div><div>[30]</div></div>
-    <div><h3>{2}</h3><div><div><a href>{1}</a> {3}</div><p>{22}</p></div>
-    <div><div><a href>{1}</a> {3}</div><p>{8}</p></div></div><div>{7}</div>""",
-    """<links 5><h1>[6]</h1><p>[40]</p><p>[9]</p><p>[28] <a href>[5]</a></p><p>[33]</p><links 3>""",
-    """<div><links 4></div><div><h1>[7]</h1><p>[60]</p><p>[45]</p></div><div><a href>{9}</a></div>
-    <div><h2>[4]</h2><p>[50]</p><p>[38]</p></div><div><h3><a href>{6}</a></h3><p>{15}</p></div>
-    <div><h3><a href>{7}</a></h3><p>{18}</p></div><div>{11}</div>""",
-    """<div>{2}</div><div><links 9></div><div><links 6></div><div>{6}</div>""",
+# Furniture as the element that marks it and its content. A plain page has a bare div instead.
+_BEFORE = (
+    ("header", "<h1><a href>{2}</a></h1><p>{6}</p>" + _LINKS),
+    ("header", "<h1>{2}</h1>" + _LINKS),
+    ("header", "{3}"),
+    ("nav", _LINKS),
+    ("div class=breadcrumbs", "<a href>{1}</a> / <a href>{2}</a> / {2}"),
+    ("div class=cookies", "<p>{24} <a href>{2}</a></p>"),
+    ("div class=advert", "{14}"),
 )
+_AFTER = (
+    ("aside", "<h3>{2}</h3><p>{22}</p>" + _LINKS),
+    ("aside", "<div><h3><a href>{6}</a></h3><p>{16}</p></div>" * 2),
+    ("div id=comments", "<h2>{2}</h2>" + "<div><b>{2}</b><p>{22}</p></div>" * 3),
+    ("div id=comments", "<h3>{2}</h3>" + "<div><a href>{1}</a> {2}</div><p>{18}</p>" * 3),
+    ("form", "<p>{12}</p><label>{2}</label>"),
+    ("footer", "<p>{12} <a href>{2}</a></p>"),
+    ("footer", "{15}"),
+    ("footer", _LINKS + "<p>{8}</p>"),
+    ("nav", "<a href>{2}</a> <a href>{2}</a>"),
+)
+# Inside an article, only a list of links can be told from the text without any marking.
+_LINKS_WITHIN = (("div class=related", "<h3>{2}</h3>" + _LINKS), ("div class=share", _LINKS))
+_MARKED_WITHIN = (("div class=advert", "{20}"), ("p class=notice", "{30}"), *_AFTER)
+_ARTICLE_MARKS = ("article", "article", "main", "div class=content")
 
 
-def example_pages(spark: SparkSession, variants: int = 12, seed: int = 0) -> DataFrame:
-    """``(html, text)``: every layout in ``variants`` versions whose blocks differ in length."""
+def example_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
+    """``(html, text)`` for pages that mark their article, their furniture, both or neither."""
     chance = random.Random(seed)
 
     def words(match: re.Match) -> str:
-        count = max(round(int(match[2]) * chance.lognormvariate(0, 0.45)), 1)
+        count = max(round(int(match[2]) * chance.lognormvariate(0, 0.4)), 1)
         return " ".join([_MAIN_WORD if match[1] == "[" else _OTHER_WORD] * count)
 
-    pages = []
-    for layout in (*_MARKED_LAYOUTS, *_PLAIN_LAYOUTS) * variants:
-        layout = re.sub(r"<links (\d+)>", _link_list, layout)
-        html = re.sub(r"([\[{])(\d+)[\]}]", words, layout)
-        main = [block.text for block in split_blocks(html) if block.text.startswith(_MAIN_WORD)]
-        pages.append((html, "\n".join(main)))
-    return spark.createDataFrame(pa.table(list(zip(*pages, strict=True)), ["html", "text"]))
+    pages = [re.sub(r"([\[{])(\d+)[\]}]", words, _layout(chance)) for _ in range(n_pages)]
+    texts = [
+        "\n".join(block.text for block in split_blocks(page) if block.text.startswith(_MAIN_WORD))
+        for page in pages
+    ]
+    return spark.createDataFrame(pa.table({"html": pages, "text": texts}))
+
+
+def _layout(chance: random.Random) -> str:
+    marks_article, marks_furniture = chance.random() < 0.5, chance.random() < 0.5
+
+    def furniture(parts: tuple[tuple[str, str], ...], most: int) -> list[str]:
+        chosen = chance.sample(parts, chance.randint(0, most))
+        return [_element(tag if marks_furniture else "div", content) for tag, content in chosen]
+
+    # Unless it is marked, an article needs a few paragraphs to be told from its surroundings.
+    n_paragraphs = chance.choice((0, 0, 1, 5) if marks_article else (2, 3, 6))
+    body = chance.choices(_PARAGRAPHS, k=n_paragraphs)
+    body += chance.choices(_OTHER_CONTENT, k=chance.randint(not body, 3))
+    body += furniture(_LINKS_WITHIN + _MARKED_WITHIN * marks_furniture, 1 + marks_furniture)
+    chance.shuffle(body)
+    title = chance.choice(_TITLES)
+    if marks_article:
+        shape = chance.choice(("%s%s", "<header>%s</header><div>%s</div>", "%s%s<div><p>[5]</div>"))
+        article = _element(chance.choice(_ARTICLE_MARKS), shape % (title, "".join(body)))
+    else:
+        shapes = ("<div>%s%s</div>", "<div>%s%s</div>", "%s<div>%s</div>", "%s%s")
+        article = chance.choice(shapes) % (title, "".join(body))
+    return "".join([*furniture(_BEFORE, 3), article, *furniture(_AFTER, 3)])
 
 
-def _link_list(match: re.Match) -> str:
-    return "<ul>" + "<li><a href>{2}</a>" * int(match[1]) + "</ul>"
+def _element(opening: str, content: str) -> str:
+    return f"<{opening}>{content}</{opening.split()[0]}>"

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from maltmatch.llm.batches import per_text
 from maltmatch.llm.decision_tree import Tree, decide, grow_tree
 from maltmatch.llm.documents import other_columns, whole_text
-from maltmatch.llm.html_blocks import split_blocks
+from maltmatch.llm.html_blocks import Block, split_blocks
 
 _BLOCK = pa.struct(
     {
@@ -28,7 +28,7 @@ _BLOCK = pa.struct(
         "paragraph": pa.int32(),
         # 1 in what the page marks most clearly as its article, -1 outside, 0 if it marks nothing.
         "in_article": pa.int32(),
-        # The unlinked words of the block's container, and their share of the fullest container's.
+        # The words of the block's container that could be article text, also relative to the most.
         "container_words": pa.float64(),
         "container_share": pa.float64(),
     }
@@ -42,7 +42,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 8
+        cls, labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 3
     ) -> "MainTextExtractor":
         """Train on pages ``(html, text)``, where each line of ``text`` is a block to keep.
 
@@ -62,7 +62,7 @@ class MainTextExtractor:
         )
         features = {name: sample[name].to_numpy() for name in sample.column_names}
         labels = features.pop("label")
-        return cls(grow_tree(features, labels, max_depth))
+        return cls(grow_tree(features, labels, max_depth, min_leaf, strata="in_article"))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``: the main blocks of each row's whole ``html``, one to a line.
@@ -103,16 +103,23 @@ def _page_blocks(html: str) -> list[dict]:
     blocks = split_blocks(html)
     prose = [block for block in blocks if block.furniture_density < 1 and block.link_density < 1]
     clearest = max((block.article_depth for block in prose), default=0)
+
+    def container(block: Block) -> tuple:
+        """A marked article is one container, however it is divided, and furniture is apart."""
+        part = block.article_depth >= clearest if clearest else block.container
+        return part, block.furniture_density < 1
+
     words = Counter()
     for block in prose:
-        words[block.container] += block.words * (1 - block.link_density)
+        if block.article_depth == clearest:
+            words[container(block)] += block.words * (1 - block.link_density)
     fullest = max(words.values(), default=1)
     return [
         block._asdict()
         | {
             "in_article": clearest and (1 if block.article_depth >= clearest else -1),
-            "container_words": words[block.container],
-            "container_share": words[block.container] / fullest,
+            "container_words": words[container(block)],
+            "container_share": words[container(block)] / fullest,
         }
         for block in blocks
     ]

@@ -93,7 +93,7 @@ def test_realistic_pages_give_exactly_their_articles(spark, sample_dir):
 
 
 def test_the_labels_decide_what_is_kept(spark):
-    labelled = spark.createDataFrame([(MENU + ARTICLE, "Section 0")], "html string, text string")
+    labelled = pages(spark, [MENU + ARTICLE] * 3).selectExpr("html", "'Section 0' AS text")
     assert MainTextExtractor.fit(labelled).extract(labelled).first().text == "Section 0"
     assert MainTextExtractor.fit(labelled.limit(0)).tree is False
 
