@@ -26,8 +26,8 @@ def format_reply_trees(
 
     ``messages`` has ``tree_id, message_id, parent_id, role, text, score``. Paths are ranked by the
     mean score of their messages, then the longer first, then by the lower leaf id. The result has
-    ``tree_id, rank, leaf_id, score, formatted`` and ``loss_spans``: the ``(start, end)`` in code
-    points of every text by ``trained_role``. A turn reads ``### role: text</turn>`` and ends its
+    ``tree_id, rank, leaf_id, score, formatted`` and ``loss_spans``: the ``(start, end)`` in UTF-8
+    bytes of every text by ``trained_role``. A turn reads ``### role: text</turn>`` and ends its
     line; no control string survives inside a role or text, and :func:`read_turns` restores both.
 
     A null role or text is empty, a null score is left out of the mean, and a null ``tree_id`` is a
@@ -111,10 +111,12 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All the text under the loss mask, unescaped, in order and with nothing between."""
 
-    def read(span: Column) -> Column:
-        return unescape(F.substr(formatted, span.start + 1, span.end - span.start))
+    def read(data: Column) -> Column:
+        parts = F.transform(loss_spans, lambda s: F.substr(data, s.start + 1, s.end - s.start))
+        return F.array_join(F.transform(parts.cast("array<string>"), unescape), "")
 
-    return F.array_join(F.transform(loss_spans, read), "")
+    # Encoded once and cut by bytes, a conversation is read in linear time however long it is.
+    return F.transform(F.array(formatted.cast("binary")), read)[0]
 
 
 def _links(nodes: DataFrame) -> DataFrame:
@@ -158,11 +160,12 @@ def _paths(links: DataFrame) -> DataFrame:
 def _format(turns: DataFrame, trained_role: str) -> DataFrame:
     header = F.concat(F.lit(TURN_START), escape(F.col("role"), _ROLE_ESCAPES), F.lit(ROLE_END))
     turns = turns.withColumns({"header": header, "text": escape(F.col("text"))})
-    turns = turns.withColumn("line", F.concat("header", "text", F.lit(TURN_END + "\n")))
+    ending = TURN_END + "\n"
+    turns = turns.withColumn("line", F.concat("header", "text", F.lit(ending)))
 
     from_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"))
-    turns = turns.withColumn("end", F.sum(F.length("line")).over(from_root) - len(TURN_END) - 1)
-    span = F.expr("named_struct('start', int(end) - length(text), 'end', int(end))")
+    turns = turns.withColumn("end", F.sum(F.octet_length("line")).over(from_root) - len(ending))
+    span = F.expr("named_struct('start', int(end) - octet_length(text), 'end', int(end))")
     lines = F.sort_array(F.collect_list(F.struct("end", "line")))["line"]
     trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (

@@ -31,7 +31,8 @@ def test_branches_are_ranked_by_score_and_formatted_from_the_root(spark):
         "### user: Hi</turn>\n### assistant: Hello 😀</turn>\n"
         "### user: \\h?</turn>\n### assistant: \\e</turn>\n"
     )
-    assert [best.formatted[start:end] for start, end in best.loss_spans] == ["Hello 😀", "\\e"]
+    masked = [best.formatted.encode()[start:end].decode() for start, end in best.loss_spans]
+    assert masked == ["Hello 😀", "\\e"]
 
 
 def test_broken_trees_and_ties_have_defined_paths(spark):
