@@ -1,6 +1,6 @@
 """Running DuckDB over a data folder, and comparing results."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -25,9 +25,9 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 FACTORS = [f"f{i}" for i in range(1, 7)]
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
