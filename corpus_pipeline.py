@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 but the last returns the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from maltmatch.llm.language import LanguageIdentifier
 from maltmatch.llm.reports import pack_for_training
 from maltmatch.llm.secret_scan import redact_secrets
 from maltmatch.llm.simhash import drop_near_duplicates
+from maltmatch.session import create_session
 from maltmatch.workspace import materialize, release
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
