@@ -2,9 +2,9 @@
 
 Samples are sharded by profile, so a popular beer's samples are spread over all shards; a profile
 too large for one shard is spread too. Each shard holds replicas of just the profiles and beers it
-touches, and visits its samples in a new random order every epoch. Every few epochs a shuffle by
-key merges the replicas. The number of stages therefore does not grow with the data or the
-cluster, and no task, broadcast or collect ever holds the whole model.
+touches, numbered once, and visits its samples in a new random order every epoch. Every few epochs
+a shuffle by key merges the replicas. The number of stages therefore does not grow with the data or
+the cluster, and no task, broadcast or collect ever holds the whole model.
 
 The result depends on the samples, the settings and the number of shards, and not on row order,
 partitioning or task retries.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from maltmatch.functions.vectors import normal_vector
-from maltmatch.operators.descent import Descent, visit_order
+from maltmatch.operators.descent import PACKED_SAMPLES, WAVES, Descent, pack_samples, visit_order
 from maltmatch.operators.factor_model import DEFAULT_FACTORS, FactorModel
 from maltmatch.operators.ranking import number_rows
 from maltmatch.operators.tiles import deal
@@ -43,7 +43,10 @@ SHARD_SAMPLES = 500_000
 MIN_SHARDS = 8
 MIN_MERGES = 15
 
-_REPLICA = "shard int, key string, home boolean, values array<double>, trail array<double>"
+_REPLICA = "shard int, slot int, code long, values array<double>, trail array<double>"
+
+# A key's code is the address of its first replica, its home.
+_ADDRESS = "shiftleft(bigint(shard), 32) + slot"
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,7 @@ class Trainer:
         seed: int = SEED,
         shard_samples: int = SHARD_SAMPLES,
         min_shards: int = MIN_SHARDS,
+        waves: int = WAVES,
     ):
         self.variants, self.seed = variants, seed
         self._shard_samples = shard_samples
@@ -144,6 +148,7 @@ class Trainer:
             width=1 + max(variant.n_factors for variant in variants),
             rate=rate,
             seed=seed,
+            waves=waves,
         )
 
     def initial_model(self) -> FactorModel:
@@ -189,7 +194,7 @@ class Trainer:
             stops = [since, *(epoch for epoch in merges if since < epoch <= until)]
             reported = [epoch for epoch in due if since < epoch <= until]
             replicas = materialize(self._advance(replicas, stops, reported))
-            values = replicas.where("home").join(self._keys, "key")
+            values = self._at_home(replicas)
             if reported:
                 errors.append(self._measure(replicas, reported))
             if saves:
@@ -214,7 +219,7 @@ class Trainer:
             )
 
         schema = f"{self._sharded.schema.toDDL()}, epoch int, progress double"
-        visits = materialize(self._sample_shards.applyInArrow(shuffle, schema))
+        visits = materialize(self._by_shard(self._sharded).applyInArrow(shuffle, schema))
         return number_rows(visits, ["epoch"], ["progress", "shard"]).selectExpr(
             "epoch",
             f"{_id_in('profile')} AS profile_name",
@@ -248,15 +253,27 @@ class Trainer:
             shard = f"({shard} + pmod(xxhash64(beer), nvl(pieces, 1))) % {self.shards}"
         return samples.selectExpr(f"int({shard}) AS shard", *self._samples.columns)
 
+    @functools.cached_property
+    def _packed(self) -> DataFrame:
+        return materialize(self._by_shard(self._sharded).applyInArrow(pack_samples, PACKED_SAMPLES))
+
+    @functools.cached_property
+    def _slots(self) -> DataFrame:
+        """``(shard, slot, key)`` for every replica."""
+        return self._packed.selectExpr("shard", "posexplode(keys) AS (slot, key)")
+
     @functools.cached_property
     def _placement(self) -> DataFrame:
-        """Which shards hold a replica of each key; one of them is its ``home``."""
-        ends = self._sharded.selectExpr("shard", "explode(array(profile, beer)) AS key").distinct()
-        return ends.selectExpr("*", "shard = min(shard) OVER (PARTITION BY key) AS home")
+        return self._slots.selectExpr("*", f"min({_ADDRESS}) OVER (PARTITION BY key) AS code")
+
+    def _at_home(self, replicas: DataFrame) -> DataFrame:
+        """One replica of each key, with the key and its counts."""
+        homes = replicas.where(f"code = {_ADDRESS}")
+        return homes.join(self._slots, ["shard", "slot"]).join(self._keys, "key")
 
     @functools.cached_property
     def _sample_shards(self) -> GroupedData:
-        return self._by_shard(self._sharded)
+        return self._by_shard(self._packed.drop("keys"))
 
     def _by_shard(self, rows: DataFrame) -> GroupedData:
         return deal(rows, "shard", self.shards).groupBy("shard")
@@ -281,7 +298,7 @@ class Trainer:
     def _advance(self, replicas: DataFrame, stops: list[int], reported: list[int]) -> DataFrame:
         """The replicas at the last of ``stops``, with the ``reported`` models in their trail."""
         replicas = replicas.selectExpr(
-            "shard", "key", "home", "values", "CAST(array() AS array<double>) AS trail"
+            "shard", "slot", "code", "values", "CAST(array() AS array<double>) AS trail"
         )
         for first, last in itertools.pairwise(stops):
             marks = [epoch for epoch in reported if first < epoch < last] + [last]
@@ -297,7 +314,7 @@ class Trainer:
                 lambda samples, held: descent.descend(samples, held, done, marks),
                 f"{_REPLICA}, moves array<double>",
             )
-            .selectExpr("*", f"int(pmod(xxhash64(key), {self.shards})) AS bucket")
+            .selectExpr("*", f"int(pmod(xxhash64(code), {self.shards})) AS bucket")
         )
         return (
             deal(moved, "bucket", self.shards)
