@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
-from maltmatch.operators.ranking import number_rows, ordered_lists, top_n
+from maltmatch.operators.ranking import number_rows, ordered_lists, top_n, with_group_size
 from maltmatch.operators.ratings import ACTIVE_RATINGS
-from maltmatch.workspace import materialize, task_count
+from maltmatch.operators.skew import sliced_join
+from maltmatch.workspace import materialize
 
 PAIR_KEY = ("beer_a", "beer_b")
 
 # A history longer than this is paired up in several slices, each in a task of its own.
 HISTORY_SLICE = 128
 
+# The co-ratings of a pair of very popular beers are stored in parts of at most about this size.
+PAIR_PART_RATERS = 1_000_000
+
 # The sums that a pair's cosine is made of.
 MOMENTS = {
     "sum_ab": "rating_a * rating_b",
@@ -34,31 +38,20 @@ def corated_pairs(
 
     With ``involving``, a boolean column, only pairs with at least one such cell are formed.
 
-    The join is on the user, so a popular beer's pairs are spread over all tasks, and it is salted
-    by history length, so a prolific user's are too. Aggregating the result by pair combines it in
-    the same stage, before anything is shuffled.
+    The join is on the user, so a popular beer's pairs are spread over all tasks, and a long
+    history is sliced before it is shuffled, so a prolific user's are too. Aggregating the result by
+    pair combines it in the same stage. ``cells`` is read three times.
     """
     leading = F.col(involving) if involving else F.lit(True)
-    n_leading = F.count_if(leading).over(Window.partitionBy("user_id"))
-    cells = cells.select(
-        "user_id",
-        F.col("beer_id").alias("beer"),
-        *values,
-        leading.alias("leading"),
-        F.ceil(n_leading / history_slice).alias("slices"),
-    ).where("slices > 0")
-
+    cells = cells.select("user_id", F.expr("beer_id AS beer"), *values, leading.alias("leading"))
     fields = ("beer", *values)
-    tasks = task_count(cells.sparkSession)
 
-    def side(rows: DataFrame, salt: str, suffix: str) -> DataFrame:
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
         renamed = [f"{name} AS {name}{suffix}" for name in (*fields, "leading")]
-        salted = rows.selectExpr("user_id", f"{salt} AS slice", *renamed)
-        return salted.repartition(tasks, "user_id", "slice")
+        return rows.selectExpr("user_id", *renamed)
 
-    left = side(cells.where("leading"), "pmod(xxhash64(beer), slices)", "_a")
-    right = side(cells, "explode(sequence(0L, slices - 1))", "_b")
-    joined = left.join(right.hint("merge"), ["user_id", "slice"])
+    left, right = side(cells.where("leading"), "_a"), side(cells, "_b")
+    joined = sliced_join(left, right, "user_id", "beer_a", history_slice)
     if not involving:
         columns = [f"{name}_{end}" for name in fields for end in "ab"]
         return joined.where("beer_a < beer_b").select("user_id", *columns)
@@ -71,6 +64,34 @@ def corated_pairs(
     return joined.where("beer_a < beer_b OR NOT leading_b").selectExpr("user_id", *oriented)
 
 
+def grouped_pair_ratings(cells: DataFrame, part_raters: int = PAIR_PART_RATERS) -> DataFrame:
+    """The co-ratings of every pair, with those of one pair and ``part`` together and in order.
+
+    A pair has no more common raters than its rarer beer has raters, which says in advance how many
+    ``parts`` keep each within ``part_raters``. One shuffle then serves both the order and the count
+    of each part, ``part_support``.
+    """
+    parts = rater_counts(cells).selectExpr("beer_id", f"ceil(n_raters / {part_raters}) AS parts")
+    group = [*PAIR_KEY, "part"]
+    whole_part = (Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(group).orderBy("user_id").rowsBetween(*whole_part)
+    return (
+        corated_pairs(cells.join(parts, "beer_id"), ("rating", "parts"))
+        .withColumn("parts", F.least("parts_a", "parts_b"))
+        .select(*PAIR_KEY, "user_id", "rating_a", "rating_b", "parts")
+        .withColumn("part", F.pmod(F.xxhash64("user_id"), "parts"))
+        .withColumn("part_support", F.count("*").over(in_order))
+    )
+
+
+def with_pair_support(grouped: DataFrame) -> DataFrame:
+    """Stored :func:`grouped_pair_ratings` with each pair's ``support`` in place of its parts."""
+    columns = [*PAIR_KEY, "user_id", "rating_a", "rating_b"]
+    whole = grouped.where("parts = 1").select(*columns, "part_support")
+    split = grouped.where("parts > 1").select(columns)
+    return with_group_size(split, PAIR_KEY, spread="user_id", name="support").union(whole)
+
+
 def first_corated_pair(ratings: DataFrame) -> DataFrame:
     """Each active user's first two submissions as an ordered pair, which may be one beer twice."""
     return (

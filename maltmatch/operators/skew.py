@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltmatch.workspace import task_count
+from maltmatch.workspace import materialize, task_count
 
 
 def _salted(rows: DataFrame, spread: Column | str) -> DataFrame:
@@ -25,6 +25,27 @@ def salted_join(
     return salted.join(wanted, [*key, "_salt"], how).drop("_salt")
 
 
+def sliced_join(
+    rows: DataFrame, partners: DataFrame, key: str, spread: str, slice_rows: int
+) -> DataFrame:
+    """An inner join that multiplies rows, with a frequent key's ``rows`` cut into slices.
+
+    A slice has about ``slice_rows`` of them, dealt out by ``spread``, and a copy of the key's
+    ``partners``. Keys are counted by partial aggregation and only the frequent ones are joined
+    back, so no stage gathers a key's rows. Each side is then shuffled once, by key and slice.
+    """
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    frequent = materialize(counted.where("_slices > 1"))
+
+    def dealt(side: DataFrame, slices: str) -> DataFrame:
+        sliced = side.join(frequent, key, "left").selectExpr(*side.columns, f"{slices} AS _slice")
+        return sliced.repartition(task_count(rows.sparkSession), key, "_slice")
+
+    left = dealt(rows, f"pmod(xxhash64({spread}), nvl(_slices, 1))")
+    right = dealt(partners, "explode(sequence(0L, nvl(_slices, 1) - 1))")
+    return left.join(right.hint("merge"), [key, "_slice"]).drop("_slice")
+
+
 def with_group_minimum(
     rows: DataFrame, by: Sequence[str], value: Column, spread: Column | str, name: str
 ) -> DataFrame:

@@ -47,7 +47,8 @@ def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``histories``, each user's ratings as an ordered list, and return their entries.
 
-    ``active`` marks users with enough ratings to form a pair.
+    ``active`` marks users with enough ratings to form a pair. The stored key is
+    ``(user_id, offset)``: a list of over 65,536 entries continues in further rows.
     """
     lists = history_lists(weighted_ratings(spark, data_dir))
     stored = Output(spark, out_dir).publish("histories", lists)

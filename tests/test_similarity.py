@@ -1,4 +1,5 @@
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,17 @@ from maltmatch.operators.similarity import (
     center_by_user,
     corated_pairs,
     cosine_similarity,
+    grouped_pair_ratings,
     pair_similarity,
+    with_pair_support,
 )
+from maltmatch.plans import similarity_sql
 from maltmatch.plans.ingest import merge_new_ratings
+from maltmatch.plans.inputs import Inputs
 from maltmatch.plans.similarity import refresh_similarity
 from maltmatch.sources.tables import Output, Table
 from maltmatch.workspace import materialize
-from tests.helpers import assert_same_rows, to_pandas
+from tests.helpers import assert_same_rows, checked_writes, plan_of, run_sql, to_pandas
 
 
 def cells(spark, rows):
@@ -29,12 +34,22 @@ def test_cosine_is_over_common_raters_only_and_zero_for_a_zero_divisor(spark):
 def test_a_prolific_users_pairs_are_complete_and_spread_over_tasks(spark):
     history = spark.range(600).selectExpr("1L AS user_id", "id AS beer_id", "1D AS rating")
     # Stored first, or Catalyst would fold the constant user out of the join key.
-    pairs = corated_pairs(materialize(history), history_slice=16)
+    with checked_writes() as plans:
+        pairs = corated_pairs(materialize(history), history_slice=16)
+    # Before the join, only partial counts are ever dealt out by the user alone.
+    assert "Window" not in "".join([*plans, plan_of(pairs)]) and "partial_count" in plans[-1]
+    assert not re.search(r"hashpartitioning\(user_id#\w+, \d+\)", plan_of(pairs))
     found = to_pandas(pairs.withColumn("task", F.spark_partition_id()))
     assert sorted(zip(found.beer_a, found.beer_b)) == list(itertools.combinations(range(600), 2))
     assert found.task.value_counts().max() < len(found) / 3
 
 
+def test_a_popular_pair_is_stored_in_parts_and_keeps_its_support(spark, odd_dir):
+    grouped = materialize(grouped_pair_ratings(Inputs(spark, odd_dir).cells(), part_raters=8))
+    assert set(to_pandas(grouped).parts > 1) == {False, True}
+    assert_same_rows(with_pair_support(grouped), run_sql(odd_dir, similarity_sql.PAIR_RATINGS))
+
+
 def test_pairs_involving_marked_cells_are_each_formed_once(spark):
     history = spark.range(30).selectExpr(
         "1L AS user_id", "id AS beer_id", "double(id) AS rating", "id % 4 = 1 AS marked"
