@@ -72,3 +72,14 @@ def test_popular_pairs_are_sampled_and_rare_ones_stay_exact(spark):
     found, truth = to_pandas(sampled_similarity(cells)), to_pandas(cosine_similarity(cells))
     sampled = assert_close_cosines(found, truth) > 1e-9
     assert sampled[found.beer_b < 9].all() and not sampled[found.beer_b > 11].any()
+
+
+def test_popular_beers_whose_raters_avoid_each_other_are_still_paired(spark):
+    rng = np.random.default_rng(4)
+    same_camp = np.arange(60_000)[:, None] % 2 == np.arange(20) % 2
+    users, beers = np.nonzero(rng.random(same_camp.shape) < np.where(same_camp, 0.4, 0.002))
+    ratings = rng.normal(3.7, 0.6, len(users))
+    cells = spark.createDataFrame(pa.table({"user_id": users, "beer_id": beers, "rating": ratings}))
+    found, truth = to_pandas(sampled_similarity(cells)), to_pandas(cosine_similarity(cells))
+    assert_close_cosines(found, truth)
+    assert len(found) == 190
