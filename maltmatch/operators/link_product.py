@@ -50,33 +50,38 @@ def map_product(
 ) -> DataFrame:
     """Run ``kernel`` on tiles of users by target beers; a popular beer's raters fill all tiles.
 
+    A tile is sent only the links of beers that its users have rated.
+
     The result has the owner columns, ``beer_id`` and the ``values``, given as a schema. Tiles are
     sized for ``rows_per_user`` results each, or for every beer if that is ``None``.
     """
     owner = owner_columns(histories.columns)
     histories = histories.select([name for name in _HISTORY_COLUMNS if name in histories.columns])
     links = links.select("beer_id", "neighbor_id", "similarity")
-    needed = links.join(histories.select("beer_id").distinct(), "beer_id", "left_semi")
+    every_link = links
     if common_links is not None:
-        links, needed = (
-            rows.unionByName(common_links, allowMissingColumns=True) for rows in (links, needed)
-        )
+        every_link = links.unionByName(common_links, allowMissingColumns=True)
 
     def size(side: int, rows: DataFrame, key: str) -> DataFrame:
         return rows.selectExpr(str(side), "count(*)", f"approx_count_distinct(hash({key}), 0.2)")
 
-    sizes = size(0, histories, ", ".join(owner)).union(size(1, links, "neighbor_id")).collect()
-    (_, n_cells, n_owners), (_, n_links, n_targets) = sorted(sizes)
+    sizes = size(0, histories, ", ".join(owner)).union(size(1, every_link, "neighbor_id"))
+    (_, n_cells, n_owners), (_, n_links, n_targets) = sorted(sizes.collect())
     min_tiles = histories.sparkSession.sparkContext.defaultParallelism
     if rows_per_user is None:
         min_tiles = max(min_tiles, n_owners * n_targets // tile_rows)
     grid = Grid.covering(n_cells + n_owners * (rows_per_user or 0), n_links, tile_rows, min_tiles)
 
+    needed = grid.spread_matching(links, "neighbor_id", histories, "user_id", on="beer_id")
+    if common_links is not None:
+        common = grid.spread_right(common_links, "neighbor_id")
+        needed = needed.unionByName(common, allowMissingColumns=True)
+
     keys = StructType([histories.schema[name] for name in owner])
     keys.add("beer_id", links.schema["neighbor_id"].dataType)
     return map_tiles(
         grid.spread_left(histories, "user_id"),
-        grid.spread_right(needed, "neighbor_id"),
+        needed,
         grid.tiles,
         kernel,
         StructType([*keys, *StructType.fromDDL(values)]),
@@ -94,9 +99,13 @@ class Batch(NamedTuple):
     n_sources: np.ndarray | None
 
     def scores(self, average: bool = True) -> np.ndarray:
-        """Weighted means or plain weighted sums; NaN where a beer has no score."""
-        divisor = np.where(self.divisor != 0, self.divisor if average else 1.0, np.nan)
-        return np.divide(self.weighted, divisor, out=divisor)
+        return weighted_scores(self.weighted, self.divisor, average)
+
+
+def weighted_scores(weighted: np.ndarray, divisor: np.ndarray, average: bool) -> np.ndarray:
+    """Weighted means or plain weighted sums; NaN where a beer has no score."""
+    divisor = np.where(divisor != 0, divisor if average else 1.0, np.nan)
+    return np.divide(weighted, divisor, out=divisor)
 
 
 class Tile:
@@ -110,6 +119,8 @@ class Tile:
 
     def label(self, found: list[tuple[np.ndarray, ...]]) -> list:
         """Result columns from ``(owners, targets, *values)`` picked out of each batch."""
+        if not found:
+            return []
         owners, targets, *values = map(np.concatenate, zip(*found))
         return [*self._owners.take(owners).columns, self.targets.take(targets), *values]
 
@@ -125,8 +136,7 @@ class Tile:
         user = positions_in(histories["user_id"], pc.unique(histories["user_id"]))
         source = positions_in(histories["beer_id"], sources)
         as_target = positions_in(histories["beer_id"], self.targets)
-        variant, copies = self._optional("variant", 0), self._optional("copies", 1)
-        coefficients = np.stack([histories["rating"].to_numpy() * copies, copies])
+        variant, coefficients = self._optional("variant", 0), self.coefficients()
 
         link_source = positions_in(links["beer_id"], sources)
         link_target = positions_in(links["neighbor_id"], self.targets)
@@ -157,6 +167,11 @@ class Tile:
                     seen = _entries_within(as_target[rows] - first, len(span))
                     yield Batch(rows[:, 0], span, sums[:, 0], sums[:, 1], seen, counts)
 
+    def coefficients(self) -> np.ndarray:
+        """What each history row adds to a score's weighted sum and divisor, per unit of link."""
+        copies = self._optional("copies", 1)
+        return np.stack([self.histories["rating"].to_numpy() * copies, copies])
+
     def _optional(self, name: str, default: int) -> np.ndarray:
         if name in self.histories.column_names:
             return self.histories[name].to_numpy()

@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from maltmatch.functions.arrays import ArrowColumn, best_columns, positions_in, to_matrix
 from maltmatch.functions.ordering import HIGHEST_TEXT, TieRule, comparable_array
 from maltmatch.operators.factor_model import FactorModel
-from maltmatch.operators.link_product import TILE_ROWS, Tile, map_product, owner_columns
+from maltmatch.operators.link_product import (
+    TILE_ROWS,
+    Tile,
+    map_product,
+    owner_columns,
+    weighted_scores,
+)
 from maltmatch.operators.ranking import top_n
+from maltmatch.operators.similarity import HISTORY_SLICE
+from maltmatch.operators.skew import sliced_join
+from maltmatch.operators.sparse_product import terms_of
 from maltmatch.workspace import materialize
 
 
@@ -26,15 +35,31 @@ def best_scores(
     exclude_seen: bool = False,
     ties: TieRule = HIGHEST_TEXT,
     average: bool = True,
+    sparse: bool = False,
     common_links: DataFrame | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each user's ``n`` best beers, as ``(user_id, beer_id, score, rank)``.
 
-    With ``average`` off the score is the plain ``sum(similarity * rating)``.
+    With ``average`` off the score is the plain ``sum(similarity * rating)``. Say ``sparse`` where a
+    beer links to few others and there are no variants: the work then follows the links, not the
+    size of the catalog. The result is the same.
     """
 
-    def best_in_tile(history_block: pa.Table, link_block: pa.Table) -> list:
+    def best_by_links(history_block: pa.Table, link_block: pa.Table) -> list:
+        tile, found = Tile(history_block, link_block, ties), []
+        coefficients, similarity = tile.coefficients(), link_block["similarity"].to_numpy()
+        for terms in terms_of(tile):
+            weights = similarity[terms.links]
+            weighted, divisor = (terms.total(part[terms.cells] * weights) for part in coefficients)
+            scores = weighted_scores(weighted, divisor, average)
+            if exclude_seen:
+                scores[terms.seen] = np.nan
+            best = terms.best(comparable_array(scores), n)
+            found.append((terms.owners[best], terms.targets[best], scores[best]))
+        return tile.label(found)
+
+    def best_by_matrix(history_block: pa.Table, link_block: pa.Table) -> list:
         tile, found = Tile(history_block, link_block, ties), []
         for batch in tile.multiply():
             scores = batch.scores(average)
@@ -44,9 +69,10 @@ def best_scores(
             found.append((batch.owners[rows], batch.targets[columns], scores[rows, columns]))
         return tile.label(found)
 
-    finalists = map_product(
-        histories, links, best_in_tile, "score double", n, tile_rows, common_links
-    )
+    if sparse and "variant" in histories.columns:
+        raise ValueError("variants cannot be scored sparsely")
+    kernel = best_by_links if sparse else best_by_matrix
+    finalists = map_product(histories, links, kernel, "score double", n, tile_rows, common_links)
     owner = owner_columns(histories.columns)
     return top_n(finalists, owner, ties.best_first("score", "beer_id"), n)
 
@@ -128,12 +154,13 @@ def _vectors_of(keys: ArrowColumn, rows: pa.Table, key: str, length: int) -> np.
 def score_sources(targets: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
     """For given ``(user_id, beer_id)`` rows, the terms of their scores.
 
-    Adds ``source_beer_id``, its ``rating`` and its ``similarity``. This is a plain join, since it
-    follows one link per rated beer rather than all of them.
+    Adds ``source_beer_id``, its ``rating`` and its ``similarity``. This is a join, since it follows
+    one link per rated beer rather than all of them, and a long history is cut into slices for it.
     """
     rated = cells.selectExpr("user_id", "beer_id AS source_beer_id", "rating")
     links = links.selectExpr("beer_id AS source_beer_id", "neighbor_id AS beer_id", "similarity")
-    return targets.join(rated, "user_id").join(links, ["source_beer_id", "beer_id"])
+    sources = sliced_join(rated, targets, "user_id", "source_beer_id", HISTORY_SLICE)
+    return sources.join(links, ["source_beer_id", "beer_id"])
 
 
 def score_targets(targets: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:

@@ -61,6 +61,17 @@ class Grid:
         """Copy each row to every ``tile`` in its key's column of the grid."""
         return _copy(rows, key, _block(key, self.columns), self.rows, stride=self.columns)
 
+    def spread_matching(
+        self, rows: DataFrame, key: str, left: DataFrame, left_key: str, on: str
+    ) -> DataFrame:
+        """Like :meth:`spread_right`, to just those tiles whose ``left`` block has the row's ``on``.
+
+        The join has one row per block for even the most frequent value.
+        """
+        wanted = left.select(on, _block(left_key, self.rows).alias("_row")).distinct()
+        tile = F.col("_row") * self.columns + _block(key, self.columns)
+        return rows.join(wanted, on).select(*rows.columns, tile.alias("tile"))
+
 
 def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     """Partition rows by a group numbered from 0, in turn; hashing few groups would be uneven."""

@@ -5,6 +5,7 @@ import pytest
 from maltmatch.functions.scores import Weights
 from maltmatch.operators.link_product import Tile
 from maltmatch.operators.neighborhood import all_scores, best_blended_scores, best_scores
+from maltmatch.operators.sparse_product import terms_of
 from maltmatch.plans import blending_sql, neighborhood_sql
 from maltmatch.plans.ingest import load_ratings, merge_new_ratings
 from maltmatch.plans.inputs import Inputs
@@ -131,6 +132,23 @@ def test_results_do_not_depend_on_tile_size_or_broadcasts(spark, odd_dir, graph)
         assert_same_rows(blended.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("exclude_seen", [False, True])
+def test_sparse_scoring_gives_the_lists_of_dense_scoring(graph, exclude_seen):
+    dense = best_scores(*graph, 20, exclude_seen=exclude_seen).toArrow()
+    sparse = best_scores(*graph, 20, exclude_seen=exclude_seen, sparse=True, tile_rows=400)
+    assert_same_rows(sparse, dense)
+
+
+def test_a_sparse_product_forms_its_terms_and_nothing_else():
+    beers, ones = np.arange(50_000), np.ones(50_000)
+    histories = pa.table({"user_id": beers // 5, "beer_id": beers, "rating": ones})
+    links = pa.table({"beer_id": beers, "neighbor_id": beers + 1, "similarity": ones})
+    batches = list(terms_of(Tile(histories, links), batch_terms=1000))
+    assert sum(len(terms.cells) for terms in batches) == len(beers)
+    assert max(len(terms.cells) for terms in batches) <= 1005
+    assert sum(terms.seen.sum() for terms in batches) == len(beers) * 4 // 5
+
+
 @pytest.mark.parametrize("dense_entries", [1, 100, 10**6])
 def test_a_tile_multiplies_like_dense_matrices(dense_entries):
     rng = np.random.default_rng(1)
