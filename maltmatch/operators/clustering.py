@@ -20,7 +20,7 @@ def taste_segments(model: FactorModel, k: int = 8, seed: int = SEED) -> DataFram
     """``(profile_name, segment, distance)``, the distance being to the segment's mean factors.
 
     Equal vectors are clustered once, with a weight. A start that leaves a segment empty is repeated
-    with the next seed.
+    with the next seed; if ten do, the job fails rather than return fewer segments.
     """
     n_profiles = model.profiles.count()
     if not n_profiles:
@@ -42,6 +42,8 @@ def taste_segments(model: FactorModel, k: int = 8, seed: int = SEED) -> DataFram
             fitted = kmeans.setSeed(seed + start).fit(points)
             if sum(size > 0 for size in fitted.summary.clusterSizes) == wanted:
                 break
+        else:
+            raise RuntimeError(f"{_MAX_STARTS} starts each left one of {wanted} segments empty")
 
     features = model.profiles.withColumn("features", array_to_vector("factors"))
     assigned = materialize(fitted.transform(features).select("profile_name", "segment", "factors"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.ridge import ridge_by_group
 from maltmatch.operators.training import LEARNING_RATE, REGULARIZATION
-from maltmatch.workspace import materialize
+from maltmatch.workspace import materialize, release
 
 _OTHER_KEY = {"profile_name": "beer_id", "beer_id": "profile_name"}
 
@@ -60,10 +60,13 @@ def refit_alternating(
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     samples = materialize(model.predict(samples).select("profile_name", "beer_id", "rating"))
-    beers = model.beers
+    beers, finished = model.beers, []
     for _ in range(sweeps):
         profiles = materialize(_solve_side(model, samples, "profile_name", beers, reg))
         beers = materialize(_solve_side(model, samples, "beer_id", profiles, reg))
+        release(*finished)
+        finished = [profiles, beers]
+    release(samples)
     return replace(
         model,
         profiles=_overlay(model.profiles, profiles, "profile_name"),
@@ -82,9 +85,11 @@ def fit_biases(samples: DataFrame, sweeps: int = 10, reg: float = REGULARIZATION
     def solve(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.count("*").alias("n_samples"), bias)
 
-    with_profile_bias = samples.withColumn("bias", F.lit(0.0))
+    with_profile_bias, finished = samples.withColumn("bias", F.lit(0.0)), []
     for _ in range(sweeps):
         beers = materialize(solve(with_profile_bias, "beer_id"))
+        release(*finished)
+        finished = [beers]
         profiles = solve(samples.join(beers, "beer_id"), "profile_name")
         with_profile_bias = samples.join(profiles, "profile_name")
     no_factors = F.array().cast("array<double>")

@@ -85,16 +85,27 @@ def watch_model_error(reviews: DataFrame, model: FactorModel, output: Output) ->
 def adapt_model_online(reviews: DataFrame, model: FactorModel, output: Output) -> StreamJob:
     """Keep ``live_profiles``: each profile's values after a gradient update per review.
 
-    Micro-batches must arrive in ``seq`` order; within one, order is restored. Beers stay fixed.
+    Beers stay fixed. Within a micro-batch the ``seq`` order is restored. A batch that reaches back
+    before a review already applied to the same profile fails the job and changes nothing.
     """
     live = output.table("live_profiles")
 
     def write_batch(ratings: DataFrame, batch_id: int) -> None:
-        current = model.profiles.selectExpr("profile_name", "0L AS n_updates", "bias", "factors")
+        current = model.profiles.selectExpr(
+            "profile_name", "0L AS n_updates", "bias", "factors", "bigint(NULL) AS last_seq"
+        )
         if live.exists():
             current = current.join(live.read(), "profile_name", "left_anti").union(live.read())
+        complaint = F.concat(F.lit("reviews arrived out of order for "), "profile_name")
+        last_seq = F.when(F.expr("first <= last_seq"), F.raise_error(complaint))
+        reached = (
+            ratings.groupBy("profile_name")
+            .agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+            .join(current, "profile_name", "left")
+            .select("profile_name", last_seq.otherwise(F.col("last")).alias("last_seq"))
+        )
         adapted = adapt_profiles(replace(model, profiles=current), ratings)
-        live.upsert(adapted, ["profile_name"], progress=batch_id)
+        live.upsert(adapted.join(reached, "profile_name"), ["profile_name"], progress=batch_id)
 
     def spread(stored: DataFrame) -> DataFrame:
         factors = [f"factors[{i}] AS f{i + 1}" for i in range(model.n_factors)]

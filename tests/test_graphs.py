@@ -1,9 +1,12 @@
 import itertools
+import posixpath
 import random
 from collections import Counter
 
+from maltmatch.filesystem import Location
 from maltmatch.operators.graphs import connected_groups, dense_core, walk_reach
 from maltmatch.plans.matrix import dense_rating_core
+from maltmatch.workspace import scratch_folder, scratch_scope
 from tests.helpers import assert_same_rows, cells_of
 
 
@@ -18,9 +21,11 @@ def test_core_matches_repeated_filtering(spark, data_dir):
     assert_same_rows(dense_rating_core(spark, data_dir), expected)
 
 
-def test_a_core_can_unravel_completely(spark):
+def test_a_core_can_unravel_completely_and_leaves_no_pass_behind(spark):
     path = spark.range(9).selectExpr("id DIV 2 AS user_id", "(id + 1) DIV 2 AS beer_id")
-    assert dense_core(path, min_degree=2).isEmpty()
+    with scratch_scope(spark):
+        assert dense_core(path, min_degree=2).isEmpty()
+        assert len(Location(spark, posixpath.dirname(scratch_folder(spark))).children()) == 1
 
 
 def test_long_chains_and_cycles_become_one_group_each(spark):

@@ -170,6 +170,17 @@ def test_each_review_updates_its_profile_once(harness, model):
     assert_same_rows(profiles, [("ann", 1, 0.4999, 0.9998), ("bo", 2, 0.019996, 0.019996)])
 
 
+def test_reviews_that_arrive_out_of_order_stop_the_updates(harness, model):
+    harness.deliver("first", {"beer_reviews": [review(5, "bo", 1)]})
+    job = reviews.adapt_model_online(harness.inbox.reviews(), model, harness.output)
+    job.catch_up()
+    before = job.result().toArrow()
+    harness.deliver("second", {"beer_reviews": [review(4, "bo", 2), review(6, "bo", 3)]})
+    with pytest.raises(StreamingQueryException, match="out of order for bo"):
+        job.catch_up()
+    assert_same_rows(job.result(), before)
+
+
 def test_a_running_job_picks_up_new_files(harness):
     harness.deliver("first", {"beer_ratings": [rating(1, 1, 1, 4.0)]})
     job = ratings.keep_rating_matrix(harness.inbox.ratings(), harness.output)
