@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
@@ -18,6 +18,7 @@ from maltmatch.operators.catalog import named_lists
 from maltmatch.operators.graphs import walk_reach
 from maltmatch.operators.link_product import TILE_ROWS
 from maltmatch.operators.neighborhood import all_scores, best_scores, score_sources
+from maltmatch.operators.peers import nearest_peers, peer_favorites
 from maltmatch.operators.ranking import top_n
 from maltmatch.operators.ratings import CELL_KEY, rate, rating_matrix, score_matrix, select_users
 from maltmatch.operators.requests import number_settings, screen_requests
@@ -29,6 +30,7 @@ from maltmatch.operators.similarity import (
     similarity_links,
     variant_similarity,
 )
+from maltmatch.operators.skew import salted_join
 from maltmatch.plans.ingest import load_catalog, load_ratings
 from maltmatch.plans.inputs import Inputs
 from maltmatch.plans.similarity import WELL_SUPPORTED
@@ -40,6 +42,7 @@ from maltmatch.workspace import materialize
 LIST_LENGTH = 20
 PRUNED_NEIGHBORS = 30
 EXPLAINING_SOURCES = 3
+PEERS = 30
 
 # The walk: links per beer, steps, and the share of mass that returns to the start in each.
 WALK_NEIGHBORS = 10
@@ -74,7 +77,7 @@ def recommend(
         links = all_links(histories)
     if users is not None:
         histories = materialize(select_users(histories, users))
-    return best_scores(histories, links, n, exclude_seen=exclude_seen)
+    return best_scores(histories, links, n, exclude_seen=exclude_seen, sparse=first_pair_only)
 
 
 def recommend_from_files(
@@ -84,17 +87,25 @@ def recommend_from_files(
     user: str | None = None,
     weights: Weights = NEIGHBORHOOD_WEIGHTS,
     out_dir: str | None = None,
+    *,
+    only_user: bool = False,
     **options,
 ) -> DataFrame:
     """The whole job: load both inputs, set bad lines aside, and publish ``item_lists``.
 
     If a ``user`` is given, their names and scores also overwrite ``item_list.csv``; an unknown
-    user gets an empty file. ``options`` are those of :func:`recommend`.
+    user gets an empty file. With ``only_user`` nobody else is scored, and ``item_lists`` is left
+    as it is. ``options`` are those of :func:`recommend`.
     """
+    if only_user:
+        if user is None:
+            raise ValueError("scoring only one user needs that user")
+        options["users"] = [user]
     output = Output(spark, out_dir)
     ranked = recommend(load_ratings(spark, ratings_path, output.folder), weights, **options)
     catalog = load_catalog(spark, catalog_path, output.folder)
-    lists = output.publish("item_lists", named_lists(ranked, catalog, "user_id"))
+    lists = named_lists(ranked, catalog, "user_id")
+    lists = materialize(lists) if only_user else output.publish("item_lists", lists)
     if user is not None:
         write_scored_list(select_users(lists, [user]), f"{output.folder}/item_list.csv")
     return lists
@@ -109,7 +120,7 @@ def pruned_lists(cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Everyone's best unrated beers, using only each beer's nearest well-supported neighbours."""
     links = similarity_links(cosine_similarity(cells, WELL_SUPPORTED))
     nearest = materialize(nearest_links(links, PRUNED_NEIGHBORS))
-    return best_scores(cells, nearest, n, exclude_seen=True)
+    return best_scores(cells, nearest, n, exclude_seen=True, sparse=True)
 
 
 def lists_by_setting(
@@ -165,6 +176,21 @@ def recommend_unseen_pruned(
     return Output(spark, out_dir).publish("pruned_lists", lists)
 
 
+def recommend_user_based(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish ``peer_lists``: for each requesting user, the unrated beers their peers like best.
+
+    A user's peers are the 30 users who rate most like them, over at least three common beers.
+    """
+    inputs = Inputs(spark, data_dir)
+    cells = materialize(inputs.cells().drop("seq"))
+    peers = nearest_peers(requested_histories(cells, inputs), cells, PEERS, WELL_SUPPORTED)
+    ranked = peer_favorites(materialize(peers), cells, LIST_LENGTH)
+    lists = named_lists(ranked, inputs.catalog(), "user_id", "n_peers")
+    return Output(spark, out_dir).publish("peer_lists", lists)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each beer on a requesting user's list, the three rated beers that add most to its score.
 
@@ -176,9 +202,10 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = materialize(best_scores(histories, links, LIST_LENGTH))
 
     entry = ["user_id", "rank"]
-    divisor = F.sum("similarity").over(Window.partitionBy(entry))
-    sources = score_sources(lists, histories, links).withColumn(
-        "contribution", F.try_divide(F.col("similarity") * F.col("rating"), divisor)
+    sources = materialize(score_sources(lists, histories, links))
+    divisors = sources.groupBy(entry).agg(F.sum("similarity").alias("divisor"))
+    sources = salted_join(sources, divisors, entry, spread="source_beer_id").withColumn(
+        "contribution", F.expr("try_divide(similarity * rating, divisor)")
     )
     order = LOWEST_ID.best_first("contribution", "source_beer_id")
     return top_n(sources, entry, order, EXPLAINING_SOURCES, "source_rank").select(
@@ -256,7 +283,7 @@ def walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = walk_reach(histories, links, WALK_STEPS, WALK_RESTART)
     starts = materialize(histories.join(shares, "user_id"))
     ranked = best_scores(
-        starts, reach, LIST_LENGTH, exclude_seen=True, ties=LOWEST_ID, average=False
+        starts, reach, LIST_LENGTH, exclude_seen=True, ties=LOWEST_ID, average=False, sparse=True
     )
     return ranked.select("user_id", "rank", "beer_id", "score")
 

@@ -109,3 +109,19 @@ mass0 AS (
 {_WALK_STEPS},
 unseen AS (SELECT * FROM mass5 ANTI JOIN cells USING (user_id, beer_id) WHERE score > 0)
 SELECT user_id, rank, beer_id, score FROM {ranked("unseen", "user_id", BEST_BY_ID, 20)}"""
+
+PEER_LISTS = f"""
+WITH {CELLS}, {CATALOG},
+alike AS (
+    SELECT a.user_id, b.user_id AS peer_id, sum(a.rating * b.rating)
+        / nullif(sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating)), 0) AS similarity
+    FROM {requested("cells")} a JOIN cells b USING (beer_id) WHERE a.user_id <> b.user_id
+    GROUP BY ALL HAVING count(*) >= 3 AND similarity > 0),
+peers AS {ranked("alike", "user_id", "round(similarity, 9) DESC, peer_id", 30)},
+scores AS (
+    SELECT p.user_id, beer_id, sum(similarity * rating) / sum(similarity) AS score,
+        count(*) AS n_peers
+    FROM peers p JOIN cells c ON c.user_id = p.peer_id GROUP BY ALL),
+unseen AS (SELECT * FROM scores ANTI JOIN cells USING (user_id, beer_id))
+SELECT user_id, rank, beer_id, beer_name, score, n_peers
+FROM {ranked("unseen", "user_id", BEST_BY_TEXT, 20)} LEFT JOIN catalog USING (beer_id)"""

@@ -24,7 +24,8 @@ from maltmatch.plans import (
     training,
     training_sql,
 )
-from tests.helpers import assert_same_rows, assert_scalable_plan, run_sql
+from maltmatch.sources.tables import Output
+from tests.helpers import assert_same_rows, assert_scalable_plan, checked_writes, run_sql
 
 STATEMENTS = {
     ingest.merge_new_ratings: ingest_sql.MERGED_RATINGS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     neighborhood.neighborhood_scores: neighborhood_sql.NEIGHBORHOOD_SCORES,
     neighborhood.recommend_unseen: neighborhood_sql.UNSEEN_LISTS,
     neighborhood.recommend_unseen_pruned: neighborhood_sql.PRUNED_UNSEEN_LISTS,
+    neighborhood.recommend_user_based: neighborhood_sql.PEER_LISTS,
     neighborhood.explain_recommendations: neighborhood_sql.EXPLANATIONS,
     neighborhood.preference_sensitivity: neighborhood_sql.PREFERENCE_SENSITIVITY,
     neighborhood.refresh_recommendations: neighborhood_sql.LIST_MOVES,
@@ -73,17 +75,25 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(spark, data_dir, job):
-    result = job(spark, data_dir)
+    with checked_writes():
+        result = job(spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
     assert_scalable_plan(result)
 
 
+def test_a_cross_join_behind_a_published_table_is_caught(spark):
+    planted = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    with checked_writes(), pytest.raises(AssertionError, match="NestedLoopJoin"):
+        Output(spark).publish("planted", planted)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         quality.audit_rating_quality,
         matrix.matrix_summary,
         neighborhood.answer_item_requests,
+        neighborhood.recommend_user_based,
         serving.reconstruction_error,
         evaluation.holdout_hit_rate,
     ],
