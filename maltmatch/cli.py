@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("ratings", help="rating file, folder or glob")
     sub.add_argument("catalog", help="catalog file, folder or glob")
     sub.add_argument("--user", help="also write this user's list to item_list.csv")
+    sub.add_argument("--only-user", action="store_true", help="score nobody but that user")
     sub.add_argument("--first-pair-only", action="store_true", help="form one pair per user")
     _add_list_options(sub, NEIGHBORHOOD_WEIGHTS, neighborhood.LIST_LENGTH)
 
@@ -108,10 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--seed", type=int, default=SEED, help="default: %(default)s")
     _add_list_options(sub, FACTOR_WEIGHTS, serving.LIST_LENGTH)
 
+    sub = add("serve", _serve)
+    sub.add_argument("model", help="folder of a saved model, such as out/factor_model")
+    sub.add_argument("data", help="data folder, whose reviews name the beers")
+    sub.add_argument("--profile", help="score only this profile, into factor_list.txt")
+
     summaries = [f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in BATCH_JOBS.items()]
     sub = add("run", _run, "\n".join(summaries))
     sub.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="one of the jobs below")
     sub.add_argument("data", help="data folder")
+    sub.add_argument("--model", help="saved model for a serving job, in place of the data folder's")
 
     sub = add("stream", _stream)
     sub.add_argument("job", choices=STREAM_JOBS)
@@ -153,6 +160,7 @@ def _item_based(spark: SparkSession, args: argparse.Namespace) -> None:
         n=args.n,
         exclude_seen=args.exclude_seen,
         first_pair_only=args.first_pair_only,
+        only_user=args.only_user,
     )
 
 
@@ -172,10 +180,19 @@ def _factorized(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recommend from a saved factor model, without training again."""
+    serving.serve_saved_model(spark, args.model, args.data, args.profile, args.out)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job over a data folder and publish its result under the job's name."""
     job = BATCH_JOBS[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    accepted = inspect.signature(job).parameters
+    if args.model and "model_path" not in accepted:
+        raise SystemExit(f"{args.job} does not take a saved model")
+    given = {"out_dir": args.out, "model_path": args.model}
+    options = {name: value for name, value in given.items() if name in accepted}
     Output(spark, args.out).publish(args.job, job(spark, args.data, **options)).show()
 
 

@@ -1,5 +1,6 @@
 """The biased factor model: prediction = mean + profile bias + beer bias + dot(factors)."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -54,15 +55,16 @@ class FactorModel:
         """Add both sides' values and the unclipped ``prediction`` to profile and beer pairs.
 
         Pairs that the model does not know are dropped, or get nulls if ``how`` is ``"left"``.
-        If the model's tables have a ``variant``, a pair gets a row for each.
+        If the model's tables have a ``variant``, a pair gets a row for each, or for its own.
         """
         variant = ["variant"] if "variant" in self.beers.columns else []
         profile_key = ["profile_name", *variant]
+        beer_key = ["beer_id", *(name for name in variant if name in pairs.columns)]
         profiles = self.profiles.selectExpr(*profile_key, "bias AS profile_bias", "factors AS p")
         beers = self.beers.selectExpr("beer_id", *variant, "bias AS beer_bias", "factors AS q")
         baseline = F.lit(self.mean) + F.col("profile_bias") + F.col("beer_bias")
         return (
-            pairs.join(beers, "beer_id", how)
+            pairs.join(beers, beer_key, how)
             .join(profiles, profile_key, how)
             .withColumn("prediction", baseline + dot("p", "q", self.n_factors))
         )
@@ -103,7 +105,7 @@ class FactorModel:
         """Each beer's ``n`` keenest profiles, leaving out ``excluded`` profile and beer pairs."""
         return best_matches(self.beer_vectors(), self.profile_vectors(), n, excluded)
 
-    def for_profiles(self, names: DataFrame) -> "FactorModel":
+    def for_profiles(self, names: DataFrame | Collection[str]) -> "FactorModel":
         """The model with only the profiles whose ``profile_name`` occurs in ``names``."""
         profiles = select_users(self.profiles, names, "profile_name")
         return replace(self, profiles=materialize(profiles))

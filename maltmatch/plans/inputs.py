@@ -10,7 +10,7 @@ from maltmatch.sources.catalog_files import parse_catalog_lines
 from maltmatch.sources.dataset import read_table, rename_review_columns
 from maltmatch.sources.quarantine import accepted, admit
 from maltmatch.sources.rating_files import parse_rating_lines, with_integer_ids
-from maltmatch.sources.tables import Output
+from maltmatch.sources.tables import Output, Table
 from maltmatch.workspace import materialize
 
 # The global mean of the model in ``user_factors`` and ``beer_factors``, which do not record it.
@@ -62,6 +62,9 @@ class Inputs:
     def samples(self) -> DataFrame:
         return observed_ratings(self.review_cells())
 
-    def stored_model(self) -> FactorModel:
+    def stored_model(self, path: str | None = None) -> FactorModel:
+        """The model that training saved at ``path``, with its own mean, or else the folder's."""
+        if path is not None:
+            return FactorModel.from_rows(Table(self.spark, path).read().drop("n_samples"))
         profiles, beers = self.table("user_factors"), self.table("beer_factors")
         return FactorModel(STORED_MODEL_MEAN, profiles, beers)

@@ -44,6 +44,27 @@ def test_factorized_trains_on_the_last_positive_ratings(run, tmp_path):
     assert_same_rows(output.table("training_errors").read().select("epoch", "n"), [(4, 4), (6, 4)])
 
 
+def test_one_user_can_be_scored_alone(run, tmp_path):
+    (tmp_path / "ratings").write_text("4,4,4,4,4,1,10\n4,4,4,4,4,1,20\n3,3,3,3,3,2,10\n")
+    (tmp_path / "catalog").write_text("20,Stout\n")
+    output = run(f"item-based {tmp_path}/ratings {tmp_path}/catalog --user 2 --only-user")
+    assert (tmp_path / "out/item_list.csv").read_text() == "Stout,3.0\n"
+    assert not output.table("item_lists").exists()
+
+
+def test_a_trained_model_is_served_from_its_save(run, odd_dir, tmp_path):
+    (tmp_path / "reviews").write_text(REVIEWS, "latin-1")
+    trained = run(f"factorized {tmp_path}/reviews --epochs 3")
+    saved, expected = trained.table("factor_model").path, trained.table("factor_lists").read()
+    served = run(f"run top_n_factorized {odd_dir} --model {saved}", out="served")
+    lists = served.table("factor_lists").read()
+    assert_same_rows(lists.drop("beer_name"), expected.drop("beer_name", "train_rmse").toArrow())
+
+    alone = run(f"serve {saved} {odd_dir} --profile user_a", out="alone")
+    assert len((tmp_path / "alone/factor_list.txt").read_text("utf-8").splitlines()) == 3
+    assert not alone.table("factor_lists").exists()
+
+
 def test_a_job_is_published_and_can_be_exported(run, odd_dir, tmp_path):
     run(f"run audit_rating_quality {odd_dir}")
     run(f"export {tmp_path}/out/audit_rating_quality --format csv", out="plain")

@@ -2,6 +2,7 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -51,17 +52,28 @@ def test_one_update_moves_the_beer_along_the_updated_profile():
     np.testing.assert_allclose(values[..., 0].T, expected, atol=1e-12)
 
 
-def test_waves_give_the_result_of_one_update_at_a_time():
+@pytest.mark.parametrize("waves", [500, 7])
+def test_waves_of_one_are_plain_descent_and_fuller_ones_follow_one_rule(waves):
     rng = np.random.default_rng(3)
     ends = np.stack([rng.integers(0, 20, 500), 20 + rng.geometric(0.3, 500) % 10])
     targets, start = rng.normal(size=500), rng.normal(0, 0.3, (30, 7))
     expected = dict(enumerate(start.copy()))
-    brute_force.descend(expected, list(zip(*ends, targets)))
+    if waves == len(targets):
+        brute_force.descend(expected, list(zip(*ends, targets)))
+    else:
+        brute_force.descend_in_waves(expected, list(zip(*ends, targets)), waves)
     values = start.T[:, :, None].copy()
-    sweep(values, ends, targets[:, None], np.full((500, 1), 0.02), np.array([0.01]))
+    sweep(values, ends, targets[:, None], np.full((500, 1), 0.02), np.array([0.01]), waves)
     np.testing.assert_allclose(values[..., 0].T, list(expected.values()), atol=1e-12)
 
 
+def test_thousands_of_updates_of_one_beer_do_not_overshoot():
+    values = np.zeros((3, 5001, 1))
+    ends = np.stack([np.arange(5000), np.full(5000, 5000)])
+    sweep(values, ends, np.ones((5000, 1)), np.full((5000, 1), 0.02), np.array([0.01]), waves=1)
+    assert 0.98 < values[0, 5000, 0] < 1
+
+
 @pytest.mark.parametrize(("pull", "expected"), [(0, 4), (1e-9, 4), (50, 2)])
 def test_merging_adds_small_moves_and_averages_finished_ones(pull, expected):
     move, _ = blend(np.array([1.0, 3.0]), np.full(2, pull, float), np.array([0]))
@@ -79,8 +91,10 @@ def test_training_cannot_stop_between_merges(odd_trainer):
         odd_trainer.fit(150, stop_after=15)
 
 
-def test_one_shard_is_plain_descent_in_the_scheduled_order(spark, odd_dir):
-    trainer = Trainer(Inputs(spark, odd_dir).samples(), min_shards=1)
+@pytest.mark.parametrize("folder", ["odd_dir", "learnable_dir"])
+def test_one_shard_in_waves_of_one_is_plain_descent_for_keys_of_any_size(spark, request, folder):
+    samples = Inputs(spark, request.getfixturevalue(folder)).samples()
+    trainer = Trainer(samples, min_shards=1, waves=samples.count())
     start = trainer.initial_model()
     expected = values_of(start)
     visits = to_pandas(trainer.schedule(range(3))).sort_values(["epoch", "position"])
@@ -101,6 +115,28 @@ def test_many_small_shards_learn_about_as_well_as_plain_descent(spark, learnable
     assert rmse_of(values_of(trainer.fit(20).model()), samples) < 1.15 * rmse_of(plain, samples)
 
 
+@pytest.mark.parametrize("shards", [8, 64])
+def test_the_error_bar_holds_with_a_hot_beer_at_any_shard_count(spark, learnable_dir, shards):
+    samples = samples_of(learnable_dir)[["profile_name", "beer_id", "rating"]]
+    fans = [f"fan{i}" for i in range(len(samples) // 2)]
+    ratings = np.random.default_rng(0).uniform(2, 5, len(fans))
+    hot = pd.DataFrame({"profile_name": fans, "beer_id": -99, "rating": ratings})
+    samples = pd.concat([samples, hot], ignore_index=True)
+    model = Trainer(spark.createDataFrame(pa.table(samples)), min_shards=shards).fit().model()
+    assert rmse_of(values_of(model), samples) <= samples.rating.std() / 2
+
+
+def test_lists_are_served_from_the_save_with_its_own_mean(spark, odd_dir):
+    rows = to_pandas(training.serve_trained_model(spark, odd_dir))
+    profiles, beers, lists = (rows[rows.side == side] for side in ("profile", "beer", "list"))
+    mean = samples_of(odd_dir).rating.mean()
+    products = profiles[FACTORS].to_numpy() @ beers[FACTORS].to_numpy().T
+    scores = mean + np.add.outer(profiles.bias.to_numpy(), beers.bias.to_numpy()) + products
+    lists = lists.pivot(index="id", columns="rank").loc[profiles.id]
+    np.testing.assert_allclose(lists.score.to_numpy(float), -np.sort(-scores)[:, :10])
+    assert set(profiles.id) == set(samples_of(odd_dir).profile_name)
+
+
 def test_the_model_depends_on_the_seed_but_not_on_row_order(spark, odd_dir, odd_fit):
     shuffled = Inputs(spark, odd_dir).review_cells().repartition(5).sortWithinPartitions(F.rand(1))
     expected = odd_fit.model().rows().toArrow()
