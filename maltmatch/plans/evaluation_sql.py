@@ -1,6 +1,6 @@
 """DuckDB statements of the exact jobs in :mod:`maltmatch.plans.evaluation`."""
 
-from maltmatch.plans.inputs_sql import CELLS, links_of, pruned_lists_of
+from maltmatch.plans.inputs_sql import CELLS, REVIEWS, latest, links_of, pruned_lists_of
 
 _SPLIT = f"""{CELLS},
 hidden AS (
@@ -29,3 +29,29 @@ totals AS (
     FROM (VALUES (1), (5), (10), (20)) cutoffs(k) LEFT JOIN found ON rank <= k GROUP BY k)
 SELECT k, n_users, hits, hits / nullif(n_users, 0) AS hit_rate, gain / nullif(n_users, 0) AS ndcg
 FROM totals"""
+
+# All of the backtest but its factor scores, which no statement can give.
+BACKTEST_ITEM_SCORES = f"""
+WITH {REVIEWS},
+timed AS (
+    SELECT seq, profile_name AS user_id, beer_id, rating,
+        date_trunc('quarter', review_time)::DATE AS period
+    FROM rated_reviews WHERE review_time IS NOT NULL),
+earlier AS (
+    SELECT t.* REPLACE (q.period AS period)
+    FROM (SELECT DISTINCT period FROM timed) q JOIN timed t ON t.period < q.period),
+known AS MATERIALIZED (SELECT * FROM {latest("earlier", "period, user_id")} WHERE rating > 0),
+tested AS MATERIALIZED (
+    SELECT * FROM {latest("timed", "period, user_id")}
+        SEMI JOIN known a USING (period, user_id) SEMI JOIN known b USING (period, beer_id)
+        ANTI JOIN known c USING (period, user_id, beer_id)
+    WHERE rating > 0),
+scores AS (
+    SELECT t.period, t.user_id, t.beer_id,
+        sum(similarity * k.rating) / sum(similarity) AS item_score
+    FROM tested t JOIN known k USING (period, user_id) JOIN {links_of("known", "period,")} l
+        ON l.period = t.period AND l.beer_id = k.beer_id AND l.neighbor_id = t.beer_id
+    GROUP BY ALL)
+SELECT period AS quarter_start, user_id AS profile_name, beer_id, rating, baseline, item_score
+FROM tested JOIN (SELECT period, avg(rating) AS baseline FROM known GROUP BY ALL) USING (period)
+    LEFT JOIN scores USING (period, user_id, beer_id)"""

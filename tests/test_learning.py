@@ -1,16 +1,22 @@
 """Learned models, judged on data they have not seen."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
+from maltmatch.operators import clustering
 from maltmatch.operators.clustering import taste_segments
 from maltmatch.operators.factor_model import FactorModel
+from maltmatch.operators.ranker import Ranker, candidate_features
 from maltmatch.operators.ratings import hold_out_latest
-from maltmatch.plans import blending, evaluation, reports
+from maltmatch.plans import blending, evaluation, evaluation_sql, reports
 from maltmatch.plans.inputs import Inputs
 from maltmatch.sources.tables import Output
+from maltmatch.workspace import materialize
 from tests.helpers import (
     assert_same_rows,
     assert_scalable_plan,
@@ -104,6 +110,44 @@ def test_reranked_lists_are_published_for_everyone(spark, odd_dir):
     assert output.table("ranker_weights").read().count() == 1
 
 
+def test_a_beer_that_only_the_factor_model_likes_can_be_listed(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    cells, model = materialize(inputs.cells()), inputs.stored_model()
+    unrated = spark.sql("SELECT 777L AS beer_id, 1e3 AS bias, array_repeat(0D, 6) AS factors")
+    model = replace(model, beers=model.beers.union(unrated))
+    users = cells.select("user_id").distinct()
+    features = materialize(candidate_features(cells, users, inputs.table("reviewers"), model))
+    favorites = to_pandas(Ranker(0.0, {"factor_score": 0.01}).rank(features, 1))
+    modelled = to_pandas(inputs.table("reviewers").join(model.profiles, "profile_name"))
+    assert set(favorites.merge(modelled, on="user_id").beer_id) == {777}
+
+    assert not Ranker.fit(features, outcomes=cells.limit(0)).learned
+
+
+def test_the_backtest_predicts_each_quarter_from_its_past(spark, data_dir):
+    output = Output(spark)
+    result = evaluation.backtest_recommenders(spark, data_dir, output.folder)
+    expected = run_sql(data_dir, evaluation_sql.BACKTEST_ITEM_SCORES)
+    assert_same_rows(result.drop("factor_score"), expected)
+    rows = to_pandas(result)
+    errors = {key: np.linalg.norm(rows.rating - rows[key]) for key in ("factor_score", "baseline")}
+    assert np.isfinite(rows.factor_score).all()
+    assert len(rows) < 2000 or errors["factor_score"] < 0.9 * errors["baseline"]
+    report = to_pandas(output.table("backtest_errors").read()).set_index("quarter_start")
+    assert report.n.to_dict() == rows.dropna().groupby("quarter_start").size().to_dict()
+
+
+def test_a_backtest_without_reviews_predicts_nothing(spark, empty_dir):
+    assert evaluation.backtest_recommenders(spark, empty_dir).isEmpty()
+
+
+def test_an_empty_segment_is_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STARTS", 1)
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [0] * 8)
+    with pytest.raises(RuntimeError, match="segments empty"):
+        reports.segment_profiles(spark, odd_dir)
+
+
 def test_segments_are_a_settled_clustering(spark, data_dir):
     rows = to_pandas(reports.segment_profiles(spark, data_dir))
     rows = read_pandas(data_dir, "user_factors").merge(rows, how="left", validate="one_to_one")
