@@ -8,7 +8,6 @@ rather than by splitters, as the order between buckets does not matter here. Has
 every repeat is established on the bytes themselves.
 """
 
-import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -38,6 +37,7 @@ from maltmatch.llm.suffixes import (
     reach_of,
 )
 from maltmatch.llm.words import hash_each
+from maltmatch.operators.tiles import deal
 from maltmatch.workspace import materialize, task_count
 
 WINDOW_BYTES = 100
@@ -51,6 +51,7 @@ MAX_CROWDED_ANCHORS = 4096
 
 _LAST_ID = np.iinfo(np.int64).max
 _PIECES = "bucket int, heads binary, tails binary, spans binary"
+_SPANS = "doc_id long, digest long, start int, end int"
 _RANGES = "array<struct<start: int, end: int>>"
 
 
@@ -88,15 +89,8 @@ def remove_repeats(
         for run in _gather(_suffixes(batches, window, crowded), run_size):
             yield from _sorted_pieces(run, buckets)
 
-    spans = (
-        texts.drop("given_id")
-        .mapInArrow(sort_runs, _PIECES)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(
-            functools.partial(_merge_bucket, window=window),
-            "doc_id long, digest long, start int, end int",
-        )
-    )
+    pieces = deal(texts.drop("given_id").mapInArrow(sort_runs, _PIECES), "bucket", buckets)
+    spans = pieces.groupBy("bucket").applyInArrow(lambda own: _merge_bucket(own, window), _SPANS)
     ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
     by_document = materialize(spans).groupBy("doc_id", "digest").agg(ranges)
     return (
@@ -185,26 +179,22 @@ def _compressed(flat: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [encoder.compress(part) for part in binary_values(flat, bounds).to_pylist()]
 
 
-def _merge_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _decompressed(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     decoder = zstandard.ZstdDecompressor()
-    heads, tails, bounds = bytearray(), bytearray(), [0]
-    for batch in batches:
-        for piece in batch.to_pylist():
-            if piece["spans"] is not None:
-                yield _span_rows(np.frombuffer(decoder.decompress(piece["spans"]), SPAN))
-            else:
-                heads += decoder.decompress(piece["heads"])
-                tails += decoder.decompress(piece["tails"])
-                bounds.append(len(heads) // HEAD.itemsize)
-    if heads:
-        heads, tails = np.frombuffer(heads, HEAD), np.frombuffer(tails, np.uint8)
-        runs = Suffixes.from_front_coded(window, heads, tails)
-        order, shared = merge_runs(runs.strings, heads["shared"], np.array(bounds))
-        yield _span_rows(find_repeats(runs, order, shared)[0])
-
-
-def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+    parts = [decoder.decompress(value.as_py()) for value in column.drop_null()]
+    flat = np.frombuffer(b"".join(parts), dtype)
+    return flat, offsets_of([len(part) for part in parts]) // flat.itemsize
+
+
+def _merge_bucket(pieces: pa.Table, window: int) -> pa.Table:
+    """The repeats between the runs that a bucket was sent, and those that only pass through it."""
+    spans, _ = _decompressed(pieces["spans"], SPAN)
+    heads, bounds = _decompressed(pieces["heads"], HEAD)
+    if len(heads):
+        runs = Suffixes.from_front_coded(window, heads, _decompressed(pieces["tails"], np.uint8)[0])
+        order, shared = merge_runs(runs.strings, heads["shared"], bounds)
+        spans = np.concatenate([spans, find_repeats(runs, order, shared)[0]])
+    return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

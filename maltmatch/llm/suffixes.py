@@ -199,4 +199,17 @@ def find_repeats(
     spans = np.empty(len(rows), SPAN)
     spans["doc_id"], spans["digest"] = heads["doc_id"], heads["digest"]
     spans["start"], spans["end"] = heads["position"] - most, heads["position"] - least + window
-    return spans[most >= 0], rows[~holds_first]
+    return _joined(spans[most >= 0]), rows[~holds_first]
+
+
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """One span for each chain of consecutive ones that overlap, as those of a long repeat do."""
+    before = np.roll(spans, 1)
+    apart = (spans["start"] > before["end"]) | (spans["end"] < before["start"])
+    apart |= (spans["doc_id"] != before["doc_id"]) | (spans["digest"] != before["digest"])
+    apart[:1] = True
+    firsts = np.flatnonzero(apart)
+    joined = spans.take(firsts)
+    joined["start"] = np.minimum.reduceat(spans["start"], firsts)
+    joined["end"] = np.maximum.reduceat(spans["end"], firsts)
+    return joined
