@@ -1,5 +1,7 @@
 """Approximate search among factor vectors, at a fixed cost per profile."""
 
+import functools
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -11,13 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltmatch.functions.arrays import best_columns, to_lists, to_matrix, unit_rows
+from maltmatch.functions.ordering import TOLERANCE
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.ranking import number_rows, top_n
+from maltmatch.operators.retrieval import best_matches
 from maltmatch.operators.training import SEED
-from maltmatch.workspace import materialize, task_count
+from maltmatch.workspace import materialize, release, task_count
+
+log = logging.getLogger(__name__)
 
 MAX_GUIDES = 256
 
+# Profiles whose true neighbours are found by exact search, to measure the recall of a result.
+RECALL_PROBES = 400
+MAX_SEARCHES = 8
+
 
 def shortlisted_best_beers(
     model: FactorModel, n: int, shortlist: int = 400, seed: int = SEED
@@ -75,23 +85,67 @@ def _score_shortlists(
 
 
 def similar_profiles(
-    model: FactorModel, n: int, curves: int = 6, block_size: int = 256, seed: int = SEED
+    model: FactorModel,
+    n: int,
+    curves: int = 6,
+    block_size: int = 256,
+    seed: int = SEED,
+    min_recall: float = 0.93,
 ) -> DataFrame:
     """Nearly each profile's ``n`` nearest others, by the cosine of their non-zero factors.
 
     Profiles are ordered along several randomly rotated Z-order curves (Zhang, Li and Jestes, 2012)
     and each order is cut into blocks of ``block_size`` to twice that, which are searched within
     themselves. Unlike hash buckets, the blocks stay that small even if many vectors are equal.
+
+    Recall falls slowly as profiles are added, so it is measured on a few hundred of them, and
+    more ``curves`` are searched until it reaches ``min_recall``. If it never does, the job fails.
     """
-    rng = np.random.default_rng(seed)
-    rotations = np.linalg.qr(rng.normal(size=(curves, model.n_factors, model.n_factors))).Q
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "unit", to_lists(unit_rows(to_matrix(batch["factors"]))))
+
+    units = materialize(
+        model.profiles.where("exists(factors, x -> x != 0)")
+        .select("profile_name", "factors")
+        .mapInArrow(normalize, "profile_name string, unit array<double>")
+    )
+    vectors = units.toDF("other_name", "vector")
+    probes = materialize(units.orderBy(F.xxhash64("profile_name")).limit(RECALL_PROBES))
+    # A probe finds itself too, so the last of one more match is as far as a true neighbour lies.
+    truth = best_matches(probes.toDF("profile_name", "vector"), vectors, n + 1)
+    bars = materialize(truth.groupBy("profile_name").agg(F.min("score").alias("bar")))
+    is_hit = (F.col("similarity") >= F.col("bar") - TOLERANCE).cast("double")
+
+    rng, earlier = np.random.default_rng(seed), []
+    for _ in range(MAX_SEARCHES):
+        rotations = np.linalg.qr(rng.normal(size=(curves, model.n_factors, model.n_factors))).Q
+        candidates = _along_curves(units, rotations, n, block_size)
+        distinct = (
+            functools.reduce(DataFrame.union, [rows.drop("rank") for rows in earlier], candidates)
+            .repartition("profile_name")
+            .groupBy("profile_name", "other_name")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        ranked = top_n(distinct, ["profile_name"], [F.desc("similarity"), "other_name"], n)
+        ranked = materialize(ranked.select("profile_name", "rank", "other_name", "similarity"))
+        release(*earlier)
+        recall = ranked.join(bars, "profile_name").agg(F.nvl(F.avg(is_hit), F.lit(1.0))).first()[0]
+        log.info("similar profiles have a recall of %.3f", recall)
+        if recall >= min_recall:
+            return ranked
+        earlier = [ranked]
+    raise RuntimeError(f"recall stays at {recall:.3f}: search more curves or larger blocks")
+
+
+def _along_curves(units: DataFrame, rotations: np.ndarray, n: int, block_size: int) -> DataFrame:
+    """``(profile_name, other_name, similarity)``: each profile's ``n`` nearest in each block."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = unit_rows(to_matrix(batch["factors"]))
-            codes = to_lists(_z_order(unit @ rotations).T)
-            columns = [batch["profile_name"], to_lists(unit), codes]
-            yield pa.record_batch(columns, names=["profile_name", "unit", "codes"])
+            codes = _z_order(to_matrix(batch["unit"]) @ rotations).T
+            yield batch.append_column("codes", to_lists(codes))
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("profile_name")
@@ -103,24 +157,17 @@ def similar_profiles(
         return pa.table(found, names=["profile_name", "other_name", "similarity"])
 
     placed = materialize(
-        model.profiles.where("exists(factors, x -> x != 0)")
-        .select("profile_name", "factors")
-        .mapInArrow(place, "profile_name string, unit array<double>, codes array<long>")
+        units.mapInArrow(place, "profile_name string, unit array<double>, codes array<long>")
     ).selectExpr("profile_name", "unit", "posexplode(codes) AS (curve, code)")
     # The rest of an order, too short for a block, joins the last full one.
     block = f"least(position - 1, greatest(group_size - {block_size}, 0)) DIV {block_size} AS block"
-    candidates = (
+    return (
         number_rows(placed, ["curve"], ["code", "profile_name"])
         .selectExpr("curve", block, "profile_name", "unit")
         .repartition(task_count(placed.sparkSession), "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(search, "profile_name string, other_name string, similarity double")
-        .repartition("profile_name")
-        .groupBy("profile_name", "other_name")
-        .agg(F.max("similarity").alias("similarity"))
     )
-    ranked = top_n(candidates, ["profile_name"], [F.desc("similarity"), "other_name"], n)
-    return ranked.select("profile_name", "rank", "other_name", "similarity")
 
 
 def _z_order(points: np.ndarray) -> np.ndarray:

@@ -1,3 +1,5 @@
+import logging
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -103,3 +105,14 @@ def test_similar_profiles_across_many_blocks(spark, copies):
     profiles = spark.createDataFrame(rows)
     found = to_pandas(similar_profiles(FactorModel(0.0, profiles, profiles), 10))
     assert_nearly_best(found, cosines_of(names, factors))
+
+
+def test_more_curves_are_searched_until_the_recall_is_reached(spark, caplog):
+    factors = np.random.default_rng(0).normal(size=(3000, 6))
+    names = np.array([f"p{i}" for i in range(len(factors))], object)
+    rows = pa.table({"profile_name": names, "factors": to_lists(factors)})
+    profiles = spark.createDataFrame(rows)
+    with caplog.at_level(logging.INFO, "maltmatch"):
+        found = similar_profiles(FactorModel(0.0, profiles, profiles), 10, curves=2)
+    assert [record.args[0] for record in caplog.records if "recall" in record.msg][0] < 0.9
+    assert_nearly_best(to_pandas(found), cosines_of(names, factors))
