@@ -28,7 +28,7 @@ from maltmatch.operators.factor_model import DEFAULT_FACTORS, FactorModel
 from maltmatch.operators.ranking import number_rows
 from maltmatch.operators.tiles import deal
 from maltmatch.sources.tables import Table
-from maltmatch.workspace import materialize
+from maltmatch.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -189,12 +189,13 @@ class Trainer:
         values = self._initial_values(start)
         replicas = self._placement.join(values.select("key", "values"), "key")
 
-        errors = []
+        errors, finished = [], []
         for since, until in itertools.pairwise([done, *(p for p in pauses if p > done)]):
             stops = [since, *(epoch for epoch in merges if since < epoch <= until)]
             reported = [epoch for epoch in due if since < epoch <= until]
             replicas = materialize(self._advance(replicas, stops, reported))
-            values = self._at_home(replicas)
+            release(*finished)
+            values, finished = self._at_home(replicas), [replicas]
             if reported:
                 errors.append(self._measure(replicas, reported))
             if saves:
