@@ -29,7 +29,6 @@ SEQUENCE_TOKENS = 2048
 HASHED_FEATURES = 512
 CURVE_DIMENSIONS = 4
 
-_SLICE_BYTES = 2 << 20
 _CURVE_ORDER = ["curve_key", "doc_id", "digest", "row"]
 
 
@@ -59,14 +58,18 @@ def pack_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, id_type)
-        for batch in batch_slices(batches, limit=_SLICE_BYTES):
-            ids, bounds = encoder.encode(batch["text"])
-            keys = curve_keys(ids, bounds, vocabulary.size, dimensions, seed)
-            ended = binary_values(np.insert(ids, bounds[1:], end_id), bounds + range(len(bounds)))
-            doc_id, digest = batch["doc"].flatten()
-            yield pa.record_batch(
-                {"doc_id": doc_id, "digest": digest, "curve_key": keys, "ids": ended}
-            )
+        for batch in batches:
+            for part, ids, bounds in encoder.encode(batch["text"]):
+                doc_id, digest = batch["doc"][part].flatten()
+                ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_id,
+                        "digest": digest,
+                        "curve_key": curve_keys(ids, bounds, vocabulary.size, dimensions, seed),
+                        "ids": binary_values(*ended),
+                    }
+                )
 
     encoded = (
         keyed(docs)

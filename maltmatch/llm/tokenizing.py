@@ -1,30 +1,33 @@
-"""Turning slices of texts into token ids with a Hugging Face ``tokenizers`` file."""
+"""Turning batches of texts into token ids with a Hugging Face ``tokenizers`` file."""
 
 import itertools
 import os
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from maltmatch.llm.batches import binary_values, flat_values, offsets_of
+from maltmatch.llm.batches import binary_values, flat_values, offsets_of, value_slices
 from maltmatch.llm.words import NOT_SPACE, Words
 
-# Words whose ids a task remembers; it starts afresh beyond this.
-CACHE_WORDS = 750_000
+# Latin, Greek and Cyrillic letters, each of which is still one letter once it is normalised.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
 
-# New words are encoded many to a call, with a control character between them to tell them apart.
 _WORDS_PER_CALL = 200
-_DIVIDER = "\a"
+_BYTES_PER_CALL = 50_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, so executors need no copy of it.
 
-    ``wordwise`` promises that the tokenizer drops ASCII white space and never looks across it.
-    Each distinct word is then encoded once, which gives the same ids several times faster.
+    ``wordwise`` promises a tokenizer with word ends: it drops white space, encodes each run of
+    letters on its own, and marks the run's last token. Each distinct word of a batch is then
+    encoded once, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -35,13 +38,15 @@ class Vocabulary:
     def load(cls, name: str, folder: str | None = None, wordwise: bool = False) -> "Vocabulary":
         """Read the file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        if wordwise and not getattr(tokenizer.model, "end_of_word_suffix", None):
+            raise ValueError(f"{name} marks no word ends, so it cannot be applied word by word")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return cls(tokenizer.to_str(), max(tokenizer.get_vocab().values()) + 1, wordwise)
 
 
 class Encoder:
-    """One task's tokenizer."""
+    """One task's tokenizer. Inside it, the ids of a text or word are one binary value."""
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype):
         # Spark already runs a task on every core.
@@ -49,37 +54,59 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._wordwise = vocabulary.wordwise
         self._id_type = id_type
-        self._divider, _ = self._each([_DIVIDER])
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, without special tokens added, and each text's offsets."""
+        self._ends_word = np.zeros(vocabulary.size, bool)
+        if self._wordwise:
+            mark, tokens = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+            self._ends_word[[i for token, i in tokens.items() if token.endswith(mark)]] = True
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For consecutive slices of ``texts``: the slice, all its ids, and each text's offsets."""
+        parts = list(value_slices(texts))
         if not self._wordwise:
-            return self._each(texts.to_pylist())
-        if len(self._known) > CACHE_WORDS:
-            self._known.clear()
-        words = Words(texts, NOT_SPACE)
-        vocabulary, codes = words.encode()
-        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = list(itertools.filterfalse(self._known.__contains__, distinct))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            lot = new[start : start + _WORDS_PER_CALL]
-            encoded = binary_values(*self._each_word(lot)).to_numpy(zero_copy_only=False)
-            self._known.update(zip(lot, encoded, strict=True))
-        by_word = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        ids, offsets = flat_values(by_word.take(codes), self._id_type)
-        return ids, offsets[words.bounds]
-
-    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([t], add_special_tokens=False)[0].ids, self._id_type) for t in texts]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
-
-    def _each_word(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, _ = self._each([f"{_DIVIDER} ".encode().join(words).decode()])
-        if len(self._divider) == 1:
-            dividers = np.flatnonzero(ids == self._divider[0])
-            if len(dividers) == len(words) - 1:
-                ends = np.append(dividers, len(ids)) - np.arange(len(words))
-                return np.delete(ids, dividers), np.append(0, ends)
-        return self._each([word.decode() for word in words])
+            for part in parts:
+                yield part, *flat_values(self._whole(texts[part]), self._id_type)
+            return
+
+        split = (Words(texts[part], NOT_SPACE) for part in parts)
+        vocabularies, codes, bounds = zip(*[(*w.encode(), w.bounds) for w in split], strict=True)
+        known = _once_each(self._words, pa.concat_arrays(vocabularies).view(pa.string()))
+        firsts = offsets_of([len(vocabulary) for vocabulary in vocabularies])
+        for index, part in enumerate(parts):
+            ids, offsets = flat_values(known[firsts[index] :].take(codes[index]), self._id_type)
+            yield part, ids, offsets[bounds[index]]
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for part in value_slices(texts, _BYTES_PER_CALL):
+            lot = self._tokenizer.encode_batch_fast(texts[part].tolist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in lot]
+            flat = np.fromiter(itertools.chain(*ids), self._id_type)
+            encoded.append(binary_values(flat, offsets_of([len(own) for own in ids])))
+        return pa.concat_arrays(encoded)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Most words are a run of letters and maybe punctuation; apart, those repeat far more."""
+        stems = pc.ascii_rtrim(words, string.punctuation + " ")
+        stems = pc.if_else(pc.match_substring_regex(stems, _PLAIN_LETTERS), stems, None)
+        data, offsets = flat_values(words)
+        cuts = np.repeat(offsets, 2)[:-1]
+        cuts[1::2] += pc.binary_length(stems).fill_null(0).to_numpy()
+        rests = binary_values(data, cuts)[1::2].view(pa.string())
+        halves = _once_each(self._letter_runs, stems), _once_each(self._whole, rests)
+        return pc.binary_join_element_wise(*halves, b"", null_handling="replace")
+
+    def _letter_runs(self, runs: pa.Array) -> pa.Array:
+        """Many runs share a call, and their end marks tell their ids apart again."""
+        lots = np.append(np.arange(0, len(runs), _WORDS_PER_CALL), len(runs)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lots, runs), " ")
+        ids, _ = flat_values(self._whole(joined), self._id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(runs):
+            raise ValueError("the tokenizer does not encode each run of letters as one word")
+        return binary_values(ids, np.append(0, ends))
+
+
+def _once_each(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """``compute(values)``, applied to each distinct value only once; null stays null."""
+    encoded = values.dictionary_encode()
+    return compute(encoded.dictionary).take(encoded.indices)
