@@ -6,9 +6,15 @@ which yields its part of the sparse suffix array together with the common prefix
 Those prefixes tell which windows repeat. Buckets are chosen by a hash of a suffix's leading bytes
 rather than by splitters, as the order between buckets does not matter here. Hashes only route:
 every repeat is established on the bytes themselves.
+
+Among very many buckets, suffixes travel in several hops and are merged after each (Kurpicz et al.,
+2024). That bounds the runs in one merge, and with them the copies of any one passage.
 """
 
-from collections.abc import Iterable, Iterator
+import functools
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +51,9 @@ WINDOW_BYTES = 100
 # A sorted run, and a merged bucket, each hold the suffixes of about this much text.
 RUN_BYTES = 5_000_000
 
+# A run is cut into at most this many pieces, and a merge takes about as many.
+MAX_FAN_OUT = 4096
+
 # Crowded anchors are spotted in a sample of the rows. That affects balance, never the result.
 CROWDING_SAMPLE = 0.02
 MAX_CROWDED_ANCHORS = 4096
@@ -59,6 +68,7 @@ def remove_repeats(
     docs: DataFrame,
     window: int = WINDOW_BYTES,
     run_bytes: int = RUN_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
     crowding_sample: float = CROWDING_SAMPLE,
 ) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every row.
@@ -72,8 +82,8 @@ def remove_repeats(
     ordered by their digests. Repeated rows are one document, so each gets the same result. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if not MIN_WINDOW <= window <= MAX_WINDOW:
-        raise ValueError(f"a window takes {MIN_WINDOW} to {MAX_WINDOW} bytes")
+    if not MIN_WINDOW <= window <= MAX_WINDOW or max_fan_out < 2:
+        raise ValueError(f"need a window of {MIN_WINDOW} to {MAX_WINDOW} and a fan-out above 1")
     texts = keyed(docs).select(
         F.col("doc.doc_id").alias("given_id"),
         F.coalesce("doc.doc_id", F.lit(_LAST_ID)).alias("doc_id"),
@@ -82,15 +92,22 @@ def remove_repeats(
     )
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(corpus_bytes // run_bytes + 1, task_count(docs.sparkSession))
+    network = _Network.covering(buckets, max_fan_out)
     run_size = 2 * run_bytes // (reach_of(window) + 2) + 1
     crowded = _crowded_anchors(texts, window, run_size // 8, crowding_sample)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _gather(_suffixes(batches, window, crowded), run_size):
-            yield from _sorted_pieces(run, buckets)
+            yield from _sort_run(run, network).to_batches()
+
+    def merged(pieces: DataFrame, merge: Callable, schema: str) -> DataFrame:
+        by_bucket = deal(pieces, "bucket", network.buckets).groupBy("bucket")
+        return by_bucket.applyInArrow(lambda own: merge(own, window), schema)
 
-    pieces = deal(texts.drop("given_id").mapInArrow(sort_runs, _PIECES), "bucket", buckets)
-    spans = pieces.groupBy("bucket").applyInArrow(lambda own: _merge_bucket(own, window), _SPANS)
+    pieces = texts.drop("given_id").mapInArrow(sort_runs, _PIECES)
+    for hop in range(1, network.hops):
+        pieces = merged(pieces, functools.partial(_relay, network=network, hop=hop), _PIECES)
+    spans = merged(pieces, _finish, _SPANS)
     ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
     by_document = materialize(spans).groupBy("doc_id", "digest").agg(ranges)
     return (
@@ -100,6 +117,27 @@ def remove_repeats(
     )
 
 
+@dataclass(frozen=True)
+class _Network:
+    """Buckets numbered in base ``fan_out``. Each hop puts one digit of a suffix's place right."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def covering(cls, buckets: int, max_fan_out: int) -> "_Network":
+        hops = next(n for n in itertools.count(1) if max_fan_out**n >= buckets)
+        return cls(next(n for n in itertools.count(1) if n**hops >= buckets), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def step(self, here: int, destinations: np.ndarray, hop: int) -> np.ndarray:
+        unit = self.fan_out**hop
+        return here + (destinations // unit % self.fan_out - here // unit % self.fan_out) * unit
+
+
 def _suffixes(
     batches: Iterable[pa.RecordBatch], window: int, crowded: np.ndarray
 ) -> Iterator[Suffixes]:
@@ -144,34 +182,52 @@ def _gather(parts: Iterable[Suffixes], size: int) -> Iterator[Suffixes]:
         yield Suffixes.concat(pending)
 
 
-def _sorted_pieces(run: Suffixes, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One sorted, front-coded piece of the run for each bucket, and the repeats within the run."""
-    bucket = (run.route % np.uint64(buckets)).astype(np.int32)
+def _sort_run(run: Suffixes, network: _Network) -> pa.Table:
+    """Sort a new run and send it on its first hop, from a place that its content picks."""
+    run.heads["bucket"] = run.route % np.uint64(network.buckets)
+    here = int(hash_each([run.heads.tobytes()], 1)[0]) % network.buckets
     order = sort_order(run.strings)
-    order = order[np.argsort(bucket[order], kind="stable")]
-    spans, settled = find_repeats(run, order, common_prefixes(run.strings[order]))
+    spans, order = find_repeats(run, order, common_prefixes(run.strings[order]))
+    return _pieces(run, order, network.step(here, run.heads["bucket"], 0), spans, here)
+
+
+def _relay(pieces: pa.Table, window: int, network: _Network, hop: int) -> pa.Table:
+    here = pieces["bucket"][0].as_py()
+    run, order, spans = _merge(pieces, window)
+    return _pieces(run, order, network.step(here, run.heads["bucket"], hop), spans, here)
+
 
-    order = order[~np.isin(order, settled, kind="table")]
-    run, (targets, bounds) = run.take(order), runs_of(bucket[order])
+def _finish(pieces: pa.Table, window: int) -> pa.Table:
+    _, _, spans = _merge(pieces, window)
+    return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+
+
+def _merge(pieces: pa.Table, window: int) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+    """The suffixes that a bucket was sent, the unsettled ones in order, and all spans so far."""
+    heads, bounds = _decompressed(pieces["heads"], HEAD)
+    run = Suffixes.from_front_coded(window, heads, _decompressed(pieces["tails"], np.uint8)[0])
+    spans, order = find_repeats(run, *merge_runs(run.strings, heads["shared"], bounds))
+    return run, order, np.concatenate([_decompressed(pieces["spans"], SPAN)[0], spans])
+
+
+def _pieces(
+    run: Suffixes, order: np.ndarray, targets: np.ndarray, spans: np.ndarray, here: int
+) -> pa.Table:
+    """A sorted, front-coded piece for each target. Spans need no more merging and stay ``here``."""
+    order = order[np.argsort(targets[order], kind="stable")]
+    run, (targets, bounds) = run.take(order), runs_of(targets[order])
     run.heads["shared"] = common_prefixes(run.strings)
     run.heads["shared"][bounds[:-1]] = 0
     tails, sizes = run.front_coded()
-    yield _pieces(
-        targets,
-        heads=_compressed(run.heads, bounds),
-        tails=_compressed(tails, offsets_of(sizes)[bounds]),
+    found = _compressed(spans, np.array([0, len(spans)]))
+    return pa.table(
+        {
+            "bucket": pa.array(np.append(targets, here), pa.int32()),
+            "heads": pa.array([*_compressed(run.heads, bounds), None], pa.binary()),
+            "tails": pa.array([*_compressed(tails, offsets_of(sizes)[bounds]), None], pa.binary()),
+            "spans": pa.array([None] * len(targets) + found, pa.binary()),
+        }
     )
-    if len(spans):
-        # These need no merging, so they pass through whichever bucket their content picks.
-        packed = _compressed(spans, np.array([0, len(spans)]))
-        yield _pieces((hash_each(packed, 1) % np.uint64(buckets)).astype(np.int32), spans=packed)
-
-
-def _pieces(buckets: np.ndarray, **contents: list[bytes]) -> pa.RecordBatch:
-    absent = [None] * len(buckets)
-    names = ("heads", "tails", "spans")
-    columns = {name: pa.array(contents.get(name, absent), pa.binary()) for name in names}
-    return pa.record_batch({"bucket": buckets, **columns})
 
 
 def _compressed(flat: np.ndarray, bounds: np.ndarray) -> list[bytes]:
@@ -186,17 +242,6 @@ def _decompressed(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray,
     return flat, offsets_of([len(part) for part in parts]) // flat.itemsize
 
 
-def _merge_bucket(pieces: pa.Table, window: int) -> pa.Table:
-    """The repeats between the runs that a bucket was sent, and those that only pass through it."""
-    spans, _ = _decompressed(pieces["spans"], SPAN)
-    heads, bounds = _decompressed(pieces["heads"], HEAD)
-    if len(heads):
-        runs = Suffixes.from_front_coded(window, heads, _decompressed(pieces["tails"], np.uint8)[0])
-        order, shared = merge_runs(runs.strings, heads["shared"], bounds)
-        spans = np.concatenate([spans, find_repeats(runs, order, shared)[0]])
-    return pa.table({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each text's sorted ranges where they touch, and take them out of it."""
     for batch in batch_slices(batches):

@@ -19,7 +19,8 @@ from maltmatch.llm.suffix_runs import common_prefixes, restore_prefixes, sort_or
 MIN_WINDOW, MAX_WINDOW = 9, 10_000
 
 # A suffix stands for the windows that start ``nearest`` to ``farthest`` bytes before ``position``.
-# In a sorted run it has ``shared`` leading bytes in common with the suffix before it.
+# In a sorted run it has ``shared`` leading bytes in common with the suffix before it, and is on
+# its way to ``bucket``.
 HEAD = np.dtype(
     [
         ("doc_id", "<i8"),
@@ -28,6 +29,7 @@ HEAD = np.dtype(
         ("nearest", "<i2"),
         ("farthest", "<i2"),
         ("shared", "<i2"),
+        ("bucket", "<i4"),
     ]
 )
 SPAN = np.dtype([("doc_id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -164,8 +166,8 @@ def find_repeats(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Compare the windows of suffixes, given their sorted ``order`` and its common prefixes.
 
-    Returns the spans of the windows that also start earlier among these suffixes, and the rows
-    that hold no first occurrence and so need not be compared with any others.
+    Returns the spans of the windows that also start earlier among these suffixes, and ``order``
+    without the suffixes that hold no first occurrence, which need not meet any others.
     """
     window, reach = suffixes.window, suffixes.reach
     same_gram = shared >= window - reach
@@ -199,7 +201,9 @@ def find_repeats(
     spans = np.empty(len(rows), SPAN)
     spans["doc_id"], spans["digest"] = heads["doc_id"], heads["digest"]
     spans["start"], spans["end"] = heads["position"] - most, heads["position"] - least + window
-    return _joined(spans[most >= 0]), rows[~holds_first]
+    unsettled = np.ones(len(suffixes), bool)
+    unsettled[rows] = holds_first
+    return _joined(spans[most >= 0]), order[unsettled[order]]
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:

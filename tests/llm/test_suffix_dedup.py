@@ -59,12 +59,14 @@ def test_report_matches_brute_force_on_odd_rows(spark, data_folder):
     assert_same_rows(reports.repeated_passages(spark, data_folder(documents=docs)), expected)
 
 
-@pytest.mark.parametrize(("window", "sample"), [(13, 0.0), (13, 1.0), (100, 0.0), (100, 1.0)])
-def test_small_runs_and_crowded_anchors_change_nothing(spark, window, sample):
+@pytest.mark.parametrize(
+    ("window", "fan_out", "sample"), [(13, 2, 0.0), (13, 99, 1.0), (100, 99, 0.0), (100, 4, 1.0)]
+)
+def test_small_runs_more_hops_and_crowded_anchors_change_nothing(spark, window, fan_out, sample):
     chance = random.Random(window)
     phrases = ["".join(chance.choices("ab\0", k=window // n)) for n in (2, 3, 3, 4, 9)]
     texts = ["".join(chance.choices(phrases, k=chance.randint(0, 25))) for _ in range(150)]
-    found = remove_repeats(documents(spark, texts), window, run_bytes=2000, crowding_sample=sample)
+    found = remove_repeats(documents(spark, texts), window, 2000, fan_out, sample)
     rows = [(list(map(tuple, row.removed)), row.kept) for row in sorted(found.collect())]
     assert rows == brute_force.without_repeats(texts, window)
 
