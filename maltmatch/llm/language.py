@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from maltmatch.llm.batches import expand, per_text, struct_of
 from maltmatch.llm.documents import whole_text, with_fields
 from maltmatch.llm.words import Words, word_table
-from maltmatch.operators.ranking import top_n
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -27,6 +26,7 @@ MIN_MARGIN = 0.02
 CHUNK_BYTES = 4096
 
 _LEVEL = 5
+_PASSAGES_PER_TEXT = 8
 _LETTER = r"\p{L}"
 _LETTER_BYTES = word_table(rb"[a-z\x80-\xFF]")
 
@@ -47,19 +47,27 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Build the dictionaries from the rows that have a ``lang`` and a ``text`` with a letter.
 
-        The sample is bounded: for each language, ``excerpts`` different passages of at most
+        The sample is bounded: for each language, up to ``excerpts`` different passages of at most
         ``excerpt_chars`` characters, chosen by a hash of their content, so neither row order nor
         copies matter. More than ``max_languages`` languages raise an error.
         """
-        text = F.make_valid_utf8(whole_text())
-        slack = F.greatest(F.length(text) - excerpt_chars, F.lit(0))
-        start = (F.pmod(F.xxhash64(text), slack + 1) + 1).cast("int")
-        passages = labelled.where(F.col("lang").isNotNull()).select(
-            F.col("lang").cast("string"), F.substring(text, start, excerpt_chars).alias("passage")
+        texts = labelled.where(F.col("lang").isNotNull()).select(
+            F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text")
         )
-        passages = passages.distinct().where(F.col("passage").rlike(_LETTER))
-        chosen = top_n(passages, ["lang"], [F.xxhash64("passage"), "passage"], excerpts)
-        ordered = F.sort_array(F.collect_list(F.struct("rank", "passage")))["passage"]
+        stretches = F.ceil(F.length("text") / excerpt_chars)
+        stride = F.ceil(stretches / _PASSAGES_PER_TEXT) * excerpt_chars
+        starts = F.sequence(F.lit(1), F.length("text"), stride.cast("int"))
+        cut = F.transform(starts, lambda start: F.substring("text", start, excerpt_chars))
+        passages = texts.where("text != ''").select("lang", F.explode(cut).alias("passage"))
+
+        # Passages compete for a fixed number of slots, so no task ever holds a whole language.
+        draw = F.xxhash64("passage")
+        chosen = (
+            passages.where(F.col("passage").rlike(_LETTER))
+            .groupBy("lang", F.pmod(draw, excerpts))
+            .agg(F.min(F.struct(draw, "passage")).alias("winner"))
+        )
+        ordered = F.sort_array(F.collect_list("winner"))["passage"]
         samples = chosen.groupBy("lang").agg(ordered).limit(max_languages + 1).collect()
         if len(samples) > max_languages:
             raise ValueError(f"the labels name more than {max_languages} languages")
