@@ -115,6 +115,8 @@ def _terms(text: str, tokens: list[_Token], at: int, line_end: int) -> Iterator[
             yield token
         elif bare := _BARE_VALUE.match(text, token.start, line_end):
             if text.startswith(("(", "["), bare.end()):
+                # A call or a lookup is no constant, so it stands as a variable that has no value.
+                yield _Token("variable", "()", *bare.span())
                 return
             yield _Token("bare", _OWNER.sub("", bare[0]), *bare.span())
             if bare.end() > token.end:
