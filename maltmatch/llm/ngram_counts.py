@@ -27,6 +27,7 @@ from maltmatch.llm.batches import (
 )
 from maltmatch.llm.documents import whole_text
 from maltmatch.llm.words import NOT_SPACE_LOWER, Words
+from maltmatch.operators.tiles import deal
 from maltmatch.workspace import materialize, task_count
 
 BLOCK_BYTES = 5_000_000
@@ -137,6 +138,7 @@ class CountedCorpus:
     """The stored blocks of a corpus, and the training counts of each block's n-grams."""
 
     blocks: DataFrame
+    block_numbers: int
     answers: DataFrame
     totals: Totals
 
@@ -151,7 +153,7 @@ class CountedCorpus:
             whole_text().alias("text"),
         )
         blocks = rows.mapInArrow(cut, Block.SCHEMA)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks, block_numbers = _stored_with_numbers(blocks)
         documents, tokens, all_tokens = (
             blocks.select(F.inline(F.arrays_zip("training", "lengths")))
             .selectExpr(
@@ -169,7 +171,7 @@ class CountedCorpus:
         ]
         types = by_order[-1].agg(F.sum("types")).first()[0] or 0
         answers = functools.reduce(DataFrame.union, by_order).drop("types")
-        return cls(blocks, answers, Totals(documents, tokens, types))
+        return cls(blocks, block_numbers, answers, Totals(documents, tokens, types))
 
     def map_blocks(
         self, compute: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
@@ -182,8 +184,21 @@ class CountedCorpus:
             _, by_order = runs_of(answers["order"].to_numpy())
             return compute(Block(block), np.split(counts, offsets[by_order[1:-1]]))
 
-        paired = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
-        return paired.applyInArrow(run, schema)
+        blocks, answers = (
+            deal(side, "block", self.block_numbers).groupBy("block")
+            for side in (self.blocks, self.answers)
+        )
+        return blocks.cogroup(answers).applyInArrow(run, schema)
+
+
+def _stored_with_numbers(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Store the blocks and number them below the returned bound, densely enough to deal evenly."""
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    stored = materialize(blocks.withColumns({"task": task, "place": place}))
+    tasks, places = stored.selectExpr("nvl(max(task), 0) + 1", "nvl(max(place), 0) + 1").first()
+    numbered = stored.withColumn("block", F.expr(f"int(place * {tasks} + task)"))
+    return numbered.drop("task", "place"), tasks * places
 
 
 def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -205,26 +220,18 @@ def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
                 }
             )
 
-    return (
-        blocks.mapInArrow(ask, "block long, shard int, hashes binary, counts binary")
-        .repartitionById(shards, "shard")
-        .mapInArrow(_answer, "block long, shard int, counts binary, types long")
-        .withColumn("order", F.lit(order))
-    )
+    questions = blocks.mapInArrow(ask, "block int, shard int, hashes binary, counts binary")
+    by_shard = deal(questions, "shard", shards).groupBy("shard")
+    answers = by_shard.applyInArrow(_answer, "block int, shard int, counts binary, types long")
+    return answers.withColumn("order", F.lit(order))
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    asked = pa.concat_batches(batches)
-    batches.clear()
+def _answer(asked: pa.Table) -> pa.Table:
     hashes, bounds = flat_values(asked["hashes"], np.uint64)
     grams = Ngrams(hashes)
     totals = grams.total(flat_values(asked["counts"], np.int32)[0])
     types = np.zeros(len(asked), np.int64)
     types[0] = np.count_nonzero(totals)
     counts = binary_values(grams.spread(totals), bounds)
-    yield pa.record_batch(
-        {"block": asked["block"], "shard": asked["shard"], "counts": counts, "types": types}
-    )
+    addressed = asked.select(["block", "shard"])
+    return addressed.append_column("counts", counts).append_column("types", [types])
