@@ -31,11 +31,11 @@ _ENDED_BY = {
 # How pages name the furniture around an article: by element, or by a word in a class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer"
-    " gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies reply respond share sidebar signup social sponsor sponsored subscribe topbar"
-    " widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
+    " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot"
+    " footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup promo rail recommended related replies reply respond share sidebar signup social"
+    " sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story|main)[-_]?(body|content|text)?|content")
 # A class such as "has-sidebar" describes the layout around an element, not the element.
@@ -156,12 +156,14 @@ class _Splitter(HTMLParser):
     def _opened(self, tag: str, attrs: dict[str, str | None]) -> _Open:
         outer = self._stack[-1]
         names = [] if tag in ("html", "body", "main") else _own_names(attrs)
-        words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
+        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         is_main = tag == "main" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
         is_title = tag in _HEADINGS and outer.wrapper == "header" and outer.article_depth > 0
         hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
         wrapper = "" if is_title or tag in ("article", "main") else outer.wrapper
+        if tag in ("header", "form") or "header" in words:
+            wrapper = "form" if tag == "form" else "header"
         self._containers += tag in _CONTAINERS
         return _Open(
             tag=tag,
@@ -171,8 +173,8 @@ class _Splitter(HTMLParser):
             article_depth=2 if tag == "article" else max(outer.article_depth, int(is_main)),
             unshown=outer.unshown or hidden or tag in _UNSHOWN_TAGS,
             link=outer.link or (tag == "a" and "href" in attrs),
-            furniture=outer.furniture or furniture,
-            wrapper=tag if tag in ("header", "form") else wrapper,
+            furniture=furniture or (outer.furniture and tag != "main"),
+            wrapper=wrapper,
         )
 
 

@@ -85,13 +85,12 @@ def _layout(chance: random.Random) -> str:
     body += chance.choices(_OTHER_CONTENT, k=chance.randint(not body, 3))
     body += furniture(_LINKS_WITHIN + _MARKED_WITHIN * marks_furniture, 1 + marks_furniture)
     chance.shuffle(body)
-    title = chance.choice(_TITLES)
+    shapes = ["<div>%s%s</div>", "<div>%s%s</div>", "%s<div>%s</div>", "%s%s"]
     if marks_article:
-        shape = chance.choice(("%s%s", "<header>%s</header><div>%s</div>", "%s%s<div><p>[5]</div>"))
-        article = _element(chance.choice(_ARTICLE_MARKS), shape % (title, "".join(body)))
-    else:
-        shapes = ("<div>%s%s</div>", "<div>%s%s</div>", "%s<div>%s</div>", "%s%s")
-        article = chance.choice(shapes) % (title, "".join(body))
+        mark = chance.choice(_ARTICLE_MARKS)
+        inner = ("%s%s", "<header>%s</header><div>%s</div>", "%s%s<div><p>[5]</div>")
+        shapes = ["%s" + _element(mark, "%s"), *[_element(mark, shape) for shape in inner]]
+    article = chance.choice(shapes) % (chance.choice(_TITLES), "".join(body))
     return "".join([*furniture(_BEFORE, 3), article, *furniture(_AFTER, 3)])
 
 

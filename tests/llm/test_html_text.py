@@ -32,6 +32,8 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>Buy it now</table>",
     f"<div>{MENU}</div><div>{ARTICLE}</div><div><div><p>{OTHER}</div><div><p>{OTHER}</div></div>",
     f"<div><p>{OTHER}</div><div>{MENU}</div><div>{ARTICLE}</div><div><p>{OTHER}</div>",
+    f"<div class=page-and-sidebar><div class=header>{OTHER}</div><main>{ARTICLE}</main></div>",
+    MENU + ARTICLE.replace("</h1>", "</h1><div class=post-body>") + f"</div><div>{OTHER}</div>",
     ARTICLE,
 ]
 
