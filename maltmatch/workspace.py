@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from maltmatch.filesystem import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Drop a query's shuffle files when it ends, not at some later garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _tables = weakref.WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]]()
@@ -65,7 +67,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     root, name = _scratch_root(spark), uuid.uuid4().hex
-    with _discarding_shuffles(spark):
+    with default_settings(spark, _DISCARD_SHUFFLES):
         rows.write.parquet(f"{root.path}/{name}", compression=compression)
     table = spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
     _tables[table] = root, name
@@ -80,16 +82,16 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the queries run in a block, those ``settings`` that the session has left open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
