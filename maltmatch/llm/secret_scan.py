@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from maltmatch.llm.assignments import ASSIGNMENT_MARK, sensitive_bindings
+from maltmatch.llm.assignments import ASSIGNMENT_MARK, Binding, sensitive_bindings
 from maltmatch.llm.batches import per_text
 from maltmatch.llm.documents import other_columns, whole_text
 
@@ -90,16 +90,11 @@ def redact_secrets(
 
     Texts without a secret, null ones included, stay exactly as they are.
     """
-
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), secrets.to_pylist(), strict=True)
-        return pa.array([text and _mask(text, spans, mask) for text, spans in rows], pa.string())
-
-    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), names, threshold)
-    affected = F.when(F.size("secrets") > 0, F.make_valid_utf8("text"))
-    text = F.coalesce(masked(affected, "secrets"), "text")
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    secrets = _secrets(names, threshold, in_bytes=True)
+    found = docs.select(F.struct("*").alias("row"), "text", secrets)
+    masked = _masked(F.make_valid_utf8("text"), F.col("secrets"), mask)
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    return found.select(F.inline(F.array(F.col("row").withField("text", text))))
 
 
 def plausibility(value: Column, quoted: Column) -> Column:
@@ -118,7 +113,7 @@ def name_sensitivity(name: str, names: Mapping[str, float] = SENSITIVE_NAMES) ->
     return max((w for ending, w in names.items() if re.search(f"({ending})$", words)), default=0.0)
 
 
-def _secrets(names: Mapping[str, float], threshold: float) -> Column:
+def _secrets(names: Mapping[str, float], threshold: float, in_bytes: bool = False) -> Column:
     def is_secret(binding: Column) -> Column:
         return binding.sensitivity * plausibility(binding.value, binding.quoted) >= threshold
 
@@ -134,12 +129,12 @@ def _secrets(names: Mapping[str, float], threshold: float) -> Column:
             lambda s: F.struct(F.get(F.lit(list(KINDS)), s.kind).alias("kind"), s.start, s.end),
         )
 
-    lex = functools.partial(_lex, names=dict(names))
+    lex = functools.partial(_lex, names=dict(names), in_bytes=in_bytes)
     lexed = per_text(lex, from_arrow_type(_LEXED), F.make_valid_utf8(whole_text()))
     return F.transform(F.array(lexed), spans)[0].alias("secrets")
 
 
-def _lex(texts: pa.Array, names: Mapping[str, float]) -> pa.Array:
+def _lex(texts: pa.Array, names: Mapping[str, float], in_bytes: bool) -> pa.Array:
     def holding(pattern: str) -> list[tuple[int, str]]:
         """Arrow's automaton skips the texts without a match far faster than Python would."""
         rows = np.flatnonzero(pc.match_substring_regex(texts, pattern))
@@ -152,13 +147,35 @@ def _lex(texts: pa.Array, names: Mapping[str, float]) -> pa.Array:
             matches[row] += [(start, kind, end) for start, end in found if end - start >= length]
     for row, text in holding(ASSIGNMENT_MARK):
         bindings[row] = sensitive_bindings(text, functools.partial(name_sensitivity, names=names))
-    return pa.array(list(zip(matches, bindings, strict=True)), _LEXED)
+    lexed = list(zip(matches, bindings, strict=True))
+    if in_bytes:
+        lexed = [_in_bytes(texts[row], *own) if any(own) else own for row, own in enumerate(lexed)]
+    return pa.array(lexed, _LEXED)
+
+
+def _in_bytes(text: pa.StringScalar, matches: list[tuple], bindings: list[Binding]) -> tuple:
+    """The same findings, at offsets that count UTF-8 bytes instead of code points."""
+    data = np.frombuffer(text.as_buffer(), np.uint8)
+    at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return (
+        [(at[start], kind, at[end]) for start, kind, end in matches],
+        [b._replace(literals=[(at[i], at[j]) for i, j in b.literals]) for b in bindings],
+    )
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each stretch of byte ``spans``, which are sorted by their start.
+
+    With their ends sorted too, the text outside all spans lies between an end and the next start.
+    """
+    ends = F.array_prepend(F.sort_array(spans.end), 0)
+    gaps = F.arrays_zip(ends.alias("start"), spans.start.alias("end"))
+    gaps = F.filter(gaps, lambda gap, index: (index == 0) | F.nvl(gap.start < gap.end, F.lit(True)))
+
+    def outside(data: Column) -> Column:
+        def part(gap: Column) -> Column:
+            return F.substr(data, gap.start + 1, F.nvl(gap.end, F.length(data)) - gap.start)
 
+        return F.array_join(F.transform(gaps, part).cast("array<string>"), mask)
 
-def _mask(text: str, spans: list[dict], mask: str) -> str:
-    parts, reached = [], 0
-    for span in spans:
-        if span["start"] > reached or not parts:
-            parts += [text[reached : span["start"]], mask]
-        reached = max(reached, span["end"])
-    return "".join([*parts, text[reached:]])
+    return F.transform(F.array(text.cast("binary")), outside)[0]
