@@ -23,12 +23,14 @@ from maltmatch.llm.batches import (
 from maltmatch.llm.documents import keyed
 from maltmatch.llm.hilbert import hilbert_keys
 from maltmatch.llm.tokenizing import Encoder, Vocabulary
-from maltmatch.workspace import materialize, task_count
+from maltmatch.workspace import default_settings, materialize, task_count
 
 SEQUENCE_TOKENS = 2048
 HASHED_FEATURES = 512
 CURVE_DIMENSIONS = 4
 
+# The encoder gathers words across batches, so large batches would only take memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _CURVE_ORDER = ["curve_key", "doc_id", "digest", "row"]
 
 
@@ -57,19 +59,14 @@ def pack_documents(
     id_type = np.min_scalar_type(max(vocabulary.size, end_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, id_type)
-        for batch in batches:
-            for part, ids, bounds in encoder.encode(batch["text"]):
-                doc_id, digest = batch["doc"][part].flatten()
-                ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_id,
-                        "digest": digest,
-                        "curve_key": curve_keys(ids, bounds, vocabulary.size, dimensions, seed),
-                        "ids": binary_values(*ended),
-                    }
-                )
+        for rows, ids, bounds in Encoder(vocabulary, id_type).encode(batches):
+            keys = curve_keys(ids, bounds, vocabulary.size, dimensions, seed)
+            ended = binary_values(np.insert(ids, bounds[1:], end_id), bounds + range(len(bounds)))
+            doc_id, digest = rows["doc"].flatten()
+            yield pa.record_batch(
+                {"doc_id": doc_id, "digest": digest, "curve_key": keys, "ids": ended}
+            )
+        pa.default_memory_pool().release_unused()
 
     encoded = (
         keyed(docs)
@@ -78,7 +75,8 @@ def pack_documents(
         .withColumn("doc_tokens", F.expr(f"length(ids) DIV {id_type.itemsize}"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    encoded = materialize(encoded)
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        encoded = materialize(encoded)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pieces(batch, id_type, sequence_tokens) for batch in batch_slices(batches, "ids"))

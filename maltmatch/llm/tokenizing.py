@@ -3,20 +3,24 @@
 import itertools
 import os
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from maltmatch.llm.batches import binary_values, flat_values, offsets_of, value_slices
+from maltmatch.llm.batches import batch_slices, binary_values, flat_values, offsets_of, value_slices
 from maltmatch.llm.words import NOT_SPACE, Words
 
 # Latin, Greek and Cyrillic letters, each of which is still one letter once it is normalised.
 _PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+$"
 
+# Text whose distinct words are gathered before they are encoded.
+_LOT_BYTES = 32 << 20
+
 _WORDS_PER_CALL = 200
 _BYTES_PER_CALL = 50_000
 
@@ -26,8 +30,8 @@ class Vocabulary:
     """A tokenizer's definition, which travels with the job, so executors need no copy of it.
 
     ``wordwise`` promises a tokenizer with word ends: it drops white space, encodes each run of
-    letters on its own, and marks the run's last token. Each distinct word of a batch is then
-    encoded once, which gives the same ids several times faster.
+    letters on its own, and marks the run's last token. Each distinct word of many texts is
+    then encoded once, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -45,6 +49,14 @@ class Vocabulary:
         return cls(tokenizer.to_str(), max(tokenizer.get_vocab().values()) + 1, wordwise)
 
 
+class Encoded(NamedTuple):
+    """Some rows without their text, all their ids, and each row's offsets among those."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 class Encoder:
     """One task's tokenizer. Inside it, the ids of a text or word are one binary value."""
 
@@ -59,21 +71,32 @@ class Encoder:
             mark, tokens = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
             self._ends_word[[i for token, i in tokens.items() if token.endswith(mark)]] = True
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For consecutive slices of ``texts``: the slice, all its ids, and each text's offsets."""
-        parts = list(value_slices(texts))
-        if not self._wordwise:
-            for part in parts:
-                yield part, *flat_values(self._whole(texts[part]), self._id_type)
-            return
-
-        split = (Words(texts[part], NOT_SPACE) for part in parts)
-        vocabularies, codes, bounds = zip(*[(*w.encode(), w.bounds) for w in split], strict=True)
-        known = _once_each(self._words, pa.concat_arrays(vocabularies).view(pa.string()))
-        firsts = offsets_of([len(vocabulary) for vocabulary in vocabularies])
-        for index, part in enumerate(parts):
-            ids, offsets = flat_values(known[firsts[index] :].take(codes[index]), self._id_type)
-            yield part, ids, offsets[bounds[index]]
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """Encode the column ``text``, a slice of rows at a time."""
+        lot, size = [], 0
+        for batch in batch_slices(batches):
+            # A copy of the other columns lets go of the batch and its texts.
+            rows = batch.drop_columns("text").take(np.arange(len(batch)))
+            if not self._wordwise:
+                yield Encoded(rows, *flat_values(self._whole(batch["text"]), self._id_type))
+                continue
+            words = Words(batch["text"], NOT_SPACE)
+            lot.append((rows, *words.encode(), words.bounds))
+            size += len(words.spaced) + rows.nbytes
+            if size > _LOT_BYTES:
+                yield from self._lot(lot)
+                lot, size = [], 0
+        if lot:
+            yield from self._lot(lot)
+
+    def _lot(self, lot: list[tuple]) -> Iterator[Encoded]:
+        """Encode slices that are split into words, each distinct word of them all once."""
+        words = pa.concat_arrays([vocabulary for _, vocabulary, _, _ in lot]).view(pa.string())
+        known = _once_each(self._words, words)
+        for rows, vocabulary, codes, bounds in lot:
+            ids, offsets = flat_values(known.take(codes), self._id_type)
+            yield Encoded(rows, ids, offsets[bounds])
+            known = known[len(vocabulary) :]
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
@@ -109,4 +132,6 @@ class Encoder:
 def _once_each(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
     """``compute(values)``, applied to each distinct value only once; null stays null."""
     encoded = values.dictionary_encode()
+    # Arrow would keep the memory of the hash table for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     return compute(encoded.dictionary).take(encoded.indices)

@@ -46,13 +46,14 @@ PARTS = [*"aZ9.' \n\x0b\x0c\a\0\u0301\u00a0Σİ😀", "'s", "the", "<|endoftext|
 
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, ids_of, texts):
-    [(_, ids, bounds)] = encoder.encode(pa.array(texts))
+    [(_, ids, bounds)] = encoder.encode([pa.record_batch({"text": texts})])
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
 def test_any_letter_may_stand_before_punctuation_and_texts_may_be_long(encoder, ids_of):
     texts = [LONG_TEXT, " ".join(f"{c}. a{c}'s {c}a," for c in map(chr, range(0x80, 0x1000)))]
-    assert [ids.tolist() for _, ids, _ in encoder.encode(pa.array(texts))] == [*map(ids_of, texts)]
+    encoded = encoder.encode([pa.record_batch({"text": texts})])
+    assert [ids.tolist() for _, ids, _ in encoded] == list(map(ids_of, texts))
 
 
 def test_every_id_lies_in_exactly_one_piece_and_sequences_are_full(spark, ids_of):
