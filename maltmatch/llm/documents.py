@@ -24,7 +24,7 @@ def whole_text(column: str = "text") -> Column:
 def document_key() -> Column:
     """A join key for documents. Being a struct, it matches on a null id too."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("digest"))
+    return F.struct(doc_id, F.xxhash64(whole_text()).alias("digest")).cast(KEY_TYPE)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from maltmatch.llm import reports
 from maltmatch.llm.hamming import linking_edges, plan_segments, spanning_stars
 from maltmatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import assert_same_rows
+from tests.helpers import NO_BROADCASTS, assert_same_rows, plan_of, settings
 from tests.llm import brute_force
 from tests.llm.odd_texts import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
 
@@ -68,8 +69,12 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     rows = [(5, first), (5, first), (None, first), (7, first.upper()), (5, second), (None, third)]
     ids, texts = zip(*rows, (None, third), (8, None), (9, ""))
     docs = with_clashes(documents(spark, texts, ids), "leader")
-    kept = drop_near_duplicates(docs)
+    with settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(docs)
+        plan = plan_of(kept)
     assert kept.columns == docs.columns
+    # One exchange of the texts, and one of the leaders' keys, serve both the join and the repeats.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?_\d", plan)) == 2
     expected = [(5, first), (5, second), (None, third), (8, None)]
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
