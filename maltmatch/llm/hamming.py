@@ -108,7 +108,7 @@ def linking_edges(
                 edges = spanning_stars(np.hstack([edges, close]))
             yield pa.record_batch({"low": edges[0], "high": edges[1]})
 
-    return fetched.mapInArrow(verify, "low long, high long")
+    return fetched.mapInArrow(verify, "low long, high long").distinct()
 
 
 def _close_pairs(probing: pa.ListArray, stored: pa.ListArray, max_distance: int) -> np.ndarray:
