@@ -166,7 +166,7 @@ class CountedCorpus:
         shards = max(all_tokens // SHARD_TOKENS + 1, task_count(docs.sparkSession))
         # One order at a time and the largest first, so that only one exchange is on disk at once.
         by_order = [
-            materialize(_exchange(blocks, order, shards), compression="zstd")
+            materialize(_exchange(blocks, order, shards, _count_type(tokens)), compression="zstd")
             for order in range(max_order, 0, -1)
         ]
         types = by_order[-1].agg(F.sum("types")).first()[0] or 0
@@ -177,10 +177,11 @@ class CountedCorpus:
         self, compute: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``compute`` to each block and the counts of its distinct n-grams of each order."""
+        count_type = _count_type(self.totals.tokens)
 
         def run(block: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-            counts, offsets = flat_values(answers["counts"], np.int64)
+            counts, offsets = flat_values(answers["counts"], count_type)
             _, by_order = runs_of(answers["order"].to_numpy())
             return compute(Block(block), np.split(counts, offsets[by_order[1:-1]]))
 
@@ -201,7 +202,12 @@ def _stored_with_numbers(blocks: DataFrame) -> tuple[DataFrame, int]:
     return numbered.drop("task", "place"), tasks * places
 
 
-def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _count_type(tokens: int) -> np.dtype:
+    """The narrowest type for counts, none of which can exceed the number of training tokens."""
+    return np.min_scalar_type(tokens)
+
+
+def _exchange(blocks: DataFrame, order: int, shards: int, count_type: np.dtype) -> DataFrame:
     """The shards' answers to the blocks. Summed, ``types`` counts the n-grams seen in training."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,16 +228,18 @@ def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
     questions = blocks.mapInArrow(ask, "block int, shard int, hashes binary, counts binary")
     by_shard = deal(questions, "shard", shards).groupBy("shard")
-    answers = by_shard.applyInArrow(_answer, "block int, shard int, counts binary, types long")
+    answers = by_shard.applyInArrow(
+        lambda asked: _answer(asked, count_type), "block int, shard int, counts binary, types long"
+    )
     return answers.withColumn("order", F.lit(order))
 
 
-def _answer(asked: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table, count_type: np.dtype) -> pa.Table:
     hashes, bounds = flat_values(asked["hashes"], np.uint64)
     grams = Ngrams(hashes)
     totals = grams.total(flat_values(asked["counts"], np.int32)[0])
     types = np.zeros(len(asked), np.int64)
     types[0] = np.count_nonzero(totals)
-    counts = binary_values(grams.spread(totals), bounds)
+    counts = binary_values(grams.spread(totals).astype(count_type), bounds)
     addressed = asked.select(["block", "shard"])
     return addressed.append_column("counts", counts).append_column("types", [types])
