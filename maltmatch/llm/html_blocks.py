@@ -2,9 +2,24 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A tag, comment or declaration. Each also ends with the page, so that no match fails far from its
+# start: the standard library's parser takes minutes on a few thousand unclosed attributes.
+_MARKUP = re.compile(
+    r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
+    r"|<!(?=--).*?(?:-->|\Z)|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Eight digits are already no character, and thousands would overflow the conversion.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Elements that start a new block of text, that have no content, and whose content is never shown.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -82,17 +97,26 @@ def split_blocks(html: str) -> list[Block]:
 
     One line break is white space, and two in a row end a block.
     """
-    splitter = _Splitter()
-    # Browsers read a marked section as a comment, where some versions of the parser raise.
-    splitter.feed(html.replace("<![", "<! ["))
-    splitter.close()
+    splitter, position = _Splitter(), 0
+    html = _NUMERIC_REFERENCE.sub(r"&#\1", html)
+    while markup := _MARKUP.search(html, position):
+        splitter.text(unescape(html[position : markup.start()]))
+        closing, tag, rest = markup.groups("")
+        tag, position = tag.lower(), markup.end()
+        if tag and not closing:
+            attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+            splitter.start_tag(tag, attrs)
+        if closing or rest == "/" or rest.endswith((" /", '"/', "'/")):
+            splitter.end_tag(tag)
+        elif tag in _RAW_TEXT_END:
+            position = _RAW_TEXT_END[tag].search(html, position).start()
+    splitter.text(unescape(html[position:]))
     splitter.end_block()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._stack = [_Open()]
         self._open_tags = Counter()
@@ -100,26 +124,26 @@ class _Splitter(HTMLParser):
         self._pieces: list[tuple[str, _Open]] = []
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         if tag == "br" and not self._after_break:
-            self.handle_data(" ")
+            self.text(" ")
             self._after_break = True
         elif tag == "br" or tag in _BLOCK_TAGS:
             self.end_block()
             if tag in _ENDED_BY.get(self._stack[-1].block_tag, ()):
                 self._close(self._stack[-1].block_tag)
         if tag not in _VOID_TAGS:
-            self._stack.append(self._opened(tag, dict(attrs)))
+            self._stack.append(self._opened(tag, attrs))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             if tag in _BLOCK_TAGS:
                 self.end_block()
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unshown:
+    def text(self, data: str) -> None:
+        if data and not self._stack[-1].unshown:
             self._pieces.append((data, self._stack[-1]))
             self._after_break &= data.isspace()
 
@@ -153,14 +177,14 @@ class _Splitter(HTMLParser):
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
 
-    def _opened(self, tag: str, attrs: dict[str, str | None]) -> _Open:
+    def _opened(self, tag: str, attrs: dict[str, str]) -> _Open:
         outer = self._stack[-1]
         names = [] if tag in ("html", "body", "main") else _own_names(attrs)
         words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         is_main = tag == "main" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
         is_title = tag in _HEADINGS and outer.wrapper == "header" and outer.article_depth > 0
-        hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
+        hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style", "")))
         wrapper = "" if is_title or tag in ("article", "main") else outer.wrapper
         if tag in ("header", "form") or "header" in words:
             wrapper = "form" if tag == "form" else "header"
@@ -178,6 +202,6 @@ class _Splitter(HTMLParser):
         )
 
 
-def _own_names(attrs: dict[str, str | None]) -> list[str]:
-    names = (name for key in ("class", "id", "role") for name in (attrs.get(key) or "").split())
+def _own_names(attrs: dict[str, str]) -> list[str]:
+    names = (name for key in ("class", "id", "role") for name in attrs.get(key, "").split())
     return [name for name in names if not _MODIFIER.match(name)] if attrs else []

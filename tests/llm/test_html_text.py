@@ -56,8 +56,10 @@ def pages(spark, sources):
         ("<!-- <p>no --><![odd]><p title='a > b'>1 < 2<p hidden>no<p>3", ["1 < 2", "3"]),
         ("<ul><li><b>a<li>b</ul></div>c", ["a", "b", "c"]),
         ("<div>" * 3000 + "deep", ["deep"]),
+        ("cut" + '<a b="' * 50_000, ["cut"]),
+        (f"&#{'9' * 6000}; &#{'0' * 6000}65;", ["\ufffd A"]),
     ],
-    ids=["references", "breaks", "unshown", "comments", "unclosed", "deep"],
+    ids=["references", "breaks", "unshown", "comments", "unclosed", "deep", "cut", "numbers"],
 )
 def test_markup_is_flattened_into_clean_blocks(source, blocks):
     assert [block.text for block in split_blocks(source)] == blocks
