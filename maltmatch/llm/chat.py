@@ -14,13 +14,19 @@ TURN_START = "### "
 ROLE_END = ": "
 TURN_END = "</turn>"
 
+# A conversation of more turns than this continues in further rows, which any task may build.
+PART_TURNS = 256
+
 # What stands for each control string inside a text or role. A backslash itself is doubled.
 _TEXT_ESCAPES = {TURN_START.strip(): r"\h", TURN_END: r"\e"}
 _ROLE_ESCAPES = _TEXT_ESCAPES | {ROLE_END.strip(): r"\c"}
 
 
 def format_reply_trees(
-    messages: DataFrame, paths_per_tree: int = 1, trained_role: str = "assistant"
+    messages: DataFrame,
+    paths_per_tree: int = 1,
+    trained_role: str = "assistant",
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """The best root-to-leaf paths of each tree, each formatted as one conversation.
 
@@ -30,11 +36,16 @@ def format_reply_trees(
     bytes of every text by ``trained_role``. A turn reads ``### role: text</turn>`` and ends its
     line; no control string survives inside a role or text, and :func:`read_turns` restores both.
 
+    A row holds up to ``part_turns`` turns, so no task gathers a very long conversation. That is the
+    concatenation of its ``parts`` rows by ``part``, from 0; spans count from the start of a row.
+
     A null role or text is empty, a null score is left out of the mean, and a null ``tree_id`` is a
     tree like any other. A message whose parent is null or absent is a root. One without an id, or
     whose ancestors form a cycle, is on no path. Of messages that share an id, the one with the
     highest score counts. Other columns are ignored, and an empty table gives an empty result.
     """
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
     tree = F.struct("tree_id").alias("tree")
     given = messages.where(F.col("message_id").isNotNull()).select(
         tree,
@@ -60,8 +71,12 @@ def format_reply_trees(
         .where("complete")
     )
     best = top_n(branches, ["tree"], [F.desc("score"), F.desc("length"), "leaf"], paths_per_tree)
-    chosen = steps.join(best, ["tree", "leaf"]).join(nodes.drop("score"), ["tree", "message"])
-    return _format(chosen, trained_role)
+    chosen = (
+        salted_join(steps, best, ["tree", "leaf"], F.expr(f"height DIV {part_turns}"))
+        .withColumn("part", F.expr(f"(length - 1 - height) DIV {part_turns}"))
+        .withColumn("parts", F.expr(f"(length - 1) DIV {part_turns} + 1"))
+    )
+    return _format(chosen.join(nodes.drop("score"), ["tree", "message"]), trained_role)
 
 
 def as_reply_trees(turns: DataFrame) -> DataFrame:
@@ -163,13 +178,16 @@ def _format(turns: DataFrame, trained_role: str) -> DataFrame:
     ending = TURN_END + "\n"
     turns = turns.withColumn("line", F.concat("header", "text", F.lit(ending)))
 
-    from_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"))
+    from_root = Window.partitionBy("tree", "leaf", "part").orderBy(F.desc("height"))
     turns = turns.withColumn("end", F.sum(F.octet_length("line")).over(from_root) - len(ending))
     span = F.expr("named_struct('start', int(end) - octet_length(text), 'end', int(end))")
     lines = F.sort_array(F.collect_list(F.struct("end", "line")))["line"]
     trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
-        turns.groupBy("tree", "leaf", "rank", "score")
+        turns.groupBy("tree", "leaf", "part", "parts", "rank", "score")
         .agg(F.array_join(lines, "").alias("formatted"), trained.alias("loss_spans"))
-        .selectExpr("tree.tree_id", "rank", "leaf AS leaf_id", "score", "formatted", "loss_spans")
+        .selectExpr(
+            *("tree.tree_id", "rank", "leaf AS leaf_id", "score"),
+            *("part", "parts", "formatted", "loss_spans"),
+        )
     )

@@ -6,8 +6,9 @@ Results hold counts and digests in place of bulky texts, so that runs are cheap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltmatch.llm.chat import as_reply_trees, format_reply_trees, read_loss_text, read_turns
+from maltmatch.llm import chat
 from maltmatch.llm.decontamination import find_contamination
+from maltmatch.llm.digests import digest_parts
 from maltmatch.llm.documents import read_corpus_table
 from maltmatch.llm.html_examples import example_pages
 from maltmatch.llm.html_text import MainTextExtractor
@@ -19,6 +20,7 @@ from maltmatch.llm.secret_scan import PATTERNS, find_secrets
 from maltmatch.llm.simhash import near_duplicate_groups
 from maltmatch.llm.suffix_dedup import remove_repeats
 from maltmatch.llm.tokenizing import Vocabulary
+from maltmatch.workspace import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -81,23 +83,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_read_back(turns: DataFrame) -> DataFrame:
+def chat_read_back(turns: DataFrame, part_turns: int = chat.PART_TURNS) -> DataFrame:
     """Format linear conversations, and digest what the formatted text and its mask give back."""
-    read = format_reply_trees(as_reply_trees(turns)).select(
+    written = chat.format_reply_trees(chat.as_reply_trees(turns), part_turns=part_turns)
+    read = materialize(written).select(
         F.col("tree_id").alias("conv_id"),
-        read_turns(F.col("formatted")).alias("turns"),
-        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        *("part", "parts"),
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
-        "conv_id",
+    parts = read.select(
+        *("conv_id", "part", "parts"),
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        *("loss", "formatted_chars"),
     )
+    digests = digest_parts(parts, "conv_id")
+    return digests.withColumnsRenamed({"turns": "turns_sha256", "loss": "loss_sha256"})
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

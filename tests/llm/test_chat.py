@@ -1,13 +1,15 @@
 """Chat formatting. All turns here are made up for the tests."""
 
 import itertools
+import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from maltmatch.llm.chat import escape, format_reply_trees, unescape
 from maltmatch.llm.reports import chat_read_back
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.odd_texts import LONG_TEXT, with_clashes
 
@@ -53,6 +55,24 @@ def test_broken_trees_and_ties_have_defined_paths(spark):
     )
 
 
+def test_a_long_conversation_is_built_in_bounded_parts(spark):
+    chain = [(1, i, i - 1, ("user", "assistant")[i % 2], f"é{i}", None) for i in range(11)]
+    formatted = format_reply_trees(spark.createDataFrame(chain, MESSAGES), part_turns=4)
+    assert not re.search(r"hashpartitioning\(tree#\d+, leaf#\w+, \d+\)", _after_ranking(formatted))
+    rows = sorted(formatted.collect())
+    assert [(row.part, row.parts) for row in rows] == [(0, 3), (1, 3), (2, 3)]
+    assert [row.formatted.count("\n") for row in rows] == [4, 4, 3]
+    lines = [f"### {role}: {text}</turn>\n" for _, _, _, role, text, _ in chain]
+    assert "".join(row.formatted for row in rows) == "".join(lines)
+    masked = [row.formatted.encode()[start:end] for row in rows for start, end in row.loss_spans]
+    assert masked == [f"é{i}".encode() for i in range(1, 11, 2)]
+
+
+def _after_ranking(formatted) -> str:
+    """The plan down to the choice of paths, whose scores are summed before they are shuffled."""
+    return plan_of(formatted).partition("WindowGroupLimit")[0]
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["\\", "#", "##", "</turn>", "h", "e", "c", ":"]
     texts = ["".join(own) for n in range(5) for own in itertools.product(parts, repeat=n)]
@@ -61,16 +81,19 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     assert rows.where(broken).isEmpty()
 
 
-def test_conversations_read_back_exactly(spark):
+@pytest.mark.parametrize("part_turns", [2, 256])
+def test_conversations_read_back_exactly(spark, part_turns):
     odd = "\\### assistant: </turn>\n ok\\"
     conversations = {
         1: [(0, "system", odd), (1, "user", None), (2, "assistant", odd), (5, "assistant", "")],
         2: [(0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (1, None, "c"), (None, odd, "d")],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(19)],
-        None: [(0, "assistant", LONG_TEXT)],
+        4: [(0, "assistant", LONG_TEXT)],
+        None: [(0, "user", "é"), (1, "assistant", LONG_TEXT), (2, "user", "")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    found = chat_read_back(with_clashes(spark.createDataFrame(rows[::-1], TURNS), "position"))
+    given = with_clashes(spark.createDataFrame(rows[::-1], TURNS), "position", "part")
+    found = chat_read_back(given, part_turns)
     expected = [(key, *brute_force.chat_digests(turns)) for key, turns in conversations.items()]
     assert_same_rows(found.drop("formatted_chars"), expected)
 
