@@ -3,33 +3,56 @@
 One lexer serves the syntax that such files have in common, since a corpus does not say what
 language a text is in: ``name = "value"``, ``"name": "value"``, ``name: value``, ``NAME=value``,
 ``name := other + "value"``, ``name: type = "value"``, ``table["name"] = "value"``,
-``name=${OTHER}`` and ``<name>value</name>``.
+``name=${OTHER}`` and ``<name>value</name>``. It also reads what assigns without an operator:
+``setName("value")``, ``put("name", "value")``, ``#define NAME "value"``, ``ENV NAME value``,
+``--name value``, the password in a URL, and an entry made of a ``name`` and a ``value``. A value
+may continue over several lines, as an expression or as a block.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 # Every assignment holds one of these, so other texts and lines need no lexing.
-ASSIGNMENT_MARK = r"[:=]|</"
+ASSIGNMENT_MARK = r"[:=]|</|\w\(|#define |ENV | --\w"
 
 _MARK = re.compile(ASSIGNMENT_MARK)
-_LINE = re.compile(r"[^\r\n]+")
+# A line, with the indented ones that continue its expression.
+_STATEMENT = re.compile(
+    r"""(?: [^\r\n]+
+    | (?<=[\\=+(]) \r?\n (?=[ \t])
+    | (?<=["']) \r?\n (?=[ \t]+[+"'])
+    )+""",
+    re.VERBOSE,
+)
+# A YAML block or multi-line string, as far as its lines are unbroken runs or the armour of a key.
+_ARMOUR = r"-----[A-Z ]+-----"
+_BLOCK_START = re.compile(
+    rf"""[ \t]*(?:\w+ )?(?P<name>[\w.-]+) *(?:: *[|>][+-]?|= *(?:["']{{3}}|`)(?:{_ARMOUR})?) *"""
+)
+_BLOCK_LINE = re.compile(rf"""\r?\n[ \t]*(?:{_ARMOUR}|(?!---)([^\s:"'`]+))(?=["'`\r\n]|\Z)""")
 _TOKEN = re.compile(
     r"""
-      (?<!\w) [bfru]{0,2} (?P<quote>["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\])*) (?P=quote)
+      (?<!\w) [bfru]{0,2} (?P<quote>["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
     | <(?P<tag>[\w.-]+)> (?P<element>[^<>]+) </(?P=tag)>
     | \$ \{? (?P<variable>[^\W\d][\w.]*) \}?
+    | :// [^\s:/@]* : (?!\$) (?P<url_password>[^\s/@?"']+) (?=@)
     | (?P<comparison>[=!<>]==? | :: | ://)
     | (?P<operator>:= | => | [:=])
     | (?P<word>\w[\w.-]*)
-    | (?P<other>\\. | [^\s\]])
+    | (?P<other>\\[^\r\n] | [^\s\]\\])
     """,
     re.VERBOSE,
 )
 _BARE_VALUE = re.compile(r"""[^\s"'`,;&?<>(){}\[\]]+""")
 _OWNER = re.compile(r"^(?:self|this|cls)\.")
 _STRING_TYPES = {"str", "string", "String", "bytes", "Final"}
+# What stands before a name whose value follows after a mere space.
+_DIRECTIVES = ("#define ", "ENV ", " --")
+_SPACED_VALUE = re.compile(r"[ \t]+[^\s:=]")
+# Calls that carry the name in their own, and calls that take it as their first argument.
+_SETTER = re.compile(r"(?:set|Set|with|With)[A-Z_]\w*")
+_KEYED_CALL = re.compile(r"define|env|fetch|put|[gs]et\w*", re.IGNORECASE)
 
 
 class Binding(NamedTuple):
@@ -49,6 +72,10 @@ class _Token(NamedTuple):
     end: int
 
 
+_Assignment = tuple[str, list[_Token]]
+_NOTHING = _Token("", "", 0, 0)
+
+
 def sensitive_bindings(text: str, sensitivity: Callable[[str], float]) -> list[Binding]:
     """The literals of ``text`` that reach a sensitive name, directly or through other names.
 
@@ -56,7 +83,7 @@ def sensitive_bindings(text: str, sensitivity: Callable[[str], float]) -> list[B
     configuration files. A literal is bound once, to the most sensitive name it reaches, which
     keeps long chains and cycles linear. Offsets count code points.
     """
-    assignments = [a for line in _LINE.finditer(text) for a in _assignments(text, *line.span())]
+    assignments = _with_entries_joined(_all_assignments(text), sensitivity)
     scope = {name: index for index, (name, _) in reversed(list(enumerate(assignments)))}
     unclaimed: dict[int, list[_Token | int]] = {}
     for index, (name, terms) in enumerate(assignments):
@@ -81,36 +108,87 @@ def sensitive_bindings(text: str, sensitivity: Callable[[str], float]) -> list[B
     return bindings
 
 
-def _assignments(text: str, start: int, end: int) -> Iterator[tuple[str, list[_Token]]]:
-    """Each name assigned within one line, with the terms that are joined into its value."""
+def _all_assignments(text: str) -> Iterator[_Assignment]:
+    for statement in _STATEMENT.finditer(text):
+        start, end = statement.span()
+        if opening := _BLOCK_START.fullmatch(text, start, end):
+            yield _OWNER.sub("", opening["name"]), list(_block_lines(text, end))
+        else:
+            yield from _assignments(text, start, end)
+
+
+def _block_lines(text: str, position: int) -> Iterator[_Token]:
+    while line := _BLOCK_LINE.match(text, position):
+        position = line.end()
+        if line[1]:
+            yield _Token("string", line[1], *line.span(1))
+
+
+def _with_entries_joined(
+    assignments: Iterable[_Assignment], sensitivity: Callable[[str], float]
+) -> list[_Assignment]:
+    """Read a sensitive ``name`` or ``key``, and the ``value`` right after it, as one assignment."""
+    joined = []
+    for name, terms in assignments:
+        if name.lower() == "value" and joined:
+            field, label = joined[-1]
+            if field.lower() in ("name", "key") and len(label) == 1 and sensitivity(label[0].text):
+                joined[-1] = label[0].text, terms
+                continue
+        joined.append((name, terms))
+    return joined
+
+
+def _assignments(text: str, start: int, end: int) -> Iterator[_Assignment]:
+    """Each name assigned within one statement, with the terms that are joined into its value."""
     if not _MARK.search(text, start, end):
         return
     tokens = []
     for match in _TOKEN.finditer(text, start, end):
         kind = match.lastgroup
         tokens.append(_Token(kind, match[kind], *match.span(kind)))
-        if kind == "element":
-            yield match["tag"], [tokens[-1]._replace(kind="string")]
+        if kind in ("element", "url_password"):
+            yield match["tag"] or kind, [tokens[-1]._replace(kind="string")]
 
     consumed = start
     for at, token in enumerate(tokens):
         if token.kind == "string":
             # Connection strings and command lines hold assignments of their own.
             yield from _assignments(text, token.start, token.end)
-        elif token.kind == "operator" and at and token.start >= consumed:
-            typed = at > 2 and tokens[at - 1].text in _STRING_TYPES and tokens[at - 2].text == ":"
-            target = tokens[at - 3 if typed else at - 1]
-            if target.kind in ("word", "string", "variable"):
-                terms = list(_terms(text, tokens, at + 1, end))
-                consumed = terms[-1].end if terms else consumed
-                yield _OWNER.sub("", target.text), terms
+        elif token.start >= consumed and (name := _target(text, tokens, at)):
+            terms = list(_terms(text, tokens, at + 1, end))
+            consumed = terms[-1].end if terms else consumed
+            yield _OWNER.sub("", name), terms
+
+
+def _target(text: str, tokens: list[_Token], at: int) -> str | None:
+    """The name, if any, that is given the expression after a token."""
+    token = tokens[at]
+    if token.kind == "word":
+        announced = text.endswith(_DIRECTIVES, 0, token.start)
+        return token.text if announced and _SPACED_VALUE.match(text, token.end) else None
+    first, second, last = (_token_at(tokens, index) for index in range(at - 3, at))
+    if token.kind == "operator":
+        target = first if last.text in _STRING_TYPES and second.text == ":" else last
+        return target.text if target.kind in ("word", "string", "variable") else None
+    if token.text == "(" and _SETTER.fullmatch(last.text.rpartition(".")[2]):
+        return last.text
+    if (second.text, last.kind, token.text) == ("(", "string", ","):
+        return last.text if _KEYED_CALL.fullmatch(first.text.rpartition(".")[2]) else None
+    return None
+
+
+def _token_at(tokens: list[_Token], index: int) -> _Token:
+    return tokens[index] if 0 <= index < len(tokens) else _NOTHING
 
 
 def _terms(text: str, tokens: list[_Token], at: int, line_end: int) -> Iterator[_Token]:
     """The literals and names of the expression at a token, up to anything that is not constant."""
     while at < len(tokens):
-        token = tokens[at]
-        following = tokens[at + 1] if at + 1 < len(tokens) else token._replace(kind="", text="")
+        token, following = tokens[at], _token_at(tokens, at + 1)
+        if token[:2] == ("other", "(") and following.kind == "string":
+            at += 1
+            continue
         if token.kind in ("string", "variable"):
             yield token
         elif bare := _BARE_VALUE.match(text, token.start, line_end):
@@ -125,6 +203,8 @@ def _terms(text: str, tokens: list[_Token], at: int, line_end: int) -> Iterator[
             return
         if following[:2] == ("other", "+"):
             at += 2
+        elif _token_at(tokens, at + 2).kind == "operator":
+            return
         elif token.kind == following.kind != "word":
             at += 1
         else:
