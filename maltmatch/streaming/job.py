@@ -8,9 +8,11 @@ No job sets a watermark, because a row must count however late it comes. State t
 the keys seen; on a cluster, keep it in RocksDB as :func:`maltmatch.session.create_session` does.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -52,6 +54,27 @@ class Inbox:
         return self._reader().schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of a stream for each ``key``, however often or late it is delivered again."""
+    return thin_copies(rows, key).dropDuplicates(list(key))
+
+
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave one row for each ``key`` in every batch that a task reads.
+
+    Spark de-duplicates a stream only after its shuffle, so without this step a flood of copies
+    would all be sent to the one task that holds their key's state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def add_to_totals(totals: Table, amounts: DataFrame, key: str, batch_id: int) -> None:
     """Add a micro-batch's ``amounts``, every column but ``key``, to a table of running totals."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name != key]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.ratings import select_users
 from maltmatch.sources.tables import Output
-from maltmatch.streaming.job import StreamJob
+from maltmatch.streaming.job import StreamJob, first_arrivals
 from maltmatch.workspace import materialize
 
 
@@ -29,7 +29,7 @@ def answer_requests(
         answers = batch.join(lists, "profile_name").select("request_id", "rank", "beer_id", "score")
         output.table("answers").append(answers, batch_id)
 
-    return StreamJob("answers", output, requests.dropDuplicates(["request_id"]), write_batch)
+    return StreamJob("answers", output, first_arrivals(requests, ["request_id"]), write_batch)
 
 
 def match_followups(
@@ -46,10 +46,9 @@ def match_followups(
         return F.floor(F.unix_date(F.col(time).cast("date")) / days)
 
     asked_in = period("requested_at")
+    complete = requests.select("request_id", "profile_name", "requested_at").dropna()
     asked = (
-        requests.select("request_id", "profile_name", "requested_at")
-        .dropna()
-        .dropDuplicates(["request_id"])
+        first_arrivals(complete, ["request_id"])
         .withColumn("period", F.explode(F.array(asked_in, asked_in + 1)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )

@@ -11,7 +11,7 @@ from maltmatch.operators.online import adapt_profiles
 from maltmatch.operators.ranking import top_n
 from maltmatch.operators.ratings import observed_ratings, rate, usable
 from maltmatch.sources.tables import Output
-from maltmatch.streaming.job import StreamJob, add_to_totals
+from maltmatch.streaming.job import StreamJob, add_to_totals, first_arrivals
 
 
 def _week_start() -> Column:
@@ -30,9 +30,7 @@ def track_trending_beers(
     """
     identity = ["profile_name", "beer_id", "review_time"]
     weekly = (
-        reviews.select(identity)
-        .dropna()
-        .dropDuplicates()
+        first_arrivals(reviews.select(identity).dropna(), identity)
         .groupBy(_week_start().alias("week_start"), "beer_id")
         .agg(F.count("*").alias("n_reviews"))
     )

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.sources.tables import Output
 from maltmatch.streaming import ratings, requests, reviews
-from maltmatch.streaming.job import Inbox, StreamJob
+from maltmatch.streaming.job import Inbox, StreamJob, thin_copies
 from tests.helpers import assert_same_rows, settings
 from tests.odd_data import write_table
 
@@ -149,6 +149,14 @@ def test_late_reviews_count_in_their_own_windows_and_copies_once(harness):
     )
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1000 > 0 THEN id END AS request_id"
+    flood = spark.range(30_000, numPartitions=3).selectExpr(key, "'x' AS profile_name")
+    thinned = thin_copies(flood, ["request_id"])
+    assert thinned.where("request_id = -1").count() == 3
+    assert_same_rows(thinned.distinct(), flood.distinct().toArrow())
+
+
 def test_weekly_error_accumulates(harness, model):
     later = MONDAY + timedelta(days=8)
     weeks = harness.run(
