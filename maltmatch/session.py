@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from maltmatch.workspace import SPLIT_HOT_JOINS
+
 # Jobs here run many similar plans: keep their compiled code, and build them without tracing.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -12,8 +14,7 @@ STARTUP_SETTINGS = {
 
 # Applied only where neither the caller nor the cluster has chosen a value.
 DEFAULT_SETTINGS = {
-    # Split a popular beer's join partition even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_JOINS,
     # Streaming state is never expired, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

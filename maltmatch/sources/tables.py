@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltmatch.filesystem import Location
-from maltmatch.workspace import scratch_folder
+from maltmatch.workspace import SPLIT_HOT_JOINS, default_settings, scratch_folder
 
 # Upserts that a reader may have to apply before the table is rewritten as one folder.
 MAX_PENDING_UPSERTS = 16
@@ -155,7 +155,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{_ROWS}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        with default_settings(rows.sparkSession, SPLIT_HOT_JOINS):
+            rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _manifest_file(self, version: int) -> Location:

@@ -18,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Drop a query's shuffle files when it ends, not at some later garbage collection.
 _DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Split a hot key's join partition even where that costs one more shuffle afterwards.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _tables = weakref.WeakKeyDictionary[DataFrame, tuple[ScratchFolder, str]]()
 
@@ -67,7 +70,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     root, name = _scratch_root(spark), uuid.uuid4().hex
-    with default_settings(spark, _DISCARD_SHUFFLES):
+    with default_settings(spark, _DISCARD_SHUFFLES | SPLIT_HOT_JOINS):
         rows.write.parquet(f"{root.path}/{name}", compression=compression)
     table = spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
     _tables[table] = root, name

@@ -2,13 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from maltmatch.filesystem import Location
 from maltmatch.sources import tables
 from maltmatch.sources.exports import write_name_list, write_scored_list
 from maltmatch.sources.tables import Table
-from maltmatch.workspace import materialize, release, scratch_scope, shared_folder
-from tests.helpers import assert_same_rows
+from maltmatch.workspace import SPLIT_HOT_JOINS, materialize, release, scratch_scope, shared_folder
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -112,6 +113,22 @@ def test_only_a_scratch_table_can_be_released(spark, table):
     assert not file.exists() and published.count() == 3
 
 
+def test_writes_split_a_hot_join_in_a_session_that_did_not_ask_for_it(spark, table):
+    ratings = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS beer", "id")
+    joined = ratings.join(spark.range(200_000).toDF("beer").hint("merge"), "beer")
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("beer", "task").sum("id")
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, small_partitions | SPLIT_HOT_JOINS):
+        spark.conf.unset(*SPLIT_HOT_JOINS)
+        for write in (materialize, table.replace):
+            assert write(by_task).where("beer = 0").count() > 1
+        assert spark.conf.get(*SPLIT_HOT_JOINS, None) is None
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
