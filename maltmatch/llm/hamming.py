@@ -3,6 +3,11 @@
 Fingerprints are cut into segments, each the key of one table. Two that are close overall must be
 very close in some segment, so it is enough to look up a small Hamming ball around each segment
 and to verify the complete distance of whatever the tables hold there.
+
+Many near copies crowd a few buckets, and no index can thin those out, since their fingerprints
+really are close. So a lookup first fetches one page of each bucket, which is all of an ordinary one
+and enough to connect most of a crowded one. Crowded buckets are then searched in full, except
+between fingerprints that are connected already.
 """
 
 import itertools
@@ -16,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltmatch.llm.batches import expand, offsets_of, slices
+from maltmatch.operators.graphs import connected_groups
+from maltmatch.operators.skew import salted_join
 from maltmatch.workspace import materialize
 
 BITS = 64
@@ -26,6 +33,7 @@ PAGE_FINGERPRINTS = 256
 # Two pages with up to this many pairs are verified inside the join, where most of them end.
 _PAIRS_IN_JOIN = 64
 _PAIRS_AT_ONCE = 500_000
+_BUCKET = ["segment", "value"]
 
 
 class Segment(NamedTuple):
@@ -67,60 +75,117 @@ def linking_edges(
     if segments is None:
         segments = 3 if math.log2(fingerprints.count() + 1) < BITS / 2.5 else 2
     plan = plan_segments(segments, max_distance)
-    bucket = ["segment", "value"]
-
     values = [
         F.shiftrightunsigned("fingerprint", shift).bitwiseAND((1 << width) - 1)
         for shift, width, _ in plan
     ]
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias(*bucket))
-    page_counts = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / page_size).alias("pages"))
-    crowded = materialize(page_counts.where("pages > 1"))
-    table = (
-        entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.expr("pmod(xxhash64(fingerprint), nvl(pages, 1)) AS page"))
+    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias(*_BUCKET))
+    crowded = materialize(_page_counts(entries, _BUCKET, page_size).where("pages > 1"))
+    table = _pages(entries, crowded, _BUCKET)
+    one_page = F.expr("pmod(own.page DIV 2, nvl(pages, 1))")
+    probes = _probes(table, plan).join(crowded, _BUCKET, "left").withColumn("page", one_page)
+    edges = _verified(probes.join(table, [*_BUCKET, "page"]), max_distance).distinct()
+    if crowded.isEmpty():
+        return edges
+
+    groups = connected_groups(edges)
+    remaining = _unsettled_pages(_with_groups(entries, groups, page_size), crowded, plan, page_size)
+    return _verified(remaining, max_distance).union(groups.select("group_id", "member")).distinct()
+
+
+def _page_counts(entries: DataFrame, key: list[str], page_size: int) -> DataFrame:
+    return entries.groupBy(key).agg(F.ceil(F.count("*") / page_size).alias("pages"))
+
+
+def _pages(entries: DataFrame, page_counts: DataFrame, key: list[str]) -> DataFrame:
+    """The fingerprints ``stored`` on each ``page`` of each key. A key without a count has one."""
+    return (
+        entries.join(page_counts, key, "left")
+        .groupBy(*key, F.expr("pmod(xxhash64(fingerprint), nvl(pages, 1)) AS page"))
         .agg(F.collect_list("fingerprint").alias("stored"))
     )
 
+
+def _probes(table: DataFrame, plan: list[Segment]) -> DataFrame:
+    """Every page as ``probing``, with its ``own`` address, once for each bucket in its ball.
+
+    Closeness is mutual, so a page looks up only the buckets that do not come before its own.
+    """
     balls = [F.lit(np.array(segment.ball(), np.int64)) for segment in plan]
-    # Closeness is mutual, so a page looks up only the pages that do not come before it.
-    probes = (
-        table.select("*", F.explode(F.get(F.array(*balls), "segment")).alias("mask"))
+    own = F.struct(table.drop("stored").columns).alias("own")
+    return (
+        table.select("*", own, F.explode(F.get(F.array(*balls), "segment")).alias("mask"))
         .where("value ^ mask >= value")
-        .selectExpr("segment", "value ^ mask AS value", "IF(mask = 0, page, 0) AS own", "stored")
-        .join(crowded, bucket, "left")
-        .selectExpr(
-            *bucket, "explode(sequence(own, nvl(pages, 1) - 1)) AS page", "stored AS probing"
-        )
+        .selectExpr("segment", "value ^ mask AS value", "own", "stored AS probing")
     )
+
+
+def _with_groups(entries: DataFrame, groups: DataFrame, min_members: int) -> DataFrame:
+    """Add ``known``: a struct of the entry's ``group_id``, which is null in a small group."""
+    large = groups.groupBy("group_id").count().where(F.col("count") >= min_members)
+    members = salted_join(groups, large, ["group_id"], "member")
+    placed = entries.join(members.withColumnRenamed("member", "fingerprint"), "fingerprint", "left")
+    return placed.select(*entries.columns, F.struct("group_id").alias("known"))
+
+
+def _unsettled_pages(
+    entries: DataFrame, crowded: DataFrame, plan: list[Segment], page_size: int
+) -> DataFrame:
+    """Every page beside each page of the ``crowded`` buckets in its ball, unless of one group."""
+    key = [*_BUCKET, "known"]
+    counts = materialize(_page_counts(entries.join(crowded, _BUCKET, "left_semi"), key, page_size))
+    table = _pages(entries, counts, key)
+    first_page = "IF(own.value = value AND own.known = known, own.page, 0)"
+    probes = (
+        _probes(table, plan)
+        .join(counts, _BUCKET)
+        .where("nvl(own.known.group_id != known.group_id, true)")
+        .where("own.value < value OR own.known <= known")
+        .selectExpr(*key, f"explode(sequence({first_page}, pages - 1)) AS page", "probing")
+    )
+    return probes.join(table, [*key, "page"])
+
+
+def _verified(fetched: DataFrame, max_distance: int) -> DataFrame:
+    """Forests over the close pairs between the pages ``probing`` and ``stored`` of each row."""
     promising = F.expr(
         f"size(probing) * size(stored) > {_PAIRS_IN_JOIN} OR exists(probing, a ->"
         f" exists(stored, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
     )
-    fetched = probes.join(table, [*bucket, "page"]).where(promising).select("probing", "stored")
+    fetched = fetched.where(promising).select("probing", "stored")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns]
-            edges = np.empty((2, 0), np.int64)
-            for part in slices(sizes[0] * sizes[1], _PAIRS_AT_ONCE):
-                close = _close_pairs(*batch[part].columns, max_distance)
-                edges = spanning_stars(np.hstack([edges, close]))
-            yield pa.record_batch({"low": edges[0], "high": edges[1]})
+            parts = (batch[part].columns for part in slices(sizes[0] * sizes[1], _PAIRS_AT_ONCE))
+            low, high = _forest(_close_pairs(*pages, max_distance) for pages in parts)
+            yield pa.record_batch({"low": low, "high": high})
 
-    return fetched.mapInArrow(verify, "low long, high long").distinct()
+    return fetched.mapInArrow(verify, "low long, high long")
 
 
 def _close_pairs(probing: pa.ListArray, stored: pa.ListArray, max_distance: int) -> np.ndarray:
     n_stored = stored.value_lengths().to_numpy()
     row, _ = expand(probing.value_lengths().to_numpy())
-    probe, place = expand(n_stored[row])
-    left = probing.flatten().to_numpy()[probe]
-    right = stored.flatten().to_numpy()[offsets_of(n_stored)[row][probe] + place]
+    partners = n_stored[row]
+    left = np.repeat(probing.flatten().to_numpy(), partners)
+    shifts = np.repeat(offsets_of(n_stored)[row] - offsets_of(partners)[:-1], partners)
+    right = stored.flatten().to_numpy()[np.arange(len(left)) + shifts]
     close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
     return np.stack([left[close], right[close]])
 
 
+def _forest(lots: Iterator[np.ndarray]) -> np.ndarray:
+    """The :func:`spanning_stars` of lots of edges, reduced whenever they outnumber the forest."""
+    held, added = [np.empty((2, 0), np.int64)], 0
+    for edges in lots:
+        held.append(edges)
+        added += edges.size
+        if added > held[0].size:
+            held, added = [spanning_stars(np.hstack(held))], 0
+    return spanning_stars(np.hstack(held))
+
+
 def spanning_stars(edges: np.ndarray) -> np.ndarray:
     """Replace a 2 x n array of edges by one edge from each group's lowest node to every other."""
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from maltmatch.llm import reports
+from maltmatch.llm import hamming, reports
 from maltmatch.llm.hamming import linking_edges, plan_segments, spanning_stars
 from maltmatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import NO_BROADCASTS, assert_same_rows, plan_of, settings
@@ -64,6 +64,23 @@ def test_a_dense_cluster_is_connected_without_listing_its_pairs(spark):
     assert edges.shape[1] <= 8 * len(prints)
 
 
+def test_crowded_buckets_lose_no_link_and_skip_what_is_connected(spark, monkeypatch):
+    rng, verified, compared = np.random.default_rng(3), hamming._verified, []
+    # Two dense clusters and their stragglers, all in one bucket of the highest segment.
+    flips = rng.random((3000, 42)) < np.repeat([0.06, 0.16], [2800, 200])[:, None]
+    prints = np.unique(flips @ (1 << np.arange(42)) ^ (np.arange(3000) % 10 == 0) * (2**30 - 1))
+
+    def counting(fetched, max_distance):
+        compared.append(fetched.selectExpr("sum(size(probing) * size(stored))").first()[0])
+        return verified(fetched, max_distance)
+
+    monkeypatch.setattr(hamming, "_verified", counting)
+    edges = linked(spark, set(prints.tolist()), page_size=16)
+    close = np.array(np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 4))
+    np.testing.assert_array_equal(spanning_stars(edges), spanning_stars(prints[close]))
+    assert sum(compared) < len(prints) ** 2 / 2
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     first, second, third = (prose(seed, 60) for seed in range(3))
     rows = [(5, first), (5, first), (None, first), (7, first.upper()), (5, second), (None, third)]
