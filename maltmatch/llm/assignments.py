@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 # Every assignment holds one of these, so other texts and lines need no lexing.
-ASSIGNMENT_MARK = r"[:=]|</|\w\(|#define |ENV | --\w"
+ASSIGNMENT_MARK = r""":|=|</|\(\s*(?:["'`]|[\w.$]+ ?[+)])|#define |ENV |--\w"""
 
 _MARK = re.compile(ASSIGNMENT_MARK)
 # A line, with the indented ones that continue its expression.
