@@ -114,7 +114,7 @@ def test_only_a_scratch_table_can_be_released(spark, table):
 
 
 def test_writes_split_a_hot_join_in_a_session_that_did_not_ask_for_it(spark, table):
-    ratings = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS beer", "id")
+    ratings = spark.range(200_000, numPartitions=8).selectExpr("id % 2 * id AS beer", "id")
     joined = ratings.join(spark.range(200_000).toDF("beer").hint("merge"), "beer")
     by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("beer", "task").sum("id")
     small_partitions = {
