@@ -71,8 +71,8 @@ def format_reply_trees(
         .where("complete")
     )
     best = top_n(branches, ["tree"], [F.desc("score"), F.desc("length"), "leaf"], paths_per_tree)
-    chosen = (
-        salted_join(steps, best, ["tree", "leaf"], F.expr(f"height DIV {part_turns}"))
+    chosen = materialize(
+        salted_join(steps, materialize(best), ["tree", "leaf"], F.expr(f"height DIV {part_turns}"))
         .withColumn("part", F.expr(f"(length - 1 - height) DIV {part_turns}"))
         .withColumn("parts", F.expr(f"(length - 1) DIV {part_turns} + 1"))
     )

@@ -58,7 +58,7 @@ def test_broken_trees_and_ties_have_defined_paths(spark):
 def test_a_long_conversation_is_built_in_bounded_parts(spark):
     chain = [(1, i, i - 1, ("user", "assistant")[i % 2], f"é{i}", None) for i in range(11)]
     formatted = format_reply_trees(spark.createDataFrame(chain, MESSAGES), part_turns=4)
-    assert not re.search(r"hashpartitioning\(tree#\d+, leaf#\w+, \d+\)", _after_ranking(formatted))
+    assert not re.search(r"hashpartitioning\(tree#\d+, leaf#\w+, \d+\)", plan_of(formatted))
     rows = sorted(formatted.collect())
     assert [(row.part, row.parts) for row in rows] == [(0, 3), (1, 3), (2, 3)]
     assert [row.formatted.count("\n") for row in rows] == [4, 4, 3]
@@ -68,11 +68,6 @@ def test_a_long_conversation_is_built_in_bounded_parts(spark):
     assert masked == [f"é{i}".encode() for i in range(1, 11, 2)]
 
 
-def _after_ranking(formatted) -> str:
-    """The plan down to the choice of paths, whose scores are summed before they are shuffled."""
-    return plan_of(formatted).partition("WindowGroupLimit")[0]
-
-
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["\\", "#", "##", "</turn>", "h", "e", "c", ":"]
     texts = ["".join(own) for n in range(5) for own in itertools.product(parts, repeat=n)]
