@@ -3,18 +3,19 @@
 A *pair* has ``beer_a < beer_b``. A *link* leads from ``beer_id`` to ``neighbor_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
 from maltmatch.operators.ranking import number_rows, ordered_lists, top_n, with_group_size
 from maltmatch.operators.ratings import ACTIVE_RATINGS
-from maltmatch.operators.skew import sliced_join
-from maltmatch.workspace import materialize
+from maltmatch.workspace import materialize, task_count
 
 PAIR_KEY = ("beer_a", "beer_b")
 
-# A history longer than this is paired up in several slices, each in a task of its own.
+# A history longer than this is cut into slices, which different tasks work on.
 HISTORY_SLICE = 128
 
 # The co-ratings of a pair of very popular beers are stored in parts of at most about this size.
@@ -38,30 +39,57 @@ def corated_pairs(
 
     With ``involving``, a boolean column, only pairs with at least one such cell are formed.
 
-    The join is on the user, so a popular beer's pairs are spread over all tasks, and a long
-    history is sliced before it is shuffled, so a prolific user's are too. Aggregating the result by
-    pair combines it in the same stage. ``cells`` is read three times.
+    Cells are shuffled once, into the rows of :func:`history_tiles`, and paired within those. A
+    popular beer's pairs are thus spread by its users and a prolific user's by their tiles, and
+    aggregating the result by pair combines it in the same stage. ``cells`` is read twice, the
+    first time only to count each user's, so it should be stored.
     """
-    leading = F.col(involving) if involving else F.lit(True)
-    cells = cells.select("user_id", F.expr("beer_id AS beer"), *values, leading.alias("leading"))
-    fields = ("beer", *values)
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        renamed = [f"{name} AS {name}{suffix}" for name in (*fields, "leading")]
-        return rows.selectExpr("user_id", *renamed)
-
-    left, right = side(cells.where("leading"), "_a"), side(cells, "_b")
-    joined = sliced_join(left, right, "user_id", "beer_a", history_slice)
-    if not involving:
-        columns = [f"{name}_{end}" for name in fields for end in "ab"]
-        return joined.where("beer_a < beer_b").select("user_id", *columns)
-
+    fields = [F.col("beer_id").alias("beer"), *values]
+    # A cell is paired with those that sort after it, so the marked ones have to sort first.
+    follows = (~F.col(involving) if involving else F.lit(False)).alias("follows")
+    pairs = (
+        history_tiles(cells, [follows, *fields], history_slice)
+        .select("*", F.posexplode("cells").alias("place", "a"))
+        .where("NOT a.follows")
+        .selectExpr("user_id", "across", "a", "explode(slice(cells, place + 2, size(cells))) AS b")
+        .where("across = (a.slice != b.slice)")
+    )
+    pick = "IF(a.beer < b.beer, {0}.{2}, {1}.{2})" if involving else "{0}.{2}"
     oriented = [
-        f"IF(beer_a < beer_b, {name}_{end}, {name}_{other}) AS {name}_{end}"
-        for name in fields
+        f"{pick.format(end, other, name)} AS {name}_{end}"
+        for name in ("beer", *values)
         for end, other in ("ab", "ba")
     ]
-    return joined.where("beer_a < beer_b OR NOT leading_b").selectExpr("user_id", *oriented)
+    return pairs.selectExpr("user_id", *oriented)
+
+
+def history_tiles(
+    cells: DataFrame, fields: Sequence[Column | str], history_slice: int
+) -> DataFrame:
+    """``(user_id, across, cells)``: sorted lists of bounded size that bring all pairs together.
+
+    A history of up to ``history_slice`` cells is one list of their ``fields``. A longer one is
+    dealt into slices of about that size, and has a list for each ``slice`` and one ``across`` every
+    two. Users are counted by partial aggregation, so no stage gathers a long history.
+    """
+    counted = cells.groupBy("user_id").agg(F.ceil(F.count("*") / history_slice).alias("slices"))
+    prolific = materialize(counted.where("slices > 1"))
+    tile = ["user_id", "low", "high"]
+    return (
+        cells.join(prolific, "user_id", "left")
+        .withColumn("slice", F.expr("pmod(xxhash64(beer_id), nvl(slices, 1))"))
+        .withColumn("partner", F.expr("explode(sequence(0L, nvl(slices, 1) - 1))"))
+        .select(
+            "user_id",
+            F.least("slice", "partner").alias("low"),
+            F.greatest("slice", "partner").alias("high"),
+            F.struct(*fields, "slice").alias("cell"),
+        )
+        .repartition(task_count(cells.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        .selectExpr("user_id", "low != high AS across", "cells")
+    )
 
 
 def grouped_pair_ratings(cells: DataFrame, part_raters: int = PAIR_PART_RATERS) -> DataFrame:

@@ -49,6 +49,10 @@ class Inputs:
         """Each user's latest weighted rating of each beer."""
         return rating_matrix(self.ratings(), weighted_rating())
 
+    def stored_cells(self) -> DataFrame:
+        """The same without ``seq``, from one scan, for jobs that read their cells several times."""
+        return materialize(self.cells().drop("seq"))
+
     def delivered_cells(self, output: Output) -> DataFrame:
         """The cells in the delivered rating lines; other lines are quarantined in ``output``."""
         checked = with_integer_ids(parse_rating_lines(self.table("rating_lines")))

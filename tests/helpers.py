@@ -1,7 +1,9 @@
 """Running DuckDB over a data folder, and comparing results."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -106,6 +108,45 @@ def checked_writes() -> Iterator[list[str]]:
         yield plans
 
 
+class Traffic(NamedTuple):
+    """The ``rows`` of a result, and those that each of its ``shuffles`` moved."""
+
+    rows: int
+    shuffles: list[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Traffic":
+        """Run a query and read the row counts from its final plan."""
+        count = len(rows.toArrow())
+        explainer = rows.sparkSession._jvm.PythonSQLUtils
+        plan = explainer.explainString(rows._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)
+        return cls(count, list(map(float, moved)))
+
+    @property
+    def peak(self) -> float:
+        return max([self.rows, *self.shuffles])
+
+
+@contextmanager
+def measured_writes() -> Iterator[list[Traffic]]:
+    """List the :class:`Traffic` of each table written in a block."""
+    traffic, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, *args, **options) -> None:
+        traffic.append(Traffic.of(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured):
+        yield traffic
+
+
+def busiest_task_share(rows: DataFrame) -> float:
+    """The largest share of ``rows`` that one task of their last stage produces."""
+    tasks = to_pandas(rows.selectExpr("*", "spark_partition_id() AS task")).task
+    return tasks.value_counts(normalize=True).max()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -10,16 +10,17 @@ from maltmatch.operators.similarity import (
     corated_pairs,
     cosine_similarity,
     grouped_pair_ratings,
+    history_tiles,
     pair_similarity,
     with_pair_support,
 )
 from maltmatch.plans import similarity_sql
 from maltmatch.plans.ingest import merge_new_ratings
 from maltmatch.plans.inputs import Inputs
-from maltmatch.plans.similarity import refresh_similarity
+from maltmatch.plans.similarity import item_cosine_similarity, refresh_similarity
 from maltmatch.sources.tables import Output, Table
 from maltmatch.workspace import materialize
-from tests.helpers import assert_same_rows, checked_writes, plan_of, run_sql, to_pandas
+from tests.helpers import Traffic, assert_same_rows, checked_writes, plan_of, run_sql, to_pandas
 
 
 def cells(spark, rows):
@@ -44,6 +45,21 @@ def test_a_prolific_users_pairs_are_complete_and_spread_over_tasks(spark):
     assert found.task.value_counts().max() < len(found) / 3
 
 
+def test_short_histories_are_shuffled_once_and_only_long_ones_are_sliced(spark):
+    short = [(user, beer, 1.0) for user in range(50) for beer in range(10)]
+    assert Traffic.of(corated_pairs(materialize(cells(spark, short)))) == (50 * 45, [500])
+    both = materialize(cells(spark, short + [(99, beer, 1.0) for beer in range(400)]))
+    tiles = to_pandas(history_tiles(both, ["beer_id"], history_slice=40))
+    assert tiles.user_id.value_counts().to_dict() == {**dict.fromkeys(range(50), 1), 99: 55}
+    assert tiles.cells.map(len).max() < 3 * 40
+
+
+def test_the_similarity_job_scans_the_raw_ratings_once(spark, odd_dir):
+    with checked_writes() as plans:
+        item_cosine_similarity(spark, odd_dir)
+    assert len(re.findall(r"FileScan parquet \[seq#", "".join(plans))) == 1
+
+
 def test_a_popular_pair_is_stored_in_parts_and_keeps_its_support(spark, odd_dir):
     grouped = materialize(grouped_pair_ratings(Inputs(spark, odd_dir).cells(), part_raters=8))
     assert set(to_pandas(grouped).parts > 1) == {False, True}
