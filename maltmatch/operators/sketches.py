@@ -5,16 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltmatch.operators.similarity import (
-    PAIR_KEY,
-    corated_pairs,
-    cosine_similarity,
-    pair_similarity,
-    pair_support,
-    rater_counts,
-    similarity_links,
-)
-from maltmatch.operators.training import SEED
+from maltmatch.operators.similarity import pair_support, rater_counts
 from maltmatch.workspace import materialize
 
 # A sketch keeps 2 ** 14 hashes: exact up to that count, with a standard error of 0.8% above it.
@@ -64,46 +55,3 @@ def frequent_pairs(tried: DataFrame, min_share: float) -> DataFrame:
     frequent = rater_counts(tried).where(F.col("n_raters") >= threshold)
     pairs = pair_support(tried.join(frequent, "beer_id", "left_semi"))
     return pairs.where(F.col("support") >= threshold)
-
-
-def sampled_similarity(
-    cells: DataFrame, min_support: int = 10, sample_size: int = 200, seed: int = SEED
-) -> DataFrame:
-    """The cosine of well-supported pairs, from about ``sample_size`` common raters or more.
-
-    Beers with fewer than ``min_support`` raters cannot be in such a pair and are dropped. Two
-    beers of ``n`` raters each, out of ``N`` users, share about ``n * n / N``, so a fraction of the
-    users is enough once that exceeds ``sample_size``. A pair uses the fraction of its rarer beer.
-    Pairs with a rare beer are thus exact, and the work levels off as users are added.
-
-    A sample never rejects a pair. Where two thinned beers share too few sampled raters, or none,
-    as when their raters avoid each other, the pair is counted again from all of them.
-    """
-    n_users = cells.agg(F.approx_count_distinct("user_id")).scalar()
-    fractions = materialize(
-        cells.groupBy("beer_id")
-        .count()
-        .where(F.col("count") >= min_support)
-        .select("beer_id", (sample_size * n_users / F.pow("count", 2)).alias("fraction"))
-    )
-    user_draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, user_id), 11) / {2**53}")
-    marked = cells.join(fractions, "beer_id").withColumn("sampled", user_draw < F.col("fraction"))
-    sampled = pair_similarity(corated_pairs(marked, involving="sampled"))
-    pairs = materialize(sampled.where(F.col("support") >= min_support))
-
-    thinned = fractions.where("fraction < 1").select("beer_id")
-    doubtful = _lacking_a_partner(thinned, pairs.where(F.col("support") >= sample_size / 2))
-    if not doubtful.isEmpty():
-        doubtful = materialize(doubtful)
-        recounted = cosine_similarity(cells.join(doubtful, "beer_id", "left_semi"), min_support)
-        recounted = materialize(recounted)
-        pairs = pairs.join(recounted, list(PAIR_KEY), "left_anti").union(recounted)
-    return pairs.selectExpr(*PAIR_KEY, "greatest(-1, least(1, similarity)) AS approx_similarity")
-
-
-def _lacking_a_partner(beers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``beers`` that are not in one of ``pairs`` with every other one of them."""
-    links = similarity_links(pairs).join(beers.toDF("neighbor_id"), "neighbor_id", "left_semi")
-    partners = beers.join(links, "beer_id", "left").groupBy("beer_id").agg(F.count("neighbor_id"))
-    others = beers.agg(F.count("*") - 1).scalar()
-    return partners.toDF("beer_id", "n").where(F.col("n") < others).select("beer_id")

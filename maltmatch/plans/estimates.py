@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maltmatch.operators import near_search, sketches
 from maltmatch.operators.ratings import interactions
+from maltmatch.operators.sampled_cosine import sampled_similarity
 from maltmatch.plans.inputs import Inputs
 from maltmatch.plans.serving import LIST_LENGTH
 from maltmatch.workspace import materialize
@@ -32,8 +33,13 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cosine of pairs with ten or more common raters, without the full pair expansion."""
-    return sketches.sampled_similarity(materialize(Inputs(spark, data_dir).cells()))
+    """The cosine of pairs with ten or more common raters, without the full pair expansion.
+
+    A popular pair is estimated from a sample of its raters, as large as it takes to come within
+    0.005 of the true value. All other pairs are exact.
+    """
+    estimates = sampled_similarity(Inputs(spark, data_dir).stored_cells())
+    return estimates.select("beer_a", "beer_b", "approx_similarity")
 
 
 def approx_top_n_factorized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,12 @@
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 
-from maltmatch.operators.similarity import cosine_similarity
-from maltmatch.operators.sketches import distinct_raters, sampled_similarity
-from maltmatch.plans import estimates, similarity_sql
-from tests.helpers import assert_same_rows, cells_of, run_sql, to_pandas
+from maltmatch.operators.sketches import distinct_raters
+from maltmatch.plans import estimates
+from tests.helpers import assert_same_rows, cells_of, run_sql
 
-PAIR = ["beer_a", "beer_b"]
 TRIED = "SELECT user_id, beer_id FROM beer_ratings WHERE user_id NOT NULL AND beer_id NOT NULL"
 
 
-def assert_close_cosines(found: pd.DataFrame, truth: pd.DataFrame) -> pd.Series:
-    both = found.merge(truth, on=PAIR, validate="one_to_one")
-    assert len(both) == len(found) and both.support.min() >= 3
-    assert (both.support >= 10).sum() >= 0.95 * (truth.support >= 10).sum()
-    errors = (both.approx_similarity - both.similarity).abs()
-    assert (errors <= 0.005).mean() >= 0.9 and (errors <= 0.05).mean() >= 0.99
-    return errors
-
-
 def test_small_rater_counts_are_exact(spark, data_dir):
     expected = f"""
         WITH tried AS ({TRIED})
@@ -57,29 +44,3 @@ def test_pruning_rare_beers_loses_no_frequent_pair(spark, data_dir):
         FROM tried a JOIN tried b USING (user_id) WHERE a.beer_id < b.beer_id
         GROUP BY ALL HAVING count(*) >= 0.004 * (SELECT count(DISTINCT user_id) FROM tried)"""
     assert_same_rows(estimates.approx_frequent_pairs(spark, data_dir), run_sql(data_dir, expected))
-
-
-def test_estimated_cosines_are_close(spark, data_dir):
-    truth = run_sql(data_dir, similarity_sql.COSINE_SIMILARITY).to_pandas()
-    assert_close_cosines(to_pandas(estimates.approx_item_similarity(spark, data_dir)), truth)
-
-
-def test_popular_pairs_are_sampled_and_rare_ones_stay_exact(spark):
-    rng = np.random.default_rng(2)
-    users, beers = np.nonzero(rng.random((30_000, 30)) < 0.8 * 0.8 ** np.arange(30))
-    ratings = rng.normal(3.7, 0.6, len(users))
-    cells = spark.createDataFrame(pa.table({"user_id": users, "beer_id": beers, "rating": ratings}))
-    found, truth = to_pandas(sampled_similarity(cells)), to_pandas(cosine_similarity(cells))
-    sampled = assert_close_cosines(found, truth) > 1e-9
-    assert sampled[found.beer_b < 9].all() and not sampled[found.beer_b > 11].any()
-
-
-def test_popular_beers_whose_raters_avoid_each_other_are_still_paired(spark):
-    rng = np.random.default_rng(4)
-    same_camp = np.arange(60_000)[:, None] % 2 == np.arange(20) % 2
-    users, beers = np.nonzero(rng.random(same_camp.shape) < np.where(same_camp, 0.4, 0.002))
-    ratings = rng.normal(3.7, 0.6, len(users))
-    cells = spark.createDataFrame(pa.table({"user_id": users, "beer_id": beers, "rating": ratings}))
-    found, truth = to_pandas(sampled_similarity(cells)), to_pandas(cosine_similarity(cells))
-    assert_close_cosines(found, truth)
-    assert len(found) == 190
