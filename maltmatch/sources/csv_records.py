@@ -3,14 +3,19 @@
 A quote opens a field only at the field's start; anywhere else in an unquoted field it is text. A
 line that leaves a field open is joined with those that follow only if they close it properly.
 Otherwise it is a broken record of one line, and the lines after it are records of their own.
+
+Numbering needs no look ahead. Every line counts as a record at first, even inside an open field,
+and the line that closes a field takes back the lines that it *swallowed*. A field that is never
+closed thus leaves all numbers right, and nothing outside it has to be read or moved again.
 """
 
 import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltmatch.functions.arrays import run_starts
@@ -23,121 +28,155 @@ _OPENS = rf'\A(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT}\z'
 _CLOSES = rf'\A{CSV_QUOTED_TEXT}"(?:,{CSV_FIELD})*+\z'
 _STAYS_OPEN = rf'\A{CSV_QUOTED_TEXT}(?:",(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT})?\z'
 
-_READING = {"continues": "boolean", "ends_inside": "boolean", "records": "long"}
+# What reading a line says: whether it continues a field and whether one is open after it, how many
+# records the split has up to it, and how many of those the present field has swallowed.
+_READING = {
+    "continues": "boolean",
+    "ends_inside": "boolean",
+    "records": "long",
+    "swallowed": "long",
+}
 
 
 def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first record of each file, and all the others, as ``(file, record_no, line)``.
 
-    Records are numbered from 0 in each file, and blank ones skipped. Only those that span lines
-    are regrouped, unless a field is never closed and the lines have to be numbered again.
+    Records are numbered from 0 in each file, and blank ones skipped. Only first lines and the lines
+    of a field that stays open are regrouped, once for both results.
     """
-    lines = lines.select("seq.*", "line")
-    numbered = _number_lines(lines.withColumn("alone", F.lit(False)))
-    record = ["file", "record_no"]
-    spanning = numbered.where("continues OR ends_inside")
-    unclosed = spanning.groupBy(record).agg(F.bool_and("ends_inside").alias("alone")).where("alone")
-    if not unclosed.isEmpty():
-        marked = numbered.join(materialize(unclosed), record, "left").fillna(False, "alone")
-        marked = marked.select(*lines.columns, "alone").repartition("file", "split")
-        numbered = _number_lines(marked.sortWithinPartitions("file", "split", "row"))
-    first = numbered.where("leading AND record_no = 0")
-    return _join_lines(first), _join_lines(numbered.where("record_no > 0"))
+    numbered = _number_lines(lines.select("seq.*", "line"))
+    regrouped = F.expr("continues OR ends_inside OR record_no = 0")
+    joined = materialize(_join_lines(numbered.where("notable").where(regrouped)))
+    others = numbered.where(~regrouped).select(joined.columns).union(joined.where("record_no > 0"))
+    first, line = joined.where("record_no = 0"), without_final_cr(F.col("line"))
+    return first.withColumn("line", line), others.withColumn("line", line)
 
 
 def _join_lines(numbered: DataFrame) -> DataFrame:
-    spanning = F.expr("continues OR ends_inside")
+    """One record from the lines of a field that closes, and one from each line of any other.
+
+    An unclosed field may run through a whole file, so its fate is settled a split at a time.
+    """
+    stretch = "OVER (PARTITION BY file, split, record_no - swallowed)"
+    closes = F.expr(f"bool_or(NOT ends_inside) {stretch} OR closes_later")
+    own = numbered.withColumn("closes", closes).where(F.col("closes") | _filled(F.col("line")))
+    record_no = F.expr("record_no - IF(closes, swallowed, 0)").alias("record_no")
     pieces = F.sort_array(F.collect_list(F.struct("split", "row", "line")))
-    joined = (
-        numbered.where(spanning)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = numbered.where(~spanning).select(joined.columns).union(joined)
-    return records.withColumn("line", without_final_cr(F.col("line")))
+    return own.groupBy("file", record_no).agg(F.array_join(pieces["line"], "\n").alias("line"))
+
+
+def _filled(line: Column) -> Column:
+    return ~line.isin("", "\r")
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``record_no``, ``continues`` and ``ends_inside`` to lines in the order they were read.
+    """Add ``record_no`` and the ``_READING`` to lines that are in the order they were read.
 
-    A split cannot know whether it begins inside quotes, so it is read both ways. A running state
-    over one summary row per split then says which reading holds. A line marked ``alone`` opens no
-    field, and ``leading`` marks the lines that could belong to a file's first record.
+    A line inside a field has the number it keeps if that field is never closed; ``closes_later``
+    marks those whose field closes in a later split. A split cannot know whether it begins inside
+    quotes, so it is read both ways. ``notable`` lines could, on either reading, need regrouping.
     """
     line, quoted = F.col("line"), F.col("line").contains('"')
     kinds = F.struct(
         F.xxhash64("file", "split").alias("split"),
-        (~line.isin("", "\r")).alias("filled"),
-        (quoted & ~F.col("alone") & line.rlike(_OPENS)).alias("opens"),
+        _filled(line).alias("filled"),
+        (quoted & line.rlike(_OPENS)).alias("opens"),
         (quoted & without_final_cr(line).rlike(_CLOSES)).alias("closes"),
         (~quoted | line.rlike(_STAYS_OPEN)).alias("stays_open"),
     )
     reading = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _READING.items())}>"
     read = F.arrow_udf(_read_both_ways, f"outside {reading}, inside {reading}").asNondeterministic()
+    notable = (
+        "outside.continues OR outside.ends_inside OR outside.records <= 1"
+        " OR (split > 0 AND (inside.continues OR inside.ends_inside))"
+    )
     counted = materialize(
         lines.withColumn("readings", read(kinds))
         .select("file", "split", "row", "line", "readings.*")
-        .withColumn("leading", F.expr("least(outside.records, inside.records) <= 1"))
-    )
-
-    # A split either ends the same way however it began, passes its state on, or flips it.
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    before = f"OVER (PARTITION BY file ORDER BY split {frame})"
-    splits = (
-        counted.groupBy("file", "split")
-        .agg(
-            F.max_by("outside.ends_inside", "row").alias("from_outside"),
-            F.max_by("inside.ends_inside", "row").alias("from_inside"),
-            F.max("outside.records").alias("if_outside"),
-            F.max("inside.records").alias("if_inside"),
-        )
-        .selectExpr("*", f"count_if(from_outside > from_inside) {before} % 2 = 1 AS flipped")
-        .selectExpr("*", "IF(from_outside = from_inside, from_outside != flipped, NULL) AS settled")
-        .selectExpr("*", f"nvl(last(settled, true) {before}, false) != flipped AS inherited")
-        .selectExpr(
-            "file",
-            "split",
-            "inherited",
-            f"nvl(sum(IF(inherited, if_inside, if_outside)) {before}, 0) AS earlier",
-        )
+        .withColumn("notable", F.expr(notable))
     )
     held = {name: F.expr(f"IF(inherited, inside.{name}, outside.{name})") for name in _READING}
     return (
-        counted.join(materialize(splits), ["file", "split"])
+        counted.join(materialize(_split_states(counted)), ["file", "split"])
         .withColumns(held)
-        .where(F.col("continues") | ~line.isin("", "\r"))
+        .where(F.col("continues") | _filled(line))
         .withColumn("record_no", F.expr("earlier + records - 1"))
+        .withColumn("closes_later", F.expr("records - swallowed <=> carried_over"))
+    )
+
+
+def _split_states(counted: DataFrame) -> DataFrame:
+    """What each split learns from the others of its file, by running over one row for each.
+
+    ``inherited`` says that it begins inside quotes, ``earlier`` counts the records before it, and
+    ``carried_over`` is its own count at the record, if any, that a later split completes.
+    """
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"OVER (PARTITION BY file ORDER BY split {frame})"
+    after = f"OVER (PARTITION BY file ORDER BY split DESC {frame})"
+    closes_inherited = "inside.records = inside.swallowed AND NOT inside.ends_inside"
+    summaries = counted.groupBy("file", "split").agg(
+        F.max_by("outside", "row").alias("outside"),
+        F.max_by("inside", "row").alias("inside"),
+        F.expr(f"bool_or({closes_inherited}) AS closes"),
     )
+    # A split either ends the same way however it began, passes its state on, or flips it.
+    steps = {
+        "flipped": f"count_if(outside.ends_inside > inside.ends_inside) {before} % 2 = 1",
+        "ends_alike": "outside.ends_inside = inside.ends_inside",
+        "settled": "IF(ends_alike, inside.ends_inside != flipped, NULL)",
+        "inherited": f"nvl(last(settled, true) {before}, false) != flipped",
+        "ending": "IF(inherited, inside, outside)",
+        "fate": "IF(NOT closes AND inside.records = inside.swallowed, NULL, closes)",
+        "completed": f"ending.ends_inside AND nvl(last(fate, true) {after}, false)",
+        "total": "ending.records - IF(ending.ends_inside AND NOT completed, 0, ending.swallowed)",
+        "earlier": f"nvl(sum(total) {before}, 0)",
+        "carried_over": "IF(completed, total, NULL)",
+    }
+    for name, expression in steps.items():
+        summaries = summaries.withColumn(name, F.expr(expression))
+    return summaries.select("file", "split", "inherited", "earlier", "carried_over")
 
 
 def _read_both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    current, states = None, []
+    current, readers = None, []
     for batch in batches:
         split, *kinds = (field.to_numpy(zero_copy_only=False) for field in batch.flatten())
         stretches = []
         for start, stop in itertools.pairwise([*run_starts(split), len(split)]):
             if split[start] != current:
-                current, states = split[start], [(False, 0), (True, 0)]
-            readings = [_read(*(kind[start:stop] for kind in kinds), *state) for state in states]
-            states = [(ends_inside[-1], records[-1]) for _, ends_inside, records in readings]
-            both = [pa.StructArray.from_arrays(reading, list(_READING)) for reading in readings]
+                current, readers = split[start], [_Reader(inside=False), _Reader(inside=True)]
+            both = [reader.read(*(kind[start:stop] for kind in kinds)) for reader in readers]
             stretches.append(pa.StructArray.from_arrays(both, ["outside", "inside"]))
         yield pa.concat_arrays(stretches)
 
 
-def _read(
-    filled: np.ndarray,
-    opens: np.ndarray,
-    closes: np.ndarray,
-    stays_open: np.ndarray,
-    inside: bool,
-    records: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``_READING`` of consecutive lines, given the state and the records before them."""
-    fits = closes | stays_open
-    from_inside = np.where(fits, stays_open, opens)
-    flipped = np.cumsum(opens & ~from_inside) % 2 == 1
-    settled_at = np.maximum.accumulate(np.where(opens == from_inside, np.arange(len(opens)), -1))
-    ends_inside = np.append(opens ^ flipped, inside)[settled_at] ^ flipped
-    continues = np.append(inside, ends_inside[:-1]) & fits
-    return continues, ends_inside, records + np.cumsum(filled & ~continues)
+@dataclass
+class _Reader:
+    """The state after some lines of a split: the ``records`` so far include the ``swallowed``."""
+
+    inside: bool
+    records: int = 0
+    swallowed: int = 0
+
+    def read(
+        self, filled: np.ndarray, opens: np.ndarray, closes: np.ndarray, stays_open: np.ndarray
+    ) -> pa.StructArray:
+        """The ``_READING`` of the next lines."""
+        index, fits = np.arange(len(opens)), closes | stays_open
+        from_inside = np.where(fits, stays_open, opens)
+        flipped = np.cumsum(opens & ~from_inside) % 2 == 1
+        settled_at = np.maximum.accumulate(np.where(opens == from_inside, index, -1))
+        ends_inside = np.append(opens ^ flipped, self.inside)[settled_at] ^ flipped
+        continues = np.append(self.inside, ends_inside[:-1]) & fits
+
+        continued = np.cumsum(filled & continues)
+        opened_at = np.maximum.accumulate(np.where(continues, -1, index))
+        swallowed = continued - np.append(continued, -self.swallowed)[opened_at]
+        taken_back = np.where(ends_inside, 0, swallowed)
+        records = self.records + np.cumsum(filled - taken_back) + taken_back
+
+        self.inside = ends_inside[-1]
+        self.records, self.swallowed = records[-1] - taken_back[-1], swallowed[-1] - taken_back[-1]
+        reading = continues, ends_inside, records, swallowed
+        return pa.StructArray.from_arrays(reading, list(_READING))

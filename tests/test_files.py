@@ -13,7 +13,14 @@ from maltmatch.sources.csv_records import assemble_records
 from maltmatch.sources.lines import read_lines
 from maltmatch.sources.tables import Output
 from tests.brute_force import csv_records, read_reviews
-from tests.helpers import FINE_GRAINED, assert_same_rows, read_pandas, settings
+from tests.helpers import (
+    FINE_GRAINED,
+    Traffic,
+    assert_same_rows,
+    measured_writes,
+    read_pandas,
+    settings,
+)
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 1}
 HEADER = (
@@ -118,10 +125,23 @@ def test_a_stray_or_unclosed_quote_costs_at_most_its_own_line(spark, tmp_path, s
     assert_same_rows(quarantine, [(2, "broken_quoting"), (901, "broken_quoting")])
 
 
+def test_an_unclosed_quote_moves_no_line_of_any_other_file(spark, tmp_path):
+    (tmp_path / "bad").write_text(f'{HEADER}\n1,"Open\n' + "2,Plain\n" * 40)
+    for name in "abc":
+        (tmp_path / name).write_text(f"{HEADER}\n" + '3,"Quoted, and closed"\n' * 3000)
+    with measured_writes() as traffic:
+        _, records = assemble_records(read_lines(spark, str(tmp_path)))
+    traffic.append(Traffic.of(records))
+    assert traffic[-1].rows == 41 + 9000
+    assert max(moved for step in traffic for moved in step.shuffles) == 41 + 4
+
+
 def test_records_of_any_quoting_are_assembled_alike_across_splits_and_batches(spark, tmp_path):
     chance, expected = random.Random(0), []
-    for file in "abcdef":
-        lines = ["".join(chance.choices('a,""', k=chance.randint(0, 4))) for _ in range(400)]
+    # Where quotes are scarce, fields stay open over several splits, and some are never closed.
+    for file, quotes in zip("abcdefghijklmn", [2] * 6 + [0.2] * 2 + [0.005] * 6):
+        sizes = [chance.randint(0, 4) for _ in range(400 if quotes > 0.1 else 1200)]
+        lines = ["".join(chance.choices('a,"', [1, 1, quotes], k=size)) for size in sizes]
         (tmp_path / file).write_text("\n".join(lines) + "\n")
         expected += [(file, *record) for record in enumerate(csv_records(lines))]
     with settings(spark, TINY_SPLITS | FINE_GRAINED):
