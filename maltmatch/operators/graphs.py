@@ -7,6 +7,7 @@ It is freed as soon as the next one is stored.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maltmatch.operators.skew import salted_join, with_group_minimum
 from maltmatch.workspace import materialize, release, task_count
 
 
@@ -44,29 +45,28 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """``(member, group_id)`` for edges ``(low, high)``; the id is the group's lowest member.
 
     That member itself has no row. Uses the large-star and small-star steps of Kiveris et al.
-    (2014), which need a number of passes logarithmic in the length of a chain.
+    (2014), which need a number of passes logarithmic in the length of a chain. Both steps deal a
+    node's edges out by their other end, so the root of a giant group does not gather them.
     """
     edges = materialize(edges)
     while not _are_stars(edges):
-        finished, edges = edges, materialize(_small_star(_large_star(edges)))
-        release(finished)
+        moved = materialize(large_star(edges))
+        finished, edges = edges, materialize(small_star(moved).distinct())
+        release(finished, moved)
     return edges.selectExpr("high AS member", "low AS group_id")
 
 
-def _lowest_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's lowest neighbour."""
-    lowest = _lowest_neighbors(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("nvl(lowest, low) AS low", "high")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = salted_join(edges, lowest, ["low"], spread="high", how="left")
+    return moved.selectExpr("nvl(lowest, low) AS low", "high")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node, and all its lower neighbours, to the lowest of them."""
-    moved = edges.join(_lowest_neighbors(edges), "high")
-    return moved.selectExpr("lowest AS low", "IF(low = lowest, high, low) AS high").distinct()
+def small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node, and all its lower neighbours, to the lowest of them. Edges may repeat."""
+    moved = with_group_minimum(edges, ["high"], F.col("low"), spread="low", name="lowest")
+    return moved.selectExpr("lowest AS low", "IF(low = lowest, high, low) AS high")
 
 
 def _are_stars(edges: DataFrame) -> bool:

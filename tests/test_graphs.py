@@ -3,11 +3,26 @@ import posixpath
 import random
 from collections import Counter
 
+import pytest
+
 from maltmatch.filesystem import Location
-from maltmatch.operators.graphs import connected_groups, dense_core, walk_reach
+from maltmatch.operators.graphs import (
+    connected_groups,
+    dense_core,
+    large_star,
+    small_star,
+    walk_reach,
+)
 from maltmatch.plans.matrix import dense_rating_core
-from maltmatch.workspace import scratch_folder, scratch_scope
-from tests.helpers import assert_same_rows, cells_of
+from maltmatch.workspace import materialize, scratch_folder, scratch_scope
+from tests.helpers import (
+    FINE_GRAINED,
+    NO_BROADCASTS,
+    assert_same_rows,
+    busiest_task_share,
+    cells_of,
+    settings,
+)
 
 
 def test_core_matches_repeated_filtering(spark, data_dir):
@@ -37,6 +52,15 @@ def test_long_chains_and_cycles_become_one_group_each(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("step", [large_star, small_star])
+@pytest.mark.parametrize("hub", [-1, 2000, 4000])
+def test_the_edges_of_a_giant_group_are_spread_over_tasks(spark, step, hub):
+    spokes = spark.range(4000).where(f"id != {hub}")
+    edges = spokes.selectExpr(f"least(id, {hub}) AS low", f"greatest(id, {hub}) AS high")
+    with settings(spark, NO_BROADCASTS | FINE_GRAINED):
+        assert busiest_task_share(step(materialize(edges))) < 0.45
+
+
 def test_mass_follows_similarity_and_is_lost_at_dead_ends(spark):
     links = spark.sql(
         "VALUES (1, 2, 0.75D), (1, 3, 0.25D), (2, 4, 0.1D) AS t(beer_id, neighbor_id, similarity)"
