@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -68,8 +68,18 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     estimate with a measured size, so a later join broadcasts the table only if it really is
     small, and can otherwise split a skewed key.
     """
-    spark = rows.sparkSession
-    root, name = _scratch_root(spark), uuid.uuid4().hex
+    return _store(rows, _scratch_root(rows.sparkSession), compression)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for what ``compute`` returns, freeing the tables made on the way."""
+    outside = _scratch_root(spark)
+    with scratch_scope(spark):
+        return _store(compute(), outside)
+
+
+def _store(rows: DataFrame, root: ScratchFolder, compression: str | None = None) -> DataFrame:
+    spark, name = rows.sparkSession, uuid.uuid4().hex
     with default_settings(spark, _DISCARD_SHUFFLES | SPLIT_HOT_JOINS):
         rows.write.parquet(f"{root.path}/{name}", compression=compression)
     table = spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
