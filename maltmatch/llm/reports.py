@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltmatch.llm import chat
+from maltmatch.llm.centroids import cluster_vectors, integer_vectors
 from maltmatch.llm.decontamination import find_contamination
 from maltmatch.llm.digests import digest_parts
 from maltmatch.llm.documents import read_corpus_table
@@ -14,8 +15,11 @@ from maltmatch.llm.html_examples import example_pages
 from maltmatch.llm.html_text import MainTextExtractor
 from maltmatch.llm.language import LanguageIdentifier
 from maltmatch.llm.language_model import InterpolatedModel
+from maltmatch.llm.license_scan import LicenseIndex
+from maltmatch.llm.license_templates import MENTION
 from maltmatch.llm.packing import pack_documents
 from maltmatch.llm.quality import score_quality
+from maltmatch.llm.resampling import Draw, ImportanceModel
 from maltmatch.llm.secret_scan import PATTERNS, find_secrets
 from maltmatch.llm.simhash import near_duplicate_groups
 from maltmatch.llm.suffix_dedup import remove_repeats
@@ -151,3 +155,48 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
         F.crc32("ids").alias("ids_crc32"),
         *("doc_tokens", "sequence_id", "offset", "curve_key", "ids"),
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the rank of the tenth that is drawn."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    ranked = Draw().rank(docs, ImportanceModel.fit(docs, items))
+    return ranked.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40, with its distance, the inertia and a centroid digest."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = integer_vectors(embeddings, dimensions=64, scale=256)
+    found = cluster_vectors(points, n_clusters=40, passes=5, seed=2)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.expr("sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    return found.members.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", *clusters.columns[1:], "fetched"
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence family, and all its labels with their best score."""
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    matches = F.col("licenses")
+    mentions = F.filter(matches, lambda match: match.kind == MENTION)
+    scanned = LicenseIndex.build(docs).scan(docs)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions.place).cast("long").alias("first_word"),
+        F.array_max(mentions.place).cast("long").alias("last_word"),
+        listed(mentions).alias("base_labels"),
+        listed(matches).alias("labels"),
+        F.coalesce(F.array_max(matches.score), F.lit(0.0)).alias("score"),
+    )

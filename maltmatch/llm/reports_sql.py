@@ -26,3 +26,20 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+# The columns of the licence report that follow from the families' names alone.
+LICENSE_MENTIONS = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, {_WORDS} AS words FROM documents),
+names (label, name) AS (VALUES
+    ('gpl', 'gnu general public license '), ('apache', 'apache license '),
+    ('cc-by', 'cc by '), ('mit', 'mit license ')),
+phrases AS (
+    SELECT row, place, string_agg(word, ' ') OVER (
+        PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) || ' ' AS phrase
+    FROM (SELECT row, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs)),
+mentions AS (SELECT * FROM phrases JOIN names ON starts_with(phrase, name))
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT row, doc_id, len(words) AS n_words FROM docs) LEFT JOIN mentions USING (row)
+GROUP BY row, doc_id, n_words"""

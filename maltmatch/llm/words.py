@@ -22,6 +22,7 @@ def word_table(word_byte: bytes, lower: bool = False) -> bytes:
 
 NOT_SPACE = word_table(rb"[^\x20\x09-\x0D]")
 NOT_SPACE_LOWER = word_table(rb"[^\x20\x09-\x0D]", lower=True)
+ALPHANUMERIC_LOWER = word_table(rb"[0-9A-Za-z\x80-\xFF]", lower=True)
 
 
 def hash_each(values: Iterable[bytes], count: int) -> np.ndarray:

@@ -23,6 +23,11 @@ def lowered(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 
 
+def plain_words(text: str | None) -> list[str]:
+    """Lower-cased words without ASCII punctuation."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
 def quality_signals(text: str | None) -> tuple[int, ...]:
     """Words, their characters, symbols, repeated lines and words in repeated phrases."""
     words = words_of(text)
