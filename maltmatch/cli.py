@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from maltmatch.functions.scores import ASPECTS, FACTOR_WEIGHTS, NEIGHBORHOOD_WEIGHTS, Weights
 from maltmatch.operators.training import EPOCHS, SEED
 from maltmatch.plans import (
+    associations,
     blending,
     estimates,
     evaluation,
@@ -34,6 +35,7 @@ _PLANS = (
     matrix,
     similarity,
     neighborhood,
+    associations,
     training,
     serving,
     blending,

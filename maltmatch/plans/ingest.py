@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from maltmatch.operators.catalog import current_names, first_names, reconcile_names
+from maltmatch.operators.identities import merge_scores, resolve_profiles, unresolved_names
 from maltmatch.operators.ratings import CELL_KEY, with_old_rating
 from maltmatch.plans.inputs import Inputs
 from maltmatch.sources.catalog_files import read_catalog_files
@@ -69,3 +70,19 @@ def merge_catalog_names(
     inputs = Inputs(spark, data_dir)
     merged = reconcile_names(inputs.catalog(), first_names(inputs.reviews()))
     return Output(spark, out_dir).publish("merged_catalog", merged)
+
+
+def unify_rating_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish ``unified_scores``: ratings and reviews as one row of scores per person and beer.
+
+    A profile is a user if its name, apart from case and surrounding spaces, is that of exactly one
+    listed user. ``profile_owners`` maps every name as typed to its owner, and the names that match
+    no user or several are reported in ``unresolved_profiles``.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
+    reviews = inputs.reviews()
+    owners = output.publish("profile_owners", resolve_profiles(reviews, inputs.table("reviewers")))
+    output.publish("unresolved_profiles", unresolved_names(owners))
+    return output.publish("unified_scores", merge_scores(inputs.ratings(), reviews, owners))

@@ -1,6 +1,6 @@
 """DuckDB statements of the jobs in :mod:`maltmatch.plans.ingest`."""
 
-from maltmatch.plans.inputs_sql import CATALOG, MERGED_CELLS, REVIEWS
+from maltmatch.plans.inputs_sql import CATALOG, CELLS, MERGED_CELLS, REVIEWS
 
 MERGED_RATINGS = f"WITH {MERGED_CELLS} SELECT * FROM merged"
 
@@ -18,3 +18,21 @@ SELECT beer_id, coalesce(c.beer_name, r.beer_name) AS beer_name, c.beer_name AS
         WHEN catalog_name IS NOT NULL THEN 'catalog_only'
         WHEN review_name IS NOT NULL THEN 'reviews_only' ELSE 'unnamed' END AS status
 FROM catalog c FULL JOIN review_names r USING (beer_id)"""
+
+UNIFIED_SCORES = f"""
+WITH {CELLS}, {REVIEWS},
+known AS (
+    SELECT lower(trim(profile_name, ' ')) AS name, min(user_id)::VARCHAR AS known_id
+    FROM reviewers GROUP BY name HAVING count(*) = 1),
+owned AS (
+    SELECT *, 'user' AS side, user_id::VARCHAR AS id, false AS is_review FROM ratings
+    UNION ALL BY NAME
+    SELECT *, if(known_id IS NULL, 'profile', 'user') AS side, coalesce(known_id, name) AS id,
+        true AS is_review
+    FROM (SELECT *, lower(trim(profile_name, ' ')) AS name FROM rated_reviews)
+    LEFT JOIN known USING (name))
+SELECT side, id, beer_id, overall, aroma, appearance, palate, taste,
+    count(*) FILTER (NOT is_review) OVER cell AS n_ratings,
+    count(*) FILTER (is_review) OVER cell AS n_reviews
+FROM owned WINDOW cell AS (PARTITION BY side, id, beer_id)
+QUALIFY row_number() OVER (cell ORDER BY is_review DESC, seq DESC) = 1"""

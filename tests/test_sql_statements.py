@@ -3,6 +3,8 @@
 import pytest
 
 from maltmatch.plans import (
+    associations,
+    associations_sql,
     blending,
     blending_sql,
     evaluation,
@@ -31,6 +33,7 @@ STATEMENTS = {
     ingest.merge_new_ratings: ingest_sql.MERGED_RATINGS,
     ingest.catalog_from_reviews: ingest_sql.CATALOG_FROM_REVIEWS,
     ingest.merge_catalog_names: ingest_sql.MERGED_CATALOG,
+    ingest.unify_rating_sources: ingest_sql.UNIFIED_SCORES,
     quality.validate_requests: quality_sql.REQUEST_STATUS,
     quality.audit_rating_quality: quality_sql.QUALITY_AUDIT,
     matrix.weighted_ratings: matrix_sql.WEIGHTED_RATINGS,
@@ -56,6 +59,7 @@ STATEMENTS = {
     neighborhood.preference_sensitivity: neighborhood_sql.PREFERENCE_SENSITIVITY,
     neighborhood.refresh_recommendations: neighborhood_sql.LIST_MOVES,
     neighborhood.walk_recommendations: neighborhood_sql.WALK_LISTS,
+    associations.recommend_by_rules: associations_sql.RULE_LISTS,
     training.sgd_step: training_sql.AVERAGED_STEP,
     training.fit_bias_baseline: training_sql.BIAS_BASELINE,
     serving.predict_ratings: serving_sql.PREDICTED_RATINGS,
@@ -90,6 +94,8 @@ def test_a_cross_join_behind_a_published_table_is_caught(spark):
 @pytest.mark.parametrize(
     "job",
     [
+        ingest.unify_rating_sources,
+        associations.recommend_by_rules,
         quality.audit_rating_quality,
         matrix.matrix_summary,
         neighborhood.answer_item_requests,
