@@ -107,7 +107,8 @@ def test_reranked_lists_are_published_for_everyone(spark, odd_dir):
     output, cells = Output(spark), cells_of(odd_dir)
     lists = to_pandas(blending.learn_hybrid_ranker(spark, odd_dir, output.folder))
     assert_lists_of_untried_beers(lists, cells, set(cells.user_id))
-    assert output.table("ranker_weights").read().count() == 1
+    [weights] = output.table("ranker_weights").read().collect()
+    assert 0 < weights.shortlist_recall <= 1
 
 
 def test_a_beer_that_only_the_factor_model_likes_can_be_listed(spark, odd_dir):
@@ -122,6 +123,9 @@ def test_a_beer_that_only_the_factor_model_likes_can_be_listed(spark, odd_dir):
     assert set(favorites.merge(modelled, on="user_id").beer_id) == {777}
 
     assert not Ranker.fit(features, outcomes=cells.limit(0)).learned
+    user = int(modelled.user_id[modelled.user_id.isin(favorites.user_id)].iloc[0])
+    outcomes = spark.createDataFrame([(user, 777, -9.0), (user, 778, 5.0)], [*CELL, "rating"])
+    assert Ranker.fit(features, outcomes).shortlist_recall == 0.5
 
 
 def test_the_backtest_predicts_each_quarter_from_its_past(spark, data_dir):
