@@ -106,7 +106,8 @@ def test_a_beer_that_avoids_all_others_costs_only_its_own_pairs(estimated):
     rng = np.random.default_rng(7)
     loner = np.arange(20_000)[:, None] % 2 == 1
     rated = loner == (np.arange(8) == 5)
-    rated[1000:1024:2, 5], rated[1000:1024:2, 6:], rated[1001:1007:2, 6] = True, False, True
+    # Twelve users, none of whom is in the first sample, tie it to five beers, and three to a sixth.
+    rated[2000:2024:2, 5], rated[2000:2024:2, 6:], rated[2001:2007:2, 6] = True, False, True
     recounted, sample_sums = [], sampled_cosine._sample_sums
 
     def watched(*arguments):
