@@ -4,8 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -26,37 +24,39 @@ def grow_tree(
     labels: np.ndarray,
     max_depth: int,
     min_leaf: int = 1,
-    strata: str | None = None,
+    leaf_cost: float = 1e-4,
 ) -> Tree:
     """Split greedily by Gini impurity. Of equally good splits, the first feature's lowest wins.
 
-    The values of the feature ``strata`` are separated first, so that each gets rules of its own.
+    A subtree is pruned unless each leaf that it adds corrects the share ``leaf_cost`` of all rows.
     """
-    verdict = bool(2 * labels.sum() > len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return verdict
-    cuts = {name: _best_cut(values, labels, min_leaf) for name, values in features.items()}
-    possible = [name for name, (impurity, _) in cuts.items() if impurity < np.inf]
-    if not possible:
-        return verdict
-    feature = strata if strata in possible else min(possible, key=lambda name: cuts[name][0])
-    threshold = cuts[feature][1]
-    goes_low = features[feature] <= threshold
-
-    def grow(side: np.ndarray) -> Tree:
-        own = {name: values[side] for name, values in features.items()}
-        return grow_tree(own, labels[side], max_depth - 1, min_leaf, strata)
-
-    low, high = grow(goes_low), grow(~goes_low)
-    return low if low == high else Split(feature, threshold, low, high)
-
-
-def decide(tree: Tree, row: Column) -> Column:
-    """The tree's verdict on a struct of features."""
+    price = leaf_cost * len(labels)
+
+    def grow(rows: np.ndarray, depth: int) -> tuple[Tree, float]:
+        """The best tree for some rows, and its errors plus the price of its leaves."""
+        own = labels[rows]
+        errors = min(own.sum(), len(own) - own.sum())
+        leaf = bool(2 * own.sum() > len(own)), errors + price
+        if depth == max_depth or errors <= price:
+            return leaf
+        cuts = {name: _best_cut(values[rows], own, min_leaf) for name, values in features.items()}
+        feature = min(cuts, key=lambda name: cuts[name][0])
+        impurity, threshold = cuts[feature]
+        if impurity == np.inf:
+            return leaf
+        goes_low = features[feature][rows] <= threshold
+        sides, costs = zip(grow(rows[goes_low], depth + 1), grow(rows[~goes_low], depth + 1))
+        return (Split(feature, threshold, *sides), sum(costs)) if sum(costs) < leaf[1] else leaf
+
+    return grow(np.arange(len(labels)), 0)[0]
+
+
+def as_sql(tree: Tree, row: str) -> str:
+    """An expression for the tree's verdict on the struct of features named ``row``."""
     if isinstance(tree, bool):
-        return F.lit(tree)
-    goes_low = row[tree.feature] <= tree.threshold
-    return F.when(goes_low, decide(tree.low, row)).otherwise(decide(tree.high, row))
+        return str(tree)
+    goes_low = f"{row}.{tree.feature} <= {tree.threshold!r}D"
+    return f"IF({goes_low}, {as_sql(tree.low, row)}, {as_sql(tree.high, row)})"
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:

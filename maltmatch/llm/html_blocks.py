@@ -1,7 +1,9 @@
 """Flattening a web page into its blocks of text, however broken the markup is."""
 
+import functools
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -30,8 +32,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNSHOWN_TAGS = frozenset(
     "button canvas iframe noscript object script select style svg template textarea title".split()
 )
-_HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
-_CONTAINERS = frozenset("article aside div footer form header main nav section td".split())
+# Elements that lay out a page. A section holds paragraphs too, but as a part of a text.
+_BOXES = frozenset("article aside body div footer form header main nav td".split())
 
 # Elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
@@ -44,7 +46,7 @@ _ENDED_BY = {
 }
 
 # How pages name the furniture around an article: by element, or by a word in a class, id or role.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot"
@@ -52,6 +54,7 @@ _FURNITURE_WORDS = frozenset(
     " popup promo rail recommended related replies reply respond share sidebar signup social"
     " sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
+_ARTICLE_TAGS = ("article", "main")
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story|main)[-_]?(body|content|text)?|content")
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _MODIFIER = re.compile(r"(has|with|no|tag|category)[-_]")
@@ -59,37 +62,80 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Element:
+    """An element of a page, with what it and its ancestors say about the text inside.
+
+    ``furniture`` is how much its own tag or names suggest page furniture, from 0 to 1, and
+    ``furniture_depth`` sums that over its ancestry. ``style`` is its tag and class.
+    """
+
+    def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
+        self.tag, self.parent, self.style = tag, parent, (tag, attrs.get("class", ""))
+        names = " ".join(attrs.get(key, "") for key in ("class", "id", "role")) if attrs else ""
+        self.furniture, self.marks_article = _hints(tag, names)
+        self.furniture_depth = self.furniture
+        self.is_box, self.n_blocks = tag in _BOXES, 0
+        self.link = tag == "a" and "href" in attrs
+        self.unshown = tag in _UNSHOWN_TAGS or "hidden" in attrs
+        self.unshown |= bool(_HIDDEN_STYLE.search(attrs.get("style", "")))
+        self._block = self._box = self._container = None
+        if parent:
+            self.furniture_depth += parent.furniture_depth
+            self.link |= parent.link
+            self.unshown |= parent.unshown
+            self._block = None if tag in _BLOCK_TAGS else parent.block
+            self._box = None if self.is_box else parent.box
+            self._container = None if self.is_box or tag == "section" else parent.container
+
+    @property
+    def block(self) -> "Element":
+        """The nearest block-level element, which may be this one."""
+        return self._block or self
+
+    @property
+    def box(self) -> "Element":
+        """The nearest box of the layout, which may be this one."""
+        return self._box or self
+
+    @property
+    def container(self) -> "Element":
+        """The nearest box or section, which may be this one."""
+        return self._container or self
+
+    def ancestry(self) -> Iterator["Element"]:
+        """This element and those around it, from the inside."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+@functools.lru_cache(maxsize=4096)
+def _hints(tag: str, names: str) -> tuple[float, bool]:
+    """The largest share of furniture words in any one name, and whether an article is marked."""
+    own = [] if tag in ("html", "body") else [n for n in names.split() if not _MODIFIER.match(n)]
+    worded = filter(None, map(_NAME_WORD.findall, own))
+    shares = [sum(w.lower() in _FURNITURE_WORDS for w in words) / len(words) for words in worded]
+    named_article = any(_ARTICLE_NAME.fullmatch(name.lower()) for name in own)
+    return max([float(tag in _FURNITURE_TAGS), *shares]), named_article or tag in _ARTICLE_TAGS
+
+
 class Block(NamedTuple):
-    """A stretch of text between block-level tags; densities are shares of its visible characters.
+    """A stretch of text between block-level tags, in the block-level ``element``.
 
-    ``article_depth`` is 2 inside an article element, 1 inside something named like main content,
-    and else 0. ``heading`` is 2 for a title and 1 for a lower heading. ``container`` numbers the
-    part of the layout that holds the block's own element.
+    ``link_density`` is a share of its visible characters, and ``holder`` is the innermost element
+    around its longest piece.
     """
 
     text: str
     words: int
     link_density: float
-    furniture_density: float
-    article_depth: int
-    heading: int
-    paragraph: int
-    container: int
-
+    element: Element
+    holder: Element
 
-class _Open(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
-
-    tag: str = ""
-    block_tag: str = ""
-    innermost: int = 0
-    container: int = 0
-    article_depth: int = 0
-    unshown: bool = False
-    link: bool = False
-    furniture: bool = False
-    # Headers and forms are furniture too, but some hold the title or even the whole article.
-    wrapper: str = ""
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -111,17 +157,15 @@ def split_blocks(html: str) -> list[Block]:
         elif tag in _RAW_TEXT_END:
             position = _RAW_TEXT_END[tag].search(html, position).start()
     splitter.text(unescape(html[position:]))
-    splitter.end_block()
-    return splitter.blocks
+    return splitter.finish()
 
 
 class _Splitter:
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._stack = [_Open()]
+        self._blocks: list[Block] = []
+        self._open = Element("", {}, None)
         self._open_tags = Counter()
-        self._containers = 0
-        self._pieces: list[tuple[str, _Open]] = []
+        self._pieces: list[tuple[str, Element]] = []
         self._after_break = False
 
     def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
@@ -129,25 +173,31 @@ class _Splitter:
             self.text(" ")
             self._after_break = True
         elif tag == "br" or tag in _BLOCK_TAGS:
-            self.end_block()
-            if tag in _ENDED_BY.get(self._stack[-1].block_tag, ()):
-                self._close(self._stack[-1].block_tag)
+            self._end_block()
+            if tag in _ENDED_BY.get(self._open.block.tag, ()):
+                self._close(self._open.block.tag)
         if tag not in _VOID_TAGS:
-            self._stack.append(self._opened(tag, attrs))
+            self._open = Element(tag, attrs, self._open)
             self._open_tags[tag] += 1
 
     def end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             if tag in _BLOCK_TAGS:
-                self.end_block()
+                self._end_block()
             self._close(tag)
 
     def text(self, data: str) -> None:
-        if data and not self._stack[-1].unshown:
-            self._pieces.append((data, self._stack[-1]))
+        if data and not self._open.unshown:
+            self._pieces.append((data, self._open))
             self._after_break &= data.isspace()
 
-    def end_block(self) -> None:
+    def finish(self) -> list[Block]:
+        self._end_block()
+        while self._open.parent:
+            self._close(self._open.tag)
+        return self._blocks
+
+    def _end_block(self) -> None:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
@@ -155,53 +205,16 @@ class _Splitter:
         if not words:
             return
         sizes = [(len(data.strip()), inside) for data, inside in pieces]
-        size = sum(n for n, _ in sizes)
-        first = next(inside for n, inside in sizes if n)
-        self.blocks.append(
-            Block(
-                text=" ".join(words),
-                words=len(words),
-                link_density=sum(n for n, at in sizes if at.link) / size,
-                furniture_density=sum(n for n, at in sizes if at.furniture or at.wrapper) / size,
-                article_depth=first.article_depth,
-                heading=_HEADINGS.get(first.block_tag, 0),
-                paragraph=int(first.block_tag == "p"),
-                container=first.container,
-            )
-        )
+        link_density = sum(n for n, at in sizes if at.link) / sum(n for n, _ in sizes)
+        _, holder = max(sizes, key=lambda piece: piece[0])
+        holder.block.n_blocks += 1
+        self._blocks.append(Block(" ".join(words), len(words), link_density, holder.block, holder))
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, and whatever was left open inside it."""
-        closed = None
-        while closed != tag:
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
-
-    def _opened(self, tag: str, attrs: dict[str, str]) -> _Open:
-        outer = self._stack[-1]
-        names = [] if tag in ("html", "body", "main") else _own_names(attrs)
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-        furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        is_main = tag == "main" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
-        is_title = tag in _HEADINGS and outer.wrapper == "header" and outer.article_depth > 0
-        hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style", "")))
-        wrapper = "" if is_title or tag in ("article", "main") else outer.wrapper
-        if tag in ("header", "form") or "header" in words:
-            wrapper = "form" if tag == "form" else "header"
-        self._containers += tag in _CONTAINERS
-        return _Open(
-            tag=tag,
-            block_tag=tag if tag in _BLOCK_TAGS else outer.block_tag,
-            innermost=self._containers if tag in _CONTAINERS else outer.innermost,
-            container=outer.innermost if tag in _BLOCK_TAGS else outer.container,
-            article_depth=2 if tag == "article" else max(outer.article_depth, int(is_main)),
-            unshown=outer.unshown or hidden or tag in _UNSHOWN_TAGS,
-            link=outer.link or (tag == "a" and "href" in attrs),
-            furniture=furniture or (outer.furniture and tag != "main"),
-            wrapper=wrapper,
-        )
-
-
-def _own_names(attrs: dict[str, str]) -> list[str]:
-    names = (name for key in ("class", "id", "role") for name in attrs.get(key, "").split())
-    return [name for name in names if not _MODIFIER.match(name)] if attrs else []
+        while True:
+            closed, self._open = self._open, self._open.parent
+            self._open.n_blocks += closed.n_blocks
+            self._open_tags[closed.tag] -= 1
+            if closed.tag == tag:
+                return

@@ -1,7 +1,8 @@
 """A small labelled table of pages, for training when there are no labelled pages at hand.
 
-The pages are made up, by combining common parts in many ways. In the parts, ``[n]`` stands for
-about n words of the article and ``{n}`` for about n words of anything else.
+The pages are made up, by combining common parts in many ways. Their markup is as unreliable as the
+web's: some name their parts, some use names that mean nothing, and some use misleading ones. In the
+parts, ``[n]`` stands for about n words of the article and ``{n}`` for about n of anything else.
 """
 
 import random
@@ -14,85 +15,173 @@ from maltmatch.llm.html_blocks import split_blocks
 
 _MAIN_WORD, _OTHER_WORD = "story", "extra"
 
-_LINKS = "<ul>" + "<li><a href>{2}</a>" * 4 + "</ul>"
+_LINKS = "<ul>" + "<li><a href>{2}</a>" * 3 + "</ul>"
 _TITLES = ("<h1>[7]</h1>",) * 5 + ("<h1>[1]</h1>", "<h1><a href>[7]</a></h1>", "<h2>[6]</h2>", "")
-_PARAGRAPHS = ("<p>[45]</p>", "<p>[80]</p>", "<p>[25] <a href>[3]</a> [15]</p>")
+_PARAGRAPHS = ("[45]", "[80]", "[30]", "[25] <a href>[3]</a> [15]")
+_PLAIN_TEXTS = ("<p>[1]", "<p>[3]", "<p>[8]", "<p>[25]", "<p>[70]", "<p>[200]")
 _OTHER_CONTENT = (
     "<p>[1]</p>",
     "<p>[7]</p>",
     "<p>[4] <a href>[5]</a></p>",
+    "<p><a href>[8]</a></p>",
     "<h2>[3]</h2><p>[40]</p>",
     "<ul><li>[3]<li>[1]<li>[12]</ul>",
     "<blockquote>[20]</blockquote>",
-    "<div>[40]</div>",
+    "<pre>[15]</pre>",
     "<table><tr><th>[1]<td>[2]</table>",
-    "<section><h2>[4]</h2><p>[50]</p><p>[35]</p></section>",
 )
+_SECTIONS = ("<h2>[4]</h2><p>[50]</p><p>[35]</p>", "<h2>[2]</h2><p>[40]</p>", "<p>[45]</p>")
 
-# Furniture as the element that marks it and its content. A plain page has a bare div instead.
+# Furniture as the element that names it, and its content.
+_TEASER = "<h3><a href>{6}</a></h3><p>{22}</p>"
 _BEFORE = (
     ("header", "<h1><a href>{2}</a></h1><p>{6}</p>" + _LINKS),
     ("header", "<h1>{2}</h1>" + _LINKS),
     ("header", "{3}"),
     ("nav", _LINKS),
+    ("nav", _LINKS * 2),
     ("div class=breadcrumbs", "<a href>{1}</a> / <a href>{2}</a> / {2}"),
-    ("div class=cookies", "<p>{24} <a href>{2}</a></p>"),
-    ("div class=advert", "{14}"),
+    ("div class=cookie-bar", "<p>{24} <a href>{2}</a></p>"),
+    ("div class=alert", "<p>{22}</p>"),
+    ("div class=advert", "{12}"),
 )
-_AFTER = (
-    ("aside", "<h3>{2}</h3><p>{22}</p>" + _LINKS),
-    ("aside", "<div><h3><a href>{6}</a></h3><p>{16}</p></div>" * 2),
+_COMMENTS = (
     ("div id=comments", "<h2>{2}</h2>" + "<div><b>{2}</b><p>{22}</p></div>" * 3),
-    ("div id=comments", "<h3>{2}</h3>" + "<div><a href>{1}</a> {2}</div><p>{18}</p>" * 3),
+    ("div id=comments", "<h3>{2}</h3>" + "<div><a href>{1}</a> {2}</div><p>{18}</p>" * 2),
+    ("div class=reply-list", "<div><p>{24}</p></div>" * 2),
+    ("div class=replies", "<p>{20}</p>" * 2),
+    ("div class=comment", "<p>{26}</p>"),
+    ("section id=comments", "<h2>{1}</h2>" + "<article><b>{2}</b><p>{30}</p></article>" * 2),
+)
+_ASIDES = (
+    ("aside", "<h3>{2}</h3><p>{22}</p>" + _LINKS),
+    ("aside", "{24}"),
     ("form", "<p>{12}</p><label>{2}</label>"),
     ("footer", "<p>{12} <a href>{2}</a></p>"),
-    ("footer", "{15}"),
+    ("footer", "{14}"),
     ("footer", _LINKS + "<p>{8}</p>"),
     ("nav", "<a href>{2}</a> <a href>{2}</a>"),
 )
-# Inside an article, only a list of links can be told from the text without any marking.
-_LINKS_WITHIN = (("div class=related", "<h3>{2}</h3>" + _LINKS), ("div class=share", _LINKS))
-_MARKED_WITHIN = (("div class=advert", "{20}"), ("p class=notice", "{30}"), *_AFTER)
-_ARTICLE_MARKS = ("article", "article", "main", "div class=content")
+_TEASERS = (
+    ("aside", f"<div>{_TEASER}</div>" * 2),
+    ("div class=related", f"<article>{_TEASER}</article>" * 2),
+    ("article", _TEASER),
+    ("article", "<h2>{5}</h2><p>{20}</p>"),
+    ("article", "<p>{18}</p>"),
+)
+_INTERRUPTIONS = (
+    ("div class=related", "<h3>{2}</h3>" + _LINKS),
+    ("ul class=share-buttons", _LINKS[4:-5]),
+    ("div class=advert", "{14}"),
+)
+# These would pass for article text if it were not for their names.
+_NAMED_ONLY = ("<p class=notice>{30}</p>", "<div class=promo><p>{50}</p></div>", "<p id=ad>{8}</p>")
 
+_ARTICLE_MARKS = ("article", "article", "main", "div class=content", "div", "div", "div class=c7")
+_MISLEADING_MARKS = ("article class='story share-on'", "div class='text replies-allowed'")
+_MISLEADING_WRAPPERS = ("div class='page menu-left'", "div id=ads-on", "form", "div class=rail")
+_SECTION_NAMES = ("section", "section", "section id=related-work", "section id=social-life")
 
-def example_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
-    """``(html, text)`` for pages that mark their article, their furniture, both or neither."""
-    chance = random.Random(seed)
 
-    def words(match: re.Match) -> str:
-        count = max(round(int(match[2]) * chance.lognormvariate(0, 0.4)), 1)
-        return " ".join([_MAIN_WORD if match[1] == "[" else _OTHER_WORD] * count)
+def example_pages(spark: SparkSession, n_pages: int = 2000, seed: int = 0) -> DataFrame:
+    """``(html, text)``, where each line of ``text`` is a block of the page's article."""
+    return spark.createDataFrame(example_table(n_pages, seed))
 
-    pages = [re.sub(r"([\[{])(\d+)[\]}]", words, _layout(chance)) for _ in range(n_pages)]
+
+def example_table(n_pages: int, seed: int) -> pa.Table:
+    chance = random.Random(seed)
+    pages = [_Page(chance).html() for _ in range(n_pages)]
     texts = [
         "\n".join(block.text for block in split_blocks(page) if block.text.startswith(_MAIN_WORD))
         for page in pages
     ]
-    return spark.createDataFrame(pa.table({"html": pages, "text": texts}))
-
-
-def _layout(chance: random.Random) -> str:
-    marks_article, marks_furniture = chance.random() < 0.5, chance.random() < 0.5
-
-    def furniture(parts: tuple[tuple[str, str], ...], most: int) -> list[str]:
-        chosen = chance.sample(parts, chance.randint(0, most))
-        return [_element(tag if marks_furniture else "div", content) for tag, content in chosen]
+    return pa.table({"html": pages, "text": texts})
+
+
+class _Page:
+    def __init__(self, chance: random.Random):
+        self._chance = chance
+        self._named_share = chance.choice((0, 0, 0.6, 1, 1))
+
+    def html(self) -> str:
+        chance = self._chance
+        before, after = self._furniture(_BEFORE, 3), self._furniture(_COMMENTS + _ASIDES * 2, 3)
+        for teaser in self._furniture(_TEASERS, 1):
+            chance.choice((before, after, after)).insert(chance.randint(0, 2), teaser)
+        article = self._article() if chance.random() < 0.97 else ""
+        # A stray paragraph can be told from the text only if that is enclosed.
+        if article.endswith(("</article>", "</main>")) and chance.random() < 0.25:
+            chance.choice((before, after)).insert(0, "<p>{18}</p>")
+        parts = [*before, article, *after]
+        if chance.random() < 0.1:
+            column = chance.choice(("td", "div class=column"))
+            parts = [_element(column, _content(part)) for part in parts]
+        elif chance.random() < 0.4:
+            start, end = chance.randint(0, len(before)), chance.randint(len(before) + 1, len(parts))
+            wrapper = chance.choice(("div", "div", *_MISLEADING_WRAPPERS))
+            parts[start:end] = [_element(wrapper, "".join(parts[start:end]))]
+        return re.sub(r"([\[{])(\d+)[\]}]", self._words, "".join(parts))
+
+    def _words(self, match: re.Match) -> str:
+        count = max(round(int(match[2]) * self._chance.lognormvariate(0, 0.4)), 1)
+        return " ".join([_MAIN_WORD if match[1] == "[" else _OTHER_WORD] * count)
 
-    # Unless it is marked, an article needs a few paragraphs to be told from its surroundings.
-    n_paragraphs = chance.choice((0, 0, 1, 5) if marks_article else (2, 3, 6))
-    body = chance.choices(_PARAGRAPHS, k=n_paragraphs)
-    body += chance.choices(_OTHER_CONTENT, k=chance.randint(not body, 3))
-    body += furniture(_LINKS_WITHIN + _MARKED_WITHIN * marks_furniture, 1 + marks_furniture)
-    chance.shuffle(body)
-    shapes = ["<div>%s%s</div>", "<div>%s%s</div>", "%s<div>%s</div>", "%s%s"]
-    if marks_article:
-        mark = chance.choice(_ARTICLE_MARKS)
-        inner = ("%s%s", "<header>%s</header><div>%s</div>", "%s%s<div><p>[5]</div>")
-        shapes = ["%s" + _element(mark, "%s"), *[_element(mark, shape) for shape in inner]]
-    article = chance.choice(shapes) % (chance.choice(_TITLES), "".join(body))
-    return "".join([*furniture(_BEFORE, 3), article, *furniture(_AFTER, 3)])
+    def _furniture(self, parts: tuple[tuple[str, str], ...], most: int) -> list[str]:
+        def opening(named: str) -> str:
+            if self._chance.random() < self._named_share or named == "article":
+                return named
+            tag = "ul" if named.startswith("ul") else "div"
+            return self._chance.choice((tag, f"{tag} class=c{self._chance.randrange(6)}"))
+
+        chosen = self._chance.sample(parts, self._chance.randint(0, most))
+        return [_element(opening(named), content) for named, content in chosen]
+
+    def _article(self) -> str:
+        chance = self._chance
+        mark = chance.choice(_ARTICLE_MARKS + _MISLEADING_MARKS)
+        if chance.random() < 0.3:
+            lines = chance.choices(_PLAIN_TEXTS, k=chance.choice((1, 1, 2, 3, 5, 12)))
+            return _element(mark, chance.choice(_TITLES[:6]) + "".join(lines))
+
+        ending = "".join(self._furniture(_COMMENTS * 2 + _ASIDES, 1))
+        shapes = [
+            *[_element(mark, "%s%s" + ending)] * 4,
+            _element(mark, "<header>%s</header><div>%s</div>" + ending),
+            _element(mark, "<div>%s</div>%s" + ending),
+            _element(mark, "%s<div class=c8>%s</div>" + ending),
+            "%s" + _element(mark, "%s"),
+            "%s%s",
+        ]
+        return chance.choice(shapes) % (chance.choice(_TITLES), self._body())
+
+    def _body(self) -> str:
+        chance, style = self._chance, self._chance.random()
+        texts = chance.choices(_PARAGRAPHS, k=chance.choice((2, 3, 3, 6)))
+        if style < 0.08:
+            opening = chance.choice(("section", "div class=c9"))
+            return "".join(_element(opening, chance.choice(_SECTIONS)) for _ in texts)
+        if style < 0.14:
+            return "".join(f"<div class=c9>{text}</div>" for text in texts)
+        if style < 0.18:
+            return "<br><br>".join(texts)
+
+        parts = [f"<p>{text}</p>" for text in texts]
+        extras = chance.choices(_OTHER_CONTENT, k=chance.randint(0, 3))
+        extras += self._furniture(_INTERRUPTIONS, 1)
+        if chance.random() < 0.3:
+            extras.append(_element(chance.choice(_SECTION_NAMES), chance.choice(_SECTIONS)))
+        if chance.random() < 0.3 * self._named_share:
+            extras.append(chance.choice(_NAMED_ONLY))
+        for extra in extras:
+            parts.insert(chance.randint(0, len(parts)), extra)
+        return "".join(parts)
 
 
 def _element(opening: str, content: str) -> str:
     return f"<{opening}>{content}</{opening.split()[0]}>"
+
+
+def _content(part: str) -> str:
+    """A part without the element around it, if it is just one box."""
+    box = re.fullmatch(r"<(div|article|main)[^>]*>((?:(?!<\1).)*)</\1>", part)
+    return box[2] if box else part

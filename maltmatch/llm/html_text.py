@@ -1,39 +1,25 @@
 """Extracting the main text of web pages by shallow features (Kohlschütter et al., 2010).
 
-A page is a flat sequence of text blocks. A decision tree keeps or drops each by the word count and
-link density of the block and its two neighbours, helped by what the markup says where it says
-anything. The tree runs as an expression over each page's array of blocks, so nothing is shuffled.
+A page is a flat sequence of text blocks. A decision tree keeps or drops each by the word counts and
+link densities of the block and of its neighbours, near and far. No rule stands beside the tree: it
+learns from the labels how far the markup's own hints can be trusted. The tree runs as an expression
+over each page's array of blocks, so nothing is shuffled.
 """
 
-from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from maltmatch.llm.batches import per_text
-from maltmatch.llm.decision_tree import Tree, decide, grow_tree
+from maltmatch.llm.batches import offsets_of, per_text, struct_of
+from maltmatch.llm.decision_tree import Tree, as_sql, grow_tree
 from maltmatch.llm.documents import other_columns, whole_text
-from maltmatch.llm.html_blocks import Block, split_blocks
+from maltmatch.llm.html_features import Features, describe_page
 
-_BLOCK = pa.struct(
-    {
-        "text": pa.string(),
-        "words": pa.int32(),
-        "link_density": pa.float64(),
-        "furniture_density": pa.float64(),
-        "heading": pa.int32(),
-        "paragraph": pa.int32(),
-        # 1 in what the page marks most clearly as its article, -1 outside, 0 if it marks nothing.
-        "in_article": pa.int32(),
-        # The words of the block's container that could be article text, also relative to the most.
-        "container_words": pa.float64(),
-        "container_share": pa.float64(),
-    }
-)
-_NEIGHBOR_FEATURES = ("words", "link_density")
+FEATURES = Features._fields
 
 
 @dataclass(frozen=True)
@@ -42,84 +28,56 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 3
+        cls,
+        labelled: DataFrame,
+        max_blocks: int = 100_000,
+        max_depth: int = 14,
+        min_leaf: int = 3,
+        features: Collection[str] = FEATURES,
     ) -> "MainTextExtractor":
         """Train on pages ``(html, text)``, where each line of ``text`` is a block to keep.
 
         The sample is bounded: of more than ``max_blocks`` blocks, a hash picks that many. Pages
         with a null ``text`` are unlabelled, and without any labelled block the tree keeps nothing.
+        The tree may use any of the ``features``.
         """
         blocks = labelled.where(F.col("text").isNotNull()).select(
             F.split("text", "\n").alias("lines"), F.explode(text_blocks("html")).alias("block")
         )
         sample = (
-            blocks.select(F.array_contains("lines", F.col("block.text")).alias("label"), "block")
-            .orderBy(F.xxhash64("block"), "label")
+            blocks.select(F.array_contains("lines", F.col("block.text")).alias("label"), "block.*")
+            .withColumn("text", F.xxhash64("text", *features))
+            .orderBy("text", "label")
             .limit(max_blocks)
-            .select("label", "block.*")
-            .drop("text")
             .toArrow()
         )
-        features = {name: sample[name].to_numpy() for name in sample.column_names}
-        labels = features.pop("label")
-        return cls(grow_tree(features, labels, max_depth, min_leaf, strata="in_article"))
+        values = {name: sample[name].to_numpy() for name in features}
+        return cls(grow_tree(values, sample["label"].to_numpy(), max_depth, min_leaf))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``: the main blocks of each row's whole ``html``, one to a line.
 
         Character references are decoded, and white space inside a block becomes one space. A null
-        or empty page, or one without an article, gives the empty text. Every row is kept, repeated
-        or not, with all its columns except one already named ``text``.
+        or empty page, or one without an article, gives the empty text. A very long or deeply nested
+        one is read in full, in linear time. Every row is kept, repeated or not, with all its
+        columns except one already named ``text``.
         """
-        main = F.filter(text_blocks("html"), lambda block: decide(self.tree, block))
-        text = F.array_join(main["text"], "\n")
-        return pages.select(*other_columns(pages, ["text"]), text.alias("text"))
+        blocks = pages.select(*other_columns(pages, ["text"]), text_blocks("html").alias("text"))
+        main = F.expr(f"filter(text, _block -> {as_sql(self.tree, '_block')})")
+        return blocks.withColumn("text", F.array_join(main["text"], "\n"))
 
 
 def text_blocks(html: str) -> Column:
-    """The blocks of the column ``html``, each with its own features and those of its neighbours."""
-
-    def with_neighbors(blocks: Column) -> Column:
-        def described(block: Column, index: Column) -> Column:
-            neighbors = [
-                F.coalesce(F.get(blocks, index + step)[name], F.lit(0)).alias(f"{side}_{name}")
-                for side, step in (("previous", -1), ("next", 1))
-                for name in _NEIGHBOR_FEATURES
-            ]
-            return F.struct(*[block[name].alias(name) for name in _BLOCK.names], *neighbors)
-
-        return F.transform(blocks, described)
-
+    """The blocks of the column ``html``, each with its ``text`` and its ``FEATURES``."""
+    fields = ", ".join(f"{name}: double" for name in FEATURES)
     source = F.make_valid_utf8(whole_text(html))
-    blocks = per_text(_split, from_arrow_type(pa.list_(_BLOCK)), source)
-    return F.transform(F.array(blocks), with_neighbors)[0]
-
-
-def _split(pages: pa.Array) -> pa.Array:
-    return pa.array([_page_blocks(html) for html in pages.to_pylist()], pa.list_(_BLOCK))
-
-
-def _page_blocks(html: str) -> list[dict]:
-    blocks = split_blocks(html)
-    prose = [block for block in blocks if block.furniture_density < 1 and block.link_density < 1]
-    clearest = max((block.article_depth for block in prose), default=0)
+    return per_text(_described, f"array<struct<text: string, {fields}>>", source)
 
-    def container(block: Block) -> tuple:
-        """A marked article is one container, however it is divided, and furniture is apart."""
-        part = block.article_depth >= clearest if clearest else block.container
-        return part, block.furniture_density < 1
 
-    words = Counter()
-    for block in prose:
-        if block.article_depth == clearest:
-            words[container(block)] += block.words * (1 - block.link_density)
-    fullest = max(words.values(), default=1)
-    return [
-        block._asdict()
-        | {
-            "in_article": clearest and (1 if block.article_depth >= clearest else -1),
-            "container_words": words[container(block)],
-            "container_share": words[container(block)] / fullest,
-        }
-        for block in blocks
-    ]
+def _described(sources: pa.Array) -> pa.Array:
+    pages = list(map(describe_page, sources.to_pylist()))
+    texts = pa.array([text for page in pages for text, _ in page], pa.string())
+    values = np.array([features for page in pages for _, features in page], float)
+    columns = dict(zip(FEATURES, values.reshape(-1, len(FEATURES)).T, strict=True))
+    bounds = pa.array(offsets_of(list(map(len, pages))), pa.int32())
+    return pa.ListArray.from_arrays(bounds, struct_of(text=texts, **columns))

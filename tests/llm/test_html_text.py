@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from maltmatch.llm import reports
-from maltmatch.llm.decision_tree import Split, grow_tree
+from maltmatch.llm.decision_tree import Split, as_sql, grow_tree
 from maltmatch.llm.html_blocks import split_blocks
 from maltmatch.llm.html_examples import example_pages
-from maltmatch.llm.html_text import MainTextExtractor
+from maltmatch.llm.html_text import FEATURES, MainTextExtractor, text_blocks
 from tests.helpers import assert_same_rows, plan_of, read_pandas
 from tests.llm.odd_texts import LONG_TEXT, prose, with_clashes
 
@@ -37,6 +38,24 @@ LAYOUTS = [
     ARTICLE,
 ]
 
+# Layouts whose tags and names point the wrong way, with the blocks that follow the usual article.
+TEASER = f"<article><h3>Read on</h3><p>{OTHER}</p></article>"
+LINK = "The whole report of the committee"
+MISLEADING = {
+    f'<div class="layout sidebar-right"><article>{ARTICLE}</article></div>': [],
+    f'<article class="post comments-open">{ARTICLE}</article>': [],
+    f"<form>{MENU}<div class=content>{ARTICLE}</div></form>": [],
+    f"<main>{ARTICLE}</main><div>{TEASER}</div>": [],
+    f"{TEASER}<div>{ARTICLE}</div>": [],
+    f'<article>{ARTICLE}<section id="market-share"><p>{FIRST}</section></article>': [FIRST],
+    f"<article>{ARTICLE}<p><a href=/r>{LINK}</a></p><p>{FIRST}</p></article>": [LINK, FIRST],
+    f"<article>{ARTICLE}<div class=kommentare><p>{OTHER}</p></div></article>": [],
+}
+FRAMES = ("%s", f"<body><nav>{MENU}</nav>%s<footer>By us, 2020</footer></body>")
+
+COUNTED_FEATURES = [name for name in FEATURES if name.endswith(("words", "link_density", "share"))]
+NEAR_FEATURES = [name for name in FEATURES if name.startswith(("words", "link", "prev", "next"))]
+
 
 @pytest.fixture(scope="module")
 def extractor(spark) -> MainTextExtractor:
@@ -77,6 +96,45 @@ def test_unseen_layouts_give_just_the_article(spark, extractor):
     assert "Exchange" not in plan_of(found)
 
 
+def test_misleading_tags_and_names_are_overruled(spark, extractor):
+    expected = {
+        frame % layout: "\n".join([TITLE, FIRST, SHORT, LAST, *more])
+        for layout, more in MISLEADING.items()
+        for frame in FRAMES
+    }
+    assert dict(extractor.extract(pages(spark, expected)).collect()) == expected
+
+
+@pytest.fixture(scope="module")
+def bare_blocks(spark):
+    """Labelled blocks of held-out pages, with no names and a div for every semantic element."""
+    unnamed = F.regexp_replace("html", r" (class|id)=('[^']*'|[^ >]*)", "")
+    semantic = "(article|aside|footer|form|header|main|nav|section)>"
+    plain = F.regexp_replace(unnamed, semantic, "div>")
+    held_out = example_pages(spark, 400, seed=99).withColumn("html", plain)
+    blocks = held_out.select(F.inline(text_blocks("html")))
+    return blocks.withColumn("label", F.col("text").startswith("story")).cache()
+
+
+def accuracy(tree, blocks, zeroed=()) -> float:
+    features = [F.lit(0).alias(name) if name in zeroed else name for name in FEATURES]
+    judged = blocks.select("label", F.struct(*features).alias("block"))
+    return judged.agg(F.expr(f"avg(int(label = {as_sql(tree, 'block')}))")).first()[0]
+
+
+def test_word_counts_and_neighbours_decide_where_the_markup_is_silent(extractor, bare_blocks):
+    assert bare_blocks.where("furniture + shared_furniture + abs(marked) > 0").isEmpty()
+    full = accuracy(extractor.tree, bare_blocks)
+    assert full >= 0.9
+    assert accuracy(extractor.tree, bare_blocks, zeroed=NEAR_FEATURES) < full - 0.01
+    assert accuracy(extractor.tree, bare_blocks, zeroed=COUNTED_FEATURES) < 0.75
+
+
+def test_word_counts_and_link_densities_alone_make_a_good_tree(spark, bare_blocks):
+    shallow = MainTextExtractor.fit(example_pages(spark, 800), features=COUNTED_FEATURES)
+    assert accuracy(shallow.tree, bare_blocks) >= 0.9
+
+
 def test_odd_pages(spark, extractor):
     long_page = f"<article><p>{LONG_TEXT}"
     expected = [(source, "") for source in (None, "", MENU, MENU)]
