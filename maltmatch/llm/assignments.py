@@ -6,9 +6,11 @@ language a text is in: ``name = "value"``, ``"name": "value"``, ``name: value``,
 ``name=${OTHER}`` and ``<name>value</name>``. It also reads what assigns without an operator:
 ``setName("value")``, ``put("name", "value")``, ``#define NAME "value"``, ``ENV NAME value``,
 ``--name value``, the password in a URL, and an entry made of a ``name`` and a ``value``. A value
-may continue over several lines, as an expression or as a block.
+may continue over several lines, as an expression or as a block. It may be a list, be unpacked into
+several names, or have other names interpolated into its strings.
 """
 
+import bisect
 import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -22,6 +24,7 @@ _STATEMENT = re.compile(
     r"""(?: [^\r\n]+
     | (?<=[\\=+(]) \r?\n (?=[ \t])
     | (?<=["']) \r?\n (?=[ \t]+[+"'])
+    | (?<=[\[,]) \r?\n (?=[ \t]+["'])
     )+""",
     re.VERBOSE,
 )
@@ -31,6 +34,19 @@ _BLOCK_START = re.compile(
     rf"""[ \t]*(?:\w+ )?(?P<name>[\w.-]+) *(?:: *[|>][+-]?|= *(?:["']{{3}}|`)(?:{_ARMOUR})?) *"""
 )
 _BLOCK_LINE = re.compile(rf"""\r?\n[ \t]*(?:{_ARMOUR}|(?!---)([^\s:"'`]+))(?=["'`\r\n]|\Z)""")
+_LIST_START = re.compile(r"[ \t]*(?P<name>[\w.-]+): *")
+_LIST_ITEM = re.compile(
+    r"""\r?\n[ \t]*- +(?P<quote>["']?)(?P<value>[^\s:="']+=*)(?P=quote)(?=[\r\n]|\Z)"""
+)
+_SEVERAL_NAMES = re.compile(
+    r"[ \t]*(?:[a-z]+ )?[(\[]?(?P<names>[\w.$]+(?: *, *[\w.$]+)+)[)\]]? *:?=(?![=>])"
+)
+_COMMA = re.compile(r"""["'`]?\s*,""")
+# Where any string takes a name's value, and where a format string does.
+_FIELD = r"\{ ?([\w.]*)(?:[^{}\w.][^{}]*)?\}"
+_HOLE = re.compile(rf"[$#]{_FIELD}|\$?\{{{_FIELD}\}}|(?<![\w$])\$([A-Z][A-Z_]+)\b")
+_FORMAT_HOLE = re.compile(_FIELD)
+_FORMAT_OPENINGS = ('f"', "f'", '$"')
 _TOKEN = re.compile(
     r"""
       (?<!\w) [bfru]{0,2} (?P<quote>["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
@@ -55,113 +71,138 @@ _SETTER = re.compile(r"(?:set|Set|with|With)[A-Z_]\w*")
 _KEYED_CALL = re.compile(r"define|env|fetch|put|[gs]et\w*", re.IGNORECASE)
 
 
-class Binding(NamedTuple):
-    """The ``value`` that ``name`` gets, and the ``(start, end)`` of each literal that is in it."""
-
-    name: str
-    sensitivity: float
-    value: str
-    quoted: bool
-    literals: list[tuple[int, int]]
-
+class Token(NamedTuple):
+    """Offsets count code points. In a value, the kind is ``string``, ``bare`` or ``variable``."""
 
-class _Token(NamedTuple):
     kind: str
     text: str
     start: int
     end: int
 
 
-_Assignment = tuple[str, list[_Token]]
-_NOTHING = _Token("", "", 0, 0)
-
-
-def sensitive_bindings(text: str, sensitivity: Callable[[str], float]) -> list[Binding]:
-    """The literals of ``text`` that reach a sensitive name, directly or through other names.
-
-    A name stands for its latest earlier assignment, or else for its first later one, as in
-    configuration files. A literal is bound once, to the most sensitive name it reaches, which
-    keeps long chains and cycles linear. Offsets count code points.
-    """
-    assignments = _with_entries_joined(_all_assignments(text), sensitivity)
-    scope = {name: index for index, (name, _) in reversed(list(enumerate(assignments)))}
-    unclaimed: dict[int, list[_Token | int]] = {}
-    for index, (name, terms) in enumerate(assignments):
-        unclaimed[index] = [t if t.kind == "string" else scope.get(t.text, t) for t in terms]
-        scope[name] = index
-
-    weights = {name: sensitivity(name) for name in scope}
-    targets = [(weights[name], i, name) for i, (name, _) in enumerate(assignments) if weights[name]]
-    bindings = []
-    for weight, index, name in sorted(targets, reverse=True):
-        literals, pending = [], [index]
-        while pending:
-            term = pending.pop()
-            if isinstance(term, int):
-                pending += reversed(unclaimed.pop(term, []))
-            elif term.kind != "variable" and term.text:
-                literals.append(term)
-        if literals:
-            kinds, parts, starts, ends = zip(*literals, strict=True)
-            spans = list(zip(starts, ends, strict=True))
-            bindings.append(Binding(name, weight, "".join(parts), "string" in kinds, spans))
-    return bindings
-
-
-def _all_assignments(text: str) -> Iterator[_Assignment]:
+class Assignment(NamedTuple):
+    """The ``terms`` that are joined into a name's value, or that are the elements of its list."""
+
+    name: str
+    terms: list[Token]
+    is_list: bool = False
+
+
+_NOTHING = Token("", "", 0, 0)
+
+
+def read_assignments(text: str, sensitivity: Callable[[str], float]) -> list[Assignment]:
+    """All assignments of a text, in order and in time linear in its length."""
+    found = []
+    for name, terms, is_list in _with_entries_joined(_all_assignments(text), sensitivity):
+        pieces = [piece for term in terms for piece in _pieces(text, term)]
+        found.append(Assignment(_OWNER.sub("", name), pieces, is_list))
+    return found
+
+
+def _pieces(text: str, term: Token) -> Iterator[Token]:
+    """A term, with the names that are interpolated into a string split from its literal parts."""
+    start = term.start
+    if term.kind == "string":
+        prefixed = text.endswith(_FORMAT_OPENINGS, 0, start)
+        holes = _FORMAT_HOLE if prefixed or text.startswith(".format(", term.end + 1) else _HOLE
+        for hole in holes.finditer(text, start, term.end):
+            yield Token("string", text[start : hole.start()], start, hole.start())
+            yield Token("variable", _OWNER.sub("", hole[hole.lastindex]), *hole.span())
+            start = hole.end()
+    yield term if start == term.start else Token("string", text[start : term.end], start, term.end)
+
+
+def _all_assignments(text: str) -> Iterator[Assignment]:
     for statement in _STATEMENT.finditer(text):
         start, end = statement.span()
         if opening := _BLOCK_START.fullmatch(text, start, end):
-            yield _OWNER.sub("", opening["name"]), list(_block_lines(text, end))
+            yield Assignment(opening["name"], list(_block_lines(text, end)))
+        elif opening := _LIST_START.fullmatch(text, start, end):
+            yield Assignment(opening["name"], list(_list_items(text, end)), is_list=True)
         else:
             yield from _assignments(text, start, end)
 
 
-def _block_lines(text: str, position: int) -> Iterator[_Token]:
+def _list_items(text: str, position: int) -> Iterator[Token]:
+    while item := _LIST_ITEM.match(text, position):
+        position = item.end()
+        yield Token("string" if item["quote"] else "bare", item["value"], *item.span("value"))
+
+
+def _block_lines(text: str, position: int) -> Iterator[Token]:
     while line := _BLOCK_LINE.match(text, position):
         position = line.end()
         if line[1]:
-            yield _Token("string", line[1], *line.span(1))
+            yield Token("string", line[1], *line.span(1))
 
 
 def _with_entries_joined(
-    assignments: Iterable[_Assignment], sensitivity: Callable[[str], float]
-) -> list[_Assignment]:
+    assignments: Iterable[Assignment], sensitivity: Callable[[str], float]
+) -> list[Assignment]:
     """Read a sensitive ``name`` or ``key``, and the ``value`` right after it, as one assignment."""
     joined = []
-    for name, terms in assignments:
-        if name.lower() == "value" and joined:
-            field, label = joined[-1]
+    for assignment in assignments:
+        if assignment.name.lower() == "value" and joined:
+            field, label, _ = joined[-1]
             if field.lower() in ("name", "key") and len(label) == 1 and sensitivity(label[0].text):
-                joined[-1] = label[0].text, terms
+                joined[-1] = assignment._replace(name=label[0].text)
                 continue
-        joined.append((name, terms))
+        joined.append(assignment)
     return joined
 
 
-def _assignments(text: str, start: int, end: int) -> Iterator[_Assignment]:
+def _assignments(text: str, start: int, end: int) -> Iterator[Assignment]:
     """Each name assigned within one statement, with the terms that are joined into its value."""
     if not _MARK.search(text, start, end):
         return
     tokens = []
     for match in _TOKEN.finditer(text, start, end):
         kind = match.lastgroup
-        tokens.append(_Token(kind, match[kind], *match.span(kind)))
+        tokens.append(Token(kind, match[kind], *match.span(kind)))
         if kind in ("element", "url_password"):
-            yield match["tag"] or kind, [tokens[-1]._replace(kind="string")]
+            yield Assignment(match["tag"] or kind, [tokens[-1]._replace(kind="string")])
 
-    consumed = start
+    consumed, several = start, _SEVERAL_NAMES.match(text, start, end)
     for at, token in enumerate(tokens):
         if token.kind == "string":
             # Connection strings and command lines hold assignments of their own.
             yield from _assignments(text, token.start, token.end)
         elif token.start >= consumed and (name := _target(text, tokens, at)):
-            terms = list(_terms(text, tokens, at + 1, end))
-            consumed = terms[-1].end if terms else consumed
-            yield _OWNER.sub("", name), terms
+            unpacked = several and several.end() == token.end
+            names = re.findall(r"[\w.]+", several["names"]) if unpacked else [name]
+            for assignment in _assigned(names, text, tokens, at + 1, end):
+                consumed = assignment.terms[-1].end if assignment.terms else consumed
+                yield assignment
+
+
+def _assigned(
+    names: list[str], text: str, tokens: list[Token], at: int, line_end: int
+) -> list[Assignment]:
+    """What the names get from the value at a token: an element each, a list, or one expression."""
+    opening = _token_at(tokens, at)
+    bracketed = opening.kind == "other" and opening.text in "[({"
+    if bracketed or len(names) > 1:
+        elements = list(_elements(text, tokens, at + bracketed, line_end))
+        if len(elements) > 1 and len(names) > 1:
+            return list(map(Assignment, names, elements))
+        if bracketed and (len(elements) > 1 or opening.text != "("):
+            return [Assignment(names[-1], [term for own in elements for term in own], is_list=True)]
+    return [Assignment(names[-1], list(_terms(text, tokens, at, line_end)))]
+
+
+def _elements(text: str, tokens: list[Token], at: int, line_end: int) -> Iterator[list[Token]]:
+    """The terms of each expression in a run with commas between, up to any further assignment."""
+    while _token_at(tokens, at + 1).kind != "operator":
+        if not (terms := list(_terms(text, tokens, at, line_end))):
+            return
+        yield terms
+        if not (comma := _COMMA.match(text, terms[-1].end, line_end)):
+            return
+        at = bisect.bisect_left(tokens, comma.end(), key=lambda token: token.start)
 
 
-def _target(text: str, tokens: list[_Token], at: int) -> str | None:
+def _target(text: str, tokens: list[Token], at: int) -> str | None:
     """The name, if any, that is given the expression after a token."""
     token = tokens[at]
     if token.kind == "word":
@@ -178,11 +219,11 @@ def _target(text: str, tokens: list[_Token], at: int) -> str | None:
     return None
 
 
-def _token_at(tokens: list[_Token], index: int) -> _Token:
+def _token_at(tokens: list[Token], index: int) -> Token:
     return tokens[index] if 0 <= index < len(tokens) else _NOTHING
 
 
-def _terms(text: str, tokens: list[_Token], at: int, line_end: int) -> Iterator[_Token]:
+def _terms(text: str, tokens: list[Token], at: int, line_end: int) -> Iterator[Token]:
     """The literals and names of the expression at a token, up to anything that is not constant."""
     while at < len(tokens):
         token, following = tokens[at], _token_at(tokens, at + 1)
@@ -194,15 +235,17 @@ def _terms(text: str, tokens: list[_Token], at: int, line_end: int) -> Iterator[
         elif bare := _BARE_VALUE.match(text, token.start, line_end):
             if text.startswith(("(", "["), bare.end()):
                 # A call or a lookup is no constant, so it stands as a variable that has no value.
-                yield _Token("variable", "()", *bare.span())
+                yield Token("variable", "()", *bare.span())
                 return
-            yield _Token("bare", _OWNER.sub("", bare[0]), *bare.span())
+            yield Token("bare", _OWNER.sub("", bare[0]), *bare.span())
             if bare.end() > token.end:
                 return
         else:
             return
-        if following[:2] == ("other", "+"):
+        if following[:2] == ("other", "+") or (token.kind, following.text) == ("string", "%"):
             at += 2
+        elif token.kind == "string" and text.startswith(".format(", token.end + 1):
+            at += 4
         elif _token_at(tokens, at + 2).kind == "operator":
             return
         elif token.kind == following.kind != "word":

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from maltmatch.llm.assignments import ASSIGNMENT_MARK, Binding, sensitive_bindings
+from maltmatch.llm.assignments import ASSIGNMENT_MARK, read_assignments
 from maltmatch.llm.batches import per_text
 from maltmatch.llm.documents import other_columns, whole_text
+from maltmatch.llm.folding import score_literals
 
 # The kinds that a pattern alone establishes: its last group is the secret, if it has this length.
 PATTERNS = {
@@ -31,7 +32,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "literal")
 
-# How surely a name holds a secret, by the words that it ends in.
+# How surely a name holds a secret, by the words in it.
 SENSITIVE_NAMES = {
     r"pass(word|wd|phrase|code)|\bp(wd?|ass)": 1.0,
     r"secret|credentials?": 1.0,
@@ -40,29 +41,19 @@ SENSITIVE_NAMES = {
     r"token|\bauth(orization)?": 0.7,
     r"\b(key|salt|cookie)": 0.5,
 }
+# Words that, later in a name, say where a secret is kept, what it is like or how to ask for it.
+_DESCRIPTIVE_WORDS = frozenset(
+    "algorithm arn column count description dir endpoint env error expires expiry field file"
+    " filename format header help hint id input kind label len length limit location max message"
+    " method min mode msg name param path pattern placeholder policy prefix prompt provider rate"
+    " ref regex required reset rule rules size strength text timeout title ttl type uri url var"
+    " version".split()
+)
 THRESHOLD = 0.5
 MASK = "[REDACTED]"
 
-# Values that only stand in for a secret.
-_PLACEHOLDER = (
-    r"(?i)^(none|null|true|false|undefined|required|password|(.)\2*)$"
-    r"|change_?me|example|placeholder|redacted|your[_ -]|^[<%]|[$#]?\{.*\}"
-)
-_CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-
-_RANGE = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_MATCH = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
-_BINDING = pa.struct(
-    {
-        "name": pa.string(),
-        "sensitivity": pa.float64(),
-        "value": pa.string(),
-        "quoted": pa.bool_(),
-        "literals": pa.list_(_RANGE),
-    }
-)
-_LEXED = pa.struct({"matches": pa.list_(_MATCH), "bindings": pa.list_(_BINDING)})
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def find_secrets(
@@ -71,11 +62,11 @@ def find_secrets(
     """Add ``secrets``: the ``(kind, start, end)`` of every secret in each row's whole ``text``.
 
     Offsets count code points and the end is exclusive. Spans are ordered by start and then as in
-    :data:`KINDS`; those of different kinds may overlap. A ``literal`` is part of a value that
-    scores at least ``threshold``, and is left out if a pattern has found the very same span.
+    :data:`KINDS`; those of different kinds may overlap. A ``literal`` scores at least ``threshold``
+    in its best use, and is left out if a pattern has found the very same span.
 
-    A null or empty text has no secrets. Every row is kept, repeated or not, with all its columns
-    except one already named ``secrets``.
+    A null or empty text has no secrets. A very long text or value is read in full, in linear time.
+    Every row is kept, repeated or not, with all its columns except one already named ``secrets``.
     """
     return docs.select(*other_columns(docs, ["secrets"]), _secrets(names, threshold))
 
@@ -97,70 +88,57 @@ def redact_secrets(
     return found.select(F.inline(F.array(F.col("row").withField("text", text))))
 
 
-def plausibility(value: Column, quoted: Column) -> Column:
-    """From 0 to 1, how much an assigned value resembles a secret rather than code or prose."""
-    classes = sum(value.rlike(members).cast("int") for members in _CHARACTER_CLASSES)
-    strength = 0.3 * quoted.cast("int") + F.length(value) / 40 + 0.15 * classes
-    unknown_name = ~quoted & value.rlike(r"^[\p{L}_.-]+[!:]?$")
-    sentence = F.regexp_count(value, F.lit(r"\s")) > 1
-    unlikely = (F.length(value) < 6) | value.rlike(_PLACEHOLDER) | unknown_name | sentence
-    return F.when(unlikely, 0.0).otherwise(F.least(strength, F.lit(1.0)))
-
-
 def name_sensitivity(name: str, names: Mapping[str, float] = SENSITIVE_NAMES) -> float:
-    """The weight of a name in any of the usual spellings, such as ``dbPassword`` or ``API_KEY``."""
-    words = " ".join(_NAME_WORD.findall(name)).lower()
-    return max((w for ending, w in names.items() if re.search(f"({ending})$", words)), default=0.0)
+    """The weight of a name in any of the usual spellings, such as ``dbPassword`` or ``API_KEY``.
+
+    A plural, or further words as in ``DB_PASSWORD_PROD``, cost a sure name little and a vague one
+    much. A later word like ``file`` or ``length`` makes it a name for something about a secret.
+    """
+    words, best = " ".join(_NAME_WORD.findall(name)).lower(), 0.0
+    for pattern, weight in names.items():
+        if last := re.fullmatch(rf".*(?:{pattern})(?P<rest>s?\b.*)", words):
+            if _DESCRIPTIVE_WORDS.isdisjoint(last["rest"].split()):
+                best = max(best, 0.9 * weight**2 if last["rest"] else weight)
+    return best
 
 
 def _secrets(names: Mapping[str, float], threshold: float, in_bytes: bool = False) -> Column:
-    def is_secret(binding: Column) -> Column:
-        return binding.sensitivity * plausibility(binding.value, binding.quoted) >= threshold
-
-    def spans(lexed: Column) -> Column:
-        matched = F.transform(lexed.matches, lambda match: match.dropFields("kind"))
-        literals = F.flatten(F.filter(lexed.bindings, is_secret).literals)
-        kind = F.lit(KINDS.index("literal")).alias("kind")
-        added = F.transform(
-            F.array_except(literals, matched), lambda span: F.struct(span.start, kind, span.end)
-        )
-        return F.transform(
-            F.sort_array(F.concat(lexed.matches, added)),
-            lambda s: F.struct(F.get(F.lit(list(KINDS)), s.kind).alias("kind"), s.start, s.end),
-        )
-
-    lex = functools.partial(_lex, names=dict(names), in_bytes=in_bytes)
-    lexed = per_text(lex, from_arrow_type(_LEXED), F.make_valid_utf8(whole_text()))
-    return F.transform(F.array(lexed), spans)[0].alias("secrets")
-
-
-def _lex(texts: pa.Array, names: Mapping[str, float], in_bytes: bool) -> pa.Array:
+    scan = functools.partial(_scan, names=dict(names), threshold=threshold, in_bytes=in_bytes)
+    return per_text(scan, from_arrow_type(_SPANS), F.make_valid_utf8(whole_text())).alias("secrets")
+
+
+def _scan(
+    texts: pa.Array, names: Mapping[str, float], threshold: float, in_bytes: bool
+) -> pa.Array:
     def holding(pattern: str) -> list[tuple[int, str]]:
         """Arrow's automaton skips the texts without a match far faster than Python would."""
         rows = np.flatnonzero(pc.match_substring_regex(texts, pattern))
         return list(zip(rows.tolist(), texts.take(rows).to_pylist(), strict=True))
 
-    matches, bindings = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-    for kind, (pattern, length) in enumerate(PATTERNS.values()):
+    found = [[] for _ in range(len(texts))]
+    for kind, (pattern, length) in PATTERNS.items():
         for row, text in holding(pattern):
-            found = (m.span(m.lastindex) for m in re.finditer(pattern, text, re.ASCII))
-            matches[row] += [(start, kind, end) for start, end in found if end - start >= length]
+            spans = (m.span(m.lastindex) for m in re.finditer(pattern, text, re.ASCII))
+            found[row] += [(kind, start, end) for start, end in spans if end - start >= length]
+
+    sensitivity = functools.cache(functools.partial(name_sensitivity, names=names))
     for row, text in holding(ASSIGNMENT_MARK):
-        bindings[row] = sensitive_bindings(text, functools.partial(name_sensitivity, names=names))
-    lexed = list(zip(matches, bindings, strict=True))
-    if in_bytes:
-        lexed = [_in_bytes(texts[row], *own) if any(own) else own for row, own in enumerate(lexed)]
-    return pa.array(lexed, _LEXED)
+        scores = score_literals(read_assignments(text, sensitivity), sensitivity)
+        spans = scores.keys() - {span[1:] for span in found[row]}
+        found[row] += [("literal", *span) for span in spans if scores[span] >= threshold]
+
+    for row, spans in enumerate(found):
+        spans.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+        if spans and in_bytes:
+            found[row] = _in_bytes(texts[row], spans)
+    return pa.array(found, _SPANS)
 
 
-def _in_bytes(text: pa.StringScalar, matches: list[tuple], bindings: list[Binding]) -> tuple:
-    """The same findings, at offsets that count UTF-8 bytes instead of code points."""
+def _in_bytes(text: pa.StringScalar, spans: list[tuple]) -> list[tuple]:
+    """The same spans, at offsets that count UTF-8 bytes instead of code points."""
     data = np.frombuffer(text.as_buffer(), np.uint8)
     at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    return (
-        [(at[start], kind, at[end]) for start, kind, end in matches],
-        [b._replace(literals=[(at[i], at[j]) for i, j in b.literals]) for b in bindings],
-    )
+    return [(kind, at[start], at[end]) for kind, start, end in spans]
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
