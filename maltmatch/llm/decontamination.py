@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from maltmatch.functions.arrays import to_lists
 from maltmatch.llm.batches import batch_slices, expand, runs_of, scramble, struct_of
+from maltmatch.llm.columns import once
 from maltmatch.llm.documents import KEY_TYPE, keyed, whole_text, without_documents
-from maltmatch.llm.words import Words, word_table
+from maltmatch.llm.words import ALPHANUMERIC_LOWER, Words
 from maltmatch.operators.skew import salted_join
 from maltmatch.workspace import materialize
 
@@ -31,7 +32,8 @@ SHINGLE_WORDS = 3
 FILTER_BITS_PER_SHINGLE = 1024
 MAX_FILTER_BITS = 1 << 27
 
-_ALPHANUMERIC = word_table(rb"[0-9A-Za-z\x80-\xFF]", lower=True)
+# A long document's occurrences are verified and merged by different tasks, so many words each.
+STRETCH_WORDS = 4096
 
 
 def find_contamination(
@@ -45,13 +47,14 @@ def find_contamination(
 
     Words are runs of anything but ASCII punctuation, controls and space, with A-Z lower-cased.
     A window is ``window_words`` consecutive words of a benchmark item ``(item_id, text)``, or the
-    whole of a shorter item. ``hits`` are the word ranges ``(start, end)`` at which a window occurs,
+    whole of a shorter item. ``hits`` are the merged word ranges ``(start, end)`` of its windows,
     ``n_hit`` counts the words in them, and ``item_ids`` are those items' ids, sorted as strings.
 
     An occurrence may differ in ``max_mismatches`` words, or in as many as still leave a window one
     whole shingle. Null and empty texts have no words. Items that share an id count as one, and a
     null ``item_id`` hits words without being listed. Repeated rows each get the same result, a
     null ``doc_id`` is like any other, other columns are ignored, and either table may be empty.
+    A very long text is searched in full, and the work grows with its occurrences plus the items.
     """
     if window_words < 1 or max_mismatches < 0:
         raise ValueError("a window needs a word or more, and mismatches cannot be negative")
@@ -64,19 +67,13 @@ def find_contamination(
     scanned = materialize(_scan(texts, _ShingleFilter.of(prefixes, max_filter_bits), window_words))
 
     candidates = scanned.select("doc", "n_words", F.inline("sightings"))
-    occurrences = _verified(salted_join(candidates, prefixes, ["shingle"], "doc"))
-    owners = windows.select("window", "item_id").distinct()
-    found = (
-        salted_join(materialize(occurrences), owners, ["window"], "doc")
-        .groupBy("doc")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
+    stretch = F.struct("doc", F.expr(f"position DIV {STRETCH_WORDS}"))
+    occurrences = materialize(_verified(salted_join(candidates, prefixes, ["shingle"], stretch)))
+    found = _hit_ranges(occurrences).join(_items_hit(occurrences, windows), "doc")
     report = scanned.select("doc", "n_words").join(found, "doc", "left")
     report = report.withColumns({name: F.nvl(name, F.array()) for name in ("hits", "item_ids")})
-    return report.select("doc", "n_words", _covered("hits").alias("n_hit"), "hits", "item_ids")
+    n_hit = F.expr("aggregate(hits, 0L, (total, hit) -> total + hit.end - hit.start) AS n_hit")
+    return report.select("doc", "n_words", n_hit, "hits", "item_ids")
 
 
 def drop_contaminated(
@@ -136,7 +133,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
-            words = Words(batch["text"], _ALPHANUMERIC)
+            words = Words(batch["text"], ALPHANUMERIC_LOWER)
             vocabulary, codes = words.hashed()
             lengths = np.minimum(words.counts, window_words)
             for length in np.unique(lengths[lengths > 0]).tolist():
@@ -163,7 +160,7 @@ def _corpus_counts(texts: DataFrame, wanted: _ShingleFilter) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
-            _, _, hashes = wanted.sightings(Words(batch["text"], _ALPHANUMERIC))
+            _, _, hashes = wanted.sightings(Words(batch["text"], ALPHANUMERIC_LOWER))
             shingles, bounds = runs_of(np.sort(hashes))
             yield pa.record_batch({"shingle": shingles, "uses": np.diff(bounds)})
 
@@ -189,7 +186,7 @@ def _scan(texts: DataFrame, wanted: _ShingleFilter, window_words: int) -> DataFr
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
-            words = Words(batch["text"], _ALPHANUMERIC)
+            words = Words(batch["text"], ALPHANUMERIC_LOWER)
             text, first, hashes = wanted.sightings(words)
             origin = words.bounds[text]
             around = np.maximum(first - max(window_words - SHINGLE_WORDS, 0), origin)
@@ -224,14 +221,37 @@ def _verified(candidates: DataFrame) -> DataFrame:
     return aligned.where(occurs).selectExpr("doc", "window", "start", "start + size(words) AS end")
 
 
-def _covered(ranges: str) -> Column:
-    """The size of the union of ``(start, end)`` ranges that are sorted by their start."""
-    return F.expr(
-        f"aggregate({ranges}, named_struct('total', 0L, 'reach', 0L), (sofar, hit) -> named_struct("
-        " 'total', sofar.total + greatest(hit.end - greatest(hit.start, sofar.reach), 0),"
-        " 'reach', greatest(hit.end, sofar.reach)), sofar -> sofar.total)"
+def _hit_ranges(occurrences: DataFrame) -> DataFrame:
+    """``(doc, hits)``. Each stretch is merged on its own, so only whole ranges are gathered."""
+    return (
+        occurrences.groupBy("doc", F.expr(f"start DIV {STRETCH_WORDS}"))
+        .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("hits"))
+        .groupBy("doc")
+        .agg(_merged(F.flatten(F.collect_list("hits"))).alias("hits"))
     )
 
 
+def _merged(ranges: Column) -> Column:
+    """The union of ``(start, end)`` ranges, as ranges that do not touch, in order.
+
+    With starts and ends sorted apart, the union has a gap wherever a start exceeds the end before.
+    """
+
+    def union(both: Column) -> Column:
+        starts, ends = both[0], both[1]
+        first = F.filter(starts, lambda start, i: F.nvl(start > F.get(ends, i - 1), F.lit(True)))
+        last = F.filter(ends, lambda end, i: F.nvl(F.get(starts, i + 1) > end, F.lit(True)))
+        return F.arrays_zip(first.alias("start"), last.alias("end"))
+
+    return once(F.array(F.sort_array(ranges.start), F.sort_array(ranges.end)), union)
+
+
+def _items_hit(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc, item_ids)``. A window's items are looked up once, however often a document has it."""
+    present = materialize(occurrences.select("doc", "window").distinct())
+    owned = salted_join(present, windows.select("window", "item_id").distinct(), ["window"], "doc")
+    return owned.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _strings(phrases: Iterable[bytes]) -> pa.Array:
     return pa.array(list(phrases), pa.binary()).view(pa.string())
