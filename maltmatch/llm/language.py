@@ -26,7 +26,6 @@ MIN_MARGIN = 0.02
 CHUNK_BYTES = 4096
 
 _LEVEL = 5
-_PASSAGES_PER_TEXT = 8
 _LETTER = r"\p{L}"
 _LETTER_BYTES = word_table(rb"[a-z\x80-\xFF]")
 
@@ -44,18 +43,21 @@ class LanguageIdentifier:
         excerpts: int = 1024,
         excerpt_chars: int = 100,
         max_languages: int = 512,
+        excerpts_per_text: int = 8,
     ) -> "LanguageIdentifier":
         """Build the dictionaries from the rows that have a ``lang`` and a ``text`` with a letter.
 
         The sample is bounded: for each language, up to ``excerpts`` different passages of at most
         ``excerpt_chars`` characters, chosen by a hash of their content, so neither row order nor
-        copies matter. More than ``max_languages`` languages raise an error.
+        copies matter. A text offers up to ``excerpts_per_text`` of them, evenly spaced over its
+        whole length, which keeps a few long texts from filling a dictionary. More than
+        ``max_languages`` languages raise an error.
         """
         texts = labelled.where(F.col("lang").isNotNull()).select(
             F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text")
         )
         stretches = F.ceil(F.length("text") / excerpt_chars)
-        stride = F.ceil(stretches / _PASSAGES_PER_TEXT) * excerpt_chars
+        stride = F.ceil(stretches / excerpts_per_text) * excerpt_chars
         starts = F.sequence(F.lit(1), F.length("text"), stride.cast("int"))
         cut = F.transform(starts, lambda start: F.substring("text", start, excerpt_chars))
         passages = texts.where("text != ''").select("lang", F.explode(cut).alias("passage"))
@@ -80,7 +82,8 @@ class LanguageIdentifier:
         row is ``rejected`` if it is below ``min_margin``. A tie goes to the first language by name,
         and a sole language competes with no dictionary at all. A null text or one without a letter
         is ``und`` with margin 0 and always rejected, as is every text if no language was learned.
-        Every row is kept, with its other columns except those named like the three.
+        A very long text is encoded in full, chunk by chunk. Every row is kept, with its other
+        columns except those named like the three.
         """
         languages = sorted(self.dictionaries)
         contents = [self.dictionaries[language] for language in languages]
@@ -110,6 +113,11 @@ class LanguageIdentifier:
         return self.identify(wrapped, min_margin).where("NOT rejected").select("row.*")
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that could have a language at all."""
+    return docs.where(whole_text().rlike(_LETTER))
+
+
 def _letters(texts: pa.Array) -> Words:
     """Case, digits and ASCII punctuation tell styles apart rather than languages, so they go."""
     return Words(pc.utf8_lower(texts), _LETTER_BYTES)

@@ -1,6 +1,8 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 
 from maltmatch.llm import reports
 from maltmatch.llm.language import LanguageIdentifier
@@ -34,6 +36,36 @@ def test_clear_texts_are_named_and_the_others_rejected(spark, identifier):
     assert to_pandas(found).margin.between(0, 1).all()
 
 
+def plain_size(text: str, content: bytes) -> int:
+    """The bytes that a text's letters take against one dictionary, encoded 4,096 at a time."""
+    letters = b"".join(w + b" " for w in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=4096, dict_size=len(content), write_content_size=False
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    encoder = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    return sum(len(encoder.compress(letters[i : i + 4096])) for i in range(0, len(letters), 4096))
+
+
+def test_winner_and_margin_match_a_plain_loop(spark, identifier):
+    mixes = [(a, b, n, m) for a in SYLLABLES for b in SYLLABLES for n in (1, 900) for m in (0, 700)]
+    texts = [f"{prose(n, n, a)} 42, {prose(m, m, b)}" for a, b, n, m in mixes] + ["xyz", "日本語"]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        sizes = [(plain_size(text, own), lang) for lang, own in identifier.dictionaries.items()]
+        (best, lang), (second, _) = sorted(sizes)[:2]
+        expected.append((doc_id, lang, 1 - best / second, 1 - best / second < 0.02))
+    assert {row[3] for row in expected} == {False, True}
+    assert_same_rows(identifier.identify(documents(spark, texts)).drop("text"), expected)
+
+
+def test_one_long_text_offers_as_many_passages_as_it_is_allowed(spark):
+    docs = documents(spark, [prose(1, 3000)], lang=["aa"])
+    few, many = (LanguageIdentifier.fit(docs, excerpts_per_text=n) for n in (2, 1000))
+    assert len(few.dictionaries["aa"]) <= 2 * 101 and len(many.dictionaries["aa"]) > 10_000
+
+
 def test_a_narrow_margin_drops_the_row_and_changes_no_other(spark, identifier):
     docs = with_clashes(documents(spark, ["日本語の文章です。" * 9, prose(1, 30)], [1, None]), "rejected")
     assert_same_rows(identifier.drop_rejected(docs), docs.where("doc_id IS NULL").toArrow())
