@@ -2,46 +2,76 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the
 ``documents`` and ``benchmark`` tables, and works on all that the stage before it kept. Every stage
-but the last returns the columns of ``documents``.
+but the last returns the columns that it was given, extra ones included whatever their names. All
+read whole texts of any length, treat a null ``doc_id`` like any other, and leave an empty table
+empty.
 """
 
 import argparse
+import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltmatch.llm.decontamination import drop_contaminated
 from maltmatch.llm.documents import read_corpus_table
-from maltmatch.llm.language import LanguageIdentifier
+from maltmatch.llm.language import LanguageIdentifier, with_letters
 from maltmatch.llm.reports import pack_for_training
 from maltmatch.llm.secret_scan import redact_secrets
 from maltmatch.llm.simhash import drop_near_duplicates
 from maltmatch.session import create_session
-from maltmatch.workspace import materialize, release
+from maltmatch.workspace import materialize_result, release
+
+log = logging.getLogger(__name__)
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no language compresses clearly best."""
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    """Drop documents without a letter, and those that no language compresses clearly best.
+
+    Null and empty texts go, and so does a tie between languages. Repeated rows share their fate. A
+    row with a null ``lang`` is judged but not learned from. If no language can be learned at all,
+    nothing can be judged: a warning is logged and every document with a letter stays.
+    """
+    identifier = LanguageIdentifier.fit(docs)
+    if identifier.dictionaries:
+        return identifier.drop_rejected(docs)
+    log.warning("no language could be learned, so every document with a letter is kept")
+    return with_letters(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row: that with the smallest id."""
+    """Of each group of near copies, keep one row: that with the smallest id.
+
+    A null id is the smallest, and a digest of the text settles equal ids. Repeated rows become one.
+    Null, empty and blank texts are all copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Null and empty texts stay. Each row is judged by its own text, so repeated rows share their fate
+    and rows that only share an id do not.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` the length of what remains."""
+    """Keep every document, with its secrets masked and ``n_chars`` the length of what remains.
+
+    A null text stays null, as does its length, an empty one stays empty, and repeated rows stay.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, each with its place in a sequence."""
+    """Tokenize the documents and return their pieces, each with its place in a sequence.
+
+    A null or empty text is just the end token, a long one is cut over several sequences, and
+    repeated rows are each packed. Other columns are ignored.
+    """
     return pack_for_training(docs)
 
 
@@ -57,11 +87,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order, writing each result as Parquet to the shared checkpoint folder.
 
-    An empty table, or one of which nothing is kept, gives no pieces.
+    Only the latest result is kept; a stage's own scratch tables are freed as soon as it is written.
+    An empty table, or one of which nothing is kept, gives no pieces. A corpus that has text but no
+    language labels is refused before any work is done, since it would pass unfiltered.
     """
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), []
+    lettered = with_letters(docs)
+    if lettered.where("lang IS NOT NULL").isEmpty() and not lettered.isEmpty():
+        raise ValueError("no document has both a text and a lang to learn the languages from")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, functools.partial(stage, spark, docs, sf_dir))
         release(*stored)
         stored = [docs]
     return docs

@@ -1,14 +1,18 @@
 """The pipeline, on made-up documents with a made-up credential."""
 
+import posixpath
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from maltmatch.filesystem import Location
 from maltmatch.llm.reports import TOKENIZER_FILE
-from maltmatch.workspace import materialize
-from tests.llm.odd_texts import documents, prose, with_clashes
+from maltmatch.workspace import materialize, scratch_folder, scratch_scope
+from tests.helpers import assert_same_rows
+from tests.llm.odd_texts import LONG_TEXT, documents, prose, with_clashes
 
 QUESTION = prose(900, 25)
 SECRET = "0123abcd" * 5
@@ -54,9 +58,40 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(
     assert unpacked == {i: [*tokenizer.encode(text).ids, 1] for i, text in expected.items()}
 
 
+def test_every_stage_has_a_result_for_odd_rows(spark, tables, data_folder, tokenizer_dir):
+    long = f"{LONG_TEXT} {QUESTION} token={SECRET}"
+    rows = [(1, None), (2, ""), (3, long), (4, CLEAN[0]), (4, CLEAN[0]), (None, CLEAN[1])]
+    ids, texts = zip(*rows)
+    docs = documents(spark, texts, ids, lang=[None, "aa", "aa", "aa", "aa", "bb"], n_chars=ids)
+    docs, folder = with_clashes(docs, "secrets", "n_hit", "leader"), data_folder(**tables)
+    masked = [(doc_id, text and text.replace(SECRET, "[REDACTED]")) for doc_id, text in rows]
+    results = [rows[2:], [rows[0], rows[2], *rows[4:]], rows[:2] + rows[3:], masked]
+
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for (_, stage), expected in zip(filters, results, strict=True):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id", "text"), expected)
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
+    sizes = {i: ids.count(i) * (len(tokenizer.encode(text or "").ids) + 1) for i, text in rows}
+    assert dict(pack(spark, docs, folder).groupBy("doc_id").sum("length").collect()) == sizes
+
+
+def test_an_unlabelled_corpus_is_never_dropped_in_silence(spark, data_folder, caplog):
+    docs = documents(spark, [CLEAN[0], "123", None], lang=pa.nulls(3, pa.string()))
+    folder = data_folder(documents=docs)
+    with pytest.raises(ValueError, match="lang"):
+        corpus_pipeline.run(spark, folder)
+    kept = corpus_pipeline.keep_clear_languages(spark, docs, folder)
+    assert_same_rows(kept, [(0, CLEAN[0], None)])
+    assert "no language could be learned" in caplog.text
+
+
 def test_a_whole_run_packs_what_all_stages_keep(spark, tables, data_folder, tokenizer_dir):
-    pieces = corpus_pipeline.run(spark, data_folder(**tables))
-    assert {row.doc_id for row in pieces.collect()} == {*CLEAN, 105}
+    with scratch_scope(spark):
+        pieces = corpus_pipeline.run(spark, data_folder(**tables))
+        assert {row.doc_id for row in pieces.collect()} == {*CLEAN, 105}
+        assert len(Location(spark, posixpath.dirname(scratch_folder(spark))).children()) == 1
 
 
 def test_a_run_over_empty_tables_has_no_pieces(spark, tables, data_folder, tokenizer_dir):
