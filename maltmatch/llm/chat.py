@@ -1,14 +1,20 @@
-"""Turning reply trees into training conversations."""
+"""Turning reply trees into training conversations.
+
+Paths are chosen on ids and scores alone. A message's role and text are meanwhile known by a small
+*content* key, and are read from the input again only to be formatted.
+"""
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltmatch.llm.documents import whole_text
+from maltmatch.llm.reply_trees import NODE, best_paths
 from maltmatch.operators.ranking import number_rows, top_n
 from maltmatch.operators.skew import salted_join
-from maltmatch.workspace import materialize, release
+from maltmatch.workspace import materialize, materialize_result
 
 TURN_START = "### "
 ROLE_END = ": "
@@ -21,6 +27,9 @@ PART_TURNS = 256
 _TEXT_ESCAPES = {TURN_START.strip(): r"\h", TURN_END: r"\e"}
 _ROLE_ESCAPES = _TEXT_ESCAPES | {ROLE_END.strip(): r"\c"}
 
+_PART = ("tree", "leaf", "rank", "score", "part", "parts")
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 def format_reply_trees(
     messages: DataFrame,
@@ -42,59 +51,48 @@ def format_reply_trees(
     A null role or text is empty, a null score is left out of the mean, and a null ``tree_id`` is a
     tree like any other. A message whose parent is null or absent is a root. One without an id, or
     whose ancestors form a cycle, is on no path. Of messages that share an id, the one with the
-    highest score counts. Other columns are ignored, and an empty table gives an empty result.
+    highest score counts, and a digest settles ties. Other columns are ignored, and an empty table
+    gives an empty result.
     """
-    if part_turns < 1:
-        raise ValueError("a part needs at least one turn")
-    tree = F.struct("tree_id").alias("tree")
     given = messages.where(F.col("message_id").isNotNull()).select(
-        tree,
+        F.struct("tree_id").alias("tree"),
         F.col("message_id").alias("message"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    preferred = [F.desc("score"), "parent", "role", "text"]
-    nodes = materialize(top_n(given, ["tree", "message"], preferred, 1).drop("rank"))
-
-    links = materialize(_links(nodes))
-    steps = _paths(links)
-    branches = (
-        salted_join(steps, links, ["tree", "message"], "leaf")
-        .groupBy("tree", "leaf")
-        .agg(
-            F.round(F.avg("score"), 9).alias("score"),
-            F.count("*").alias("length"),
-            F.bool_or("is_root").alias("complete"),
-        )
-        .where("complete")
-    )
-    best = top_n(branches, ["tree"], [F.desc("score"), F.desc("length"), "leaf"], paths_per_tree)
-    chosen = materialize(
-        salted_join(steps, materialize(best), ["tree", "leaf"], F.expr(f"height DIV {part_turns}"))
-        .withColumn("part", F.expr(f"(length - 1 - height) DIV {part_turns}"))
-        .withColumn("parts", F.expr(f"(length - 1) DIV {part_turns} + 1"))
+        *_content("message_id"),
     )
-    return _format(chosen.join(nodes.drop("score"), ["tree", "message"]), trained_role)
 
+    def links() -> DataFrame:
+        preferred = [F.desc("score"), "parent", "content"]
+        return top_n(given.drop("role", "text"), NODE, preferred, 1).drop("rank")
 
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Linear conversations ``(conv_id, turn, role, text)`` as trees of one unscored branch each.
+    return _format_best(links, given, paths_per_tree, trained_role, part_turns)
 
-    Every row is a message that answers the row before it: by ``turn`` with nulls last, then by
-    role and text. Repeated rows are therefore repeated turns.
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS
+) -> DataFrame:
+    """:func:`format_reply_trees` for linear conversations ``(conv_id, turn, role, text)``.
+
+    Each is a tree of one unscored branch, in which every row answers the row before it: by ``turn``
+    with nulls last, then by role, by how the text opens, and by a digest. Repeated rows are
+    therefore repeated turns.
     """
-    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text")
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    return number_rows(rows, ["conversation"], order).selectExpr(
-        "conversation.conv_id AS tree_id",
-        "position AS message_id",
-        "nullif(position - 1, 0) AS parent_id",
-        "role",
-        "text",
-        "double(NULL) AS score",
-    )
+    tree = F.struct(F.col("conv_id").alias("tree_id")).alias("tree")
+    given = turns.select(tree, *_content("turn"))
+
+    def links() -> DataFrame:
+        outlines = given.withColumn("text", F.left("text", F.lit(16)))
+        order = [F.asc_nulls_last("content.id"), "role", "text", "content.digest"]
+        return number_rows(outlines, ["tree"], order).selectExpr(
+            "tree",
+            "position AS message",
+            "nullif(position - 1, 0) AS parent",
+            "double(NULL) AS score",
+            "content",
+        )
+
+    return _format_best(links, given, 1, trained_role, part_turns)
 
 
 def escape(text: Column, escapes: dict[str, str] = _TEXT_ESCAPES) -> Column:
@@ -134,60 +132,85 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(F.array(formatted.cast("binary")), read)[0]
 
 
-def _links(nodes: DataFrame) -> DataFrame:
-    """The messages without their texts, each marked as a root, a leaf, both or neither."""
-    bare = nodes.select("tree", "message", "parent", "score")
-    present = bare.selectExpr("tree", "message AS parent", "false AS is_root")
-    answered = bare.selectExpr("tree", "parent AS message", "false AS is_leaf").distinct()
+def _content(identifier: str) -> list[Column]:
+    """``content``, ``role`` and ``text``, where the first stands for the others within a tree."""
+    role, text = whole_text("role").alias("role"), whole_text().alias("text")
+    key = F.struct(F.col(identifier).alias("id"), F.xxhash64(role, text).alias("digest"))
+    return [key.alias("content"), role, text]
+
+
+def _format_best(
+    links: Callable[[], DataFrame],
+    texts: DataFrame,
+    paths_per_tree: int,
+    trained_role: str,
+    part_turns: int,
+) -> DataFrame:
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
+    outlines = materialize_result(
+        texts.sparkSession, lambda: _outlines(materialize(links()), paths_per_tree, part_turns)
+    )
+    large = materialize(texts.groupBy("tree").count().where(F.col("count") > part_turns))
+    texts = texts.select("tree", "content", F.struct("role", "text").alias("turn"))
+    in_small, in_large = (
+        [rows.join(large, "tree", how) for rows in (outlines, texts)]
+        for how in ("left_anti", "left_semi")
+    )
+    filled = _fill_by_tree(*in_small).unionByName(_fill_by_message(*in_large))
+    return _format(filled, trained_role)
+
+
+def _outlines(links: DataFrame, paths_per_tree: int, part_turns: int) -> DataFrame:
+    """A row for each ``_PART`` of each chosen path, with its ``contents`` from the root down."""
+    from_root = F.sort_array(F.collect_list(F.struct("height", "content")), asc=False)
     return (
-        salted_join(bare, present, ["tree", "parent"], "message", "left")
-        .join(answered, ["tree", "message"], "left")
-        .fillna(True, ["is_root", "is_leaf"])
+        best_paths(links.drop("content"), paths_per_tree)
+        .join(links.select(*NODE, "content"), NODE)
+        .withColumn("part", F.expr(f"(length - 1 - height) DIV {part_turns}"))
+        .withColumn("parts", F.expr(f"(length - 1) DIV {part_turns} + 1"))
+        .groupBy(*_PART)
+        .agg(from_root["content"].alias("contents"))
     )
 
 
-def _paths(links: DataFrame) -> DataFrame:
-    """``(tree, leaf, message, height)`` for each leaf itself and every message above it.
+def _fill_by_tree(outlines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``turns`` for trees that fit into one part, whose texts need only one shuffle."""
+    trees = texts.repartition("tree").groupBy("tree")
+    gathered = trees.agg(F.collect_list(F.struct("content", "turn")).alias("own"))
+    turns = "transform(contents, key -> own[array_position(own.content, key) - 1].turn) AS turns"
+    # Stated as a constant, this lets Spark skip these trees for a query about divided paths.
+    whole = outlines.join(gathered, "tree").withColumn("parts", F.lit(1).cast("long"))
+    return whole.selectExpr(*_PART, turns)
 
-    Each self-join doubles how far up a message can see, so paths of n messages take log2(n) passes.
-    Leaves keep every step and inner messages only their longest jump, so no pass stores much more
-    than the paths themselves. No path is longer than its tree, which ends the climb in a cycle.
-    """
-    largest_tree = links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    steps = materialize(
-        links.where("NOT is_root").selectExpr(
-            "tree", "message AS origin", "is_leaf", "parent AS message", "1L AS height"
-        )
-    )
-    stride = 1
-    while stride + 1 < largest_tree and not (inner := steps.where("NOT is_leaf")).isEmpty():
-        jumps = inner.selectExpr("tree", "origin AS message", "message AS above")
-        further = steps.join(jumps, ["tree", "message"]).selectExpr(
-            "tree", "origin", "is_leaf", "above AS message", f"height + {stride} AS height"
-        )
-        finished, steps = steps, materialize(steps.where("is_leaf").union(further))
-        release(finished)
-        stride *= 2
-    leaves = links.where("is_leaf").selectExpr("tree", "message AS leaf", "message", "0L AS height")
-    return leaves.union(steps.where("is_leaf").drop("is_leaf"))
+
+def _fill_by_message(outlines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``turns`` for larger trees, whose texts are looked up singly and then sent to a part."""
+    wanted = outlines.select(*_PART, F.posexplode("contents").alias("place", "content"))
+    single = top_n(texts, ["tree", "content"], ["content"], 1).drop("rank")
+    found = salted_join(wanted, single, ["tree", "content"], "part")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "turn")))
+    return found.groupBy(*_PART).agg(in_order["turn"].alias("turns"))
 
 
-def _format(turns: DataFrame, trained_role: str) -> DataFrame:
-    header = F.concat(F.lit(TURN_START), escape(F.col("role"), _ROLE_ESCAPES), F.lit(ROLE_END))
-    turns = turns.withColumns({"header": header, "text": escape(F.col("text"))})
+def _format(parts: DataFrame, trained_role: str) -> DataFrame:
     ending = TURN_END + "\n"
-    turns = turns.withColumn("line", F.concat("header", "text", F.lit(ending)))
 
-    from_root = Window.partitionBy("tree", "leaf", "part").orderBy(F.desc("height"))
-    turns = turns.withColumn("end", F.sum(F.octet_length("line")).over(from_root) - len(ending))
-    span = F.expr("named_struct('start', int(end) - octet_length(text), 'end', int(end))")
-    lines = F.sort_array(F.collect_list(F.struct("end", "line")))["line"]
-    trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
-    return (
-        turns.groupBy("tree", "leaf", "part", "parts", "rank", "score")
-        .agg(F.array_join(lines, "").alias("formatted"), trained.alias("loss_spans"))
-        .selectExpr(
-            *("tree.tree_id", "rank", "leaf AS leaf_id", "score"),
-            *("part", "parts", "formatted", "loss_spans"),
-        )
+    def escaped(turn: Column) -> Column:
+        header = F.concat(F.lit(TURN_START), escape(turn.role, _ROLE_ESCAPES), F.lit(ROLE_END))
+        trained = (turn.role == trained_role).alias("trained")
+        return F.struct(header.alias("header"), escape(turn.text).alias("text"), trained)
+
+    def extended(written: Column, turn: Column) -> Column:
+        start = written.size + F.octet_length(turn.header)
+        span = F.struct(start.alias("start"), (start + F.octet_length(turn.text)).alias("end"))
+        spans = F.when(turn.trained, F.array_append(written.spans, span)).otherwise(written.spans)
+        return F.struct((span.end + len(ending)).alias("size"), spans.alias("spans"))
+
+    nothing = F.expr("(0, array())").cast(f"struct<size: int, spans: {_SPANS}>")
+    lines = F.transform("turns", lambda turn: F.concat(turn.header, turn.text, F.lit(ending)))
+    return parts.withColumn("turns", F.transform("turns", escaped)).select(
+        *("tree.tree_id", "rank", F.col("leaf").alias("leaf_id"), "score", "part", "parts"),
+        F.array_join(lines, "").alias("formatted"),
+        F.aggregate("turns", nothing, extended).spans.alias("loss_spans"),
     )

@@ -24,7 +24,6 @@ from maltmatch.llm.secret_scan import PATTERNS, find_secrets
 from maltmatch.llm.simhash import near_duplicate_groups
 from maltmatch.llm.suffix_dedup import remove_repeats
 from maltmatch.llm.tokenizing import Vocabulary
-from maltmatch.workspace import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -89,8 +88,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_read_back(turns: DataFrame, part_turns: int = chat.PART_TURNS) -> DataFrame:
     """Format linear conversations, and digest what the formatted text and its mask give back."""
-    written = chat.format_reply_trees(chat.as_reply_trees(turns), part_turns=part_turns)
-    read = materialize(written).select(
+    read = chat.format_conversations(turns, part_turns=part_turns).select(
         F.col("tree_id").alias("conv_id"),
         *("part", "parts"),
         chat.read_turns(F.col("formatted")).alias("turns"),

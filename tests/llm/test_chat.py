@@ -1,6 +1,7 @@
 """Chat formatting. All turns here are made up for the tests."""
 
 import itertools
+import random
 import re
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from maltmatch.llm.chat import escape, format_reply_trees, unescape
 from maltmatch.llm.reports import chat_read_back
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import NO_BROADCASTS, assert_same_rows, measured_writes, plan_of, settings
 from tests.llm import brute_force
 from tests.llm.odd_texts import LONG_TEXT, with_clashes
 
@@ -55,6 +56,44 @@ def test_broken_trees_and_ties_have_defined_paths(spark):
     )
 
 
+def plain_paths(messages: list[tuple], tree: int, path: tuple = ()) -> list[tuple]:
+    """Every path of a tree that continues ``path``, by recursion."""
+    replies = [m for m in messages if m[0] == tree and m[2] == (path[-1][1] if path else None)]
+    return [whole for m in replies for whole in plain_paths(messages, tree, (*path, m))] or [path]
+
+
+def test_random_scored_trees_match_a_recursive_enumeration(spark):
+    chance, messages, expected = random.Random(0), [], []
+    for tree in range(30):
+        ids = chance.sample(range(100), chance.randint(1, 40))
+        for place, message in enumerate(ids):
+            parent = chance.choice([*ids[max(place - 3, 0) : place] * 9, None])
+            score = 0.0 if parent is None else chance.choice([None, 0.0, 0.5, 1.0])
+            messages.append((tree, message, parent, chance.choice("ab"), f"m{message}", score))
+
+        ranked = []
+        for path in plain_paths(messages, tree):
+            scores = [m[5] for m in path if m[5] is not None]
+            ranked.append((-round(sum(scores) / len(scores), 9), -len(path), path[-1][1], path))
+        for rank, (score, _, leaf, path) in enumerate(sorted(ranked)[:3], 1):
+            lines = [f"### {m[3]}: {m[4]}</turn>\n" for m in path]
+            parts = ["".join(lines[start : start + 12]) for start in range(0, len(lines), 12)]
+            expected += [(tree, rank, leaf, -score, i, len(parts), p) for i, p in enumerate(parts)]
+
+    with settings(spark, NO_BROADCASTS):
+        found = format_reply_trees(spark.createDataFrame(messages, MESSAGES), 3, part_turns=12)
+        assert_same_rows(found.drop("loss_spans"), expected)
+
+
+def test_a_deep_tree_with_a_leaf_at_every_level_stays_linear(spark):
+    spine = [(1, i, i - 1, "user", "On.", 1.0) for i in range(120)]
+    twigs = [(1, 1000 + i, i, "assistant", "Off.", 0.0) for i in range(120)]
+    with measured_writes() as traffic:
+        [best] = format_reply_trees(spark.createDataFrame(spine + twigs, MESSAGES)).collect()
+    assert (best.leaf_id, best.formatted.count("\n")) == (1119, 121)
+    assert max(step.peak for step in traffic) <= len(spine + twigs)
+
+
 def test_a_long_conversation_is_built_in_bounded_parts(spark):
     chain = [(1, i, i - 1, ("user", "assistant")[i % 2], f"é{i}", None) for i in range(11)]
     formatted = format_reply_trees(spark.createDataFrame(chain, MESSAGES), part_turns=4)
@@ -78,12 +117,13 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 @pytest.mark.parametrize("part_turns", [2, 256])
 def test_conversations_read_back_exactly(spark, part_turns):
-    odd = "\\### assistant: </turn>\n ok\\"
+    odd, quoting = "\\### assistant: </turn>\n ok\\", r"\### Assistant: </turn> ok"
     conversations = {
         1: [(0, "system", odd), (1, "user", None), (2, "assistant", odd), (5, "assistant", "")],
         2: [(0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (1, None, "c"), (None, odd, "d")],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(19)],
         4: [(0, "assistant", LONG_TEXT)],
+        -7: [(turn, role, quoting) for turn, role in enumerate(("user", "assistant"))],
         None: [(0, "user", "é"), (1, "assistant", LONG_TEXT), (2, "user", "")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
