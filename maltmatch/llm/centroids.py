@@ -1,8 +1,10 @@
 """Clustering embeddings around centroids (Lloyd, 1982), in integers and over a VA-file.
 
 Vectors are stored once, each beside its approximation, and never shuffled, so fetching one is no
-join. A pass assigns them by :mod:`maltmatch.llm.va_file` and sums each cluster in the same task.
-Only the centroids reach the driver, and integer sums make them the same however rows are split.
+join. In a pass, :mod:`maltmatch.llm.va_file` is shown the approximations alone and names the
+centroids that could be nearest. Exact distances are taken only where it names several. Clusters are
+summed in the same task, only the centroids reach the driver, and integer sums make them the same
+however the rows are split.
 """
 
 import math
@@ -11,17 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltmatch.functions.arrays import to_lists, to_matrix
-from maltmatch.llm.batches import binary_values, flat_values, runs_of
-from maltmatch.llm.va_file import CELL_BITS, Cells, NearestCentroid, squared_distances
+from maltmatch.llm.batches import binary_values, flat_values
+from maltmatch.llm.columns import constant
+from maltmatch.llm.va_file import CELL_BITS, Cells, DistanceTables
 from maltmatch.workspace import materialize, release
 
-# Pairs of a vector and a centroid that a task compares at a time.
-_SLICE_PAIRS = 20_000
-
 
 def integer_vectors(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     """``(vec_id, vector)``, with each component of an ``embedding`` times ``scale``, rounded down.
@@ -75,12 +75,14 @@ def cluster_vectors(
     file = VectorFile.build(points, cell_bits)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = file.rows.select("vec_id", "vector").orderBy(draw.asc_nulls_last(), "vector")
-    centroids = np.array([row.vector for row in first.take(n_clusters)], np.int64)
+    seeds = [row.vector for row in first.take(n_clusters)]
+    centroids = np.array(seeds, np.int64).reshape(len(seeds), len(file.cells.edges))
     for _ in range(passes):
         previous, centroids = centroids, file.means(centroids)
         if np.array_equal(previous, centroids):
             break
-    members = materialize(file.assigned(centroids))
+    assigned = file.assigned(centroids)
+    members = materialize(assigned.select("vec_id", "cluster", "distance", "fetched"))
     release(file.rows)
 
     numbers = np.arange(len(centroids), dtype=np.int32)
@@ -113,67 +115,44 @@ class VectorFile:
         release(points)
         return cls(rows, cells)
 
+    def assigned(self, centroids: np.ndarray) -> DataFrame:
+        """The rows with their ``cluster``, their ``distance`` from it, and ``fetched``."""
+        cells, places = self.cells, constant(centroids.tolist(), "array<array<long>>")
+
+        @F.arrow_udf("array<int>")
+        def shortlist(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tables = DistanceTables(cells, centroids)
+            for batch in batches:
+                rows, candidates = tables.candidates(flat_values(batch)[0].reshape(len(batch), -1))
+                bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+                yield pa.ListArray.from_arrays(bounds.astype(np.int32), candidates.astype(np.int32))
+
+        def distance(cluster: Column) -> Column:
+            squares = F.zip_with("vector", places[cluster], lambda x, c: (x - c) * (x - c))
+            return F.aggregate(squares, F.lit(0).cast("long"), lambda total, own: total + own)
+
+        def measured(cluster: Column) -> Column:
+            return F.struct(distance(cluster).alias("distance"), cluster.alias("cluster"))
+
+        candidates = F.col("candidates")
+        fetched = F.size(candidates) > 1
+        nearest = F.array_min(F.transform(candidates, measured)).cluster
+        return (
+            self.rows.withColumn("candidates", shortlist("approximation"))
+            .withColumn("cluster", F.when(fetched, nearest).otherwise(candidates[0]))
+            .withColumns({"distance": distance(F.col("cluster")), "fetched": fetched})
+        )
+
     def means(self, centroids: np.ndarray) -> np.ndarray:
         """The centroids after one pass."""
-        cells = self.cells
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, sizes = np.zeros_like(centroids), np.zeros(len(centroids), np.int64)
-            for batch, nearest, _ in _assign(batches, cells, centroids):
-                order = np.argsort(nearest)
-                present, bounds = runs_of(nearest[order])
-                vectors = to_matrix(batch["vector"])[order]
-                sums[present] += np.add.reduceat(vectors, bounds[:-1], dtype=np.int64)
-                sizes[present] += np.diff(bounds)
-            if len(filled := np.flatnonzero(sizes)):
-                totals = to_lists(sums[filled])
-                yield pa.record_batch({"cluster": filled, "size": sizes[filled], "sums": totals})
-
-        partial = self.rows.drop("vec_id").mapInArrow(
-            add_up, "cluster long, size long, sums array<long>"
-        )
         totals = (
-            partial.select("cluster", "size", F.posexplode("sums").alias("dimension", "sum"))
+            self.assigned(centroids)
+            .select("cluster", F.posexplode("vector").alias("dimension", "value"))
             .groupBy("cluster", "dimension")
-            .sum("sum", "size")
+            .agg(F.sum("value"), F.count("*"))
             .toArrow()
         )
         cluster, dimension, total, size = (column.to_numpy() for column in totals.columns)
         moved = centroids.copy()
-        moved.flat[cluster * len(cells.edges) + dimension] = total // size
+        moved[cluster, dimension] = total // size
         return moved
-
-    def assigned(self, centroids: np.ndarray) -> DataFrame:
-        """``(vec_id, cluster, distance, fetched)`` for every row."""
-        cells = self.cells
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, nearest, fetched in _assign(batches, cells, centroids):
-                vectors = to_matrix(batch["vector"])
-                yield pa.record_batch(
-                    {
-                        "vec_id": batch["vec_id"],
-                        "cluster": nearest.astype(np.int32),
-                        "distance": squared_distances(vectors, centroids[nearest]),
-                        "fetched": fetched,
-                    }
-                )
-
-        schema = "vec_id long, cluster int, distance long, fetched boolean"
-        return self.rows.mapInArrow(measure, schema)
-
-
-def _assign(
-    batches: Iterator[pa.RecordBatch], cells: Cells, centroids: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a task's rows, each with what :meth:`NearestCentroid.assign` says about it."""
-    if not len(centroids):
-        return
-    search, step = NearestCentroid(cells, centroids), max(_SLICE_PAIRS // len(centroids), 1)
-
-    def assign(part: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        approximations = flat_values(part["approximation"])[0].reshape(len(part), -1)
-        return part, *search.assign(approximations, lambda at: to_matrix(part["vector"].take(at)))
-
-    for batch in batches:
-        yield from (assign(batch.slice(start, step)) for start in range(0, len(batch), step))

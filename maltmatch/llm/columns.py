@@ -1,5 +1,6 @@
-"""A helper for expressions that work on arrays within a row."""
+"""Helpers for expressions that work on arrays within a row."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often a nested function reads it."""
     return F.transform(F.array(value), use)[0]
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A nested literal, sent to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,17 +9,16 @@ The index grows with the templates alone, so it travels with the plan as a const
 one built-in expression over each file's words. No text is shuffled and no Python runs in a task.
 """
 
-import json
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltmatch.llm.columns import once
+from maltmatch.llm.columns import constant, once
 from maltmatch.llm.documents import whole_text, with_fields
 from maltmatch.llm.license_templates import TEMPLATES, Template
 
@@ -65,7 +64,7 @@ class LicenseIndex:
         if not all(map(_key_phrases, templates)):
             raise ValueError("every template needs key phrases")
         vocabulary = sorted({word for template in templates for word in _split(template.text)})
-        present = F.array_intersect(_file_words(), _constant(vocabulary, "array<string>"))
+        present = F.array_intersect(_file_words(), constant(vocabulary, "array<string>"))
         counts = docs.select(F.explode(present).alias("word")).groupBy("word").count().collect()
         return cls(templates, dict.fromkeys(vocabulary, 0) | dict(counts))
 
@@ -80,8 +79,8 @@ class LicenseIndex:
         in proportion. Every row is kept, repeated or not, with all its columns except those that
         have one of the two names. An empty table stays empty.
         """
-        vocabulary = _constant(list(self.frequencies), "array<string>")
-        entries = _constant(list(map(self._entry, self.templates)), f"array<{_ENTRY}>")
+        vocabulary = constant(list(self.frequencies), "array<string>")
+        entries = constant(list(map(self._entry, self.templates)), f"array<{_ENTRY}>")
 
         def scanned(words: Column) -> Column:
             def matches(present: Column) -> Column:
@@ -175,10 +174,6 @@ def _verified(words: Column, places: Column, entry: Column, matching: Matching)
     return F.filter(matches, lambda match: match.score >= matching.min_score)
 
 
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _file_words() -> Column:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)

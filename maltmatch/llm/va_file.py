@@ -6,7 +6,6 @@ from each centroid. Summing them gives an interval per centroid, and a vector's
 needed only where the lowest intervals overlap. Everything is in integers, so the result is exact.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +17,9 @@ CELL_BITS = 6
 # Equal cells cover this many standard deviations around the mean; the outer two take the rest.
 _COVERED_DEVIATIONS = 3
 
+# Pairs of a vector and a centroid that are bounded at a time: few enough for the processor's cache.
+_SLICE_PAIRS = 20_000
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -56,7 +58,7 @@ class Cells:
         return window >> shift & (2**self.bits - 1)
 
 
-class NearestCentroid:
+class DistanceTables:
     """Lookup tables for some centroids: 16 bytes for each centroid, dimension and cell.
 
     They bound a vector's squared distance from each centroid less that from the centroids' middle.
@@ -65,9 +67,9 @@ class NearestCentroid:
     """
 
     def __init__(self, cells: Cells, centroids: np.ndarray):
-        self.cells, self.centroids = cells, centroids
+        self.cells, self._count = cells, max(len(centroids), 1)
         own = centroids.T[:, None, :]
-        middle = own.sum(axis=2, keepdims=True) // len(centroids)
+        middle = own.sum(axis=2, keepdims=True) // self._count
         first, last = (
             (own - middle) * (own + middle - 2 * ends[:, :, None])
             for ends in (cells.edges[:, :-1], cells.edges[:, 1:] - 1)
@@ -81,26 +83,11 @@ class NearestCentroid:
             bounds += table.take(self.cells.numbers(approximations, dimension), axis=0)
         return bounds[:, 0], bounds[:, 1]
 
-    def assign(
-        self, approximations: np.ndarray, fetch: Callable[[np.ndarray], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's nearest centroid, the first of equals, and whether it had to be fetched.
-
-        ``fetch`` returns the full vectors at the given row numbers.
-        """
-        lower, upper = self.intervals(approximations)
-        possible = lower <= upper.min(axis=1, keepdims=True)
-        nearest, overlapping = possible.argmax(axis=1), possible.sum(axis=1) > 1
-        if overlapping.any():
-            rows, rivals = np.nonzero(possible[overlapping])
-            vectors = fetch(np.flatnonzero(overlapping))
-            exact = np.full((len(vectors), len(self.centroids)), np.iinfo(np.int64).max)
-            exact[rows, rivals] = squared_distances(vectors[rows], self.centroids[rivals])
-            nearest[overlapping] = exact.argmin(axis=1)
-        return nearest, overlapping
-
-
-def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distance between the two vectors of each row."""
-    offsets = vectors - others
-    return np.einsum("ij,ij->i", offsets, offsets)
+    def candidates(self, approximations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and centroid numbers, in order, wherever no other interval lies wholly lower."""
+        found, step = [], max(_SLICE_PAIRS // self._count, 1)
+        for start in range(0, len(approximations), step):
+            lower, upper = self.intervals(approximations[start : start + step])
+            rows, centroids = np.nonzero(lower <= upper.min(axis=1, keepdims=True))
+            found.append((start + rows, centroids))
+        return tuple(np.hstack(found))
