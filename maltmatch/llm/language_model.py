@@ -70,7 +70,7 @@ class InterpolatedModel:
         A null text is empty and has just its end token. A row whose training condition is null is
         ``held_out``. Repeated rows are counted and scored as often as they occur, ids may be null,
         and other columns are ignored. Without training rows every token has probability 1, and an
-        empty table gives an empty result.
+        empty table gives an empty result. Every token of a very long text is counted and scored.
         """
         score = functools.partial(_score, totals=self.corpus.totals, weights=self.weights)
         scores = self.corpus.map_blocks(

@@ -106,7 +106,8 @@ def score_quality(
 
     ``accepted`` says that the posterior ``quality`` reaches ``threshold``. A null text is empty,
     and a text without words has quality 0. Repeated rows and null ids each keep their own row,
-    other columns are ignored, and an empty table gives an empty result.
+    other columns are ignored, and an empty table gives an empty result. A very long text is
+    measured in full, and only its signals leave the task.
     """
     signals = materialize(with_signals(keyed(docs)).drop("text"))
     model = fit_label_model(signals, rules)

@@ -43,7 +43,8 @@ def near_duplicate_groups(
     document with the smallest ``doc_id`` that it can reach, itself included. Texts without words
     are linked like any other. A null id leads only a group that has no other id, and equal ids
     are ordered by their digests. Repeated rows each get the same result, other columns are
-    ignored, and an empty table gives an empty result. ``segments`` affects speed only.
+    ignored, and an empty table gives an empty result. ``segments`` affects speed only. Every
+    shingle of a very long text counts, and only its fingerprint leaves the task.
     """
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(keyed(docs).select("doc", printed))

@@ -80,7 +80,8 @@ def remove_repeats(
 
     A null text is empty. A null id comes after all others, and different texts under one id are
     ordered by their digests. Repeated rows are one document, so each gets the same result. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is searched in
+    full, and its suffixes are dealt out over the buckets like any others.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW or max_fan_out < 2:
         raise ValueError(f"need a window of {MIN_WINDOW} to {MAX_WINDOW} and a fan-out above 1")
