@@ -21,11 +21,13 @@ from maltmatch.operators.link_product import (
     weighted_scores,
 )
 from maltmatch.operators.ranking import top_n
-from maltmatch.operators.similarity import HISTORY_SLICE
 from maltmatch.operators.skew import sliced_join
 from maltmatch.operators.sparse_product import terms_of
 from maltmatch.workspace import materialize
 
+# A longer history is joined to its user's targets in slices of this many cells.
+SOURCE_SLICE = 128
+
 
 def best_scores(
     histories: DataFrame,
@@ -159,7 +161,7 @@ def score_sources(targets: DataFrame, cells: DataFrame, links: DataFrame) -> Dat
     """
     rated = cells.selectExpr("user_id", "beer_id AS source_beer_id", "rating")
     links = links.selectExpr("beer_id AS source_beer_id", "neighbor_id AS beer_id", "similarity")
-    sources = sliced_join(rated, targets, "user_id", "source_beer_id", HISTORY_SLICE)
+    sources = sliced_join(rated, targets, "user_id", "source_beer_id", SOURCE_SLICE)
     return sources.join(links, ["source_beer_id", "beer_id"])
 
 

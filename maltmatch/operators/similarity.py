@@ -15,8 +15,9 @@ from maltmatch.workspace import materialize, task_count
 
 PAIR_KEY = ("beer_a", "beer_b")
 
-# A history longer than this is cut into slices, which different tasks work on.
-HISTORY_SLICE = 128
+# A history up to this length is paired within one row. Few users have more, so that looking them up
+# is usually a broadcast; theirs are cut into slices, which different tasks work on.
+HISTORY_SLICE = 512
 
 # The co-ratings of a pair of very popular beers are stored in parts of at most about this size.
 PAIR_PART_RATERS = 1_000_000
