@@ -59,12 +59,13 @@ def format_reply_trees(
         F.col("message_id").alias("message"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        *_content("message_id"),
+        *_texts("message_id"),
     )
 
     def links() -> DataFrame:
         preferred = [F.desc("score"), "parent", "content"]
-        return top_n(given.drop("role", "text"), NODE, preferred, 1).drop("rank")
+        bare = given.select(*NODE, "parent", "score", _content())
+        return top_n(bare, NODE, preferred, 1).drop("rank")
 
     return _format_best(links, given, paths_per_tree, trained_role, part_turns)
 
@@ -79,12 +80,12 @@ def format_conversations(
     therefore repeated turns.
     """
     tree = F.struct(F.col("conv_id").alias("tree_id")).alias("tree")
-    given = turns.select(tree, *_content("turn"))
+    given = turns.select(tree, *_texts("turn"))
 
     def links() -> DataFrame:
-        outlines = given.withColumn("text", F.left("text", F.lit(16)))
-        order = [F.asc_nulls_last("content.id"), "role", "text", "content.digest"]
-        return number_rows(outlines, ["tree"], order).selectExpr(
+        bare = given.select("tree", _content(), "role", F.left("text", F.lit(16)).alias("opening"))
+        order = [F.asc_nulls_last("content.id"), "role", "opening", "content.digest"]
+        return number_rows(bare, ["tree"], order).selectExpr(
             "tree",
             "position AS message",
             "nullif(position - 1, 0) AS parent",
@@ -132,11 +133,17 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(F.array(formatted.cast("binary")), read)[0]
 
 
-def _content(identifier: str) -> list[Column]:
-    """``content``, ``role`` and ``text``, where the first stands for the others within a tree."""
-    role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    key = F.struct(F.col(identifier).alias("id"), F.xxhash64(role, text).alias("digest"))
-    return [key.alias("content"), role, text]
+def _texts(identifier: str) -> list[Column]:
+    role, text = (whole_text(name).alias(name) for name in ("role", "text"))
+    return [F.col(identifier).alias("id"), role, text]
+
+
+def _content() -> Column:
+    return F.struct("id", F.xxhash64("role", "text").alias("digest")).alias("content")
+
+
+def _turn() -> Column:
+    return F.struct("role", "text").alias("turn")
 
 
 def _format_best(
@@ -152,7 +159,6 @@ def _format_best(
         texts.sparkSession, lambda: _outlines(materialize(links()), paths_per_tree, part_turns)
     )
     large = materialize(texts.groupBy("tree").count().where(F.col("count") > part_turns))
-    texts = texts.select("tree", "content", F.struct("role", "text").alias("turn"))
     in_small, in_large = (
         [rows.join(large, "tree", how) for rows in (outlines, texts)]
         for how in ("left_anti", "left_semi")
@@ -177,7 +183,7 @@ def _outlines(links: DataFrame, paths_per_tree: int, part_turns: int) -> DataFra
 def _fill_by_tree(outlines: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``turns`` for trees that fit into one part, whose texts need only one shuffle."""
     trees = texts.repartition("tree").groupBy("tree")
-    gathered = trees.agg(F.collect_list(F.struct("content", "turn")).alias("own"))
+    gathered = trees.agg(F.collect_list(F.struct(_content(), _turn())).alias("own"))
     turns = "transform(contents, key -> own[array_position(own.content, key) - 1].turn) AS turns"
     # Stated as a constant, this lets Spark skip these trees for a query about divided paths.
     whole = outlines.join(gathered, "tree").withColumn("parts", F.lit(1).cast("long"))
@@ -187,7 +193,8 @@ def _fill_by_tree(outlines: DataFrame, texts: DataFrame) -> DataFrame:
 def _fill_by_message(outlines: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``turns`` for larger trees, whose texts are looked up singly and then sent to a part."""
     wanted = outlines.select(*_PART, F.posexplode("contents").alias("place", "content"))
-    single = top_n(texts, ["tree", "content"], ["content"], 1).drop("rank")
+    keyed = texts.select("tree", _content(), _turn())
+    single = top_n(keyed, ["tree", "content"], ["content"], 1).drop("rank")
     found = salted_join(wanted, single, ["tree", "content"], "part")
     in_order = F.sort_array(F.collect_list(F.struct("place", "turn")))
     return found.groupBy(*_PART).agg(in_order["turn"].alias("turns"))

@@ -29,8 +29,10 @@ def best_paths(links: DataFrame, paths_per_tree: int) -> DataFrame:
     """
     levels = _climb(links)
     rooted = functools.reduce(DataFrame.union, (level.where("above IS NULL") for level in levels))
-    answered = links.selectExpr("tree", "parent AS message").distinct()
-    branches = rooted.join(answered, NODE, "left_anti").selectExpr(
+    answered = links.selectExpr("tree", "parent AS message", "true AS answered").distinct()
+    # Spark would push an anti-join into the union, and run it once for every level.
+    leaves = rooted.join(answered, NODE, "left").where("answered IS NULL")
+    branches = leaves.selectExpr(
         "tree", "message AS leaf", "round(try_divide(total, scored), 9) AS score", "length"
     )
     best = top_n(branches, ["tree"], [F.desc("score"), F.desc("length"), "leaf"], paths_per_tree)
