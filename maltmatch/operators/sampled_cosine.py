@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.operators.ranking import encode_ids
+from maltmatch.operators.ratings import select_users
 from maltmatch.operators.similarity import (
     PAIR_KEY,
     corated_pairs,
@@ -58,11 +59,8 @@ def sampled_similarity(
     max_error = tolerance / STANDARD_ERRORS
     beers = materialize(_planned_beers(cells, min_support, max_error))
 
-    whole = cells.join(beers.selectExpr("beer_id", "fraction = 1 AS whole"), "beer_id")
-    exact = pair_similarity(corated_pairs(whole, involving="whole"))
-    parts = [exact.withColumn("standard_error", F.lit(0.0))]
-
     thinned = beers.where("fraction < 1")
+    parts = [_exact_pairs(cells, beers).withColumn("standard_error", F.lit(0.0))]
     if thinned.count() > 1:
         draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, user_id), 11) / {2**53}")
         parts += _settled_pairs(cells.withColumn("draw", draw), thinned, min_support, max_error)
@@ -121,13 +119,13 @@ def _worthwhile(fraction: Column) -> Column:
 
 
 def _planned_beers(cells: DataFrame, min_support: int, max_error: float) -> DataFrame:
-    """``(beer_id, lowest, highest, size, fraction)`` for the beers that can be in a pair at all.
+    """``(beer_id, lowest, highest, reach, size, fraction)`` for the beers that can be in a pair.
 
-    The plan supposes a partner with as many raters and the same ratings, given independently. Such
-    a pair needs ``size`` common raters, and two beers of n raters among N users share n * n / N.
+    ``reach`` is the share of all users who rated the beer. The plan supposes a partner with the
+    same reach and ratings, given independently, and such a pair needs ``size`` common raters.
     """
     n_users = cells.agg(F.approx_count_distinct("user_id")).scalar()
-    means = [F.avg(F.pow("rating", power)).alias(f"mean_{power}") for power in range(1, 5)]
+    means = [F.expr(f"avg({' * '.join(['rating'] * n)}) AS mean_{n}") for n in range(1, 5)]
     extremes = ("lowest", "highest")
     one_rater = _Spread.of(lambda i, j: F.col(f"mean_{i}") * F.col(f"mean_{j}"), extremes, extremes)
     return (
@@ -140,12 +138,24 @@ def _planned_beers(cells: DataFrame, min_support: int, max_error: float) -> Data
             *means,
         )
         .where(F.col("n_raters") >= min_support)
+        .withColumn("reach", F.col("n_raters") / n_users)
         .withColumn("size", one_rater.growth(max_error) + min_support)
-        .withColumn("fraction", _HEADROOM * F.col("size") * n_users / F.pow("n_raters", 2))
-        .select("beer_id", *extremes, "size", _worthwhile(F.col("fraction")).alias("fraction"))
+        .withColumn("fraction", _worthwhile(_HEADROOM * F.expr("size / (n_raters * reach)")))
+        .select("beer_id", *extremes, "reach", "size", "fraction")
     )
 
 
+def _exact_pairs(cells: DataFrame, beers: DataFrame) -> DataFrame:
+    """The pairs that have a beer whose raters are all counted."""
+    marked = cells.join(beers.selectExpr("beer_id", "fraction = 1 AS whole"), "beer_id")
+    reach = beers.where("fraction = 1").agg(F.sum("reach")).first()[0] or 0
+    if reach <= _MAX_FRACTION:
+        # Most users have rated no such beer, so their histories need not be put together.
+        raters = materialize(marked.where("whole").select("user_id"))
+        marked = materialize(select_users(marked, raters))
+    return pair_similarity(corated_pairs(marked, involving="whole"))
+
+
 def _settled_pairs(
     cells: DataFrame, beers: DataFrame, min_support: int, max_error: float
 ) -> Iterator[DataFrame]:
