@@ -21,7 +21,7 @@ from maltmatch.operators.similarity import (
     PAIR_KEY,
     corated_pairs,
     cosine,
-    pair_similarity,
+    cosine_similarity,
     similarity_links,
 )
 from maltmatch.operators.training import SEED
@@ -60,7 +60,7 @@ def sampled_similarity(
     beers = materialize(_planned_beers(cells, min_support, max_error))
 
     thinned = beers.where("fraction < 1")
-    parts = [_exact_pairs(cells, beers).withColumn("standard_error", F.lit(0.0))]
+    parts = [_exact_pairs(cells, beers, min_support).withColumn("standard_error", F.lit(0.0))]
     if thinned.count() > 1:
         draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, user_id), 11) / {2**53}")
         parts += _settled_pairs(cells.withColumn("draw", draw), thinned, min_support, max_error)
@@ -145,7 +145,7 @@ def _planned_beers(cells: DataFrame, min_support: int, max_error: float) -> Data
     )
 
 
-def _exact_pairs(cells: DataFrame, beers: DataFrame) -> DataFrame:
+def _exact_pairs(cells: DataFrame, beers: DataFrame, min_support: int) -> DataFrame:
     """The pairs that have a beer whose raters are all counted."""
     marked = cells.join(beers.selectExpr("beer_id", "fraction = 1 AS whole"), "beer_id")
     reach = beers.where("fraction = 1").agg(F.sum("reach")).first()[0] or 0
@@ -153,7 +153,7 @@ def _exact_pairs(cells: DataFrame, beers: DataFrame) -> DataFrame:
         # Most users have rated no such beer, so their histories need not be put together.
         raters = materialize(marked.where("whole").select("user_id"))
         marked = materialize(select_users(marked, raters))
-    return pair_similarity(corated_pairs(marked, involving="whole"))
+    return cosine_similarity(marked, min_support, involving="whole")
 
 
 def _settled_pairs(

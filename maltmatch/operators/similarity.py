@@ -3,12 +3,14 @@
 A *pair* has ``beer_a < beer_b``. A *link* leads from ``beer_id`` to ``neighbor_id``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
+from maltmatch.operators.gram import SHARD_CELLS, Sharding
 from maltmatch.operators.ranking import number_rows, ordered_lists, top_n, with_group_size
 from maltmatch.operators.ratings import ACTIVE_RATINGS
 from maltmatch.workspace import materialize, task_count
@@ -160,9 +162,48 @@ def pair_similarity(pairs: DataFrame, min_divisor: float = 0.0) -> DataFrame:
     return pair_moments(pairs).select(*PAIR_KEY, similarity, "support")
 
 
-def cosine_similarity(cells: DataFrame, min_support: int = 1) -> DataFrame:
-    """The cosine of every pair of beers that has ``min_support`` common raters, over them alone."""
-    return pair_similarity(corated_pairs(cells)).where(F.col("support") >= min_support)
+def cosine_similarity(
+    cells: DataFrame, min_support: int = 1, involving: str | None = None, min_divisor: float = 0.0
+) -> DataFrame:
+    """``(beer_a, beer_b, similarity, support)`` for the pairs of :func:`cell_moments`."""
+    similarity = cosine(min_divisor).alias("similarity")
+    return cell_moments(cells, min_support, involving).select(*PAIR_KEY, similarity, "support")
+
+
+def cell_moments(
+    cells: DataFrame,
+    min_support: int = 1,
+    involving: str | None = None,
+    shard_cells: int = SHARD_CELLS,
+) -> DataFrame:
+    """The ``support`` and ``MOMENTS`` of every pair of beers with ``min_support`` common raters.
+
+    With ``involving``, a boolean column that depends on the beer alone, a pair needs such a beer.
+
+    Short histories are multiplied in shards of about ``shard_cells``. One that would unbalance its
+    shard is sliced by :func:`corated_pairs` instead. Partial sums are then added up by pair, unless
+    a single shard has made them all. ``cells`` is first read to count histories, so it should be
+    stored.
+    """
+    spark, longest = cells.sparkSession, 2 * math.isqrt(shard_cells)
+    histories = cells.groupBy("user_id").count()
+    is_long = F.col("count") > longest
+    n_cells, n_long = histories.agg(
+        F.sum(F.when(~is_long, F.col("count"))), F.count_if(is_long)
+    ).first()
+    sharding = Sharding.covering(n_cells or 0, spark.sparkContext.defaultParallelism, shard_cells)
+    if sharding.shards == 1 and not n_long:
+        return sharding.sums(cells, involving, min_support)
+
+    if n_long:
+        prolific = materialize(histories.where(is_long).select("user_id"))
+        short, long = (cells.join(prolific, "user_id", how) for how in ("left_anti", "left_semi"))
+        sliced = pair_moments(corated_pairs(long, involving=involving))
+        partial = sharding.sums(short, involving).unionByName(sliced)
+    else:
+        partial = sharding.sums(cells, involving)
+    totals = [F.sum(name).alias(name) for name in ("support", *MOMENTS)]
+    return partial.groupBy(*PAIR_KEY).agg(*totals).where(F.col("support") >= min_support)
 
 
 def variant_similarity(cells: DataFrame, variants: int) -> DataFrame:
