@@ -24,6 +24,26 @@ MENTIONS = (
     Template("mit", "[MIT License]", MENTION),
 )
 
+# Other names by which files refer to a licence without quoting its notice.
+_NAMES = (
+    Template("lgpl", "[GNU Lesser General Public License]"),
+    Template("lgpl", "[GNU Library General Public License]"),
+    Template("agpl", "[GNU Affero General Public License]"),
+    Template("mpl", "[Mozilla Public License]"),
+    Template("epl", "[Eclipse Public License]"),
+    Template("bsl-1.0", "[Boost Software License]"),
+    Template("bsd", "[BSD License]"),
+    Template("isc", "[ISC License]"),
+    Template("cc0-1.0", "[CC0 1.0]"),
+    Template("gpl-2.0", "[GPLv2]"),
+    *[Template(f"{family}-3.0", f"[{family}v3]") for family in ("gpl", "lgpl", "agpl")],
+)
+_BRITISH_NAMES = tuple(
+    Template(label, text.replace("License", "Licence"))
+    for label, text, _ in (*MENTIONS, *_NAMES)
+    if "License" in text
+)
+
 # The notices that public licences recommend for a file's head, or the grant that they open with.
 _GNU_NOTICE = (
     "is free software: you can redistribute it and/or modify it under the terms of the"
@@ -114,13 +134,16 @@ _DECLARATIONS = (
     ],
 )
 
-# Machine-readable tags, for the labels above that are SPDX identifiers.
+# Machine-readable tags, for the labels above that are SPDX identifiers. A tag may combine several,
+# and each gets its label, whether they apply together or as a choice.
+_TAG = "SPDX-License-Identifier:"
 _IDENTIFIERS = tuple(
-    Template(label, f"[SPDX-License-Identifier: {label}]")
+    Template(label, text)
     for label in (
         "agpl-3.0 apache-2.0 bsd-3-clause bsl-1.0 cc0-1.0 epl-2.0 gpl-2.0 gpl-3.0 isc lgpl-2.1"
         " lgpl-3.0 mit mpl-2.0 unlicense zlib"
     ).split()
+    for text in (f"[{_TAG} {label}]", f"[{_TAG}] [AND {label}]", f"[{_TAG}] [OR {label}]")
 )
 
-TEMPLATES = (*MENTIONS, *_NOTICES, *_DECLARATIONS, *_IDENTIFIERS)
+TEMPLATES = (*MENTIONS, *_NAMES, *_BRITISH_NAMES, *_NOTICES, *_DECLARATIONS, *_IDENTIFIERS)

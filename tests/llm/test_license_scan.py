@@ -25,11 +25,17 @@ EDITED_MIT = """# Permission is hereby granted, free of charge, to anybody obtai
 LABELS = {
     GNU.format("General", 2): "gpl,gpl-2.0",
     GNU.format("General", 3): "gpl,gpl-3.0",
-    GNU.format("Lesser General", 2.1): "lgpl-2.1",
-    GNU.format("Affero General", 3): "agpl-3.0",
+    GNU.format("Lesser General", 2.1): "lgpl,lgpl-2.1",
+    GNU.format("Affero General", 3): "agpl,agpl-3.0",
     EDITED_MIT.format("without"): "mit",
     EDITED_MIT.format("without any fee but with a"): "",
     "// SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+    "# SPDX-License-Identifier: (ISC OR Zlib) AND GPL-2.0-or-later": "gpl-2.0,isc,zlib",
+    "# SPDX-License-Identifier: LicenseRef-Frobnicator AND LGPL-3.0-only": "lgpl-3.0",
+    "Choose MIT or Apache 2.0 and write an SPDX license tag, not an identifier.": "",
+    "Available under the GNU Lesser General Public License.": "lgpl",
+    "Released under the MIT Licence; the fonts are GPLv3+.": "gpl-3.0,mit",
     "Photo by Ann Example, CC BY-NC-SA 4.0": "cc-by,cc-by-nc,cc-by-nc-sa",
     "Under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by,cc-by-sa",
     'Licensed under the Apache License, Version 2.0 (the "License")': "apache,apache-2.0",
@@ -127,6 +133,12 @@ def test_realistic_documents_keep_their_mentions_and_gain_versions(spark, sample
     assert ("apache", "apache,apache-2.0") in labelled
 
 
+def test_a_barred_licence_is_caught_anywhere_in_a_tag(spark):
+    tags = [f"SPDX-License-Identifier: {terms}" for terms in ("MIT AND GPL-3.0-only", "MIT")]
+    kept = drop_licensed(documents(spark, tags), ["gpl-3.0"])
+    assert [row.text for row in kept.collect()] == tags[1:]
+
+
 def test_rows_under_barred_licences_are_dropped_and_the_rest_unchanged(spark):
     texts = ["CC BY-NC 4.0", "CC BY 4.0", "CC BY 4.0", None]
     docs = with_clashes(documents(spark, texts, [1, 1, 1, None]), "licenses")
