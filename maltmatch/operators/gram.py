@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltmatch.functions.arrays import WORKING_ENTRIES, run_starts
+from maltmatch.functions.arrays import WORKING_ENTRIES, positions_in, run_starts
 from maltmatch.operators.tiles import Grid, deal
 
 # A task needs about 120 bytes for each cell of its shard.
@@ -27,7 +28,7 @@ SHARD_CELLS = 2_000_000
 # More copies of a shard cost more to shuffle than their tasks save.
 _MAX_STRIPES = 4
 
-_SUMS = "beer_a long, beer_b long, support long, sum_ab double, sum_aa double, sum_bb double"
+_SUMS = "support long, sum_ab double, sum_aa double, sum_bb double"
 
 # Up to this many possible pairs for each co-rating, a table of them all is faster than sorting.
 _TABLE_SLOTS = 32
@@ -62,32 +63,33 @@ class Sharding:
             yield from shard.sums(tile[0].as_py() % stripes, stripes, min_support)
 
         own = cells.select(
-            *[F.col(key).cast("long") for key in ("user_id", "beer_id")],
+            "user_id",
+            "beer_id",
             F.col("rating").cast("double"),
             (F.col(involving) if involving else F.lit(True)).alias("leads"),
         )
         grid = Grid(self.shards, stripes)
         tiles = deal(grid.spread_left(own, "user_id"), "tile", grid.tiles)
-        return tiles.groupBy("tile").applyInArrow(multiply, _SUMS)
+        ids = cells.schema["beer_id"].dataType.simpleString()
+        return tiles.groupBy("tile").applyInArrow(multiply, f"beer_a {ids}, beer_b {ids}, {_SUMS}")
 
 
 class Shard:
     """Whole histories, each with its beers in one common order: those that lead come first.
 
-    A leading cell is paired with the cells that follow it in its history.
+    A beer's *code* is its place in that order, and its *rank* that among the sorted ids, which may
+    be numbers or text. A leading cell is paired with the cells that follow it in its history.
     """
 
     def __init__(self, cells: pa.Table):
-        user, beer, rating, leads = (
-            cells[name].to_numpy() for name in ("user_id", "beer_id", "rating", "leads")
-        )
-        leading, code = np.unique(beer[leads]), np.empty(len(beer), np.int64)
-        others = np.unique(beer[~leads])
-        code[leads] = np.searchsorted(leading, beer[leads])
-        code[~leads] = len(leading) + np.searchsorted(others, beer[~leads])
-        self._beers = np.concatenate([leading, others])
-
-        member = np.unique(user, return_inverse=True)[1]
+        rating, leads = cells["rating"].to_numpy(), cells["leads"].to_numpy()
+        self._beers = pc.unique(cells["beer_id"]).sort()
+        rank = positions_in(cells["beer_id"], self._beers)
+        follows = np.bincount(rank, leads) == 0
+        self._ranks = np.argsort(follows, kind="stable")
+        code = np.argsort(self._ranks)[rank]
+
+        member = positions_in(cells["user_id"], pc.unique(cells["user_id"]))
         order = np.argsort(member * len(self._beers) + code)
         self._code, self._rating = code[order], rating[order]
         last = np.cumsum(np.bincount(member))[member[order]] - 1
@@ -121,12 +123,12 @@ class Shard:
         a, b = np.repeat(self._rating[cells], followers), self._rating[partners]
         ab, aa, bb = (np.bincount(slot, terms)[kept] for terms in (a * b, a * a, b * b))
         row, column = np.divmod(pairs[kept], width)
-        leader, partner = self._beers[first + row], self._beers[column]
+        leader, partner = self._ranks[first + row], self._ranks[column]
         in_order = leader < partner
         return pa.record_batch(
             {
-                "beer_a": np.minimum(leader, partner),
-                "beer_b": np.maximum(leader, partner),
+                "beer_a": self._beers.take(np.minimum(leader, partner)),
+                "beer_b": self._beers.take(np.maximum(leader, partner)),
                 "support": support[kept],
                 "sum_ab": ab,
                 "sum_aa": np.where(in_order, aa, bb),

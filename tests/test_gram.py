@@ -87,6 +87,17 @@ def test_shards_and_long_histories_change_no_sum(spark, marked, longest, shard_c
         assert_same_rows(found, plain_sums(histories, marked, min_support=2))
 
 
+@pytest.mark.parametrize("shard_cells", [10_000, 9, 4])
+def test_text_ids_stay_text_and_are_paired_in_its_order(spark, shard_cells):
+    beers = ["7", "007", "20", "x7", "Z", "é"]
+    histories = {
+        user: {beer: float(place + size) for place, beer in enumerate(beers[-size:])}
+        for user, size in {"1": 6, "01": 5, "u1": 4, "u2": 3}.items()
+    }
+    cells = spark.createDataFrame(table(histories))
+    assert_same_rows(cell_moments(cells, shard_cells=shard_cells), plain_sums(histories))
+
+
 def test_one_shard_shuffles_cells_but_no_pair(spark):
     cells = materialize(spark.createDataFrame(table(random_histories([60] * 20, n_beers=5000))))
     traffic = Traffic.of(cell_moments(cells))
