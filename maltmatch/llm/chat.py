@@ -163,8 +163,9 @@ def _format_best(
         [rows.join(large, "tree", how) for rows in (outlines, texts)]
         for how in ("left_anti", "left_semi")
     )
-    filled = _fill_by_tree(*in_small).unionByName(_fill_by_message(*in_large))
-    return _format(filled, trained_role)
+    # Stored first, so that the shuffles of the large trees are freed before all other texts move.
+    looked_up = materialize(_fill_by_message(*in_large), compression="zstd")
+    return _format(_fill_by_tree(*in_small).unionByName(looked_up), trained_role)
 
 
 def _outlines(links: DataFrame, paths_per_tree: int, part_turns: int) -> DataFrame:
