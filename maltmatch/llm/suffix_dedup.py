@@ -8,7 +8,9 @@ rather than by splitters, as the order between buckets does not matter here. Has
 every repeat is established on the bytes themselves.
 
 Among very many buckets, suffixes travel in several hops and are merged after each (Kurpicz et al.,
-2024). That bounds the runs in one merge, and with them the copies of any one passage.
+2024). That bounds the runs in one merge, and with them the copies of any one passage. Each hop
+would leave a copy of all suffixes on disk, so such a corpus is sorted in as many *waves*: a wave
+scans the texts for its own share of the buckets, and its exchange is freed before the next starts.
 """
 
 import functools
@@ -97,20 +99,24 @@ def remove_repeats(
     run_size = 2 * run_bytes // (reach_of(window) + 2) + 1
     crowded = _crowded_anchors(texts, window, run_size // 8, crowding_sample)
 
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _gather(_suffixes(batches, window, crowded), run_size):
-            yield from _sort_run(run, network).to_batches()
-
     def merged(pieces: DataFrame, merge: Callable, schema: str) -> DataFrame:
         by_bucket = deal(pieces, "bucket", network.buckets).groupBy("bucket")
         return by_bucket.applyInArrow(lambda own: merge(own, window), schema)
 
-    pieces = texts.drop("given_id").mapInArrow(sort_runs, _PIECES)
-    for hop in range(1, network.hops):
-        pieces = merged(pieces, functools.partial(_relay, network=network, hop=hop), _PIECES)
-    spans = merged(pieces, _finish, _SPANS)
+    def spans_of(wave: int) -> DataFrame:
+        def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = (network.share(part, wave) for part in _suffixes(batches, window, crowded))
+            for run in _gather(own, run_size):
+                yield from _sort_run(run, network).to_batches()
+
+        pieces = texts.drop("given_id").mapInArrow(sort_runs, _PIECES)
+        for hop in range(1, network.hops):
+            pieces = merged(pieces, functools.partial(_relay, network=network, hop=hop), _PIECES)
+        return materialize(merged(pieces, _finish, _SPANS))
+
+    spans = functools.reduce(DataFrame.union, map(spans_of, range(network.waves)))
     ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-    by_document = materialize(spans).groupBy("doc_id", "digest").agg(ranges)
+    by_document = spans.groupBy("doc_id", "digest").agg(ranges)
     return (
         texts.join(by_document, ["doc_id", "digest"], "left")
         .selectExpr("given_id AS doc_id", "text", "nvl(ranges, array()) AS ranges")
@@ -120,20 +126,31 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _Network:
-    """Buckets numbered in base ``fan_out``. Each hop puts one digit of a suffix's place right."""
+    """A wave's buckets, numbered in base ``fan_out``. Each hop puts one digit of a place right.
+
+    There are no more hops than waves, so a wave exchanges at most one copy's worth of all suffixes.
+    """
 
     fan_out: int
     hops: int
+    waves: int
 
     @classmethod
     def covering(cls, buckets: int, max_fan_out: int) -> "_Network":
-        hops = next(n for n in itertools.count(1) if max_fan_out**n >= buckets)
-        return cls(next(n for n in itertools.count(1) if n**hops >= buckets), hops)
+        waves = next(n for n in itertools.count(1) if max_fan_out**n >= buckets)
+        hops = next(n for n in itertools.count(1) if waves * max_fan_out**n >= buckets)
+        return cls(next(n for n in itertools.count(1) if waves * n**hops >= buckets), hops, waves)
 
     @property
     def buckets(self) -> int:
         return self.fan_out**self.hops
 
+    def share(self, suffixes: Suffixes, wave: int) -> Suffixes:
+        """The suffixes of one wave. Those with a window in common are in the same."""
+        if self.waves == 1:
+            return suffixes
+        return suffixes.take(np.flatnonzero(suffixes.route // self.buckets % self.waves == wave))
+
     def step(self, here: int, destinations: np.ndarray, hop: int) -> np.ndarray:
         unit = self.fan_out**hop
         return here + (destinations // unit % self.fan_out - here // unit % self.fan_out) * unit

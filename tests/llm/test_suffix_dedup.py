@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from maltmatch.llm import reports
 from maltmatch.llm.batches import offsets_of
-from maltmatch.llm.suffix_dedup import remove_repeats
+from maltmatch.llm.suffix_dedup import _Network, remove_repeats
 from maltmatch.llm.suffix_runs import common_prefixes, merge_runs, restore_prefixes
 from maltmatch.llm.suffixes import Suffixes, anchored_suffixes
 from tests.helpers import assert_same_rows
@@ -71,6 +71,25 @@ def test_small_runs_more_hops_and_crowded_anchors_change_nothing(spark, window,
     assert rows == brute_force.without_repeats(texts, window)
 
 
+@given(st.integers(1, 10**8), st.integers(2, 5000))
+def test_waves_cover_all_buckets_and_never_hold_more_than_one_copy(buckets, max_fan_out):
+    network = _Network.covering(buckets, max_fan_out)
+    assert network.waves * network.buckets >= buckets and network.fan_out <= max_fan_out
+    assert network.hops <= network.waves and (network.waves == 1) == (buckets <= max_fan_out)
+
+
+def test_waves_divide_the_suffixes_evenly_and_each_fills_all_its_buckets():
+    data = np.random.default_rng(0).integers(0, 256, 200_000, np.uint8)
+    one, nothing = np.zeros(1, np.int64), np.empty(0, np.uint64)
+    parts = anchored_suffixes(data, offsets_of([len(data)]), one, one, 100, nothing)
+    suffixes, network = Suffixes.concat(list(parts)), _Network(fan_out=3, hops=2, waves=3)
+    shares = [network.share(suffixes, wave).route for wave in range(network.waves)]
+    assert sorted(np.concatenate(shares)) == sorted(suffixes.route)
+    assert sum(len(set(share)) for share in shares) == len(set(suffixes.route))
+    for share in shares:
+        assert len(share) < 0.4 * len(suffixes) and len(set(share % 9)) == network.buckets
+
+
 def test_a_phrase_in_every_document_is_dealt_out():
     phrase = "a notice that is shorter than a window, so no two of its windows agree"
     texts = [f"{prose(i, 30)} {phrase} {prose(999 + i, 30)}".encode() for i in range(200)]
