@@ -124,6 +124,18 @@ def test_mentions_in_odd_rows_match_their_statement(spark, data_folder):
     assert_same_rows(reports.license_findings(spark, folder).drop("labels", "score"), expected)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    characters = [*map(chr, range(0x180)), "\u2003", "\u3000", "\U0001f37a", "\U00010020"]
+    found = scanned(spark, [f"MIT{character}License" for character in characters])
+    parting = [character for character, matches in zip(characters, found) if matches]
+    assert parting == [own for own in characters if own.isascii() and not own.isalnum()]
+
+
+def test_a_very_long_word_of_mixed_widths_hides_no_notice(spark):
+    word = "aé\U0001f37a" * 200_000
+    assert scanned(spark, [f"{word} MIT License {word}"]) == [[(1, "mit", "mention", 1.0)]]
+
+
 def test_realistic_documents_keep_their_mentions_and_gain_versions(spark, sample_dir):
     report = reports.license_findings(spark, sample_dir)
     expected = run_sql(sample_dir, reports_sql.LICENSE_MENTIONS, ["documents"])
