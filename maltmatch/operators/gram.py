@@ -3,14 +3,18 @@
 These sums are the entries of the rating matrix times its own transpose. Users are dealt into
 *shards* of bounded size, so a popular beer's raters fill all of them. A task multiplies one shard
 with itself, a few beers at a time (Gustavson, 1978), and is done with each pair before it goes on.
-It thus holds no table of pairs, however large the catalog, and sends each pair once.
+It thus holds no table of all pairs, however large the catalog, and sends each pair once. Only the
+*core*, a bounded number of beers that many of the shard's users rate, is multiplied as a full
+matrix, which costs far less for each co-rating.
 
 Where there are fewer shards than cores, each is copied to several tasks, which take one *stripe*
 of its beers each.
 """
 
+import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,17 +26,31 @@ from pyspark.sql import functions as F
 from maltmatch.functions.arrays import WORKING_ENTRIES, positions_in, run_starts
 from maltmatch.operators.tiles import Grid, deal
 
-# A task needs about 120 bytes for each cell of its shard.
+# A task needs about 150 bytes for each cell of its shard.
 SHARD_CELLS = 2_000_000
 
 # More copies of a shard cost more to shuffle than their tasks save.
 _MAX_STRIPES = 4
 
-_SUMS = "support long, sum_ab double, sum_aa double, sum_bb double"
+# Each sum is given by the powers to which it raises the first and the second beer's rating.
+Powers = Sequence[tuple[int, int]]
+COSINE_POWERS = ((1, 1), (2, 0), (0, 2))
 
 # Up to this many possible pairs for each co-rating, a table of them all is faster than sorting.
 _TABLE_SLOTS = 32
 
+# A full matrix pays for beers that this share of a shard's users rate. The core takes the most
+# popular of them, and needs 8 bytes for each of its pairs and sums.
+CORE_SHARE = 0.125
+_CORE_BEERS = 1024
+
+# A larger rating keeps its beer out of the core, where an overflow would spread to absent raters.
+_CORE_RATING = 1e30
+
+
+def sum_name(i: int, j: int) -> str:
+    return f"sum_{'a' * i}{'b' * j}"
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -47,19 +65,24 @@ class Sharding:
         return cls(shards, min(max(tasks // shards, 1), _MAX_STRIPES))
 
     def sums(
-        self, cells: DataFrame, involving: str | None = None, min_support: int = 1
+        self,
+        cells: DataFrame,
+        involving: str | None = None,
+        min_support: int = 1,
+        powers: Powers = COSINE_POWERS,
     ) -> DataFrame:
         """A row of sums for each shard and pair that has ``min_support`` common raters in it.
 
-        ``involving`` names a boolean that is the same for all cells of a beer; a pair then needs
-        one such beer. A history is never divided here, so long ones must be kept out.
+        With ``involving``, a boolean column, a rater counts only if one of their two cells is
+        marked. Where a beer has both kinds of cell, its pairs may come as two rows to be added.
+        A history is never divided here, so long ones must be kept out.
         """
         stripes = self.stripes
 
         def multiply(
             tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            shard = Shard(pa.Table.from_batches(batches))
+            shard = Shard(pa.Table.from_batches(batches), powers)
             yield from shard.sums(tile[0].as_py() % stripes, stripes, min_support)
 
         own = cells.select(
@@ -71,37 +94,44 @@ class Sharding:
         grid = Grid(self.shards, stripes)
         tiles = deal(grid.spread_left(own, "user_id"), "tile", grid.tiles)
         ids = cells.schema["beer_id"].dataType.simpleString()
-        return tiles.groupBy("tile").applyInArrow(multiply, f"beer_a {ids}, beer_b {ids}, {_SUMS}")
+        sums = [f"{sum_name(*own)} double" for own in powers]
+        schema = ", ".join([f"beer_a {ids}", f"beer_b {ids}", "support long", *sums])
+        return tiles.groupBy("tile").applyInArrow(multiply, schema)
 
 
 class Shard:
-    """Whole histories, each with its beers in one common order: those that lead come first.
+    """Whole histories, each with its leading cells first, then those of the core, then the rest.
 
-    A beer's *code* is its place in that order, and its *rank* that among the sorted ids, which may
-    be numbers or text. A leading cell is paired with the cells that follow it in its history.
+    A beer's *code* is its place among the sorted ids, which may be numbers or text. A leading cell
+    is paired with the cells that follow it in its history, unless both are in the core.
     """
 
-    def __init__(self, cells: pa.Table):
+    def __init__(
+        self, cells: pa.Table, powers: Powers = COSINE_POWERS, core_share: float = CORE_SHARE
+    ):
         rating, leads = cells["rating"].to_numpy(), cells["leads"].to_numpy()
-        self._beers = pc.unique(cells["beer_id"]).sort()
-        rank = positions_in(cells["beer_id"], self._beers)
-        follows = np.bincount(rank, leads) == 0
-        self._ranks = np.argsort(follows, kind="stable")
-        code = np.argsort(self._ranks)[rank]
-
+        self._beers, self._powers = pc.unique(cells["beer_id"]).sort(), powers
+        code = positions_in(cells["beer_id"], self._beers)
         member = positions_in(cells["user_id"], pc.unique(cells["user_id"]))
-        order = np.argsort(member * len(self._beers) + code)
+        in_core = _core_beers(code, rating, core_share * (member.max() + 1))[code]
+        trails = ~(leads | in_core)
+
+        order = np.argsort((3 * member + in_core + 2 * trails) * len(self._beers) + code)
+        n_trailing = np.bincount(member, trails).astype(np.int64)
+        member, leads, in_core = member[order], leads[order], in_core[order]
         self._code, self._rating = code[order], rating[order]
-        last = np.cumsum(np.bincount(member))[member[order]] - 1
-        self._followers = np.where(leads[order], last - np.arange(len(order)), 0)
+        self._history_end = np.cumsum(np.bincount(member))[member]
+        n_later = self._history_end - np.arange(len(order)) - 1
+        self._followers = leads * np.where(in_core, n_trailing[member], n_later)
+        self._core = _Core(*(own[in_core] for own in (member, self._code, self._rating, leads)))
 
     def sums(
         self, stripe: int, stripes: int, min_support: int, batch_terms: int = WORKING_ENTRIES // 4
     ) -> Iterator[pa.RecordBatch]:
-        """The pairs of one of ``stripes`` runs of beers, which have about equally many co-ratings.
+        """The pairs of one of ``stripes`` sets of beers, which have about equally many co-ratings.
 
-        A batch has under ``batch_terms`` co-ratings before its last beer, and one beer has fewer
-        than the shard has cells.
+        Outside the core, a batch has under ``batch_terms`` co-ratings before its last beer, and one
+        beer has fewer than the shard has cells.
         """
         load = np.bincount(self._code, self._followers).astype(np.int64)
         before = np.cumsum(load) - load
@@ -109,32 +139,79 @@ class Shard:
         own = np.flatnonzero(mine[self._code] & (self._followers > 0))
         own = own[np.argsort(self._code[own], kind="stable")]
         for cells in np.split(own, run_starts(before[self._code[own]] // batch_terms))[1:]:
-            yield self._pairs_led_by(cells, min_support)
+            yield self._labelled(*self._pairs_led_by(cells, min_support))
+        if len(self._core.code):
+            yield self._labelled(*self._core.pairs(stripe, stripes, min_support, self._powers))
 
-    def _pairs_led_by(self, cells: np.ndarray, min_support: int) -> pa.RecordBatch:
+    def _pairs_led_by(self, cells: np.ndarray, min_support: int) -> list[np.ndarray]:
+        """Both codes, the support and the sums of each pair that one of these cells leads."""
         followers, first, width = self._followers[cells], self._code[cells[0]], len(self._beers)
         ends = np.cumsum(followers)
-        partners = np.arange(ends[-1]) + np.repeat(cells + 1 - (ends - followers), followers)
+        partners = np.arange(ends[-1]) + np.repeat(self._history_end[cells] - ends, followers)
         keys = np.repeat((self._code[cells] - first) * width, followers) + self._code[partners]
         pairs, slot = _distinct(keys)
 
         support = np.bincount(slot)
         kept = support >= min_support
-        a, b = np.repeat(self._rating[cells], followers), self._rating[partners]
-        ab, aa, bb = (np.bincount(slot, terms)[kept] for terms in (a * b, a * a, b * b))
-        row, column = np.divmod(pairs[kept], width)
-        leader, partner = self._ranks[first + row], self._ranks[column]
-        in_order = leader < partner
-        return pa.record_batch(
-            {
-                "beer_a": self._beers.take(np.minimum(leader, partner)),
-                "beer_b": self._beers.take(np.maximum(leader, partner)),
-                "support": support[kept],
-                "sum_ab": ab,
-                "sum_aa": np.where(in_order, aa, bb),
-                "sum_bb": np.where(in_order, bb, aa),
-            }
-        )
+        leader, partner = np.divmod(pairs[kept] + first * width, width)
+        in_order, following = leader < partner, self._rating[partners]
+
+        @functools.cache
+        def total(i: int, j: int) -> np.ndarray:
+            terms = np.repeat(self._rating[cells] ** i, followers)
+            for _ in range(j):
+                terms *= following
+            return np.bincount(slot, terms)[kept]
+
+        with np.errstate(over="ignore", invalid="ignore"):
+            sums = [np.where(in_order, total(i, j), total(j, i)) for i, j in self._powers]
+        return [np.minimum(leader, partner), np.maximum(leader, partner), support[kept], *sums]
+
+    def _labelled(self, first: np.ndarray, second: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+        names = ["beer_a", "beer_b", "support", *itertools.starmap(sum_name, self._powers)]
+        return pa.record_batch([self._beers.take(first), self._beers.take(second), *sums], names)
+
+
+def _core_beers(code: np.ndarray, rating: np.ndarray, min_raters: float) -> np.ndarray:
+    """For each code, whether that beer is in the core."""
+    raters = np.bincount(code)
+    raters[code[~(np.abs(rating) <= _CORE_RATING)]] = -1
+    place = np.argsort(np.argsort(-raters, kind="stable"))
+    return (raters >= min_raters) & (place < _CORE_BEERS)
+
+
+@dataclass(frozen=True)
+class _Core:
+    """The cells of a shard's core, with those of one ``member`` together."""
+
+    member: np.ndarray
+    code: np.ndarray
+    rating: np.ndarray
+    leads: np.ndarray
+
+    def pairs(
+        self, stripe: int, stripes: int, min_support: int, powers: Powers
+    ) -> list[np.ndarray]:
+        """Both codes, the support and the sums of the pairs whose first beer is in this stripe."""
+        codes, column = _distinct(self.code)
+        own, powers = slice(stripe, None, stripes), [(0, 0), *powers]
+        block, row = np.divmod(self.member, WORKING_ENTRIES // len(codes))
+        totals = np.zeros((len(powers), len(codes[own]), len(codes)))
+        for cells in np.split(np.arange(len(row)), run_starts(block))[1:]:
+            at = row[cells], column[cells]
+            ratings, rated, marked = np.zeros((3, at[0].max() + 1, len(codes)))
+            ratings[at], rated[at], marked[at] = self.rating[cells], 1, self.leads[cells]
+            raised = list(itertools.accumulate([rated, *[ratings] * np.max(powers)], np.multiply))
+            all_lead = self.leads[cells].all()
+            for total, (i, j) in zip(totals, powers):
+                leading = raised[i][:, own] * marked[:, own]
+                total += leading.T @ raised[j]
+                if not all_lead:
+                    total += (raised[i][:, own] - leading).T @ (raised[j] * marked)
+
+        a, b = np.nonzero((codes[own, None] < codes) & (totals[0] >= max(min_support, 1)))
+        support, *sums = totals[:, a, b]
+        return [codes[own][a], codes[b], support.astype(np.int64), *sums]
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

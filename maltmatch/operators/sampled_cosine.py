@@ -9,17 +9,19 @@ again, from more users. The work on a popular pair therefore levels off as users
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from maltmatch.operators.gram import COSINE_POWERS, sum_name
 from maltmatch.operators.ranking import encode_ids
-from maltmatch.operators.ratings import select_users
+from maltmatch.operators.ratings import CELL_KEY, select_users
 from maltmatch.operators.similarity import (
     PAIR_KEY,
-    corated_pairs,
+    cell_moments,
     cosine,
     cosine_similarity,
     similarity_links,
@@ -39,7 +41,7 @@ _HEADROOM = 1.5
 _MAX_FRACTION = 0.5
 
 # The powers of a pair's two ratings that its cosine and that cosine's variance are made of.
-_POWERS = ((1, 1), (2, 0), (0, 2), (2, 2), (3, 1), (1, 3), (4, 0), (0, 4))
+_POWERS = (*COSINE_POWERS, (2, 2), (3, 1), (1, 3), (4, 0), (0, 4))
 
 
 def sampled_similarity(
@@ -59,12 +61,19 @@ def sampled_similarity(
     max_error = tolerance / STANDARD_ERRORS
     beers = materialize(_planned_beers(cells, min_support, max_error))
 
-    thinned = beers.where("fraction < 1")
-    parts = [_exact_pairs(cells, beers, min_support).withColumn("standard_error", F.lit(0.0))]
-    if thinned.count() > 1:
+    n_thinned, rare_reach = beers.selectExpr(
+        "count_if(fraction < 1)", "sum(IF(fraction = 1, reach, 0))"
+    ).first()
+    if n_thinned > 1:
+        exact = [_exact_pairs(cells, beers, min_support, rare_reach)] if rare_reach else []
         draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, user_id), 11) / {2**53}")
-        parts += _settled_pairs(cells.withColumn("draw", draw), thinned, min_support, max_error)
+        drawing, thinned = cells.withColumn("draw", draw), beers.where("fraction < 1")
+        estimated = _settled_pairs(drawing, thinned, min_support, max_error)
+    else:
+        exact = [cosine_similarity(cells.join(beers, "beer_id", "left_semi"), min_support)]
+        estimated = []
 
+    parts = [*(part.withColumn("standard_error", F.lit(0.0)) for part in exact), *estimated]
     pairs = functools.reduce(DataFrame.unionByName, parts).where(F.col("support") >= min_support)
     return pairs.selectExpr(
         *PAIR_KEY,
@@ -145,10 +154,9 @@ def _planned_beers(cells: DataFrame, min_support: int, max_error: float) -> Data
     )
 
 
-def _exact_pairs(cells: DataFrame, beers: DataFrame, min_support: int) -> DataFrame:
-    """The pairs that have a beer whose raters are all counted."""
+def _exact_pairs(cells: DataFrame, beers: DataFrame, min_support: int, reach: float) -> DataFrame:
+    """Pairs with a beer whose raters are all counted, given those beers' total ``reach``."""
     marked = cells.join(beers.selectExpr("beer_id", "fraction = 1 AS whole"), "beer_id")
-    reach = beers.where("fraction = 1").agg(F.sum("reach")).first()[0] or 0
     if reach <= _MAX_FRACTION:
         # Most users have rated no such beer, so their histories need not be put together.
         raters = materialize(marked.where("whole").select("user_id"))
@@ -165,7 +173,9 @@ def _settled_pairs(
     no doubt, so the counts are few.
     """
     plan, sums = beers, materialize(_sample_sums(cells, beers))
-    doubtful = sums.select(*PAIR_KEY).union(_absent_pairs(sums, beers))
+    doubtful = sums.select(*PAIR_KEY)
+    if sums.count() < math.comb(beers.count(), 2):
+        doubtful = doubtful.union(_absent_pairs(sums, beers))
     while True:
         counted = doubtful.select(*PAIR_KEY).join(sums, list(PAIR_KEY), "left")
         judged = materialize(_judge(counted, plan, min_support, max_error))
@@ -178,20 +188,12 @@ def _settled_pairs(
         sums = materialize(_sample_sums(cells, plan))
 
 
-def _sum_name(i: int, j: int) -> str:
-    return f"sum_{'a' * i}{'b' * j}"
-
-
 def _sample_sums(cells: DataFrame, plan: DataFrame) -> DataFrame:
     """Per pair of planned beers, its ``support`` and sums within the larger of their fractions."""
     widest = plan.agg(F.max("fraction")).first()[0]
     marked = cells.where(F.col("draw") < widest).join(plan, "beer_id")
-    pairs = corated_pairs(marked.selectExpr("*", "draw < fraction AS drawn"), involving="drawn")
-    sums = [
-        F.expr(f"sum({' * '.join(['rating_a'] * i + ['rating_b'] * j)}) AS {_sum_name(i, j)}")
-        for i, j in _POWERS
-    ]
-    return pairs.groupBy(*PAIR_KEY).agg(F.count("*").alias("support"), *sums)
+    sample = marked.selectExpr(*CELL_KEY, "rating", "draw < fraction AS drawn")
+    return cell_moments(materialize(sample), involving="drawn", powers=_POWERS)
 
 
 def _absent_pairs(pairs: DataFrame, beers: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def _judge(sums: DataFrame, plan: DataFrame, min_support: int, max_error: float)
         own = [f"{name} AS {name}_{end}" for name in ("lowest", "highest", "size", "fraction")]
         sums = sums.join(plan.selectExpr(f"beer_id AS beer_{end}", *own), f"beer_{end}")
     ranges = [(f"lowest_{end}", f"highest_{end}") for end in "ab"]
-    measured = _Spread.of(lambda i, j: F.col(_sum_name(i, j)), *ranges)
+    measured = _Spread.of(lambda i, j: F.col(sum_name(i, j)), *ranges)
     spread = _Spread(*map(F.col, _Spread._fields))
 
     support, fraction = F.zeroifnull("support"), F.greatest("fraction_a", "fraction_b")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
-from maltmatch.operators.gram import SHARD_CELLS, Sharding
+from maltmatch.operators.gram import COSINE_POWERS, SHARD_CELLS, Powers, Sharding, sum_name
 from maltmatch.operators.ranking import number_rows, ordered_lists, top_n, with_group_size
 from maltmatch.operators.ratings import ACTIVE_RATINGS
 from maltmatch.workspace import materialize, task_count
@@ -140,9 +140,15 @@ def first_corated_pair(ratings: DataFrame) -> DataFrame:
     )
 
 
-def pair_moments(pairs: DataFrame) -> DataFrame:
-    """Per pair of beers, its ``support`` (the number of common raters) and the ``MOMENTS``."""
-    sums = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()]
+def pair_moments(pairs: DataFrame, powers: Powers = COSINE_POWERS) -> DataFrame:
+    """Per pair of beers, its ``support`` (the number of common raters) and the sums of ``powers``.
+
+    By default those are the ``MOMENTS``.
+    """
+    sums = [
+        F.expr(f"sum({' * '.join(['rating_a'] * i + ['rating_b'] * j)}) AS {sum_name(i, j)}")
+        for i, j in powers
+    ]
     return pairs.groupBy(*PAIR_KEY).agg(F.count("*").alias("support"), *sums)
 
 
@@ -175,15 +181,16 @@ def cell_moments(
     min_support: int = 1,
     involving: str | None = None,
     shard_cells: int = SHARD_CELLS,
+    powers: Powers = COSINE_POWERS,
 ) -> DataFrame:
-    """The ``support`` and ``MOMENTS`` of every pair of beers with ``min_support`` common raters.
+    """The :func:`pair_moments` of every pair of beers with ``min_support`` common raters.
 
-    With ``involving``, a boolean column that depends on the beer alone, a pair needs such a beer.
+    With ``involving``, a boolean column, a rater counts only if one of their two cells is marked.
 
     Short histories are multiplied in shards of about ``shard_cells``. One that would unbalance its
     shard is sliced by :func:`corated_pairs` instead. Partial sums are then added up by pair, unless
-    a single shard has made them all. ``cells`` is first read to count histories, so it should be
-    stored.
+    a single shard has made each in one piece. ``cells`` is first read to count histories, so it
+    should be stored.
     """
     spark, longest = cells.sparkSession, 2 * math.isqrt(shard_cells)
     histories = cells.groupBy("user_id").count()
@@ -192,17 +199,17 @@ def cell_moments(
         F.sum(F.when(~is_long, F.col("count"))), F.count_if(is_long)
     ).first()
     sharding = Sharding.covering(n_cells or 0, spark.sparkContext.defaultParallelism, shard_cells)
-    if sharding.shards == 1 and not n_long:
-        return sharding.sums(cells, involving, min_support)
+    if sharding.shards == 1 and not (n_long or involving):
+        return sharding.sums(cells, min_support=min_support, powers=powers)
 
     if n_long:
         prolific = materialize(histories.where(is_long).select("user_id"))
         short, long = (cells.join(prolific, "user_id", how) for how in ("left_anti", "left_semi"))
-        sliced = pair_moments(corated_pairs(long, involving=involving))
-        partial = sharding.sums(short, involving).unionByName(sliced)
+        sliced = pair_moments(corated_pairs(long, involving=involving), powers)
+        partial = sharding.sums(short, involving, powers=powers).unionByName(sliced)
     else:
-        partial = sharding.sums(cells, involving)
-    totals = [F.sum(name).alias(name) for name in ("support", *MOMENTS)]
+        partial = sharding.sums(cells, involving, powers=powers)
+    totals = [F.sum(name).alias(name) for name in partial.columns if name not in PAIR_KEY]
     return partial.groupBy(*PAIR_KEY).agg(*totals).where(F.col("support") >= min_support)
 
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from maltmatch.operators.gram import Shard, Sharding
-from maltmatch.operators.similarity import cell_moments
+from maltmatch.operators.similarity import cell_moments, corated_pairs, pair_moments
 from maltmatch.workspace import materialize
 from tests.helpers import (
     FINE_GRAINED,
@@ -19,6 +19,9 @@ from tests.helpers import (
     to_pandas,
 )
 
+POWERS = [(1, 1), (2, 0), (0, 2), (2, 2), (3, 1), (0, 4), (1, 0)]
+SOME_POWERS = st.lists(st.sampled_from(POWERS), unique=True)
+CORE_SHARES = st.sampled_from([0, 0.4, 0.7, 1, 2])
 BEERS = st.sampled_from([-(2**63), -5, 0, 3, 4, 20, 2**53 + 1, 2**63 - 1])
 HISTORIES = st.dictionaries(
     st.integers(-(2**63), 2**63 - 1),
@@ -36,6 +39,10 @@ def table(histories: dict, marked: set | None = None) -> pa.Table:
     return pa.table(dict(zip(("user_id", "beer_id", "rating", "leads"), zip(*rows))))
 
 
+def with_marks(cells: pa.Table, marks) -> pa.Table:
+    return cells.drop_columns("leads").append_column("leads", pa.array(marks))
+
+
 def plain_sums(histories: dict, marked: set | None = None, min_support: int = 1) -> list[tuple]:
     terms = defaultdict(list)
     for own in histories.values():
@@ -60,13 +67,62 @@ def random_histories(sizes: list[int], n_beers: int) -> dict:
     }
 
 
-@given(HISTORIES, st.none() | st.sets(BEERS), *[st.integers(1, n) for n in (3, 5, 20)])
-def test_stripes_and_batches_give_each_pair_once(histories, marked, min_support, stripes, terms):
-    shard = Shard(table(histories, marked))
+@given(HISTORIES, st.none() | st.sets(BEERS), CORE_SHARES, *[st.integers(1, n) for n in (3, 5, 20)])
+def test_stripes_and_batches_give_each_pair_once(
+    histories, marked, core_share, min_support, stripes, terms
+):
+    shard = Shard(table(histories, marked), core_share=core_share)
     batches = [shard.sums(stripe, stripes, min_support, terms) for stripe in range(stripes)]
     assert rows_of(itertools.chain(*batches)) == plain_sums(histories, marked, min_support)
 
 
+@given(HISTORIES, st.randoms(), SOME_POWERS, CORE_SHARES, st.integers(1, 3))
+def test_any_powers_are_summed_over_raters_with_a_marked_cell(
+    histories, chance, powers, core_share, stripes
+):
+    marks = {(user, beer): chance.random() < 0.4 for user in histories for beer in histories[user]}
+    expected, found = defaultdict(list), defaultdict(list)
+    for user, own in histories.items():
+        for (first, a), (second, b) in itertools.combinations(sorted(own.items()), 2):
+            if marks[user, first] or marks[user, second]:
+                expected[first, second].append((1, *(a**i * b**j for i, j in powers)))
+
+    shard = Shard(with_marks(table(histories), list(marks.values())), powers, core_share)
+    for row in rows_of(batch for own in range(stripes) for batch in shard.sums(own, stripes, 1, 4)):
+        found[row[:2]].append(row[2:])
+    assert found.keys() == expected.keys()
+    for pair, parts in found.items():
+        assert len(parts) <= 2 and list(np.sum(parts, 0)) == list(np.sum(expected[pair], 0))
+
+
+@pytest.mark.parametrize(("longest", "shard_cells"), [(9, 10_000), (60, 100)])
+def test_shards_of_singly_marked_cells_match_their_co_ratings(spark, longest, shard_cells):
+    plain = table(random_histories([*range(10)] * 12 + [longest] * 2, n_beers=60))
+    marks = np.random.default_rng(1).random(len(plain)) < 0.3
+    cells = materialize(spark.createDataFrame(with_marks(plain, marks)))
+    expected = pair_moments(corated_pairs(cells, involving="leads"), POWERS).where("support >= 3")
+    assert_same_rows(cell_moments(cells, 3, "leads", shard_cells, POWERS), expected.toArrow())
+
+
+def test_more_popular_beers_than_the_core_holds_lose_no_sum():
+    rng = np.random.default_rng(2)
+    rated = rng.random((600, 1100)) < 0.2
+    ratings = rng.integers(0, 11, rated.shape) / 2 * rated
+    users, beers = np.nonzero(rated)
+    cells = {"user_id": users, "beer_id": beers, "rating": ratings[rated], "leads": beers >= 0}
+    found = pa.Table.from_batches(Shard(pa.table(cells)).sums(0, 1, 1)).to_pandas()
+    at, mask = (found.beer_a, found.beer_b), rated.astype(float)
+    support, squares = np.triu(mask.T @ mask, 1), (ratings * ratings).T @ mask
+    assert len(found) == len(set(zip(*at))) == np.count_nonzero(support)
+    expected = [own[at] for own in (support, ratings.T @ ratings, squares, squares.T)]
+    np.testing.assert_array_equal(found.iloc[:, 2:].to_numpy().T, expected)
+
+
+def test_a_rating_that_overflows_spoils_only_its_own_raters_pairs():
+    histories = {1: {0: 1e200, 1: 2.0}, 2: {0: 3.0, 2: 4.0}, 3: {1: 1.0, 2: 5.0}}
+    assert rows_of(Shard(table(histories)).sums(0, 1, 1)) == plain_sums(histories)
+
+
 def test_a_large_catalog_is_summed_in_small_batches_and_even_stripes():
     histories = random_histories([20] * 200, n_beers=100_000)
     shard = Shard(table(histories))
