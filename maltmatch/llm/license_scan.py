@@ -22,7 +22,7 @@ from maltmatch.llm.columns import constant, once
 from maltmatch.llm.documents import whole_text, with_fields
 from maltmatch.llm.license_templates import TEMPLATES, Template
 
-# Java looks listed characters up in one table, but tests ranges in turn, which is many times slower.
+# Java looks listed characters up in one table, but tests ranges in turn, which is far slower.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
