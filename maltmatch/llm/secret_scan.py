@@ -7,6 +7,7 @@ and each value is scored by how sensitive its target's name is and how much it r
 
 import functools
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -21,7 +22,8 @@ from maltmatch.llm.batches import per_text
 from maltmatch.llm.documents import other_columns, whole_text
 from maltmatch.llm.folding import score_literals
 
-# The kinds that a pattern alone establishes: its last group is the secret, if it has this length.
+# The kinds that a pattern alone establishes. A match counts if its last group, the secret value,
+# has at least this length.
 PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -62,8 +64,9 @@ def find_secrets(
     """Add ``secrets``: the ``(kind, start, end)`` of every secret in each row's whole ``text``.
 
     Offsets count code points and the end is exclusive. Spans are ordered by start and then as in
-    :data:`KINDS`; those of different kinds may overlap. A ``literal`` scores at least ``threshold``
-    in its best use, and is left out if a pattern has found the very same span.
+    :data:`KINDS`; those of different kinds may overlap. A pattern's span is its whole match, so an
+    ``assign`` begins at the name. A ``literal`` scores at least ``threshold`` in its best use, and
+    is left out if a pattern has found the very same value.
 
     A null or empty text has no secrets. A very long text or value is read in full, in linear time.
     Every row is kept, repeated or not, with all its columns except one already named ``secrets``.
@@ -79,9 +82,10 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` for each stretch of :func:`find_secrets` spans.
 
-    Texts without a secret, null ones included, stay exactly as they are.
+    An assignment keeps its name and loses only its value. Texts without a secret, null ones
+    included, stay exactly as they are.
     """
-    secrets = _secrets(names, threshold, in_bytes=True)
+    secrets = _secrets(names, threshold, to_mask=True)
     found = docs.select(F.struct("*").alias("row"), "text", secrets)
     masked = _masked(F.make_valid_utf8("text"), F.col("secrets"), mask)
     text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
@@ -102,34 +106,36 @@ def name_sensitivity(name: str, names: Mapping[str, float] = SENSITIVE_NAMES) ->
     return best
 
 
-def _secrets(names: Mapping[str, float], threshold: float, in_bytes: bool = False) -> Column:
-    scan = functools.partial(_scan, names=dict(names), threshold=threshold, in_bytes=in_bytes)
+def _secrets(names: Mapping[str, float], threshold: float, to_mask: bool = False) -> Column:
+    """The spans to report or, ``to_mask``, those of the bare values at offsets in bytes."""
+    scan = functools.partial(_scan, names=dict(names), threshold=threshold, to_mask=to_mask)
     return per_text(scan, from_arrow_type(_SPANS), F.make_valid_utf8(whole_text())).alias("secrets")
 
 
-def _scan(
-    texts: pa.Array, names: Mapping[str, float], threshold: float, in_bytes: bool
-) -> pa.Array:
+def _scan(texts: pa.Array, names: Mapping[str, float], threshold: float, to_mask: bool) -> pa.Array:
     def holding(pattern: str) -> list[tuple[int, str]]:
         """Arrow's automaton skips the texts without a match far faster than Python would."""
         rows = np.flatnonzero(pc.match_substring_regex(texts, pattern))
         return list(zip(rows.tolist(), texts.take(rows).to_pylist(), strict=True))
 
-    found = [[] for _ in range(len(texts))]
+    found, values = [[] for _ in range(len(texts))], defaultdict(set)
     for kind, (pattern, length) in PATTERNS.items():
         for row, text in holding(pattern):
-            spans = (m.span(m.lastindex) for m in re.finditer(pattern, text, re.ASCII))
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= length]
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = value = match.span(match.lastindex)
+                if end - start >= length:
+                    values[row].add(value)
+                    found[row].append((kind, *(value if to_mask else match.span())))
 
     sensitivity = functools.cache(functools.partial(name_sensitivity, names=names))
     for row, text in holding(ASSIGNMENT_MARK):
         scores = score_literals(read_assignments(text, sensitivity), sensitivity)
-        spans = scores.keys() - {span[1:] for span in found[row]}
+        spans = scores.keys() - values[row]
         found[row] += [("literal", *span) for span in spans if scores[span] >= threshold]
 
     for row, spans in enumerate(found):
         spans.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-        if spans and in_bytes:
+        if spans and to_mask:
             found[row] = _in_bytes(texts[row], spans)
     return pa.array(found, _SPANS)
 

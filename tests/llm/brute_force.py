@@ -69,7 +69,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
