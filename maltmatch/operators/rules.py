@@ -7,6 +7,7 @@ The same holdings later turn "has the whole basis of a rule" into an equi-join.
 """
 
 import functools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ from maltmatch.operators.ranking import number_rows, top_n
 from maltmatch.operators.ratings import CELL_KEY
 from maltmatch.workspace import materialize, release, task_count
 
+# A task that chooses rules holds up to about this many offers of a beer to a user.
+TASK_OFFERS = 5_000_000
+
+# Up to this many rules, at about 100 bytes each, are sent to the users and not the reverse.
+BROADCAST_RULES = 500_000
+
 
 @dataclass(frozen=True)
 class FrequentSets:
@@ -74,12 +81,21 @@ class FrequentSets:
             .selectExpr("basis", "beer_id", "support", "support / basis_support AS confidence")
         )
 
-    def recommend(self, rules: DataFrame, n: int) -> DataFrame:
+    def recommend(
+        self,
+        rules: DataFrame,
+        n: int,
+        task_offers: int = TASK_OFFERS,
+        broadcast_rules: int = BROADCAST_RULES,
+    ) -> DataFrame:
         """Each user's ``n`` likeliest untried beers, with their ``rank`` and the rule behind each.
 
         ``rules`` are any of :meth:`rules`, stored. A beer's rule is the one with the highest
         confidence, then support, then the fewest beers and the lowest :func:`basis_text`. Beers are
         ranked by that confidence and support, ties to the lowest id.
+
+        Each holding unfolds into about ``n`` offers, which Spark cannot tell from its stored size.
+        Users are therefore dealt to as many tasks as leave each about ``task_offers``.
         """
         # One order serves both choices, so that the best rule and the best beers are just minima.
         order = [F.desc("confidence"), F.desc("support"), "beer_id", F.size("basis"), basis_text()]
@@ -88,19 +104,29 @@ class FrequentSets:
         best_first = F.sort_array(F.collect_list(F.struct("rule", "beer_id")))
         by_basis = materialize(numbered.groupBy("basis").agg(best_first.alias("leads")))
 
+        tasks = math.ceil(self.holdings.count() * n / task_offers)
+        tasks = max(tasks, task_count(rules.sparkSession))
+        few_rules = numbered.count() <= broadcast_rules
+        if few_rules:
+            numbered, by_basis = F.broadcast(numbered), F.broadcast(by_basis)
+
+        def by_user(rows: DataFrame) -> DataFrame:
+            """Deal rows out again after a join with the rules, unless that has moved none."""
+            return rows if few_rules else rows.repartition(tasks, "user_id")
+
         # After this many of a basis's rules, n untried beers have been offered a better one.
-        offered = F.inline(F.slice("leads", 1, F.size("basket") - F.size("basis") + n))
+        enough = F.slice("leads", 1, F.size("basket") - F.size("basis") + n).alias("leads")
+        held = self.holdings.toDF("user_id", "basis").repartition(tasks, "user_id")
+        held = held.join(self.baskets.repartition(tasks, "user_id"), "user_id")
         best = (
-            self.holdings.toDF("user_id", "basis")
-            .join(self.baskets, "user_id")
-            .join(by_basis, "basis")
-            .select("user_id", "basket", offered)
+            by_user(held.join(by_basis, "basis").select("user_id", "basket", enough))
+            .select("user_id", "basket", F.inline("leads"))
             .where("NOT array_contains(basket, beer_id)")
             .groupBy(*CELL_KEY)
             .agg(F.min("rule").alias("rule"))
         )
         ranked = top_n(best.drop("beer_id"), ["user_id"], ["rule"], n)
-        return ranked.join(numbered, "rule").select("user_id", "rank", *rules.columns)
+        return by_user(ranked.join(numbered, "rule")).select("user_id", "rank", *rules.columns)
 
 
 def basis_text() -> Column:

@@ -81,3 +81,13 @@ def test_the_job_publishes_its_rules_and_prefers_the_surest(spark, tmp_path):
 def test_a_support_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="support"):
         FrequentSets.mine(spark.range(1).selectExpr("id AS user_id", "id AS beer_id"), 0)
+
+
+def test_more_offers_are_dealt_to_more_tasks_with_the_same_lists(spark):
+    baskets = {user: {beer for beer in range(4) if user >> beer & 1} for user in range(160)}
+    rows = [(user, beer) for user, basket in baskets.items() for beer in basket]
+    frequent = FrequentSets.mine(spark.createDataFrame(rows, "user_id long, beer_id long"), 30)
+    for broadcast_rules in (0, 100):
+        lists = frequent.recommend(frequent.rules(), 2, 50, broadcast_rules)
+        assert lists.rdd.getNumPartitions() > 20
+        assert_same_rows(lists, plain_lists(baskets, plain_rules(baskets, 30), 2))
