@@ -255,3 +255,13 @@ def test_each_request_is_answered_under_its_own_weights(spark, learnable_dir):
     assert (answers.groupby(["profile_name", "setting", "rank"]).beer_id.nunique() == 1).all()
     set_aside = to_pandas(output.table("factor_requests_quarantine").read())
     assert set(set_aside.reason) == {"bad_weight", "unknown_profile_name"}
+
+
+def test_more_variants_are_merged_in_more_buckets_to_the_same_model(
+    spark, odd_dir, odd_trainer, monkeypatch
+):
+    many = Trainer(Inputs(spark, odd_dir).review_cells(), [Variant()] * 16)
+    assert many.merge_buckets(10) > 10 * odd_trainer.merge_buckets(10)
+    expected = odd_trainer.fit(1).parameters.toArrow()
+    monkeypatch.setattr(odd_trainer, "merge_buckets", lambda: 40)
+    assert_same_rows(odd_trainer.fit(1).parameters, expected, tolerance=0)
