@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from maltmatch.operators.neighborhood import listed_sums
+from maltmatch.operators.neighborhood import best_scores, listed_sums
 from maltmatch.workspace import materialize
 from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, settings
 
@@ -40,3 +40,8 @@ def test_listed_beers_are_summed_without_a_row_for_each_term(spark, histories, l
         sums = sums.selectExpr("user_id", "beer_id", "weighted[0] AS total", "divisor[1] AS n")
         assert_same_rows(sums, [(*at, weighted[at], counts[at]) for at in np.ndindex(counts.shape)])
         assert Traffic.of(sums).peak < 3 * N_CELLS
+
+
+def test_links_are_shuffled_once_however_many_tiles_need_them(histories, links):
+    lists = best_scores(histories, links, 20, exclude_seen=True, tile_rows=400)
+    assert sum(Traffic.of(lists).shuffles) < 1.1 * (N_CELLS + N_LINKS)
