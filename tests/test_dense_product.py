@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from maltmatch.operators.neighborhood import best_scores, listed_sums
 from maltmatch.workspace import materialize
-from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, settings
+from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, plan_of, settings
 
 N_USERS, N_BEERS = 200, 40
 _rng = np.random.default_rng(2)
@@ -45,3 +45,23 @@ def test_listed_beers_are_summed_without_a_row_for_each_term(spark, histories, l
 def test_links_are_shuffled_once_however_many_tiles_need_them(histories, links):
     lists = best_scores(histories, links, 20, exclude_seen=True, tile_rows=400)
     assert sum(Traffic.of(lists).shuffles) < 1.1 * (N_CELLS + N_LINKS)
+
+
+def plain_lists(similarity: np.ndarray, n: int) -> list[tuple]:
+    scores = RATINGS @ similarity / (np.sign(RATINGS) @ similarity)
+    return [
+        (user, beer, scores[user, beer], rank)
+        for user, beers in enumerate(np.argsort(-scores)[:, :n].tolist())
+        for rank, beer in enumerate(beers, 1)
+    ]
+
+
+def test_lists_of_text_ids_leave_a_single_block_ranked(histories, links):
+    as_text = [
+        rows.withColumns({name: F.col(name).cast("string") for name in rows.columns[:2]})
+        for rows in (histories, links)
+    ]
+    lists = best_scores(*as_text, 5)
+    assert "Window" not in plan_of(lists)
+    expected = [(str(user), str(beer), *rest) for user, beer, *rest in plain_lists(SIMILARITY, 5)]
+    assert_same_rows(lists, expected)
