@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from maltmatch.operators.dense_product import DenseProduct
 from maltmatch.operators.neighborhood import best_scores, listed_sums
 from maltmatch.workspace import materialize
 from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, plan_of, settings
@@ -65,3 +66,17 @@ def test_lists_of_text_ids_leave_a_single_block_ranked(histories, links):
     assert "Window" not in plan_of(lists)
     expected = [(str(user), str(beer), *rest) for user, beer, *rest in plain_lists(SIMILARITY, 5)]
     assert_same_rows(lists, expected)
+
+
+@pytest.mark.parametrize("tile_rows", [150, 1_000_000])
+def test_a_block_holds_the_links_of_one_variant(histories, links, tile_rows):
+    histories = histories.withColumn("variant", F.explode(F.lit([0, 2])))
+    links = links.withColumn("similarity", F.expr("array(similarity, 1D, pow(similarity, 2))"))
+    product = DenseProduct.plan(histories, links, 3, tile_rows)
+    assert (product.layers, product.depth) == (3, 1)
+    expected = [
+        (user, variant, *rest)
+        for variant, similarity in [(0, SIMILARITY), (2, SIMILARITY**2)]
+        for user, *rest in plain_lists(similarity, 3)
+    ]
+    assert_same_rows(best_scores(histories, links, 3, tile_rows=tile_rows), expected)
