@@ -2,9 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from maltmatch.operators.dense_product import DenseProduct
+from maltmatch.operators.dense_product import CHUNK_ROWS, DenseProduct
 from maltmatch.operators.neighborhood import best_scores, listed_sums
+from maltmatch.operators.tiles import Grid
 from maltmatch.workspace import materialize
 from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, plan_of, settings
 
@@ -80,3 +82,12 @@ def test_a_block_holds_the_links_of_one_variant(histories, links, tile_rows):
         for user, *rest in plain_lists(similarity, 3)
     ]
     assert_same_rows(best_scores(histories, links, 3, tile_rows=tile_rows), expected)
+
+
+def test_a_tile_holds_a_bounded_chunk_of_whole_histories_at_a_time(spark, links):
+    histories = spark.range(7 * CHUNK_ROWS).selectExpr("id div 7 AS user_id", "id % 7 AS beer_id")
+    product = DenseProduct(links, Grid(1, 1), layers=1, depth=1, panels=3)
+    schema = StructType.fromDDL("n long")
+    chunks = product.map(product.spread(histories), lambda tile: [[len(tile.histories)]], schema)
+    sizes = np.array([row.n for row in chunks.collect()])
+    assert sizes.sum() == 7 * CHUNK_ROWS and sizes.max() < 2 * CHUNK_ROWS and not any(sizes % 7)
