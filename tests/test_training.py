@@ -265,3 +265,16 @@ def test_more_variants_are_merged_in_more_buckets_to_the_same_model(
     expected = odd_trainer.fit(1).parameters.toArrow()
     monkeypatch.setattr(odd_trainer, "merge_buckets", lambda: 40)
     assert_same_rows(odd_trainer.fit(1).parameters, expected, tolerance=0)
+
+
+def test_frequent_reports_are_replayed_and_not_carried(odd_trainer, monkeypatch):
+    trails, measure = [], odd_trainer._measure
+
+    def watched(replicas, *arguments):
+        trails.append(replicas.agg(F.min(F.size("trail") / F.size("values"))).first()[0])
+        return measure(replicas, *arguments)
+
+    monkeypatch.setattr(odd_trainer, "_measure", watched)
+    replayed, carried = (odd_trainer.fit(16, merge_every=8, report_every=n).errors for n in (1, 3))
+    assert trails == [5, 6]
+    assert_same_rows(replayed.where("epoch % 3 = 2 OR epoch = 15"), carried.toArrow(), 1e-12)
