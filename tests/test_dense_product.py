@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltmatch.operators.dense_product import CHUNK_ROWS, DenseProduct
+from maltmatch.operators.implicit import likely_next_beers
 from maltmatch.operators.neighborhood import best_scores, listed_sums
+from maltmatch.operators.similarity import pair_support
 from maltmatch.operators.tiles import Grid
 from maltmatch.workspace import materialize
 from tests.helpers import FINE_GRAINED, NO_BROADCASTS, Traffic, assert_same_rows, plan_of, settings
@@ -91,3 +93,12 @@ def test_a_tile_holds_a_bounded_chunk_of_whole_histories_at_a_time(spark, links)
     chunks = product.map(product.spread(histories), lambda tile: [[len(tile.histories)]], schema)
     sizes = np.array([row.n for row in chunks.collect()])
     assert sizes.sum() == 7 * CHUNK_ROWS and sizes.max() < 2 * CHUNK_ROWS and not any(sizes % 7)
+
+
+def test_likely_next_beers_are_streamed_with_their_common_links(spark, histories):
+    users, tried = spark.range(N_USERS).toDF("user_id"), np.sign(RATINGS)
+    lists = likely_next_beers(histories, materialize(pair_support(histories)), users, 1)
+    assert "CoGroup" not in plan_of(lists)
+    scores = tried @ (tried.T @ tried / (tried.sum(0)[:, None] + 10)) + tried.mean(0)
+    expected = list(enumerate((scores * (1 - tried)).max(axis=1)))
+    assert_same_rows(lists.select("user_id", "score"), expected)
