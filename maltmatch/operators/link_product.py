@@ -81,10 +81,13 @@ def map_product(
 
     sizes = size(0, histories, ", ".join(owner)).union(size(1, every_link, "neighbor_id"))
     (_, n_cells, n_owners), (_, n_links, n_targets) = sorted(sizes.collect())
-    min_tiles = histories.sparkSession.sparkContext.defaultParallelism
+    load = n_cells + n_owners * (rows_per_user or 0)
+    # Where links are few they are cheap to copy, so tiles take fewer users and less memory.
+    min_tiles = load // max(2 * n_links, tile_rows // 4, 1)
+    min_tiles = max(min_tiles, histories.sparkSession.sparkContext.defaultParallelism)
     if rows_per_user is None:
         min_tiles = max(min_tiles, n_owners * n_targets // tile_rows)
-    grid = Grid.covering(n_cells + n_owners * (rows_per_user or 0), n_links, tile_rows, min_tiles)
+    grid = Grid.covering(load, n_links, tile_rows, min_tiles)
 
     needed = grid.spread_matching(links, "neighbor_id", histories, "user_id", on="beer_id")
     if common_links is not None:

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from maltmatch.functions.scores import Weights
-from maltmatch.operators.link_product import Tile
+from maltmatch.operators.link_product import Tile, map_product
 from maltmatch.operators.neighborhood import all_scores, best_blended_scores, best_scores
 from maltmatch.operators.sparse_product import terms_of
 from maltmatch.plans import blending_sql, neighborhood_sql
@@ -177,3 +177,11 @@ def test_refreshed_lists_equal_new_ones_and_a_rerun_moves_nothing(spark, odd_dir
     cells = materialize(merge_new_ratings(spark, odd_dir))
     fresh = best_scores(requested_histories(cells, Inputs(spark, odd_dir)), all_links(cells), 20)
     assert_same_rows(output.table("requested_lists").read(), fresh.drop("score").toArrow())
+
+
+def test_tiles_take_fewer_users_where_links_are_few(spark):
+    histories = spark.range(16_000).selectExpr("id AS user_id", "1L AS beer_id", "3D AS rating")
+    links = spark.sql("SELECT 1L AS beer_id, 2L AS neighbor_id, 1D AS similarity")
+    tiles = map_product(histories, links, lambda own, _: [[0], [0], [len(own)]], "n long", 1, 4000)
+    sizes = [row.n for row in tiles.collect()]
+    assert sum(sizes) == 16_000 and max(sizes) < 1000
