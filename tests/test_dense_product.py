@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltmatch.operators.dense_product import CHUNK_ROWS, DenseProduct
+from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.implicit import likely_next_beers
-from maltmatch.operators.neighborhood import best_scores, listed_sums
+from maltmatch.operators.neighborhood import best_blended_scores, best_scores, listed_sums
 from maltmatch.operators.similarity import pair_support
 from maltmatch.operators.tiles import Grid
 from maltmatch.workspace import materialize
@@ -102,3 +103,15 @@ def test_likely_next_beers_are_streamed_with_their_common_links(spark, histories
     scores = tried @ (tried.T @ tried / (tried.sum(0)[:, None] + 10)) + tried.mean(0)
     expected = list(enumerate((scores * (1 - tried)).max(axis=1)))
     assert_same_rows(lists.select("user_id", "score"), expected)
+
+
+def test_blended_scores_are_streamed_with_their_vectors(spark, histories, links):
+    profiles = spark.range(N_USERS).selectExpr("id AS user_id", "string(id) AS profile_name")
+    people = profiles.selectExpr("profile_name", "0D AS bias", "array(user_id / 1e3) AS factors")
+    beers = spark.range(N_BEERS).selectExpr("id AS beer_id", "0D AS bias", "array(id / 1) factors")
+    lists = best_blended_scores(histories, links, profiles, FactorModel(3.0, people, beers, 1), 1)
+    assert "CoGroup" not in plan_of(lists)
+    by_items = RATINGS @ SIMILARITY / (np.sign(RATINGS) @ SIMILARITY)
+    scores = (by_items + 3 + np.outer(range(N_USERS), range(N_BEERS)) / 1e3) / 2
+    expected = list(enumerate((scores * (RATINGS == 0)).max(axis=1)))
+    assert_same_rows(lists.select("user_id", "score"), expected)
