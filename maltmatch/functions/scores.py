@@ -48,12 +48,17 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def score_weights(weights: Weights, overall_weight: float = 2) -> dict[str, float]:
+    """The weight of each of the ``SCORES`` in a :func:`weighted_rating`, in their order."""
+    return {"overall": overall_weight, **asdict(weights)}
+
+
 def weighted_rating(weights: Weights = NEIGHBORHOOD_WEIGHTS, overall_weight: float = 2) -> Column:
     """The weighted mean of all five scores."""
     divisor = overall_weight + weights.total
     if divisor <= 0:
         raise ValueError("at least one score needs a positive weight")
-    return _weighted_sum({"overall": overall_weight, **asdict(weights)}) / divisor
+    return _weighted_sum(score_weights(weights, overall_weight)) / divisor
 
 
 def blended_rating(weights: Weights = FACTOR_WEIGHTS, omit: Collection[str] = ()) -> Column:

@@ -6,10 +6,11 @@ keeps their sums in a table of bounded size and reads both blocks' cells a shard
 time, so each pair leaves once, finished. A long history is spread over the tasks by its beers.
 """
 
+import functools
 import io
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,14 +54,20 @@ class Blocking:
             return None
         return cls(blocks, math.ceil(n_cells * (2 + variants) / SHARD_NUMBERS), variants)
 
-    def cosines(self, cells: DataFrame, zero_is_absent: bool = False) -> DataFrame:
-        """``(beer_a, beer_b, similarity)`` for every pair of beers in one history."""
-        blocks, variants = self.blocks, self.variants
+    def cosines(
+        self, cells: DataFrame, zero_is_absent: bool = False, weights: list | None = None
+    ) -> DataFrame:
+        """``(beer_a, beer_b, similarity)`` for every pair of beers in one history.
+
+        With a row of ``weights`` for each variant, ``rating`` holds the scores that they average.
+        """
+        blocks = self.blocks
+        new_sums = functools.partial(_Sums, self.variants, zero_is_absent, weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_struct_array())
             for tile, own in itertools.groupby(rows, lambda row: row["tile"].as_py()):
-                yield from _multiply(own, divmod(tile, blocks), variants, zero_is_absent)
+                yield from _multiply(own, divmod(tile, blocks), new_sums)
 
         dealt = {"block": block_of("beer_id", blocks), "shard": block_of("user_id", self.shards)}
         cells = cells.select("user_id", "beer_id", F.col("rating").cast("array<double>"))
@@ -96,7 +103,7 @@ def _pack(cells: pa.Table) -> pa.Table:
 
 
 def _multiply(
-    rows: Iterator[pa.StructScalar], sides: tuple[int, int], variants: int, zero_is_absent: bool
+    rows: Iterator[pa.StructScalar], sides: tuple[int, int], new_sums: Callable
 ) -> Iterator[pa.RecordBatch]:
     """The cosines between the two blocks ``sides``, from their rows in the order of the shards."""
     sums = None
@@ -105,10 +112,10 @@ def _multiply(
         if parts.keys() != set(sides):
             continue
         if shard is None:
-            sums = _Sums([parts[side]["beers"].values.sort() for side in sides], variants)
+            sums = new_sums([parts[side]["beers"].values.sort() for side in sides])
         else:
             buffers = (pa.BufferReader(parts[side]["cells"].as_buffer()) for side in sorted(parts))
-            sums.add([feather.read_table(b, use_threads=False) for b in buffers], zero_is_absent)
+            sums.add([feather.read_table(b, use_threads=False) for b in buffers])
     if sums:
         yield from sums.cosines()
 
@@ -116,16 +123,19 @@ def _multiply(
 class _Sums:
     """Three sums for each variant and each pair from two sorted lists of ``beers``."""
 
-    def __init__(self, beers: list[pa.Array], variants: int):
+    def __init__(
+        self, variants: int, zero_is_absent: bool, weights: list | None, beers: list[pa.Array]
+    ):
+        self._zero_is_absent, self._weights = zero_is_absent, weights
         self._beers, self._width = beers, len(beers[1])
         self._linked = np.zeros(len(beers[0]) * self._width, bool)
         self._totals = np.zeros((variants, 3, len(self._linked)))
 
-    def add(self, sides: list[pa.Table], zero_is_absent: bool) -> None:
+    def add(self, sides: list[pa.Table]) -> None:
         """Add a shard's co-ratings between two blocks or, given one, within it."""
         members = [side["member"].to_numpy() for side in sides]
         codes = [positions_in(side["beer_id"], beers) for side, beers in zip(sides, self._beers)]
-        ratings = [to_matrix(side["rating"]).T.copy() for side in sides]
+        ratings = [self._ratings(side) for side in sides]
         first, end = (members[-1].searchsorted(members[0], edge) for edge in ("left", "right"))
         if len(sides) == 1:
             first = np.arange(len(first)) + 1
@@ -135,11 +145,21 @@ class _Sums:
             for totals, own, other in zip(self._totals, ratings[0], ratings[-1]):
                 a, b = own.take(left), other.take(right)
                 with np.errstate(over="ignore", invalid="ignore"):
-                    if zero_is_absent:
+                    if self._zero_is_absent:
                         a, b = a * (b != 0), b * (a != 0)
                     for total, terms in zip(totals, (a * b, a * a, b * b)):
                         np.add.at(total, pair, terms)
 
+    def _ratings(self, cells: pa.Table) -> np.ndarray:
+        """A row for each variant, with a column for each cell."""
+        values = to_matrix(cells["rating"]).T.copy()
+        if self._weights is None:
+            return values
+        # Made here, because ``np.add.at`` is many times slower on what comes of an unpickled array.
+        weights = np.array(self._weights, float).T
+        with np.errstate(over="ignore", invalid="ignore"):
+            return sum(map(np.outer, weights, values)) / weights.sum(axis=0)[:, None]
+
     def cosines(self) -> Iterator[pa.RecordBatch]:
         linked = np.flatnonzero(self._linked)
         for start in range(0, len(linked), _OUTPUT_PAIRS):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltmatch.functions.ordering import LOWEST_ID
+from maltmatch.functions.scores import SCORES, Weights, score_weights
 from maltmatch.operators.block_gram import Blocking
 from maltmatch.operators.gram import COSINE_POWERS, SHARD_CELLS, Powers, Sharding, sum_name
 from maltmatch.operators.ranking import number_rows, ordered_lists, top_n, with_group_size
@@ -214,14 +215,23 @@ def cell_moments(
     return partial.groupBy(*PAIR_KEY).agg(*totals).where(F.col("support") >= min_support)
 
 
-def variant_similarity(cells: DataFrame, variants: int, zero_is_absent: bool = False) -> DataFrame:
+def variant_similarity(
+    cells: DataFrame, variants: int, zero_is_absent: bool = False, settings: Sequence[Weights] = ()
+) -> DataFrame:
     """Cosines for stored cells whose ``rating`` is an array with one entry per way of rating them.
 
     ``similarity`` is an array to match. Pairs are formed once, however many variants there are.
     With ``zero_is_absent``, a rater counts only in the variants where neither rating is 0.
+
+    If the variants are weighted ratings, name their ``settings`` and leave the cells their five
+    scores. Those are then shuffled in place of the ratings, so that more settings add no bytes.
     """
     if blocking := Blocking.plan(cells, variants):
-        return blocking.cosines(cells, zero_is_absent)
+        if len(settings) < len(SCORES):
+            return blocking.cosines(cells, zero_is_absent)
+        weights = [list(score_weights(own).values()) for own in settings]
+        scored = cells.withColumn("rating", F.array(*SCORES))
+        return blocking.cosines(scored, zero_is_absent, weights)
     squares = "sum({0} * {0} * abs(sign({1})))" if zero_is_absent else "sum({0} * {0})"
     cosines = [
         _cosine_sql(f"sum({a} * {b})", squares.format(a, b), squares.format(b, a))

@@ -128,9 +128,10 @@ def lists_by_setting(
 ) -> DataFrame:
     """A list for each ``wanted`` user and ``variant``, an index into the weight ``settings``."""
     ratings = F.array(*map(weighted_rating, settings))
-    cells = scored.select(*CELL_KEY, ratings.alias("rating"))
-    links = similarity_links(materialize(variant_similarity(cells, len(settings))))
-    histories = cells.join(wanted.select("user_id", "variant").distinct(), "user_id")
+    cells = scored.withColumn("rating", ratings)
+    pairs = materialize(variant_similarity(cells, len(settings), settings=settings))
+    links, owners = similarity_links(pairs), wanted.select("user_id", "variant").distinct()
+    histories = cells.select(*CELL_KEY, "rating").join(owners, "user_id")
     histories = materialize(histories.withColumn("rating", F.get("rating", "variant")))
     # A link now has two ids and a similarity per setting, so fewer of them fit in a tile.
     tile_rows = TILE_ROWS * 3 // (2 + len(settings))

@@ -128,6 +128,15 @@ class Traffic(NamedTuple):
         return max([self.rows, *self.shuffles])
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Run a query and add up the sizes of its shuffles, before compression."""
+    rows.toArrow()
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    plan = explainer.explainString(rows._jdf.queryExecution(), "formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", plan)
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 @contextmanager
 def measured_writes() -> Iterator[list[Traffic]]:
     """List the :class:`Traffic` of each table written in a block."""
