@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from maltmatch.operators.catalog import named_lists
 from maltmatch.operators.dense_product import CHUNK_ROWS, DenseProduct
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.implicit import likely_next_beers
@@ -115,3 +116,16 @@ def test_blended_scores_are_streamed_with_their_vectors(spark, histories, links)
     scores = (by_items + 3 + np.outer(range(N_USERS), range(N_BEERS)) / 1e3) / 2
     expected = list(enumerate((scores * (RATINGS == 0)).max(axis=1)))
     assert_same_rows(lists.select("user_id", "score"), expected)
+
+
+@pytest.mark.parametrize("tile_rows", [150, 1_000_000])
+def test_named_lists_are_in_order_without_another_sort(spark, histories, links, tile_rows):
+    catalog = spark.range(1, N_BEERS).selectExpr("id AS beer_id", "string(id) AS beer_name")
+    with settings(spark, NO_BROADCASTS):
+        ranked = best_scores(histories, links, 3, tile_rows=tile_rows)
+        lists = named_lists(ranked, catalog, "user_id", in_order=True)
+        assert plan_of(lists).count("Sort [") == plan_of(ranked).count("Sort [")
+        rows = lists.select(F.spark_partition_id(), "user_id", "rank", "beer_name").collect()
+    assert rows == sorted(rows)
+    expected = [(u, rank, str(b) if b else None) for u, b, _, rank in plain_lists(SIMILARITY, 3)]
+    assert sorted(row[1:] for row in rows) == expected
