@@ -129,3 +129,13 @@ def test_named_lists_are_in_order_without_another_sort(spark, histories, links,
     assert rows == sorted(rows)
     expected = [(u, rank, str(b) if b else None) for u, b, _, rank in plain_lists(SIMILARITY, 3)]
     assert sorted(row[1:] for row in rows) == expected
+
+
+@pytest.mark.parametrize(("weakest", "sparse"), [(0, False), (0.93, False), (0.93, True)])
+def test_lists_are_merged_in_tasks_of_bounded_size(histories, links, weakest, sparse):
+    links = links.where(F.col("similarity") > weakest)
+    histories = histories.where("(user_id + beer_id) % 8 = 0")
+    lists = best_scores(histories, links, 10, sparse=sparse, tile_rows=150)
+    found = lists.withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(found["task"]).max() <= 150
+    assert_same_rows(best_scores(histories, links, 10), found.drop_columns("task"))
