@@ -139,3 +139,47 @@ def test_lists_are_merged_in_tasks_of_bounded_size(histories, links, weakest, sp
     found = lists.withColumn("task", F.spark_partition_id()).toArrow()
     assert np.bincount(found["task"]).max() <= 150
     assert_same_rows(best_scores(histories, links, 10), found.drop_columns("task"))
+
+
+def wide_graph(spark, n_users: int, n_beers: int = 320):
+    """Users with 20 beers each and links between all beers, as tables and as plain scores."""
+    rng = np.random.default_rng(3)
+    tried = rng.random((n_users, n_beers)).argsort(axis=1) < 20
+    ratings, similarity = rng.integers(1, 6, tried.shape) * tried / 1, rng.random((n_beers,) * 2)
+    return (
+        entries(spark, ratings, "user_id", "beer_id", "rating"),
+        entries(spark, similarity, "beer_id", "neighbor_id", "similarity"),
+        ratings @ similarity / (tried @ similarity),
+    )
+
+
+@pytest.fixture(scope="module")
+def few_users(spark):
+    return wide_graph(spark, 80)
+
+
+@pytest.fixture
+def grids(spark, monkeypatch) -> list[Grid]:
+    """The grids of the products that a test runs, planned for twelve cores."""
+    used, run = [], DenseProduct.map
+
+    def recorded(product: DenseProduct, *args):
+        used.append(product.grid)
+        return run(product, *args)
+
+    monkeypatch.setattr(DenseProduct, "map", recorded)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    return used
+
+
+def test_variants_of_few_users_divide_their_links_among_the_cores(few_users, grids):
+    histories, links, scores = few_users
+    histories = histories.withColumn("variant", F.explode(F.lit([0, 1, 2])))
+    links = links.withColumn("similarity", F.array_repeat("similarity", 3))
+    expected = [
+        (user, variant, own.argmax(), own.max(), 1)
+        for user, own in enumerate(scores)
+        for variant in range(3)
+    ]
+    assert_same_rows(best_scores(histories, links, 1), expected)
+    assert grids == [Grid(rows=1, columns=4)]
