@@ -183,3 +183,14 @@ def test_variants_of_few_users_divide_their_links_among_the_cores(few_users, gri
     ]
     assert_same_rows(best_scores(histories, links, 1), expected)
     assert grids == [Grid(rows=1, columns=4)]
+
+
+def test_no_task_holds_all_links_for_few_users(few_users, grids):
+    histories, links, scores = few_users
+    expected = [
+        (user, beer, scores[user, beer], rank)
+        for user, beers in enumerate(np.argsort(-scores)[:, :5].tolist())
+        for rank, beer in enumerate(beers, 1)
+    ]
+    assert_same_rows(best_scores(histories, links, 5), expected)
+    assert grids[0].columns >= 4
