@@ -194,3 +194,16 @@ def test_no_task_holds_all_links_for_few_users(few_users, grids):
     ]
     assert_same_rows(best_scores(histories, links, 5), expected)
     assert grids[0].columns >= 4
+
+
+def test_blended_scores_of_few_users_take_narrow_blocks(spark, few_users, grids):
+    histories, links, by_items = few_users
+    n_users, n_beers = by_items.shape
+    profiles = spark.range(n_users).selectExpr("id AS user_id", "string(id) AS profile_name")
+    people = profiles.selectExpr("profile_name", "0D AS bias", "array(user_id / 1e5) AS factors")
+    beers = spark.range(n_beers).selectExpr("id AS beer_id", "0D AS bias", "array(id / 1) factors")
+    lists = best_blended_scores(histories, links, profiles, FactorModel(3.0, people, beers, 1), 1)
+    scores = (by_items + 3 + np.outer(range(n_users), range(n_beers)) / 1e5) / 2
+    scores[tuple(zip(*histories.select("user_id", "beer_id").collect()))] = 0
+    assert_same_rows(lists.select("user_id", "score"), list(enumerate(scores.max(axis=1))))
+    assert grids[0].columns >= 4
