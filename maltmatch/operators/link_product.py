@@ -153,16 +153,13 @@ class Tile:
 
         A batch's ``owners`` are row numbers in ``histories``, and its ``targets`` index ours.
         """
-        histories, links = self.histories, self.links
+        histories = self.histories
         sources = pc.unique(histories["beer_id"])
         user = positions_in(histories["user_id"], pc.unique(histories["user_id"]))
         source = positions_in(histories["beer_id"], sources)
         as_target = positions_in(histories["beer_id"], self.targets)
         variant, coefficients = self._optional("variant", 0), self.coefficients()
-
-        link_source = positions_in(links["beer_id"], sources)
-        link_target = positions_in(links["neighbor_id"], self.targets)
-        similarity = to_matrix(links["similarity"])
+        links = self._coded_links(sources)
 
         for current in np.unique(variant):
             cells = np.flatnonzero(variant == current)
@@ -170,17 +167,19 @@ class Tile:
             # One spare slot at the end answers for -1, a source that nobody here has rated.
             dense_row = np.full(len(sources) + 1, -1)
             dense_row[used] = np.arange(len(used))
-            link_row = dense_row[link_source]
 
             width = max(1, dense_entries // len(used))
             for first in range(0, len(self.targets), width):
                 span = np.arange(first, min(first + width, len(self.targets)))
-                inside = (link_row >= 0) & (link_target >= first) & (link_target <= span[-1])
-                entries = link_row[inside], link_target[inside] - first
                 dense = np.zeros((len(used), len(span)))
-                dense[entries] = similarity[inside, current]
-                linked = np.zeros(dense.shape, bool)
-                linked[entries] = True
+                linked = np.zeros(dense.shape, bool) if count_sources else None
+                for link_source, link_target, similarity in links:
+                    row, column = dense_row[link_source], link_target - first
+                    inside = np.flatnonzero((row >= 0) & (column >= 0) & (column < len(span)))
+                    entries = row[inside], column[inside]
+                    dense[entries] = similarity[inside, current]
+                    if count_sources:
+                        linked[entries] = True
 
                 for rows in equally_long_histories(user, cells, WORKING_ENTRIES // len(span)):
                     picked = dense_row[source[rows]]
@@ -194,6 +193,22 @@ class Tile:
         copies = self._optional("copies", 1)
         return np.stack([self.histories["rating"].to_numpy() * copies, copies])
 
+    def _coded_links(self, sources: pa.Array) -> list[tuple[np.ndarray, ...]]:
+        """Small parts of the links: places among ``sources`` and the targets, and similarities.
+
+        The similarities stay in the buffers that they came in, so a link adds only eight bytes.
+        """
+        coded = {
+            "source": pc.index_in(self.links["beer_id"], sources).fill_null(-1),
+            "target": pc.index_in(self.links["neighbor_id"], self.targets),
+            "similarity": self.links["similarity"],
+        }
+        return [
+            (part["source"].to_numpy(), part["target"].to_numpy(), to_matrix(part["similarity"]))
+            for part in pa.table(coded).to_batches(WORKING_ENTRIES)
+            if len(part)
+        ]
+
     def _optional(self, name: str, default: int) -> np.ndarray:
         if name in self.histories.column_names:
             return self.histories[name].to_numpy()
