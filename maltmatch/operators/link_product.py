@@ -22,8 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from maltmatch.functions.arrays import WORKING_ENTRIES, positions_in, to_matrix
-from maltmatch.functions.ordering import LOWEST_ID, TieRule
+from maltmatch.functions.arrays import (
+    WORKING_ENTRIES,
+    best_columns,
+    places_in_runs,
+    positions_in,
+    to_matrix,
+)
+from maltmatch.functions.ordering import LOWEST_ID, TieRule, comparable_array
 from maltmatch.operators.tiles import Grid, map_tiles
 
 # Rows that a tile takes from either side, or emits: about 100 MB each at three numbers a row.
@@ -146,12 +152,28 @@ class Tile:
         owners, targets, *values = map(np.concatenate, zip(*found))
         return [*self._owners.take(owners).columns, self.targets.take(targets), *values]
 
+    def best(self, values_of: Callable[[Batch], list[np.ndarray]], n: int) -> list:
+        """Result columns for each owner's ``n`` best targets, with their values and then ranks.
+
+        ``values_of`` gives matrices for a batch. The last one is the score, or NaN for none.
+        Only ``n`` results are held for an owner, however many spans the targets are cut into.
+        """
+        leaders = {}
+        for batch in self.multiply():
+            values, group = values_of(batch), batch.owners[0]
+            rows, columns, ranks = best_columns(comparable_array(values[-1]), n)
+            picked = [matrix[rows, columns] for matrix in values]
+            found = (batch.owners[rows], batch.targets[columns], *picked, ranks)
+            leaders[group] = _merge_lists(leaders[group], found, n) if group in leaders else found
+        return self.label(list(leaders.values()))
+
     def multiply(
         self, count_sources: bool = False, dense_entries: int = DENSE_ENTRIES
     ) -> Iterator[Batch]:
         """The product, a cache-sized batch of users at a time.
 
         A batch's ``owners`` are row numbers in ``histories``, and its ``targets`` index ours.
+        Every span of targets meets the same groups of owners.
         """
         histories = self.histories
         sources = pc.unique(histories["beer_id"])
@@ -168,7 +190,8 @@ class Tile:
             dense_row = np.full(len(sources) + 1, -1)
             dense_row[used] = np.arange(len(used))
 
-            width = max(1, dense_entries // len(used))
+            width = max(1, min(dense_entries // len(used), len(self.targets)))
+            groups = list(equally_long_histories(user, cells, WORKING_ENTRIES // width))
             for first in range(0, len(self.targets), width):
                 span = np.arange(first, min(first + width, len(self.targets)))
                 dense = np.zeros((len(used), len(span)))
@@ -181,7 +204,7 @@ class Tile:
                     if count_sources:
                         linked[entries] = True
 
-                for rows in equally_long_histories(user, cells, WORKING_ENTRIES // len(span)):
+                for rows in groups:
                     picked = dense_row[source[rows]]
                     sums = np.stack(coefficients[:, rows], axis=1) @ dense[picked]
                     counts = linked[picked].sum(axis=1) if count_sources else None
@@ -215,6 +238,16 @@ class Tile:
         return np.full(len(self.histories), default)
 
 
+def _merge_lists(earlier: tuple, later: tuple, n: int) -> tuple[np.ndarray, ...]:
+    """Each owner's ``n`` best of two ``(owners, ..., scores, ranks)``; ties go to the earlier."""
+    *columns, _ = map(np.concatenate, zip(earlier, later))
+    owners, scores = columns[0], columns[-1]
+    order = np.lexsort((-comparable_array(scores), owners))
+    ranks = places_in_runs(owners[order]).astype(np.int32) + 1
+    listed = ranks <= n
+    return (*(column[order[listed]] for column in columns), ranks[listed])
+
+
 def equally_long_histories(user: np.ndarray, cells: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Arrange ``cells`` in matrices of about ``size`` entries, with one whole history per row."""
     length = np.bincount(user[cells])[user[cells]]

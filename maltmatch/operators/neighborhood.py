@@ -19,6 +19,7 @@ from maltmatch.operators.dense_product import Chunk, DenseProduct
 from maltmatch.operators.factor_model import FactorModel
 from maltmatch.operators.link_product import (
     TILE_ROWS,
+    Batch,
     Tile,
     by_owner,
     map_product,
@@ -70,15 +71,14 @@ def best_scores(
             found.append((terms.owners[best], terms.targets[best], scores[best]))
         return tile.label(found)
 
+    def eligible_scores(batch: Batch) -> list[np.ndarray]:
+        scores = batch.scores(average)
+        if exclude_seen:
+            scores[batch.seen] = np.nan
+        return [scores]
+
     def best_by_matrix(tile: Tile) -> list:
-        found = []
-        for batch in tile.multiply():
-            scores = batch.scores(average)
-            if exclude_seen:
-                scores[batch.seen] = np.nan
-            rows, columns, ranks = best_columns(comparable_array(scores), n)
-            found.append((batch.owners[rows], batch.targets[columns], scores[rows, columns], ranks))
-        return tile.label(found)
+        return tile.best(eligible_scores, n)
 
     values = "score double"
     if not sparse:
