@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from maltmatch.functions.arrays import ArrowColumn, best_columns, positions_in, to_matrix
+from maltmatch.functions.arrays import ArrowColumn, positions_in, to_matrix
 from maltmatch.functions.ordering import HIGHEST_TEXT, TieRule, comparable_array
 from maltmatch.operators.dense_product import Chunk, DenseProduct
 from maltmatch.operators.factor_model import FactorModel
@@ -156,18 +156,17 @@ def best_blended_scores(
     names = ("item_score", "factor_score", "score")
 
     def best_in_tile(tile: Tile) -> list:
-        found = []
-        sought = _vectors_of(tile.histories["user_id"], tile.histories, "user_id", length)
-        offered = _vectors_of(tile.targets, tile.links, "neighbor_id", length)
-        for batch in tile.multiply():
-            by_items, by_factors = batch.scores(), sought[batch.owners] @ offered[batch.targets].T
+        sought = _vector_lookup(tile.histories["user_id"], tile.histories, "user_id", length)
+        offered = _vector_lookup(tile.targets, tile.links, "neighbor_id", length)
+
+        def blend(batch: Batch) -> list[np.ndarray]:
+            by_items, by_factors = batch.scores(), sought(batch.owners) @ offered(batch.targets).T
             # Both functions skip NaN, so a lone score is averaged with itself.
             scores = (np.fmin(by_items, by_factors) + np.fmax(by_items, by_factors)) / 2
             scores[batch.seen] = np.nan
-            rows, columns, ranks = best_columns(comparable_array(scores), n)
-            values = [matrix[rows, columns] for matrix in (by_items, by_factors, scores)]
-            found.append((batch.owners[rows], batch.targets[columns], *values, ranks))
-        return tile.label(found)
+            return [by_items, by_factors, scores]
+
+        return tile.best(blend, n)
 
     # Vectors reach the tiles on rows without a source beer, whose zero weight changes no score.
     seekers = profiles.join(model.profile_vectors(), "profile_name")
@@ -181,13 +180,17 @@ def best_blended_scores(
     return lists.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in names})
 
 
-def _vectors_of(keys: ArrowColumn, rows: pa.Table, key: str, length: int) -> np.ndarray:
-    """The ``vector`` that ``rows`` carry for each of ``keys``; NaN where they carry none."""
+def _vector_lookup(keys: ArrowColumn, rows: pa.Table, key: str, length: int) -> Callable:
+    """For places in ``keys``, the ``vector`` that ``rows`` carry; NaN where they carry none.
+
+    A vector is held once, however often its key is repeated.
+    """
     carriers = rows.filter(pc.is_valid(rows["vector"]))
     vectors = np.full((len(carriers) + 1, length), np.nan)
     if len(carriers):
         vectors[:-1] = to_matrix(carriers["vector"])
-    return vectors[positions_in(keys, carriers[key])]
+    carrier = positions_in(keys, carriers[key])
+    return lambda places: vectors.take(carrier[places], axis=0)
 
 
 def score_sources(targets: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
